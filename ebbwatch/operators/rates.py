@@ -1,0 +1,37 @@
+"""The two shapes that most reports share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ebbwatch.functions.numbers import ratio, total
+
+
+def churn_rates(rows: DataFrame, *groups: Column | str, churned: Column, size: str) -> DataFrame:
+    """Per group: its rows (in the column `size`), how many are `churned`, and `churn_rate`."""
+    return (
+        rows.groupBy(*groups)
+        .agg(F.count("*").alias(size), F.count_if(churned).alias("churned"))
+        .withColumn("churn_rate", ratio(F.col("churned"), F.col(size)))
+    )
+
+
+def sums_per_label(
+    rows: DataFrame, column: str, labels: Sequence[str | int], **measures: Column
+) -> DataFrame:
+    """Sum whole-number or boolean `measures` for each of a few fixed values of `column`.
+
+    Every label gets a row, in the order given, even if no row has it. Other rows are left out.
+    """
+
+    def summary(label: str | int) -> Column:
+        sums = (
+            total(F.when(F.col(column) == label, measure.cast("long"))).alias(name)
+            for name, measure in measures.items()
+        )
+        return F.struct(F.lit(label).alias(column), *sums)
+
+    return rows.agg(F.array(*map(summary, labels)).alias("summaries")).select(F.inline("summaries"))
