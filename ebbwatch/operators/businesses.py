@@ -9,12 +9,14 @@ than one row of a popular business.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import ratio, total
 from ebbwatch.functions.text import clean_state, list_parts, main_category, state_or_unknown
-from ebbwatch.functions.times import moment, parse_time, precedes
+from ebbwatch.functions.times import calendar_days_between, moment, parse_time, precedes
 from ebbwatch.operators.merging import Merge, merge_totals
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
 from ebbwatch.sources import schemas
@@ -33,12 +35,15 @@ RULE_OUTCOMES = (
 )
 
 
-def per_business(reviews: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate the reviews of each business, listed or not."""
-    return reviews.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(*measures)
+def per_business(reviews: DataFrame, *measures: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Aggregate the reviews of each business, apart for each value of the columns `within`."""
+    named = reviews.where(F.col("business_id").isNotNull())
+    return named.groupBy("business_id", *within).agg(*measures)
 
 
-def business_totals(reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
+def business_totals(
+    reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES, within: Sequence[str] = ()
+) -> DataFrame:
     """Per-business totals in a form that `merge_business_totals` can extend with later reviews.
 
     The all-time (`hist`) figures include the recent and the undated reviews. `reviews` may be a
@@ -53,6 +58,7 @@ def business_totals(reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> Da
         F.count_if(is_recent).alias("cnt_recent"),
         total("stars").alias("sum_hist"),
         total(F.when(is_recent, F.col("stars"))).alias("sum_recent"),
+        within=within,
     )
 
 
@@ -129,6 +135,21 @@ def business_profile(
     )
 
 
+def flagged_businesses(profile: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
+    """The businesses that have `churn_flag`, with how long each has been quiet at the anchor."""
+    return profile.where("churn_flag").select(
+        "business_id",
+        "name",
+        "city",
+        "state",
+        main_category(F.col("categories")).alias("main_cat"),
+        "date_last",
+        calendar_days_between(F.col("date_last"), moment(rules.anchor)).alias("quiet_days"),
+        "cnt_hist",
+        "star_hist",
+    )
+
+
 def decline_watchlist(profile: DataFrame) -> DataFrame:
     """Open businesses whose ratings fell but that still get reviews, so are not flagged."""
     return profile.where(is_open() & F.col("rating_drop") & (F.col("cnt_recent") > 0)).select(
@@ -151,23 +172,25 @@ def last_reviews_rule(
     Unlike the profile, this can tell whether a quiet business was declining before it fell
     silent. Only dated reviews with stars count, and a listing needs `rules.min_history` of them.
     """
-    rated = reviews.where(F.col("date").isNotNull() & F.col("stars").isNotNull())
+    rated = reviews.where(F.col("stars").isNotNull())
+    dated_mean = F.avg(F.when(F.col("date").isNotNull(), F.col("stars")))
     history = per_business(
         rated,
-        F.count("*").alias("rated_reviews"),
+        F.count("date").alias("rated_reviews"),
         F.max("date").alias("date_last"),
-        F.avg("stars").alias("star_hist"),
+        dated_mean.alias("star_hist"),
     ).where(F.col("rated_reviews") >= rules.min_history)
 
     # Spark applies this limit inside every input partition too, so however many reviews a
     # business has, at most `last_n` per partition are shuffled.
     newest_first = Window.partitionBy("business_id").orderBy(F.desc("date"), F.desc("review_id"))
-    newest = rated.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= last_n)
+    age = F.row_number().over(newest_first)
+    newest = rated.withColumn("age", age).where(F.col("age") <= last_n)
 
     # Rounding keeps a drop of exactly the limit from being lost to floating-point error.
     drop = F.round(F.col("star_hist") - F.col("star_last"), 9)
     return (
-        history.join(per_business(newest, F.avg("stars").alias("star_last")), "business_id")
+        history.join(per_business(newest, dated_mean.alias("star_last")), "business_id")
         .join(businesses.select("business_id"), "business_id")
         .withColumn("quiet", precedes(F.col("date_last"), moment(rules.cutoff)))
         .withColumn("declining", drop >= rules.rating_drop)

@@ -103,6 +103,22 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
     return with_metrics(counts.where(F.col("threshold_pct") >= 0)).drop("accuracy")
 
 
+def cheapest_thresholds(scores: DataFrame, miss_costs: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:
+    """The threshold with the lowest `total_cost`, for each cost of missing a churning user.
+
+    A false alarm costs 1. Among equally cheap thresholds the highest wins, as it alerts least.
+    """
+    cheapest_first = Window.partitionBy("miss_cost").orderBy("total_cost", F.desc("threshold_pct"))
+    return (
+        threshold_sweep(scores)
+        .withColumn("miss_cost", F.explode(F.lit(list(miss_costs))))
+        .withColumn("total_cost", F.col("fp") + F.col("miss_cost") * F.col("fn"))
+        .withColumn("place", F.row_number().over(cheapest_first))
+        .where(F.col("place") == 1)
+        .select("miss_cost", "threshold_pct", "fp", "fn", "total_cost", "precision", "recall")
+    )
+
+
 def _highest_threshold_reached() -> Column:
     """The greatest percentage p with `score >= p / 100`, between -1 and 100."""
     # Multiplying can round across a whole number (0.29 * 100 < 29), so the nearest is verified.

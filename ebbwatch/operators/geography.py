@@ -22,7 +22,7 @@ def latest_state(reviews: DataFrame, businesses: DataFrame, **measures: Column)
         *(measure.alias(name) for name, measure in measures.items()),
     ).select("user_id", "latest.*", *measures)
     states = businesses.select("business_id", "state")
-    return lookup(latest, states, "business_id", spread_by="user_id", traffic=reviews).select(
+    return lookup(latest, states, "business_id", spread_by="user_id").select(
         "user_id",
         "last_review_date",
         "business_id",

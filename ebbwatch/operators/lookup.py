@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.sources.scratch import materialize
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, traffic: DataFrame | None = None
-) -> DataFrame:
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join `dimension`, which has one row per `key`, to `facts`.
 
     A dimension within the session's broadcast limit is broadcast, and skew does not matter. A
@@ -19,13 +19,13 @@ def lookup(
         dimension: The columns to add.
         key: The column to join on. A null key matches nothing, and its rows stay.
         spread_by: A column of `facts` with many values, by which a hot key's rows are spread.
-        traffic: Rows whose keys are about as skewed as those of `facts` but cheaper to count.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, "left")
 
+    facts = materialize(facts)
     # There is at most one hot key per shuffle partition, which bounds this broadcast.
-    hot = F.broadcast(hot_keys(facts if traffic is None else traffic, key))
+    hot = F.broadcast(hot_keys(facts, key))
     ways = F.coalesce("_ways", F.lit(1))
     fact_ways = F.when(F.col(key).isNull(), _shuffle_partitions(facts)).otherwise(ways)
     # Exact copies differ only in their input partition, which is the same again after a retry.

@@ -7,8 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import or_zero
-
 
 class Merge(NamedTuple):
     """Which columns keep their earliest value, which their latest, and which add up."""
@@ -26,22 +24,10 @@ def merge_totals(
     By default only the keys of `new` come back, which are the rows that an upsert has to write.
     `others` are further result columns; they address the two sides as `new` and `stored`.
     """
-
-    def sides(name: str) -> tuple[Column, Column]:
-        return F.col(f"new.{name}"), F.col(f"stored.{name}")
-
-    def added(name: str) -> Column:
-        new_value, stored_value = sides(name)
-        return or_zero(new_value) + or_zero(stored_value)
-
-    return (
-        new.alias("new")
-        .join(stored.alias("stored"), key, how)
-        .select(
-            key,
-            *(F.least(*sides(name)).alias(name) for name in merge.earliest),
-            *(F.greatest(*sides(name)).alias(name) for name in merge.latest),
-            *(added(name).alias(name) for name in merge.added),
-            *others,
-        )
-    )
+    merged = [
+        *(f"least(new.{name}, stored.{name}) AS {name}" for name in merge.earliest),
+        *(f"greatest(new.{name}, stored.{name}) AS {name}" for name in merge.latest),
+        *(f"ifnull(new.{name}, 0) + ifnull(stored.{name}, 0) AS {name}" for name in merge.added),
+    ]
+    joined = new.alias("new").join(stored.alias("stored"), key, how)
+    return joined.select(key, *map(F.expr, merged), *others)

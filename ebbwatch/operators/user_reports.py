@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.bins import (
@@ -84,6 +84,18 @@ def churn_by_latest_state(users: DataFrame) -> DataFrame:
     return churn_rates(users, "state", churned=_churned(), size="total_users")
 
 
+def churn_against_average(users: DataFrame) -> DataFrame:
+    """`churn_by_latest_state`, with each state's `lift`: its churn rate over that of all users."""
+    # States are standard codes here, so this window sees 26 * 26 rows at most.
+    churned, everyone = (F.sum(name).over(Window.partitionBy()) for name in ("churned", "total_users"))
+    return (
+        churn_by_latest_state(users)
+        .withColumn("overall_rate", ratio(churned, everyone))
+        .withColumn("lift", ratio(F.col("churn_rate"), F.col("overall_rate")))
+        .withColumn("above_average", F.col("churn_rate") > F.col("overall_rate"))
+    )
+
+
 def churn_by_modal_state(users: DataFrame) -> DataFrame:
     """Users, churned users and their rate per most reviewed `state`."""
     return churn_rates(users, "state", churned=_churned(), size="users")

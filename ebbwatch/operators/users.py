@@ -6,6 +6,8 @@ a user with a huge share of the reviews costs one row per input partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ FRIEND_SEPARATOR = ", "
 ELITE_SEPARATOR = ","
 
 
-def per_user(reviews: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate the reviews of each user. Reviews without an author belong to nobody."""
-    return reviews.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*measures)
+def per_user(reviews: DataFrame, *measures: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Aggregate the reviews of each user, apart for each value of the columns `within`.
+
+    Reviews without an author belong to nobody.
+    """
+    return reviews.where(F.col("user_id").isNotNull()).groupBy("user_id", *within).agg(*measures)
 
 
 def activity_measures() -> list[Column]:
@@ -64,7 +69,7 @@ def with_review_count(users: DataFrame, accounts: DataFrame) -> DataFrame:
     return users.join(accounts.select("user_id", "review_count"), "user_id", "left")
 
 
-def user_totals(reviews: DataFrame) -> DataFrame:
+def user_totals(reviews: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per-user totals in a form that `merge_user_totals` can extend with later reviews.
 
     `stars_scatter` is the sum of the ratings' squared distances from their mean.
@@ -77,6 +82,7 @@ def user_totals(reviews: DataFrame) -> DataFrame:
         F.count("stars").alias("stars_count"),
         total("stars").alias("stars_sum"),
         or_zero(F.var_pop("stars") * F.count("stars")).alias("stars_scatter"),
+        within=within,
     )
 
 

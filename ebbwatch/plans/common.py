@@ -26,6 +26,7 @@ TEST_IDS = "test_user_ids.txt"
 PROFILE_CSV = "business_churn_profile.csv"
 PROFILE_TABLE = "business_churn_profile.parquet"
 USER_SCORES = "user_scores.csv"
+USER_RISK = "active_user_risk.csv"
 
 # Outputs in the model folder.
 MODEL = "churn_model"

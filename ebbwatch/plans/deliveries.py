@@ -6,7 +6,6 @@ table are read, so a job can be run again at any time, also after it was stopped
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from datetime import datetime, time
 from functools import partial
@@ -72,7 +71,7 @@ def run_history_append(spark: SparkSession, raw: str | Export, store_dir: str) -
         no_origin = dict.fromkeys(("line_id", "batch_no"), F.lit(None))
         history.append(export.reviews().withColumns(no_origin), EXPORT_BATCH)
     for delivery in feed.pending_deliveries(export.feed(), history.batches()):
-        history.append(delivery.reviews, delivery.name)
+        history.append(delivery.rows, delivery.name)
     return history.read()
 
 
@@ -121,13 +120,15 @@ def run_relabel(
     table = KeyedTable(spark, path, moving_anchor.USER_STATUS, ["user_id"], repr(rules))
     if not table.batches():
         table.replace(moving_anchor.first_user_status(export.reviews(), rules), EXPORT_BATCH)
-    if days := feed.delivery_days(export.feed()):
-        # Applying a review twice is harmless here, so all deliveries go in as one batch.
-        batch = f"deliveries-{hashlib.sha256(repr(days).encode()).hexdigest()[:16]}"
+    applied = table.last_notes().get("deliveries", [])
+    days = {no: day for no, day in feed.delivery_days(export.feed()).items() if no not in applied}
+    if days:
+        # Only the labels at the last anchor are wanted, so all new deliveries go in as one batch.
         anchor = _advance(table, max(days.values()))
-        reviews = feed.good_reviews(feed.parse_lines(export.feed()))
+        reviews = feed.delivered_reviews(export.feed(), days)
         changed = moving_anchor.changed_user_status(table.read(), reviews, rules.at(anchor))
-        table.upsert(changed, batch, note=anchor.isoformat())
+        batch = f"deliveries-from-{min(days)}"
+        table.upsert(changed, batch, anchor=anchor.isoformat(), deliveries=[*applied, *days])
     return moving_anchor.label_changes(table.read())
 
 
@@ -150,26 +151,26 @@ def run_flag_refresh(
     for delivery in pending:
         anchor = _advance(table, delivery.day)
         changed = moving_anchor.changed_business_status(
-            table.read(), delivery.reviews, listings, rules.at(anchor)
+            table.read(), delivery.rows, listings, rules.at(anchor)
         )
-        table.upsert(changed, delivery.name, note=anchor.isoformat())
+        table.upsert(changed, delivery.name, anchor=anchor.isoformat())
     return moving_anchor.listed_flags(table.read())
 
 
 def _fold_deliveries(
     export: Export,
     table: KeyedTable,
-    totals_of: Callable[[DataFrame], DataFrame],
+    totals_of: Callable[..., DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
     if not table.batches():
         table.replace(totals_of(export.reviews()), EXPORT_BATCH)
-    for delivery in feed.pending_deliveries(export.feed(), table.batches()):
-        new = totals_of(delivery.reviews)
-        table.upsert(merge(new, table.read_keys(new)), delivery.name)
+    per_delivery = partial(totals_of, within=["batch_no"])
+    for delivery in feed.pending_deliveries(export.feed(), table.batches(), per_delivery):
+        table.upsert(merge(delivery.rows, table.read_keys(delivery.rows)), delivery.name)
 
 
 def _advance(table: KeyedTable, day: datetime) -> datetime:
     """The later of `day` and the anchor that the table last noted."""
-    noted = table.last_note()
+    noted = table.last_notes().get("anchor")
     return max(day, datetime.fromisoformat(noted)) if noted else day

@@ -23,6 +23,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.threshold_sweep(_scores(spark, data_dir))
 
 
+def threshold_by_campaign_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest threshold if a missed churner costs 1, 2, 5 or 10 times a false alarm."""
+    return classification.cheapest_thresholds(_scores(spark, data_dir))
+
+
 def threshold_for_target_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold with the best recall at a precision of at least 0.8."""
     return ranking.threshold_for_precision(_scores(spark, data_dir))

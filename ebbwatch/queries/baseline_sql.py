@@ -53,6 +53,12 @@ CONFUSION_MATRIX = f"""
            unnest([tp, fp, fn, tn]) AS users
     FROM ({THRESHOLD_SWEEP}) WHERE threshold_pct IN (35, 50)"""
 
+THRESHOLD_BY_CAMPAIGN_COST = f"""
+    SELECT DISTINCT ON (miss_cost)
+           miss_cost, threshold_pct, fp, fn, fp + miss_cost * fn AS total_cost, "precision", recall
+    FROM (SELECT *, unnest([1, 2, 5, 10]) AS miss_cost FROM ({THRESHOLD_SWEEP}))
+    ORDER BY miss_cost, total_cost, threshold_pct DESC"""
+
 THRESHOLD_FOR_TARGET_PRECISION = f"""
     SELECT *, tp / (tp + fp) AS "precision", tp / {_POSITIVES} AS recall
     FROM {_THRESHOLDS} WHERE tp >= 4 * fp ORDER BY tp DESC, threshold DESC LIMIT 1"""

@@ -73,6 +73,11 @@ def old_versus_new_business_churn(spark: SparkSession, data_dir: str) -> DataFra
     return business_reports.old_versus_new(_flagged_listings(spark, data_dir))
 
 
+def flagged_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open businesses that are quiet and declining, with the length of their silence."""
+    return businesses.flagged_businesses(_flagged_listings(spark, data_dir))
+
+
 def rating_decline_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open businesses that still get reviews, but clearly worse ones."""
     return businesses.decline_watchlist(_flagged_listings(spark, data_dir))

@@ -81,6 +81,11 @@ OLD_VERSUS_NEW_BUSINESS_CHURN = f"""
               AS rate_ratio
     FROM cohorts"""
 
+FLAGGED_BUSINESSES = f"""
+    SELECT business_id, name, city, state, main_cat, date_last,
+           (DATE '2022-01-19' - date_last::DATE)::INT AS quiet_days, cnt_hist, star_hist
+    FROM {FLAGGED_LISTINGS} WHERE churn_flag"""
+
 RATING_DECLINE_WATCHLIST = f"""
     SELECT business_id, name, state, cnt_hist, cnt_recent, star_hist, star_recent,
            star_hist - star_recent AS star_drop

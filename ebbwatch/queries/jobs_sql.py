@@ -8,6 +8,7 @@ from ebbwatch.queries.shared_sql import (
     BUSINESS_PROFILE,
     CUTOFF,
     IS_STATE_CODE,
+    RAW_TABLES,
     TYPED_REVIEWS,
     USER_FEATURES,
     null_counts,
@@ -19,7 +20,7 @@ _EMPTIEST_COLUMNS = " UNION ALL ".join(
     SELECT table_name, (SELECT count(*) FROM {table}) AS row_count,
            column_name AS worst_column, null_rate AS worst_null_rate
     FROM {null_counts(table)} WHERE rank = 1"""
-    for table in ("businesses", "user_accounts", "reviews", "tips", "checkins")
+    for table in RAW_TABLES
 )
 
 RAW_DATA_AUDIT = f"""

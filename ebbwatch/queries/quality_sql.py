@@ -1,6 +1,13 @@
 """The results of `ebbwatch.queries.quality` in DuckDB SQL."""
 
-from ebbwatch.queries.shared_sql import BAD_STARS, IS_STATE_CODE, TYPED_REVIEWS, null_counts, number
+from ebbwatch.queries.shared_sql import (
+    BAD_STARS,
+    IS_STATE_CODE,
+    RAW_TABLES,
+    TYPED_REVIEWS,
+    null_counts,
+    number,
+)
 
 NUMERIC_COLUMNS = {
     "businesses": ("latitude", "longitude", "stars", "review_count", "is_open"),
@@ -10,6 +17,17 @@ NUMERIC_COLUMNS = {
 
 UNLISTED = "NOT coalesce(business_id IN (SELECT business_id FROM businesses), false)"
 
+COLUMN_INVENTORY = " UNION ALL ".join(
+    f"""
+    SELECT table_name, (cid + 1)::INT AS position, column_name,
+           CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'long'
+                ELSE lower(split_part(type, '(', 1)) END AS data_type,
+           (SELECT count(*) FROM {table}) - null_rows AS filled_rows,
+           (SELECT count(*) FROM {table}) AS table_rows
+    FROM {null_counts(table)} JOIN pragma_table_info('{table}') ON name = column_name"""
+    for table in RAW_TABLES
+)
+
 COLUMN_NULL_RATES = " UNION ALL ".join(
     f"SELECT * FROM {null_counts(table)} WHERE rank <= 10" for table in NUMERIC_COLUMNS
 )

@@ -1,5 +1,7 @@
 """DuckDB expressions and subqueries that the SQL statements of several query modules share."""
 
+RAW_TABLES = ("businesses", "user_accounts", "reviews", "tips", "checkins")
+
 CUTOFF = "TIMESTAMP '2021-01-19'"
 RECENT_CUTOFF = "TIMESTAMP '2021-01-24'"
 
@@ -94,12 +96,13 @@ def rates(rows: str, groups: str, churned: str, size: str) -> str:
 
 
 def null_counts(table: str) -> str:
-    """Each column of a table with its nulls, ranked from the emptiest."""
+    """Each column of a table with its nulls and NaNs, ranked from the emptiest."""
+    is_nan = "typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan'"
     return f"""(
     SELECT '{table}' AS table_name, column_name, null_rows,
            null_rows / nullif((SELECT count(*) FROM {table}), 0) AS null_rate,
            row_number() OVER (ORDER BY null_rows DESC, column_name)::INT AS rank
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table})
+    FROM (UNPIVOT (SELECT count(if(COLUMNS(*) IS NULL OR {is_nan}, 1, NULL)) FROM {table})
           ON COLUMNS(*) INTO NAME column_name VALUE null_rows))"""
 
 

@@ -101,6 +101,12 @@ def user_churn_by_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_reports.churn_by_latest_state(located)
 
 
+def state_churn_against_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which states lose more of their users than the site does overall, and by what factor."""
+    located = users.with_churn_label(user_latest_state(spark, data_dir))
+    return user_reports.churn_against_average(located)
+
+
 def user_churn_by_modal_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """User churn by the most reviewed state."""
     export = Export(spark, data_dir)

@@ -128,6 +128,12 @@ USER_CHURN_BY_LATEST_STATE = rates(
     size="total_users",
 )
 
+STATE_CHURN_AGAINST_AVERAGE = f"""
+    SELECT *, churn_rate / nullif(overall_rate, 0) AS lift,
+           churn_rate > overall_rate AS above_average
+    FROM (SELECT *, (SELECT sum(churn_label) / count(*) FROM {USER_LABELS}) AS overall_rate
+          FROM ({USER_CHURN_BY_LATEST_STATE}))"""
+
 USER_CHURN_BY_MODAL_STATE = rates(
     f"{USER_LABELS} JOIN ({USER_MODAL_STATE}) USING (user_id)",
     groups="state",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.times import day_start
-from ebbwatch.sources import filesystem
 from ebbwatch.sources.export import with_review_times
 from ebbwatch.sources.schemas import DOUBLE, REVIEWS, TEXT, columns_of, layout
-from ebbwatch.sources.scratch import scratch_dir
+from ebbwatch.sources.scratch import materialize
 
 GOOD = "good"
 BLANK = "blank"
 BAD = "bad"
 
 # Spark accepts single quotes and a bare NaN unless it is told not to.
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 _JSON_WHITE_SPACE = " \t\r\n"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -29,11 +32,11 @@ _NUMBERS = {name: kind for name, kind in columns_of(REVIEWS).items() if kind !=
 
 
 class Delivery(NamedTuple):
-    """One delivered file: its name in stored tables, the day it arrived and its good reviews."""
+    """One delivered file: its name in stored tables, the day it arrived and its rows."""
 
     name: str
     day: datetime
-    reviews: DataFrame
+    rows: DataFrame
 
 
 def parse_lines(feed: DataFrame) -> DataFrame:
@@ -43,22 +46,14 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     whose `stars` is a number and whose votes are written as 64-bit integers, each unless absent
     or null. Any other line is `bad`. A repeated key's last value counts.
     """
-    # Numbers are read as variants, which remember whether 4, 4.0 or "4" was written.
-    record_type = layout(**{**columns_of(REVIEWS), **dict.fromkeys(_NUMBERS, T.VariantType())})
-    record = F.col("record")
-    is_good = record.isNotNull()
-    for name, kind in _NUMBERS.items():
-        is_good &= _is_written_as(record[name], kind)
-    is_blank = F.btrim("line", F.lit(_JSON_WHITE_SPACE)) == ""
-    values = (
-        F.when(F.col("status") == GOOD, record[name].try_cast(kind)).alias(name)
-        for name, kind in columns_of(REVIEWS).items()
-    )
-    return with_review_times(
-        _with_record(feed, F.col("line"), record_type)
-        .withColumn("status", F.when(is_good, GOOD).when(is_blank, BLANK).otherwise(BAD))
-        .select(*feed.columns, "status", *values)
-    )
+    line, record = F.col("line"), F.col("record")
+    # Only the few lines that the typed parser rejects are parsed a second time.
+    decoded = F.coalesce(_decode(line, REVIEWS), _decode_by_last_values(line))
+    is_blank = F.btrim(line, F.lit(_JSON_WHITE_SPACE)) == ""
+    status = F.when(record.isNotNull(), GOOD).when(is_blank, BLANK).otherwise(BAD)
+    # Filters are not pushed through `explode`. Otherwise each one would parse the line anew.
+    parsed = feed.withColumn("record", F.explode(F.array(decoded)))
+    return with_review_times(parsed.select(*feed.columns, status.alias("status"), "record.*"))
 
 
 def good_reviews(parsed: DataFrame) -> DataFrame:
@@ -76,19 +71,25 @@ def delivery_days(feed: DataFrame) -> dict[int, datetime]:
     return dict(sorted(feed.groupBy("batch_no").agg(day_start(F.max("arrived_at"))).collect()))
 
 
-def pending_deliveries(feed: DataFrame, applied: Collection[str]) -> list[Delivery]:
+def delivered_reviews(feed: DataFrame, batch_nos: Collection[int]) -> DataFrame:
+    """The good reviews of some deliveries. The lines of the others are not parsed."""
+    return good_reviews(parse_lines(feed.where(F.col("batch_no").isin(*batch_nos))))
+
+
+def pending_deliveries(
+    feed: DataFrame,
+    applied: Collection[str],
+    summarize: Callable[[DataFrame], DataFrame] = lambda reviews: reviews,
+) -> list[Delivery]:
     """The deliveries whose names are not among those `applied`, in the order of `batch_no`.
 
-    Their lines are parsed in one pass and stored by delivery, so each reads only its own rows.
+    Their lines are parsed and summarized in one pass, and the result is stored by delivery, so that
+    each reads only its own rows. `summarize` takes reviews and must keep their `batch_no`.
     """
     days = {no: day for no, day in delivery_days(feed).items() if _delivery_name(no) not in applied}
     if not days:
         return []
-    spark = feed.sparkSession
-    reviews = good_reviews(parse_lines(feed.where(F.col("batch_no").isin(list(days)))))
-    path = filesystem.child(scratch_dir(spark, "deliveries"), "reviews")
-    reviews.write.partitionBy("batch_no").parquet(path)
-    stored = spark.read.schema(reviews.schema).parquet(path)
+    stored = materialize(summarize(delivered_reviews(feed, days)), partition_by=["batch_no"])
     return [
         Delivery(_delivery_name(no), day, stored.where(F.col("batch_no") == no))
         for no, day in days.items()
@@ -102,8 +103,16 @@ def field_kinds(feed: DataFrame) -> DataFrame:
     whether the key is `declared` in the review schema.
     """
     # Decoding loses the difference between 4 and "4", so every string first gets a leading `s`.
-    marked = F.regexp_replace("line", _JSON_STRING, '"s$1')
-    initial = F.substring("value", 1, 1)
+    record = _decode(F.regexp_replace("line", _JSON_STRING, '"s$1'), T.MapType(TEXT, TEXT))
+    initials = F.transform(F.map_values("record"), lambda value: F.substring(value, 1, 1))
+    # Most lines have one of a few shapes, so shapes are counted before they are taken apart.
+    shapes = (
+        feed.select("batch_no", record.alias("record"))
+        .groupBy("batch_no", F.map_keys("record").alias("keys"), initials.alias("initials"))
+        .count()
+    )
+    later_keys = F.slice("keys", F.col("place") + 2, F.size("keys"))
+    initial = F.get("initials", F.col("place"))
     kind = (
         F.when(initial.isNull(), "null")
         .when(initial == "s", "string")
@@ -113,11 +122,11 @@ def field_kinds(feed: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return (
-        _with_record(feed, marked, T.MapType(TEXT, TEXT))
-        .select("batch_no", F.inline(_last_entries(F.col("record"))))
+        shapes.select("*", F.posexplode_outer("keys").alias("place", "key"))
+        .where(~F.array_contains(later_keys, F.col("key")))
         .groupBy(F.substr("key", F.lit(2)).alias("field"), kind.alias("kind"))
         .agg(
-            F.count("*").alias("lines"),
+            F.sum("count").alias("lines"),
             F.min("batch_no").alias("first_batch"),
             F.max("batch_no").alias("last_batch"),
         )
@@ -129,8 +138,8 @@ def _delivery_name(batch_no: int) -> str:
     return f"delivery-{batch_no}"
 
 
-def _with_record(feed: DataFrame, text: Column, record_type: T.DataType) -> DataFrame:
-    """Add `record`: the decoded object if `text` is one JSON object and nothing else, or null.
+def _decode(text: Column, record_type: T.DataType) -> Column:
+    """The object that `text` holds; null unless it is one well-typed object and nothing else.
 
     Spark's parser stops after the first value and would overlook whatever follows it. So the text
     is parsed as the middle of an array, between two seals that it cannot forge since they hold
@@ -140,32 +149,33 @@ def _with_record(feed: DataFrame, text: Column, record_type: T.DataType) -> Data
     seal = F.concat(F.lit('{"review_id":"'), digest, F.lit('"}'))
     document = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     document_type = layout(values=T.ArrayType(record_type), malformed=TEXT)
-    parsed = F.from_json(document, document_type, {**_STRICT_JSON, "columnNameOfCorruptRecord": "malformed"})
 
-    values = F.col("parsed.values")
-    intact = F.col("parsed.malformed").isNull() & (F.size(values) == 3)
-    for end in (0, 2):
-        intact &= F.get(values, end)["review_id"] == digest
-    # Filters are not pushed through `explode`. Otherwise each condition would parse the line anew.
-    return (
-        feed.withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("record", F.when(intact, F.get(values, 1)))
-        .drop("parsed")
-    )
+    def middle_value(parsed: Column) -> Column:
+        values = parsed["values"]
+        first_seal, last_seal = (F.get(values, end)["review_id"] == digest for end in (0, 2))
+        intact = parsed["malformed"].isNull() & (F.size(values) == 3) & first_seal & last_seal
+        return F.when(intact, F.get(values, 1))
 
+    return _using(F.from_json(document, document_type, _STRICT_JSON), middle_value)
 
-def _is_written_as(value: Column, kind: T.DataType) -> Column:
-    written = F.schema_of_variant(value)
-    fits = value.isNull() | written.isin("VOID", "BIGINT")
-    return fits | (written == "DOUBLE") | written.startswith("DECIMAL") if kind == DOUBLE else fits
 
+def _decode_by_last_values(text: Column) -> Column:
+    """Like `_decode` for a review, but a mistyped value is forgiven if its key comes again."""
+
+    def typed(record: Column) -> Column:
+        fits = (_is_written_as(record[name], kind) for name, kind in _NUMBERS.items())
+        return F.when(F.least(*fits), record.try_cast(REVIEWS))
 
-def _last_entries(record: Column) -> Column:
-    """The entries of a decoded map, without those whose key comes again later."""
-    keys, entries = F.map_keys(record), F.map_entries(record)
+    # Variants take any value, and remember whether 4, 4.0 or "4" was written.
+    any_numbers = layout(**{**columns_of(REVIEWS), **dict.fromkeys(_NUMBERS, T.VariantType())})
+    return _using(_decode(text, any_numbers), typed)
+
+
+def _is_written_as(value: Column, kind: T.DataType) -> Column:
+    accepted = "VOID|BIGINT|DOUBLE|DECIMAL" if kind == DOUBLE else "VOID|BIGINT"
+    return value.isNull() | F.schema_of_variant(value).rlike(f"^({accepted})")
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """`expression(value)`, with `value` computed once however often the expression names it."""
+    return F.transform(F.array(value), expression)[0]

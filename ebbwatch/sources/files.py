@@ -7,21 +7,25 @@ value survives the round trip, except that empty text comes back as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.sources import filesystem
 from ebbwatch.sources.schemas import TEXT, columns_of, layout
 
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table as CSV."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, **_KEEP_SPACES)
-    writer.csv(path, header=True, emptyValue="")
+    _csv_writer(rows).csv(path, header=True, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -58,12 +62,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def write_id_list(users: DataFrame, path: str) -> None:
     """Write one `user_id` per line, with no header. Only an id that needs it is quoted."""
-    users.select("user_id").write.mode("overwrite").options(**_DIALECT, **_KEEP_SPACES).csv(path)
+    _csv_writer(users.select("user_id")).csv(path)
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a list that has one `user_id` per line."""
-    return restore_keys(_csv_reader(spark).csv(path, layout(user_id=TEXT)), "user_id")
+    return restore_keys(_csv_reader(spark).csv(path, layout(user_id=TEXT), lineSep="\n"), "user_id")
 
 
 def count_csv_records(spark: SparkSession, path: str, header: bool = True) -> int:
@@ -77,5 +81,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, filesystem.child(path, "_SUCCESS"))
 
 
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(
+        **_DIALECT, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")

@@ -6,6 +6,7 @@ Nothing is kept on an executor's own disk, so losing an executor loses none of t
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +16,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The application's folder for checkpoints, set up from the session's setting if needed.
+    """The shared folder for checkpoints. Spark is pointed at it too, if it has none yet.
 
     Only a local session may fall back on a temporary folder: on a cluster, other machines could
     not read it.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not _is_local(context.master):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not _is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ebbwatch-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="ebbwatch-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -34,7 +37,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_temporary_folder(spark, ensure_checkpoint_dir(spark), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, for use by several later steps.
 
     They are written as Parquet, so each step reads only its own columns and the planner knows
@@ -42,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = filesystem.child(scratch_dir(spark, "table"), "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

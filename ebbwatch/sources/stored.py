@@ -7,9 +7,10 @@ marker is not applied again. Nothing is ever rewritten or removed. A table has o
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.sources import filesystem
 from ebbwatch.sources.literals import empty_table
-from ebbwatch.sources.schemas import INT, columns_of, layout
+from ebbwatch.sources.schemas import TEXT, columns_of, layout
 
 _VERSION = "_version"
 
@@ -59,10 +60,12 @@ class _StoredTable:
         """The names of the batches that have been applied."""
         return {commit.batch for commit in self._commits()}
 
-    def last_note(self) -> str:
-        """The note that came with the latest batch, or empty text."""
+    def last_notes(self) -> dict[str, Any]:
+        """The notes that came with the latest batch. They were committed together with its rows."""
         commits = self._commits()
-        return filesystem.read_text(self.spark, self._marker(commits[-1])) if commits else ""
+        if not commits:
+            return {}
+        return json.loads(filesystem.read_text(self.spark, self._marker(commits[-1])))
 
     def _pin(self, settings: str) -> None:
         path = filesystem.child(self.path, "_settings")
@@ -78,15 +81,15 @@ class _StoredTable:
     def _marker(self, commit: _Commit) -> str:
         return filesystem.child(self.path, "_commits", commit.name)
 
-    def _commit(self, rows: DataFrame, extent: str, batch: str, note: str = "") -> None:
-        version = len(self._commits()) + 1
-        commit = _Commit(f"{version:010d}", extent, uuid.uuid4().hex[:8], batch)
-        versioned = rows.select(self.schema.names).to(self.schema).withColumn(_VERSION, F.lit(version))
+    def _commit(self, rows: DataFrame, extent: str, batch: str, **notes: Any) -> None:
+        commit = _Commit(f"{len(self._commits()) + 1:010d}", extent, uuid.uuid4().hex[:8], batch)
+        conformed = rows.select(self.schema.names).to(self.schema)
+        versioned = conformed.withColumn(_VERSION, F.lit(commit.version))
         versioned.write.parquet(filesystem.child(self.path, commit.name))
-        filesystem.publish_text(self.spark, self._marker(commit), note)
+        filesystem.publish_text(self.spark, self._marker(commit), json.dumps(notes))
 
     def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = layout(**columns_of(self.schema), **{_VERSION: INT})
+        schema = layout(**columns_of(self.schema), **{_VERSION: TEXT})
         if not commits:
             return empty_table(self.spark, schema)
         folders = (filesystem.child(self.path, commit.name) for commit in commits)
@@ -126,19 +129,19 @@ class KeyedTable(_StoredTable):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def replace(self, rows: DataFrame, batch: str, note: str = "") -> None:
+    def replace(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Make `rows` the whole table, unless this batch has been applied before."""
         if batch not in self.batches():
-            self._commit(rows, _WHOLE, batch, note)
+            self._commit(rows, _WHOLE, batch, **notes)
 
-    def upsert(self, rows: DataFrame, batch: str, note: str = "") -> None:
+    def upsert(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Insert or overwrite the keys of `rows`, unless this batch has been applied before."""
         applied = self.batches()
         if batch in applied:
             return
-        self._commit(rows, _PART if applied else _WHOLE, batch, note)
+        self._commit(rows, _PART if applied else _WHOLE, batch, **notes)
         if len(self._live_commits()) > self.compact_after:
-            self._commit(self.read(), _WHOLE, batch, note)
+            self._commit(self.read(), _WHOLE, batch, **notes)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -37,7 +37,7 @@ class BusinessActivityStream(StoredStream):
         return businesses.business_totals(with_review_times(arriving), self.rules)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.totals.upsert(rows, batch)
+        _upsert_state_changes(self.totals, rows, batch)
 
     def read(self) -> DataFrame:
         return businesses.with_mean_ratings(self.totals.read())
@@ -84,7 +84,15 @@ class UserLabelStream(StoredStream):
         return users.user_labels(with_review_times(arriving), self.rules)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.labels.upsert(rows, batch)
+        _upsert_state_changes(self.labels, rows, batch)
 
     def read(self) -> DataFrame:
         return self.labels.read()
+
+
+def _upsert_state_changes(table: KeyedTable, rows: DataFrame, batch: str) -> None:
+    if batch in table.batches():
+        # Spark's state advances only as the rows are computed, so a replay must compute them too.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.upsert(rows, batch)

@@ -5,15 +5,18 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbwatch.sources import schemas
+from ebbwatch.sources import filesystem, schemas
 from ebbwatch.sources.export import with_review_times
 from ebbwatch.sources.literals import literal_table
 
@@ -116,6 +119,38 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(pattern: str, after: bool = False) -> Iterator[None]:
+    """Stop a job that has written the rows of a matching batch, just before or after its commit."""
+    publish = filesystem.publish_text
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        stops = re.search(f"{pattern}$", path)
+        if after or not stops:
+            publish(spark, path, text)
+        if stops:
+            raise Stopped(path)
+
+    with mock.patch.object(filesystem, "publish_text", publish_or_stop):
+        yield
+
+
+def stored_lines(output: Path) -> list[str]:
+    """The lines of a text output, part file by part file."""
+    return [line for part in sorted(output.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def pairwise_auc(pairs: Sequence[tuple[int, float]]) -> float:
+    """The ROC AUC of (label, score) pairs, by comparing every churned user with every other."""
+    churned, others = (np.array([pair[1] for pair in pairs if pair[0] == label]) for label in (1, 0))
+    wins = sum((score > others).sum() + (score == others).sum() / 2 for score in churned)
+    return float(wins / len(churned) / len(others))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
