@@ -6,7 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import asdict, replace
 from datetime import datetime
 from typing import TypeVar
 
@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         for result in args.run(build_session(args.master), args):
             result.show(args.show, truncate=False)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"ebbwatch: {error}", file=sys.stderr)
         return 1
     return 0
@@ -90,7 +90,9 @@ def build_parser() -> ArgumentParser:
     add("study", _study, ["raw", "processed", "models"], rules, shares, boosting)
     add("preflight", _preflight, ["raw"])
     add("audit", _audit, ["raw"]).add_argument("--processed", help="store the findings here")
-    add("features", _features, ["raw", "processed"], rules, shares).add_argument("--compact", **compact)
+
+    build = add("features", _features, ["raw", "processed"], rules, shares)
+    build.add_argument("--compact", **compact)
 
     train = add("train", _train, ["processed", "models"], shares, boosting)
     train.add_argument("--compact", **compact)
@@ -116,7 +118,7 @@ def build_parser() -> ArgumentParser:
 
     stream = add("stream", _stream, ["raw", "store"], rules)
     stream.add_argument("name", choices=[*STREAMS, "feed"])
-    stream.add_argument("--every", help='keep running and look for files this often, e.g. "5 minutes"')
+    stream.add_argument("--every", help='keep looking for files this often, e.g. "5 minutes"')
     stream.add_argument("--files-per-batch", type=int)
 
     query = add("query", _query, [])
@@ -144,11 +146,11 @@ def _add_common_options(command: ArgumentParser, folders: Sequence[str]) -> None
 
 def _add_settings(command: ArgumentParser, settings: Sequence[Settings]) -> None:
     """Add an option for every field of the settings. Fields of the same name share one."""
-    defaults = {field.name: getattr(each, field.name) for each in settings for field in fields(each)}
+    defaults = {name: value for each in settings for name, value in asdict(each).items()}
     for name, default in defaults.items():
         if name == "anchor":
             kinds = ", ".join(DERIVED_ANCHORS)
-            hint = f"a date, or one of {kinds} to follow the newest review (default {default.date()})"
+            hint = f"a date, or from the newest review: {kinds} (default {default.date()})"
             command.add_argument("--anchor", dest="anchor_choice", metavar="ANCHOR", help=hint)
         else:
             option = f"--{name.replace('_', '-')}"
@@ -156,7 +158,7 @@ def _add_settings(command: ArgumentParser, settings: Sequence[Settings]) -> None
 
 
 def _chosen(defaults: Settings, args: Namespace) -> Settings:
-    given = {field.name: getattr(args, field.name, None) for field in fields(defaults)}
+    given = {name: getattr(args, name, None) for name in asdict(defaults)}
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 

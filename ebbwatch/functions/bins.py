@@ -15,7 +15,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_LABELS = ("Q1", "Q2", "Q3", "Q4")
 
 
-def bin_label(value: Column, inner_edges: Sequence[Column | float], labels: Sequence[str]) -> Column:
+def bin_label(
+    value: Column, inner_edges: Sequence[Column | float], labels: Sequence[str]
+) -> Column:
     """The label of the first edge that `value` does not exceed, else the last label.
 
     There is one label more than edges. Equal edges leave a bin empty, and null has no bin.

@@ -67,11 +67,12 @@ class ChurnModel:
         prefix = constructor(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds])
         return ChurnModel(self.inputs, GBTClassificationModel(prefix))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save a plain MLlib `PipelineModel` and the feature list, in place of an earlier model."""
+        filesystem.require_only(spark, path, f"metadata|stages|{FEATURE_LIST}")
         self._pipeline(self._trees_giving(probability="probability")).write().overwrite().save(path)
         feature_list = json.dumps(self.inputs.jsonValue(), indent=2)
-        filesystem.publish_text(SparkSession.active(), filesystem.child(path, FEATURE_LIST), feature_list)
+        filesystem.publish_text(spark, filesystem.child(path, FEATURE_LIST), feature_list)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -88,8 +89,14 @@ class ChurnModel:
 
     def _trees_giving(self, probability: str = "", leaves: str = "") -> GBTClassificationModel:
         """The trees, set to compute only the named outputs."""
-        quiet = self.trees.copy().setFeaturesCol(VECTOR).setPredictionCol("").setRawPredictionCol("")
-        return quiet.setProbabilityCol(probability).setLeafCol(leaves)
+        return (
+            self.trees.copy()
+            .setFeaturesCol(VECTOR)
+            .setPredictionCol("")
+            .setRawPredictionCol("")
+            .setProbabilityCol(probability)
+            .setLeafCol(leaves)
+        )
 
     def _pipeline(self, trees: GBTClassificationModel) -> PipelineModel:
         return PipelineModel([*vector_stages(self.features), trees])

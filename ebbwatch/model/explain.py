@@ -78,8 +78,9 @@ def attribution_summary(attribution: DataFrame) -> DataFrame:
     `leading_users` counts the users for whom no feature matters more.
     """
     contribution, value = F.col("contribution"), F.col("feature_value")
-    paired = F.when(value.isNotNull(), contribution)
-    correlation = ratio(F.covar_pop(value, contribution), F.stddev_pop(value) * F.stddev_pop(paired))
+    # Spark's own `corr` raises an error for a constant feature.
+    spread = F.stddev_pop(value) * F.stddev_pop(F.when(value.isNotNull(), contribution))
+    correlation = ratio(F.covar_pop(value, contribution), spread)
     return attribution.groupBy("feature").agg(
         F.avg(F.abs(contribution)).alias("mean_impact"),
         F.min(contribution).alias("min_contribution"),

@@ -46,7 +46,8 @@ def active_user_risk(
 
     The model learns from the latest snapshot whose outcome is known.
     """
-    snapshots = labelled_snapshots(reviews, accounts, {TRAIN: rules.cutoff, TEST: rules.anchor}, rules)
+    dates = {TRAIN: rules.cutoff, TEST: rules.anchor}
+    snapshots = labelled_snapshots(reviews, accounts, dates, rules)
     is_active = F.col("days_since_last_review") <= rules.inactivity_days
     needed = snapshots.where((F.col("split") == TRAIN) | is_active)
     scored = _score_later_snapshot(needed, shares, params).select(

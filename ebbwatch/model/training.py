@@ -50,7 +50,9 @@ class Training:
     validation_auc: list[float | None]
 
 
-def train(users: DataFrame, features: Sequence[str], params: Boosting = DEFAULT_BOOSTING) -> Training:
+def train(
+    users: DataFrame, features: Sequence[str], params: Boosting = DEFAULT_BOOSTING
+) -> Training:
     """Learn from the `train` users, and let the `validation` users choose the number of trees.
 
     `users` has `user_id`, `churn_label`, `split` and the features. It is read several times, so
@@ -71,15 +73,16 @@ def train(users: DataFrame, features: Sequence[str], params: Boosting = DEFAULT_
 
 def refit(users: DataFrame, chosen: ChurnModel, params: Boosting = DEFAULT_BOOSTING) -> ChurnModel:
     """A new model as large as `chosen`, learned from `train` and `validation` users together."""
-    return _Examples(_in_splits(users, TRAIN, VALIDATION), chosen.features).fit(chosen.rounds, params)
+    examples = _Examples(_in_splits(users, TRAIN, VALIDATION), chosen.features)
+    return examples.fit(chosen.rounds, params)
 
 
 def learning_curve(users: DataFrame, training: Training) -> DataFrame:
     """The train and validation ROC AUC after each tree, until training stopped."""
     train_auc = auc_by_round(training.stopped_model, _in_splits(users, TRAIN))
     rows = (
-        (number, on_train, on_validation, number == training.model.rounds)
-        for number, (on_train, on_validation) in enumerate(zip(train_auc, training.validation_auc), 1)
+        (number, *aucs, number == training.model.rounds)
+        for number, aucs in enumerate(zip(train_auc, training.validation_auc), 1)
     )
     return literal_table(users.sparkSession, rows, _CURVE)
 
@@ -108,10 +111,10 @@ def best_round(series: Sequence[float | None], patience: int) -> int:
 def first_budget(rows: int, params: Boosting) -> int:
     """How many trees to grow at the first attempt. It affects the cost, never the result.
 
-    More rows keep improving for longer. From about a million, where a second attempt would be
+    More rows keep improving for longer. From about 16 million, where a second attempt would be
     most expensive, the default settings grow all their trees at once.
     """
-    expected_best = max(params.patience, math.isqrt(rows // 2))
+    expected_best = math.ceil(max(1.5 * params.patience, 3 * rows ** (1 / 3)))
     return min(expected_best + params.patience, params.max_rounds)
 
 
@@ -132,12 +135,12 @@ class _Examples:
         self.inputs = input_schema(users.schema, features)
         positives, negatives = users.agg(*label_counts()).first()
         if positives == 0 or negatives == 0:
-            raise ValueError(
-                f"training needs both classes, but has {positives} churned and {negatives} active users"
-            )
+            found = f"{positives} churned and {negatives} active users"
+            raise ValueError(f"training needs both classes, but has {found}")
         self.count = positives + negatives
         ensure_checkpoint_dir(users.sparkSession)
-        arranged = users.repartition(partitions_for(self.count), "user_id").sortWithinPartitions("user_id")
+        spread = users.repartition(partitions_for(self.count), "user_id")
+        arranged = spread.sortWithinPartitions("user_id")
         weight = F.when(F.col("churn_label") == 1, negatives / positives).otherwise(1.0)
         vectors = PipelineModel(vector_stages(features)).transform(arranged)
         self.rows = vectors.select(VECTOR, "churn_label", weight.alias("weight")).checkpoint()

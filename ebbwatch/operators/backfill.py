@@ -31,9 +31,10 @@ def monthly_user_churn(
     """
     months = _Months(start, rules.anchor)
     span = F.struct(
-        months.first_after(0).alias("seen"), months.first_after(rules.inactivity_days).alias("lapses")
+        months.first_after(0).alias("seen"),
+        months.first_after(rules.inactivity_days).alias("lapses"),
     )
-    # A span is a pair of months, so a user has about two per month at most, however much they write.
+    # A span is a pair of months, so even the busiest user has only about two per month.
     spans = F.sort_array(F.collect_set(F.when(F.col("date").isNotNull(), span))).alias("spans")
 
     seen, lapses, place = F.col("span.seen"), F.col("span.lapses"), F.col("place")
@@ -75,7 +76,11 @@ def monthly_business_flags(
     batches = (
         reviews.where(F.col("date").isNotNull())
         .groupBy("business_id", *(turn.alias(f"turn_{index}") for index, turn in enumerate(turns)))
-        .agg(F.max("date").alias("date"), F.count("*").alias("reviews"), total("stars").alias("stars"))
+        .agg(
+            F.max("date").alias("date"),
+            F.count("*").alias("reviews"),
+            total("stars").alias("stars"),
+        )
         .withColumn("turns", F.array_distinct(F.array("turn_0", "turn_1", "turn_2")))
         .repartition("business_id")
         .join(businesses.select("business_id", "is_open"), "business_id")
@@ -104,11 +109,12 @@ def _totals_at_turns(batches: DataFrame, rules: ChurnRules) -> DataFrame:
     """
     is_batch = F.col("month").isNull()
     no_month = F.lit(None).cast("int")
+    day = F.coalesce(month_start(F.col("month")), F.col("date").cast("date"))
     timeline = batches.withColumn("month", F.explode(F.array_append("turns", no_month))).select(
         "business_id",
         "is_open",
         "month",
-        F.unix_date(F.coalesce(month_start(F.col("month")), F.col("date").cast("date"))).alias("day"),
+        F.unix_date(day).alias("day"),
         *(F.when(is_batch, F.col(name)).alias(name) for name in ("date", "reviews", "stars")),
     )
     by_day = Window.partitionBy("business_id").orderBy("day")

@@ -126,5 +126,7 @@ def _main_cat() -> Column:
     return main_category(F.col("categories")).alias("main_cat")
 
 
-def _flag_rates(profile: DataFrame, *groups: Column | str, size: str = "total_business") -> DataFrame:
+def _flag_rates(
+    profile: DataFrame, *groups: Column | str, size: str = "total_business"
+) -> DataFrame:
     return churn_rates(profile, *groups, churned=F.col("churn_flag"), size=size)

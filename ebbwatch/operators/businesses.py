@@ -125,7 +125,10 @@ def checkin_totals(checkins: DataFrame) -> DataFrame:
 
 
 def business_profile(
-    businesses: DataFrame, reviews: DataFrame, checkins: DataFrame, rules: ChurnRules = DEFAULT_RULES
+    businesses: DataFrame,
+    reviews: DataFrame,
+    checkins: DataFrame,
+    rules: ChurnRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The full profile of every listing: attributes, review figures, check-ins and flags."""
     return (
@@ -167,7 +170,7 @@ def decline_watchlist(profile: DataFrame) -> DataFrame:
 def last_reviews_rule(
     businesses: DataFrame, reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES, last_n: int = 5
 ) -> DataFrame:
-    """Judge each listing's decline by its last `last_n` reviews, however long ago they were.
+    """Measure each listing's decline by its last `last_n` reviews, however long ago they were.
 
     Unlike the profile, this can tell whether a quiet business was declining before it fell
     silent. Only dated reviews with stars count, and a listing needs `rules.min_history` of them.

@@ -27,7 +27,9 @@ def label_counts() -> list[Column]:
     return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
 
 
-def confusion_counts(scores: DataFrame, thresholds: Sequence[int] = REPORTED_THRESHOLDS) -> DataFrame:
+def confusion_counts(
+    scores: DataFrame, thresholds: Sequence[int] = REPORTED_THRESHOLDS
+) -> DataFrame:
     """`tp`, `fp`, `fn` and `tn` for each of a few thresholds (`threshold_pct`), in one pass."""
 
     def counts(percent: int) -> Column:
@@ -54,13 +56,17 @@ def with_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def classification_metrics(scores: DataFrame, threshold_pct: int = DEFAULT_THRESHOLD_PCT) -> DataFrame:
+def classification_metrics(
+    scores: DataFrame, threshold_pct: int = DEFAULT_THRESHOLD_PCT
+) -> DataFrame:
     """One row with the number of users, the confusion counts and the metrics at one threshold."""
     users = sum(map(F.col, CELLS)).alias("users")
     return with_metrics(confusion_counts(scores, [threshold_pct]).select(users, *CELLS))
 
 
-def confusion_matrix(scores: DataFrame, thresholds: Sequence[int] = REPORTED_THRESHOLDS) -> DataFrame:
+def confusion_matrix(
+    scores: DataFrame, thresholds: Sequence[int] = REPORTED_THRESHOLDS
+) -> DataFrame:
     """The `users` in all four cells of `actual` against `predicted`, for each threshold."""
     cells = (
         F.struct(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import total
@@ -21,15 +21,22 @@ def delivery_quality(parsed: DataFrame, businesses: DataFrame) -> DataFrame:
     summaries = parsed.groupBy("batch_no", "status", "business_id").agg(
         F.count("*").alias("lines"), *review_checks(F.col("date"))
     )
-    status, lines = F.col("status"), F.col("lines")
+
+    def among(status: str, count: Column) -> Column:
+        return total(F.when(F.col("status") == status, count))
+
+    lines = F.col("lines")
     return (
         with_listed(summaries, businesses)
         .groupBy("batch_no")
         .agg(
             total(lines).alias("lines"),
-            *(total(F.when(status == kind, lines)).alias(f"{kind}_lines") for kind in (GOOD, BLANK, BAD)),
-            *(total(F.when(status == GOOD, F.col(name))).alias(name) for name in ("bad_stars", "bad_dates")),
-            total(F.when((status == GOOD) & ~F.col("listed"), lines)).alias("orphans"),
+            among(GOOD, lines).alias("good_lines"),
+            among(BLANK, lines).alias("blank_lines"),
+            among(BAD, lines).alias("bad_lines"),
+            among(GOOD, F.col("bad_stars")).alias("bad_stars"),
+            among(GOOD, F.col("bad_dates")).alias("bad_dates"),
+            among(GOOD, F.when(~F.col("listed"), lines)).alias("orphans"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )

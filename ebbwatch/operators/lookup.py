@@ -37,7 +37,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with more rows than a shuffle partition's fair share, and by what factor (`_ways`)."""
+    """The keys whose rows exceed a shuffle partition's fair share, and by what factor (`_ways`)."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     fair_share = counts.agg(F.sum("count") / _shuffle_partitions(rows)).scalar()
     ways = F.ceil(F.col("count") / fair_share).cast("int").alias("_ways")

@@ -6,6 +6,8 @@ at, but only the rows that changed are returned, for an upsert.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -14,7 +16,6 @@ from ebbwatch.functions.numbers import total
 from ebbwatch.functions.times import day_start, moment
 from ebbwatch.operators.businesses import per_business, with_flags, with_mean_ratings
 from ebbwatch.operators.merging import Merge, merge_totals
-from ebbwatch.operators.profiling import stack
 from ebbwatch.operators.users import user_labels, with_churn_label
 from ebbwatch.settings import ChurnRules
 from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, layout
@@ -29,6 +30,7 @@ BUSINESS_STATUS = layout(
     date_last=TIME,
     cnt_hist=LONG,
     cnt_recent=LONG,
+    review_total=LONG,
     star_total=DOUBLE,
     recent_days=ArrayType(layout(day=TIME, reviews=LONG, stars=DOUBLE)),
     star_hist=DOUBLE,
@@ -56,10 +58,10 @@ def changed_user_status(stored: DataFrame, reviews: DataFrame, rules: ChurnRules
         "user_id",
         Merge(latest=("last_review_date",)),
         F.col("stored.first_label"),
-        F.struct(*(F.col(f"stored.{name}") for name in watched)).alias("before"),
+        _stored_values(watched),
         how="full",
     )
-    return with_churn_label(merged, rules).where(~F.struct(*watched).eqNullSafe(F.col("before")))
+    return with_churn_label(merged, rules).where(_has_changed(watched))
 
 
 def label_changes(status: DataFrame) -> DataFrame:
@@ -75,64 +77,79 @@ def label_changes(status: DataFrame) -> DataFrame:
     )
 
 
+def totals_with_recent_days(
+    reviews: DataFrame, rules: ChurnRules, within: Sequence[str] = ()
+) -> DataFrame:
+    """Per-business totals that serve the anchor of `rules` and any later one.
+
+    Anchors must be midnights, because recent reviews are kept by day.
+    """
+    day = F.when(F.col("date") >= moment(rules.recent_cutoff), day_start(F.col("date")))
+    daily = per_business(
+        reviews.withColumn("day", day),
+        F.max("date").alias("date"),
+        F.count("*").alias("reviews"),
+        total("stars").alias("stars"),
+        within=[*within, "day"],
+    )
+    # There is one entry per recent calendar day, however many reviews a business gets.
+    entry = F.when(F.col("day").isNotNull(), F.struct("day", "reviews", "stars"))
+    return per_business(
+        daily,
+        F.max("date").alias("date_last"),
+        F.sum("reviews").alias("review_total"),
+        F.sum("stars").alias("star_total"),
+        F.collect_list(entry).alias("recent_days"),
+        within=within,
+    )
+
+
 def changed_business_status(
-    stored: DataFrame, reviews: DataFrame, businesses: DataFrame, rules: ChurnRules
+    stored: DataFrame, new: DataFrame, businesses: DataFrame, rules: ChurnRules
 ) -> DataFrame:
-    """The `BUSINESS_STATUS` rows that are new or different after `reviews` are added.
+    """The `BUSINESS_STATUS` rows that differ once `new` is added, at the anchor of `rules`.
 
-    The anchor of `rules` must be a midnight, and no earlier than that of `stored`. Unlisted
-    businesses are tracked too, so that one which is listed later has its history.
+    `new` comes from `totals_with_recent_days`, and the anchor must be no earlier than that of
+    `stored`. Unlisted businesses are tracked too, so that one listed later has its history.
     """
+    watched = ("listed", "cnt_hist", "cnt_recent", "no_review_recent", "churn_flag")
+    all_days = F.flatten(F.array_compact(F.array("stored.recent_days", "new.recent_days")))
     window_start = moment(rules.recent_cutoff)
-    watched = F.struct("listed", "cnt_hist", "cnt_recent", "no_review_recent", "churn_flag")
-    parts = [
-        stored.select(
-            "business_id", "date_last", "cnt_hist", "star_total", "recent_days", watched.alias("before")
-        ),
-        _daily_totals(reviews, window_start),
-        businesses.select("business_id", "is_open", F.lit(True).alias("listed")),
-    ]
-    # A business brings one stored row, one listing and one row per recent day to this aggregate.
-    days = F.flatten(F.collect_list("recent_days"))
-    totals = per_business(
-        stack(parts),
-        (F.count("listed") > 0).alias("listed"),
-        F.max("is_open").alias("is_open"),
-        F.max("date_last").alias("date_last"),
-        F.sum("cnt_hist").alias("cnt_hist"),
-        F.sum("star_total").alias("star_total"),
-        F.filter(days, lambda entry: entry["day"] >= window_start).alias("recent_days"),
-        F.max("before").alias("before"),
-    ).withColumns(
+    totals = merge_totals(
+        new,
+        stored,
+        "business_id",
+        Merge(latest=("date_last",), added=("review_total", "star_total")),
+        F.filter(all_days, lambda entry: entry["day"] >= window_start).alias("recent_days"),
+        _stored_values(watched),
+        how="full",
+    )
+    is_reviewed = F.col("review_total") > 0
+    listings = businesses.select("business_id", "is_open", F.lit(True).alias("listed"))
+    figures = totals.join(listings, "business_id", "full").withColumns(
         {
-            "cnt_recent": F.when(F.col("cnt_hist").isNotNull(), _recent_sum("reviews", "long")),
-            "sum_recent": _recent_sum("stars", "double"),
+            "listed": F.col("listed").isNotNull(),
+            "cnt_hist": F.when(is_reviewed, F.col("review_total")),
+            "cnt_recent": F.when(is_reviewed, _recent_sum("reviews", "long")),
             "sum_hist": F.col("star_total"),
+            "sum_recent": _recent_sum("stars", "double"),
         }
     )
-    return with_flags(with_mean_ratings(totals), rules).where(~watched.eqNullSafe(F.col("before")))
+    return with_flags(with_mean_ratings(figures), rules).where(_has_changed(watched))
 
 
 def listed_flags(status: DataFrame) -> DataFrame:
     """The review figures and flags of the listed businesses in a `BUSINESS_STATUS` table."""
-    return status.where("listed").drop("listed", "star_total", "recent_days")
-
-
-def _daily_totals(reviews: DataFrame, window_start: Column) -> DataFrame:
-    """Totals per business and recent day. All older and undated reviews share one null day."""
-    day = F.when(F.col("date") >= window_start, day_start(F.col("date"))).alias("day")
-    entry = F.struct("day", F.col("cnt_hist").alias("reviews"), F.col("star_total").alias("stars"))
-    return (
-        reviews.groupBy("business_id", day)
-        .agg(
-            F.max("date").alias("date_last"),
-            F.count("*").alias("cnt_hist"),
-            total("stars").alias("star_total"),
-        )
-        .withColumn("recent_days", F.array(entry))
-        .drop("day")
-    )
+    return status.where("listed").drop("listed", "review_total", "star_total", "recent_days")
+
+
+def _stored_values(names: Sequence[str]) -> Column:
+    return F.struct(*(f"stored.{name}" for name in names)).alias("before")
+
+
+def _has_changed(names: Sequence[str]) -> Column:
+    return ~F.struct(*names).eqNullSafe(F.col("before"))
 
 
 def _recent_sum(field: str, kind: str) -> Column:
-    return F.aggregate("recent_days", F.lit(0).cast(kind), lambda so_far, entry: so_far + entry[field])
+    return F.aggregate(f"recent_days.{field}", F.lit(0).cast(kind), lambda done, day: done + day)

@@ -54,7 +54,7 @@ class Ordering:
 
     def running_totals(self, sliced: DataFrame, *measures: str) -> DataFrame:
         """Add `running_<measure>`, which includes the row itself, and `total_<measure>`."""
-        everything = self._across().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        everything = Window.partitionBy(*self.groups)
         offsets = (
             sliced.groupBy(*self.slice_key)
             .agg(*(F.sum(name).alias(name) for name in measures))

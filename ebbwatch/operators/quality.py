@@ -72,7 +72,8 @@ def preflight(
     Args:
         reviews: The reviews.
         others: The four other raw tables, by name.
-        business_fields: The names (`field`) that the business files hold.
+        business_fields: The names (`field`) that the business files hold. Files without any
+            record count as holding the declared ones.
     """
     links = _reviews_by_listing(reviews, others["businesses"]).agg(
         total("review_rows").alias("review_rows"),
@@ -81,7 +82,9 @@ def preflight(
         total(F.when(~F.col("listed"), F.col("review_rows"))).alias("orphan_reviews"),
     )
     sizes = (others[table].agg(F.count("*").alias(name)) for table, name in _ROW_COUNTS.items())
-    fields = F.array_join(F.sort_array(F.collect_list("field")), ",").alias("business_columns")
+    declared = F.lit(others["businesses"].columns)
+    names = F.when(F.count("*") > 0, F.collect_list("field")).otherwise(declared)
+    fields = F.array_join(F.sort_array(names), ",").alias("business_columns")
     # Each part is one row with columns of its own, so the maxima put the parts side by side.
     parts = stack([links, *sizes, business_fields.agg(fields)])
     return parts.agg(*(F.max(name).alias(name) for name in parts.columns)).select(

@@ -53,7 +53,9 @@ def ranking_metrics(scores: DataFrame) -> DataFrame:
     """
     precision = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     return _thresholds(scores).agg(
-        *_label_totals(), _auc().alias("auc"), _mean_over_positives(precision).alias("average_precision")
+        *_label_totals(),
+        _auc().alias("auc"),
+        _mean_over_positives(precision).alias("average_precision"),
     )
 
 
@@ -83,7 +85,8 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     """
     ordering = _best_first()
     steps = ordering.stored_slices(_score_counts(scores))
-    flanked = ordering.neighbours(steps.withColumn("step", F.struct("positives", "negatives")), "step")
+    step = F.struct("positives", "negatives")
+    flanked = ordering.neighbours(steps.withColumn("step", step), "step")
     is_kept = F.col("previous_step").isNull() | ~F.col("step").eqNullSafe(F.col("next_step"))
     marked = flanked.withColumn("kept", is_kept.cast("long"))
     points = _accumulate(marked, "kept").where(F.col("kept") == 1)
@@ -110,7 +113,8 @@ def precision_recall_curve(scores: DataFrame, threshold: float = DEFAULT_THRESHO
     `operating_point` marks the row that predicts the same users as `threshold` does.
     """
     steps = _best_first().stored_slices(_score_counts(scores))
-    alerts = F.when(F.col("score") >= threshold, F.col("positives") + F.col("negatives")).otherwise(0)
+    users = F.col("positives") + F.col("negatives")
+    alerts = F.when(F.col("score") >= threshold, users).otherwise(0)
     predicted = F.col("tp") + F.col("fp")
     curve = _accumulate(steps.withColumn("alerts", alerts), "alerts").select(
         predicted.alias("predicted"),
@@ -130,10 +134,10 @@ def threshold_for_precision(scores: DataFrame, target: float = 0.8) -> DataFrame
     """
     # Compared in whole numbers, so that a precision of exactly the target qualifies.
     goal = Fraction(str(target))
-    tp, fp = F.col("tp"), F.col("fp")
+    tp, fp = F.col("tp").cast("decimal(19)"), F.col("fp").cast("decimal(19)")
     return (
         _thresholds(scores)
-        .where(tp.cast("decimal(19)") * goal.denominator >= (tp + fp).cast("decimal(19)") * goal.numerator)
+        .where(tp * goal.denominator >= (tp + fp) * goal.numerator)
         .select("threshold", "tp", "fp", *_precision_and_recall())
         .orderBy(F.desc("tp"), F.desc("threshold"))
         .limit(1)
@@ -150,10 +154,9 @@ def _score_counts(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def _accumulate(steps: DataFrame, *measures: str) -> DataFrame:
     """Make each sliced score a `threshold`, with the `tp` and `fp` that it yields."""
-    return (
-        _best_first()
-        .running_totals(steps, "positives", "negatives", *measures)
-        .withColumnsRenamed({"score": "threshold", "running_positives": "tp", "running_negatives": "fp"})
+    counted = _best_first().running_totals(steps, "positives", "negatives", *measures)
+    return counted.withColumnsRenamed(
+        {"score": "threshold", "running_positives": "tp", "running_negatives": "fp"}
     )
 
 
@@ -187,7 +190,8 @@ def _mean_over_positives(value: Column) -> Column:
 
 def _binned_metrics(scores: DataFrame) -> DataFrame:
     """One row with both estimates and, for each, the most by which it can be wrong."""
-    score, positives, negatives, tp, fp = map(F.col, ("score", "positives", "negatives", "tp", "fp"))
+    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
+    tp, fp = F.col("tp"), F.col("fp")
     score_bin = F.floor(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * ESTIMATE_BINS)
     from_top = Window.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
     bins = (

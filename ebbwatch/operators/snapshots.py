@@ -40,7 +40,7 @@ def labelled_snapshots(
     snapshots = F.array(*(_snapshot(name, rules.at(as_of)) for name, as_of in dates.items()))
     sign_ups = accounts.select("user_id", parse_time(F.col("member_since")).alias("signed_up"))
     return (
-        per_user(reviews.withColumn("length", F.length("text")), snapshots.alias("snapshots"))
+        per_user(reviews, snapshots.alias("snapshots"))
         .join(sign_ups, "user_id", "left")
         .select("user_id", "signed_up", F.inline("snapshots"))
         .where(F.col("past_reviews") > 0)
@@ -72,6 +72,7 @@ def _snapshot(name: str, rules: ChurnRules) -> Column:
     """An aggregate over one user's reviews: their row in the snapshot at the anchor of `rules`."""
     time, as_of = F.col("date"), moment(rules.anchor)
     window_end = moment(rules.anchor + timedelta(days=rules.inactivity_days))
+    is_recent = time >= moment(rules.recent_cutoff)
     stayed = F.count_if((time >= as_of) & (time < window_end)) > 0
 
     def past(column: str) -> Column:
@@ -86,5 +87,5 @@ def _snapshot(name: str, rules: ChurnRules) -> Column:
         total(past("useful")).alias("useful_sum"),
         F.avg(past("stars")).alias("stars_mean"),
         F.stddev_samp(past("stars")).alias("stars_stddev"),
-        F.avg(F.when(time >= moment(rules.recent_cutoff), past("length"))).alias("recent_avg_len"),
+        F.avg(F.when(is_recent, F.length(past("text")))).alias("recent_avg_len"),
     )

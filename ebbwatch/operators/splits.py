@@ -123,7 +123,11 @@ def select_listed(users: DataFrame, train_ids: DataFrame, test_ids: DataFrame) -
 def label_counts_by_split(assigned: DataFrame) -> DataFrame:
     """The `users` with each `churn_label`, in every `split` that has any and in `all` together."""
     split = F.explode(F.array("split", F.lit("all"))).alias("split")
-    return assigned.select(split, "churn_label").groupBy("split", "churn_label").agg(F.count("*").alias("users"))
+    return (
+        assigned.select(split, "churn_label")
+        .groupBy("split", "churn_label")
+        .agg(F.count("*").alias("users"))
+    )
 
 
 def split_balance(assigned: DataFrame) -> DataFrame:

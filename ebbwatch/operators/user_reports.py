@@ -87,7 +87,8 @@ def churn_by_latest_state(users: DataFrame) -> DataFrame:
 def churn_against_average(users: DataFrame) -> DataFrame:
     """`churn_by_latest_state`, with each state's `lift`: its churn rate over that of all users."""
     # States are standard codes here, so this window sees 26 * 26 rows at most.
-    churned, everyone = (F.sum(name).over(Window.partitionBy()) for name in ("churned", "total_users"))
+    all_states = Window.partitionBy()
+    churned, everyone = F.sum("churned").over(all_states), F.sum("total_users").over(all_states)
     return (
         churn_by_latest_state(users)
         .withColumn("overall_rate", ratio(churned, everyone))

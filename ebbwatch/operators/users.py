@@ -99,11 +99,12 @@ def merge_user_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _pooled_scatter() -> Column:
-    """The pairwise update of Chan, Golub and LeVeque, which keeps its precision over many merges."""
+    """The pairwise update of Chan, Golub and LeVeque, which stays precise over many merges."""
     new_count, stored_count = F.col("new.stars_count"), F.col("stored.stars_count")
     gap = ratio(F.col("new.stars_sum"), new_count) - ratio(F.col("stored.stars_sum"), stored_count)
     between_parts = gap * gap * new_count * ratio(stored_count, new_count + stored_count)
-    return F.col("new.stars_scatter") + or_zero(F.col("stored.stars_scatter")) + or_zero(between_parts)
+    within_parts = F.col("new.stars_scatter") + or_zero(F.col("stored.stars_scatter"))
+    return within_parts + or_zero(between_parts)
 
 
 def user_behaviour(totals: DataFrame) -> DataFrame:

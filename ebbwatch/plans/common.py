@@ -57,5 +57,6 @@ def report(title: str, summary: DataFrame) -> DataFrame:
     """Compute a summary that has a fixed, small number of rows, log it and return it."""
     rows = summary.collect()
     for row in rows:
-        logger.info("%s: %s", title, ", ".join(f"{key}={value}" for key, value in row.asDict().items()))
+        values = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+        logger.info("%s: %s", title, values)
     return literal_table(summary.sparkSession, rows, summary.schema)

@@ -64,14 +64,18 @@ def run_dashboards(spark: SparkSession, raw: str | Export, processed_dir: str) -
     profile_path = child(processed_dir, common.PROFILE_TABLE)
     profile = files.read_parquet(spark, profile_path, schemas.BUSINESS_PROFILE)
     features_path = child(processed_dir, common.USER_FEATURES)
-    features = files.restore_keys(files.read_csv(spark, features_path, schemas.USER_FEATURES), "user_id")
-    located = geography.latest_state(reviews, profile).join(
-        features.select("user_id", "churn_label"), "user_id", "left"
-    )
+    features = files.read_csv(spark, features_path, schemas.USER_FEATURES)
+    labels = files.restore_keys(features, "user_id").select("user_id", "churn_label")
+    located = geography.latest_state(reviews, profile).join(labels, "user_id", "left")
     sheets = [
         category_sheet(profile),
         state_sheet(profile),
-        Sheet(BY_OPEN_YEAR, business_reports.churn_by_open_year(profile), ["open_year"], total="total"),
+        Sheet(
+            BY_OPEN_YEAR,
+            business_reports.churn_by_open_year(profile),
+            ["open_year"],
+            total="total",
+        ),
         Sheet(
             TIMELINE,
             business_reports.churn_timeline(profile),
@@ -89,7 +93,12 @@ def run_dashboards(spark: SparkSession, raw: str | Export, processed_dir: str) -
             total="users",
             rate="retention",
         ),
-        Sheet(USERS_BY_STATE, user_reports.churn_by_latest_state(located), ["state"], total="total_users"),
+        Sheet(
+            USERS_BY_STATE,
+            user_reports.churn_by_latest_state(located),
+            ["state"],
+            total="total_users",
+        ),
     ]
     return overview(export_sheets(sheets, processed_dir))
 
@@ -120,7 +129,8 @@ def run_inactivity_dashboards(
     features_path = child(processed_dir, common.COMPACT_FEATURES)
     if filesystem.exists(spark, features_path):
         features = files.read_parquet(spark, features_path, schemas.COMPACT_FEATURES)
-        sheets += _compact_user_sheets(features, geography.modal_state(export.reviews(), inactivity))
+        homes = geography.modal_state(export.reviews(), inactivity)
+        sheets += _compact_user_sheets(features, homes)
     else:
         logger.warning("%s is missing, so the two user reports are skipped", features_path)
     return overview(export_sheets(sheets, processed_dir))
@@ -162,8 +172,9 @@ def overview(sheets: Sequence[Sheet]) -> DataFrame:
 
     def unified(sheet: Sheet) -> DataFrame:
         label = F.col(sheet.key[0]).cast("string") if sheet.label is None else sheet.label
-        figures = (F.lit(None) if value is None else value for value in (sheet.total, sheet.churned, sheet.rate))
-        return sheet.rows.select(F.lit(sheet.name), label, *figures).toDF(
+        figures = (sheet.total, sheet.churned, sheet.rate)
+        columns = (F.lit(None) if figure is None else figure for figure in figures)
+        return sheet.rows.select(F.lit(sheet.name), label, *columns).toDF(
             "report", "group_key", "total", "churned", "rate"
         )
 

@@ -49,8 +49,10 @@ class FeedLoad(NamedTuple):
 def run_feed_load(spark: SparkSession, raw: str | Export, store_dir: str) -> FeedLoad:
     """Store all good delivered lines as a typed review table, and quarantine the bad ones."""
     parsed = feed.parse_lines(Export.of(spark, raw).feed())
-    lines = materialize(parsed.withColumn("line", F.when(F.col("status") == feed.BAD, F.col("line"))))
-    reviews_path, quarantine_path = child(store_dir, DELIVERED_REVIEWS), child(store_dir, QUARANTINE)
+    text_if_bad = F.when(F.col("status") == feed.BAD, F.col("line"))
+    lines = materialize(parsed.withColumn("line", text_if_bad))
+    reviews_path = child(store_dir, DELIVERED_REVIEWS)
+    quarantine_path = child(store_dir, QUARANTINE)
     common.run_together(
         spark,
         partial(files.write_parquet, feed.good_reviews(lines), reviews_path),
@@ -70,7 +72,8 @@ def run_history_append(spark: SparkSession, raw: str | Export, store_dir: str) -
     if EXPORT_BATCH not in history.batches():
         no_origin = dict.fromkeys(("line_id", "batch_no"), F.lit(None))
         history.append(export.reviews().withColumns(no_origin), EXPORT_BATCH)
-    for delivery in feed.pending_deliveries(export.feed(), history.batches()):
+    lines = export.feed()
+    for delivery in feed.load_deliveries(lines, feed.pending_days(lines, history.batches())):
         history.append(delivery.rows, delivery.name)
     return history.read()
 
@@ -143,17 +146,20 @@ def run_flag_refresh(
     export = Export.of(spark, raw)
     path = child(store_dir, BUSINESS_FLAGS)
     table = KeyedTable(spark, path, moving_anchor.BUSINESS_STATUS, ["business_id"], repr(rules))
-    pending = feed.pending_deliveries(export.feed(), table.batches())
+    lines, listings = export.feed(), export.businesses()
+    days = feed.pending_days(lines, table.batches())
+
+    def refresh(batch: str, day: datetime, new: DataFrame) -> None:
+        now = rules.at(_advance(table, day))
+        changed = moving_anchor.changed_business_status(table.read(), new, listings, now)
+        table.upsert(changed, batch, anchor=now.anchor.isoformat())
+
+    first_day = min([datetime.combine(rules.anchor, time.min), *days.values()])
+    totals_of = partial(moving_anchor.totals_with_recent_days, rules=rules.at(first_day))
     if not table.batches():
-        first_day = min([datetime.combine(rules.anchor, time.min), *(each.day for each in pending)])
-        pending.insert(0, feed.Delivery(EXPORT_BATCH, first_day, export.reviews()))
-    listings = export.businesses()
-    for delivery in pending:
-        anchor = _advance(table, delivery.day)
-        changed = moving_anchor.changed_business_status(
-            table.read(), delivery.rows, listings, rules.at(anchor)
-        )
-        table.upsert(changed, delivery.name, anchor=anchor.isoformat())
+        refresh(EXPORT_BATCH, first_day, totals_of(export.reviews()))
+    for delivery in feed.load_deliveries(lines, days, partial(totals_of, within=["batch_no"])):
+        refresh(*delivery)
     return moving_anchor.listed_flags(table.read())
 
 
@@ -165,8 +171,9 @@ def _fold_deliveries(
 ) -> None:
     if not table.batches():
         table.replace(totals_of(export.reviews()), EXPORT_BATCH)
-    per_delivery = partial(totals_of, within=["batch_no"])
-    for delivery in feed.pending_deliveries(export.feed(), table.batches(), per_delivery):
+    lines = export.feed()
+    days = feed.pending_days(lines, table.batches())
+    for delivery in feed.load_deliveries(lines, days, partial(totals_of, within=["batch_no"])):
         table.upsert(merge(delivery.rows, table.read_keys(delivery.rows)), delivery.name)
 
 

@@ -60,11 +60,12 @@ def run_compact_features(
 def write_id_lists(assigned: DataFrame, processed_dir: str) -> None:
     """Store the ids of the test users, and those of all others as the train list."""
     is_test = F.col("split") == splits.TEST
-    common.run_together(
-        assigned.sparkSession,
-        partial(files.write_id_list, assigned.where(~is_test), child(processed_dir, common.TRAIN_IDS)),
-        partial(files.write_id_list, assigned.where(is_test), child(processed_dir, common.TEST_IDS)),
+    lists = {common.TRAIN_IDS: assigned.where(~is_test), common.TEST_IDS: assigned.where(is_test)}
+    writes = (
+        partial(files.write_id_list, members, child(processed_dir, name))
+        for name, members in lists.items()
     )
+    common.run_together(assigned.sparkSession, *writes)
 
 
 def _hold_out_test_users(features: DataFrame, processed_dir: str, shares: SplitShares) -> DataFrame:

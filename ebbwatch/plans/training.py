@@ -96,7 +96,7 @@ def _train_and_test(
 
     _, *results = common.run_together(
         spark,
-        lambda: model.save(child(model_dir, common.MODEL)),
+        lambda: model.save(spark, child(model_dir, common.MODEL)),
         lambda: export(
             common.report("test", evaluation.holdout_report(tested)),
             common.HOLDOUT_REPORT,

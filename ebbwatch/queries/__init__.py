@@ -1,4 +1,4 @@
-"""Ready-made questions about an export, each a function of `(spark, data_dir)` with default settings.
+"""Ready-made questions about an export: functions of `(spark, data_dir)` with default settings.
 
 A query that runs a job keeps the job's files in a scratch folder, which lasts as long as the Spark
 application. To keep the files, or to change a setting, call the job or operator directly.

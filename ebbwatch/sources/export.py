@@ -45,7 +45,7 @@ class Export:
     """Reads the tables of one export folder with their declared schemas.
 
     A table is a file or a folder of files, in JSON lines or Parquet. It is named after the table
-    (`reviews.json`, `reviews.parquet`) or after its record, with any prefix
+    (`reviews.json`, `reviews.parquet`) or, failing that, after its record with any prefix
     (`site_2024_review.json`). Declared fields that the files lack are null, and so is NaN.
 
     Args:
@@ -133,8 +133,10 @@ class Export:
         return self.read("review_feed")
 
     def _candidates(self, table: str) -> list[str]:
-        pattern = re.compile(rf"({table}|([^._].*[_-])?{_TABLES[table].record}){_EXTENSION}")
-        return [name for name in self._names if pattern.fullmatch(name)]
+        for stem in (table, rf"([^._].*[_-])?{_TABLES[table].record}"):
+            if found := [name for name in self._names if re.fullmatch(stem + _EXTENSION, name)]:
+                return found
+        return []
 
     def _locate(self, table: str) -> _Location:
         names = self._candidates(table)

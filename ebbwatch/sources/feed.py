@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -76,17 +76,21 @@ def delivered_reviews(feed: DataFrame, batch_nos: Collection[int]) -> DataFrame:
     return good_reviews(parse_lines(feed.where(F.col("batch_no").isin(*batch_nos))))
 
 
-def pending_deliveries(
+def pending_days(feed: DataFrame, applied: Collection[str]) -> dict[int, datetime]:
+    """The `delivery_days` of the deliveries whose names are not among those `applied`."""
+    return {no: day for no, day in delivery_days(feed).items() if _delivery_name(no) not in applied}
+
+
+def load_deliveries(
     feed: DataFrame,
-    applied: Collection[str],
+    days: Mapping[int, datetime],
     summarize: Callable[[DataFrame], DataFrame] = lambda reviews: reviews,
 ) -> list[Delivery]:
-    """The deliveries whose names are not among those `applied`, in the order of `batch_no`.
+    """The deliveries in `days`, each with its good reviews or what `summarize` makes of them.
 
-    Their lines are parsed and summarized in one pass, and the result is stored by delivery, so that
-    each reads only its own rows. `summarize` takes reviews and must keep their `batch_no`.
+    All are parsed and summarized in one pass, and the result is stored by delivery, so that each
+    reads only its own rows. `summarize` must keep `batch_no`.
     """
-    days = {no: day for no, day in delivery_days(feed).items() if _delivery_name(no) not in applied}
     if not days:
         return []
     stored = materialize(summarize(delivered_reviews(feed, days)), partition_by=["batch_no"])

@@ -1,7 +1,9 @@
 """The files that jobs hand to each other and to dashboards.
 
-Each output is a folder of part files, as Spark writes them, and replaces its earlier version. CSV
-is UTF-8 with a header, doubles the quotes inside values and leaves missing values empty. Every
+Each output is a folder of part files, as Spark writes them. It replaces an earlier output of that
+kind, but nothing else that may lie at its path.
+
+CSV is UTF-8 with a header, doubles the quotes inside values and leaves missing values empty. Every
 value survives the round trip, except that empty text comes back as null.
 """
 
@@ -21,11 +23,17 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_WRITE_DIALECT = {
+    **_DIALECT,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table as CSV."""
-    _csv_writer(rows).csv(path, header=True, emptyValue="")
+    _replacing(rows, path).options(**_WRITE_DIALECT).csv(path, header=True, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -52,7 +60,7 @@ def restore_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Write a table as Parquet, which keeps empty text and null apart."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -62,7 +70,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def write_id_list(users: DataFrame, path: str) -> None:
     """Write one `user_id` per line, with no header. Only an id that needs it is quoted."""
-    _csv_writer(users.select("user_id")).csv(path)
+    _replacing(users.select("user_id"), path).options(**_WRITE_DIALECT).csv(path)
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
@@ -81,10 +89,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, filesystem.child(path, "_SUCCESS"))
 
 
-def _csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(
-        **_DIALECT, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    filesystem.require_only(rows.sparkSession, path, r"part-\d+.*")
+    return rows.write.mode("overwrite")
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -6,6 +6,7 @@ They go through Hadoop's file system API, so a path may name any store that the
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -31,6 +32,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def require_only(spark: SparkSession, path: str, pattern: str) -> None:
+    """Raise unless `path` is absent, or a folder whose visible entries all match `pattern`.
+
+    Spark's overwrite mode clears whatever is at a path. This keeps it to an earlier output.
+    """
+    visible = (name for name in list_names(spark, path) if not name.startswith(("_", ".")))
+    if foreign := [name for name in visible if not re.fullmatch(pattern, name)]:
+        raise FileExistsError(f"{path} is not an earlier output and is left alone: {foreign[0]}")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file is rewritten or the files of a folder change."""
     store, location = _resolve(spark, path)

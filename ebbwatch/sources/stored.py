@@ -49,7 +49,9 @@ class _StoredTable:
             than it was begun with is an error, as old and new figures would not add up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, settings: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, settings: str = ""
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -146,12 +148,8 @@ class KeyedTable(_StoredTable):
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_commits()
-        whole = self._rows(live[:1]).drop(_VERSION)
-        if len(live) <= 1:
-            return whole
-        changes = self._rows(live[1:])
-        unchanged = whole.join(changes.select(self.key), self.key, "left_anti")
-        return unchanged.unionByName(self._newest(changes)).select(self.schema.names)
+        versions = self._rows(live)
+        return self._newest(versions) if len(live) > 1 else versions.drop(_VERSION)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of just those keys that occur in `keys`."""
@@ -165,5 +163,6 @@ class KeyedTable(_StoredTable):
         return commits[max(wholes, default=0) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
+        """The last version of each key. A key has at most one per live commit."""
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).select(self.schema.names)

@@ -27,7 +27,11 @@ class BusinessActivityStream(StoredStream):
     """Keeps each business's review dates, counts and mean ratings."""
 
     def __init__(
-        self, spark: SparkSession, raw: str | Export, store_dir: str, rules: ChurnRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        raw: str | Export,
+        store_dir: str,
+        rules: ChurnRules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, raw, store_dir)
         self.rules = rules
@@ -51,7 +55,11 @@ class ChurnDashboardStream(BusinessActivityStream):
     """
 
     def __init__(
-        self, spark: SparkSession, raw: str | Export, store_dir: str, rules: ChurnRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        raw: str | Export,
+        store_dir: str,
+        rules: ChurnRules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, raw, store_dir, rules)
         path = child(store_dir, "churn_dashboard")
@@ -73,7 +81,11 @@ class UserLabelStream(StoredStream):
     """Keeps each user's first and last review time, number of reviews and churn label."""
 
     def __init__(
-        self, spark: SparkSession, raw: str | Export, store_dir: str, rules: ChurnRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        raw: str | Export,
+        store_dir: str,
+        rules: ChurnRules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, raw, store_dir)
         self.rules = rules

@@ -51,8 +51,8 @@ EDGE_TIMES = [
 STARS = [1.0, 2.0, 3.0, 4.0, 5.0, 5.0, 4.5, 0.0, 6.0, -1.0, None, NAN]
 TEXTS = [None, "", " ", "fine", 'a "quoted", word\r\nand more', "naïve 👍🏽 日本語", "long " * 300]
 STATES = ["PA", "PA", "FL", "AZ", "XX", None, "", "pa", " PA", "PA\n", "ＡＺ", "N.J."]
-CATEGORIES = ["Food", "Food, Bars", "\tFood\xa0 , Bars", "food", "", ",Bars", None, "Unknown", 'A "B"']
-NAMES = [None, "", " padded ", "None", 'Joe\'s "Best", Inc.', "back\\", '\\"', "up\nstairs", "a\r\nb"]
+CATEGORIES = ["Food", "Food, Bars", "\tFood\xa0 , B", "food", "", ",Bars", None, "Unknown", '"B"']
+NAMES = [None, "", " padded ", "None", 'Jo\'s "Best", Co', "back\\", '\\"', "up\nstairs", "a\r\nb"]
 LISTS = [None, "", "None", "a", "a, b, c", "a,b", "a, ", ", , "]
 COUNTS = [None, 0, -3, 1, 5, 6, 20, 21, 50, 51, 1_000_000_000, 1_000_000_001]
 
@@ -95,7 +95,8 @@ def _time(rng: random.Random, last_year: int = 2022) -> str | None:
     if kind < 0.08:
         return rng.choice(UNREADABLE_TIMES)
     if kind < 0.25:
-        return rng.choice([time for time in EDGE_TIMES if last_year > 2021 or time < str(last_year)])
+        earlier = [time for time in EDGE_TIMES if time < str(last_year)]
+        return rng.choice(EDGE_TIMES if last_year > 2021 else earlier)
     return str(datetime(last_year, 1, 19) - timedelta(seconds=rng.randrange(6 * 365 * 86400)))
 
 
@@ -120,7 +121,8 @@ def _account(rng: random.Random, user: str) -> dict:
         "elite": rng.choice(LISTS),
         "friends": rng.choice(LISTS),
         "average_stars": rng.choice(STARS),
-        **{name: rng.choice(COUNTS) for name in ("review_count", "useful", "funny", "cool", "fans")},
+        "review_count": rng.choice(COUNTS),
+        **{name: rng.choice(COUNTS) for name in ("useful", "funny", "cool", "fans")},
     }
 
 

@@ -47,7 +47,8 @@ def sample_export(scale: str) -> str:
 
 def table(spark: SparkSession, schema: StructType, records: Iterable[Mapping]) -> DataFrame:
     """A table from partial records; columns that a record does not name are null."""
-    return literal_table(spark, [[each.get(name) for name in schema.names] for each in records], schema)
+    rows = [[record.get(name) for name in schema.names] for record in records]
+    return literal_table(spark, rows, schema)
 
 
 def reviews_of(spark: SparkSession, *records: Mapping) -> DataFrame:
@@ -90,7 +91,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in RAW_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -141,12 +143,14 @@ def stop_at_commit(pattern: str, after: bool = False) -> Iterator[None]:
 
 def stored_lines(output: Path) -> list[str]:
     """The lines of a text output, part file by part file."""
-    return [line for part in sorted(output.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(output.glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
 def pairwise_auc(pairs: Sequence[tuple[int, float]]) -> float:
     """The ROC AUC of (label, score) pairs, by comparing every churned user with every other."""
-    churned, others = (np.array([pair[1] for pair in pairs if pair[0] == label]) for label in (1, 0))
+    churned = [score for label, score in pairs if label == 1]
+    others = np.array([score for label, score in pairs if label == 0])
     wins = sum((score > others).sum() + (score == others).sum() / 2 for score in churned)
     return float(wins / len(churned) / len(others))
 

@@ -105,11 +105,14 @@ def test_opening_years_come_from_one_source_for_all_businesses(spark, open_dates
 
 
 @pytest.mark.parametrize("inactivity_days, recent_days", [(10, 200), (100, 45)])
-def test_backfills_equal_a_fresh_run_in_each_month(spark, odd_parquet, inactivity_days, recent_days):
+def test_backfills_equal_a_fresh_run_in_each_month(
+    spark, odd_parquet, inactivity_days, recent_days
+):
     export, start = Export(spark, odd_parquet), date(2019, 12, 1)
     rules = ChurnRules(datetime(2020, 4, 9), inactivity_days, recent_days, 0.1, min_history=3)
     reviews, listings = export.reviews(), export.businesses()
-    user_rows = keyed(backfill.monthly_user_churn(reviews, start, rules), "as_of", "users", "churned")
+    user_churn = backfill.monthly_user_churn(reviews, start, rules)
+    user_rows = keyed(user_churn, "as_of", "users", "churned")
     business_rows = backfill.monthly_business_flags(listings, reviews, start, rules).collect()
     assert len(user_rows) == len(business_rows) == 5
 

@@ -10,7 +10,7 @@ QUICK = "--max-depth 2 --max-rounds 3 --patience 1"
 
 @pytest.fixture
 def run(spark, odd_json, tmp_path, capsys):
-    """Runs a command line, in which `{raw}` and `{out}` stand for folders, and returns its output."""
+    """Runs a command line and returns its output. `{raw}` and `{out}` stand for folders."""
 
     def run_command(command):
         words = [word.format(raw=odd_json, out=tmp_path) for word in command.split()]
@@ -22,10 +22,11 @@ def run(spark, odd_json, tmp_path, capsys):
 
 def test_from_raw_files_to_scores(run, tmp_path):
     run("features --raw {raw} --processed {out} --anchor 2021-06-01 --test 0.5")
-    tested, learned = (stored_lines(tmp_path / f"{name}_user_ids.txt") for name in ("test", "train"))
+    tested = stored_lines(tmp_path / "test_user_ids.txt")
+    learned = stored_lines(tmp_path / "train_user_ids.txt")
     assert abs(len(tested) - len(learned)) <= 3
-    assert "average_precision" in run("train --processed {out} --models {out}/models " + QUICK)
-    run("score --model {out}/models/churn_model --input {out}/user_churn_features.csv --output {out}")
+    assert "average_precision" in run("train --processed {out} --models {out} " + QUICK)
+    run("score --model {out}/churn_model --input {out}/user_churn_features.csv --output {out}")
     assert stored_lines(tmp_path / "user_scores.csv")[0] == "user_id,score,prediction"
 
 

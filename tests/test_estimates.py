@@ -35,8 +35,8 @@ def test_numeric_quartiles(spark, data_dir):
     rows = quality.approx_numeric_quartiles(spark, data_dir).collect()
     assert len(rows) == 15
     for row in rows:
-        sql = f"SELECT {row.column_name}::DOUBLE AS value FROM {row.table_name} WHERE NOT isnan(value)"
-        values = [value for (value,) in exact(data_dir, sql)]
+        sql = f"SELECT {row.column_name}::DOUBLE AS value FROM {row.table_name}"
+        values = [value for (value,) in exact(data_dir, f"{sql} WHERE NOT isnan(value)")]
         extremes = min(values, default=None), max(values, default=None)
         assert (row.n, row.min_value, row.max_value) == (len(values), *extremes)
         assert_are_quartiles([row.q1, row.median, row.q3], values)
@@ -56,20 +56,23 @@ def test_review_volume(spark, data_dir):
 def test_retention_by_length_quartile(spark, data_dir):
     lengths = exact(
         data_dir,
-        f"""SELECT avg(length(text)), max(churn_label) FROM reviews JOIN {USER_LABELS} USING (user_id)
-        WHERE text IS NOT NULL GROUP BY user_id""",
+        f"""SELECT avg(length(text)), max(churn_label)
+        FROM reviews JOIN {USER_LABELS} USING (user_id) WHERE text IS NOT NULL GROUP BY user_id""",
     )
     rows = users.approx_retention_by_length_quartile(spark, data_dir).collect()
     *edges, open_end = [row.upper_edge for row in rows]
     assert open_end is None
     assert_are_quartiles(edges, [length for length, _ in lengths])
+    binned = [(sum(length > edge for edge in edges), label) for length, label in lengths]
     for place, row in enumerate(rows):
-        labels = [label for length, label in lengths if sum(length > edge for edge in edges) == place]
+        labels = [label for edges_exceeded, label in binned if edges_exceeded == place]
         assert (row.users, row.retained) == (len(labels), labels.count(0))
 
 
 def test_ranking_metrics(spark, data_dir):
     [(positives, negatives, auc)] = exact(data_dir, baseline_sql.ROC_AUC)
     [(*_, precision)] = exact(data_dir, baseline_sql.AVERAGE_PRECISION)
-    expected = positives, negatives, pytest.approx(auc, abs=0.005), pytest.approx(precision, abs=0.01)
-    assert baseline.approx_ranking_metrics(spark, data_dir).collect() == [expected]
+    [estimate] = baseline.approx_ranking_metrics(spark, data_dir).collect()
+    assert (estimate.positives, estimate.negatives) == (positives, negatives)
+    assert estimate.auc == pytest.approx(auc, abs=0.005)
+    assert estimate.average_precision == pytest.approx(precision, abs=0.01)

@@ -26,7 +26,7 @@ def test_a_missing_table_is_an_error_except_for_checkins(spark, tmp_path):
 
 
 def test_two_files_for_one_table_are_refused(spark, tmp_path):
-    for name in ("reviews.json", "old_review.json"):
+    for name in ("new_review.json", "old_review.json"):
         write_json_lines(tmp_path / name, [])
     with pytest.raises(ValueError, match="more than once"):
         Export(spark, str(tmp_path)).reviews()

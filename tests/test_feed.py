@@ -1,4 +1,4 @@
-"""Delivered lines are judged as Python's own JSON parser would. All lines here are made up."""
+"""Delivered lines are read as Python's own JSON parser would. All lines here are made up."""
 
 from __future__ import annotations
 
@@ -74,25 +74,29 @@ def decoded(line: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
+def as_text(value: object) -> str | None:
+    return value if value is None or isinstance(value, str) else json.dumps(value)
+
+
 def expected_values(line: str) -> tuple:
     record = decoded(line)
     if record is not None and type(record.get("stars")) in (int, float, type(None)):
         votes = [record.get(vote) for vote in VOTES]
         if all(vote is None or type(vote) is int and -(2**63) <= vote < 2**63 for vote in votes):
-            texts = [record.get(key) for key in ("review_id", "user_id", "text")]
-            texts = [each if type(each) in (str, type(None)) else json.dumps(each) for each in texts]
+            texts = [as_text(record.get(key)) for key in ("review_id", "user_id", "text")]
             return "good", record.get("stars"), *votes, *texts
     return "bad" if line.strip(" \t\r\n") else "blank", *[None] * 7
 
 
 def feed_of(spark, lines):
-    records = [{"line_id": place, "batch_no": place % 3, "line": line} for place, line in enumerate(lines)]
+    records = [{"batch_no": place % 3, "line": line} for place, line in enumerate(lines)]
     return table(spark, schemas.REVIEW_FEED, records)
 
 
 @pytest.mark.parametrize("status, lines", [("good", GOOD), ("bad", BAD), ("blank", BLANK)])
 def test_status(spark, status, lines):
-    assert keyed(feed.parse_lines(feed_of(spark, lines)), "line", "status") == dict.fromkeys(lines, status)
+    parsed = feed.parse_lines(feed_of(spark, lines))
+    assert keyed(parsed, "line", "status") == dict.fromkeys(lines, status)
 
 
 def test_values_equal_those_of_a_plain_parser(spark):

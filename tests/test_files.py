@@ -53,6 +53,16 @@ def test_csv_doubles_quotes_and_leaves_missing_values_empty(spark, tmp_path):
     assert stored_lines(tmp_path / "out") == ["a,b,c", '"say ""hi""",,']
 
 
+@pytest.mark.parametrize("write", [files.write_csv, files.write_parquet, files.write_id_list])
+def test_an_output_never_replaces_other_files(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="not an earlier output"):
+            write(spark.range(1).toDF("user_id"), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_csv_from_other_tools_is_matched_by_name(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes(b"note,b,a\r\nx,2,1\r\n")

@@ -90,7 +90,8 @@ def test_activity_levels_are_closed_on_the_right(check):
 
 
 def test_ratings_and_ratios(check):
-    check(numbers.is_valid_rating, {1.0: True, 5.0: True, 0.5: False, 6.0: False, None: False}, DOUBLE)
+    validity = {1.0: True, 5.0: True, 0.5: False, 6.0: False, None: False}
+    check(numbers.is_valid_rating, validity, DOUBLE)
     check(lambda value: numbers.ratio(F.lit(1), value), {4.0: 0.25, 0.0: None, None: None}, DOUBLE)
 
 

@@ -26,12 +26,13 @@ def history_by_month(*arguments):
 @pytest.mark.parametrize(
     "job, sql",
     [
-        pytest.param(history_by_month, deliveries_sql.REVIEW_HISTORY_APPEND, id="history"),
-        pytest.param(deliveries.run_business_merge, deliveries_sql.BUSINESS_ACTIVITY_MERGE, id="business"),
-        pytest.param(deliveries.run_user_merge, deliveries_sql.USER_ACTIVITY_MERGE, id="user"),
-        pytest.param(deliveries.run_relabel, deliveries_sql.USER_LABEL_CHANGES, id="labels"),
-        pytest.param(deliveries.run_flag_refresh, deliveries_sql.BUSINESS_FLAGS_MOVING_ANCHOR, id="flags"),
+        (history_by_month, deliveries_sql.REVIEW_HISTORY_APPEND),
+        (deliveries.run_business_merge, deliveries_sql.BUSINESS_ACTIVITY_MERGE),
+        (deliveries.run_user_merge, deliveries_sql.USER_ACTIVITY_MERGE),
+        (deliveries.run_relabel, deliveries_sql.USER_LABEL_CHANGES),
+        (deliveries.run_flag_refresh, deliveries_sql.BUSINESS_FLAGS_MOVING_ANCHOR),
     ],
+    ids=["history", "business", "user", "labels", "flags"],
 )
 def test_deliveries_across_runs_equal_a_full_recomputation(spark, odd_parquet, tmp_path, job, sql):
     store = tmp_path / "store"
@@ -66,7 +67,7 @@ def test_totals_of_one_recent_window_are_not_extended_under_another(spark, odd_j
         pytest.param(FeedIngestStream, streams_sql.REVIEW_FEED_STREAM_LOAD, id="feed"),
     ],
 )
-def test_a_stream_that_is_stopped_and_resumed_equals_one_batch(spark, odd_parquet, tmp_path, stream, sql):
+def test_a_stopped_and_resumed_stream_equals_one_batch(spark, odd_parquet, tmp_path, stream, sql):
     raw = odd_export.write_json(tmp_path / "raw", {"businesses": TABLES["businesses"]})
     records = TABLES[stream.source_table]
 
@@ -100,7 +101,8 @@ def test_the_feed_stream_stores_every_good_and_bad_line_once(spark, odd_parquet,
 def test_a_new_review_lifts_a_flag_while_the_stream_runs(spark, tmp_path):
     listing = {"business_id": "b", "state": "PA", "categories": "Food", "is_open": 1}
     write_json_lines(tmp_path / "businesses.json", [listing])
-    write_json_lines(tmp_path / "reviews.json" / "old", [{"business_id": "b", "date": "2019-01-01"}] * 10)
+    old_reviews = [{"business_id": "b", "date": "2019-01-01"}] * 10
+    write_json_lines(tmp_path / "reviews.json" / "old", old_reviews)
     write_json_lines(tmp_path / "new", [{"business_id": "b", "date": "2021-12-01"}])
     stream = ChurnDashboardStream(spark, str(tmp_path), str(tmp_path / "store"))
     running = stream.start(every="100 milliseconds")

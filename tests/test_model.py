@@ -32,12 +32,13 @@ def users(spark):
 
     signal, flag = F.when(uniform(1) > 0.1, uniform(2)), uniform(3) < 0.5
     risk = F.coalesce(signal, F.lit(1.0)) + 0.3 * flag.cast("int") + 0.6 * uniform(4)
+    noise = F.expr("CASE id WHEN 0 THEN double('nan') WHEN 1 THEN double('inf') ELSE hash(id) END")
     rows = spark.range(2500).select(
         F.format_string("u%d", "id").alias("user_id"),
         (risk > 1.25).cast("int").alias("churn_label"),
         signal.alias("signal"),
         flag.alias("flag"),
-        F.expr("CASE id WHEN 0 THEN double('nan') WHEN 1 THEN double('inf') ELSE hash(id) END").alias("noise"),
+        noise.alias("noise"),
         F.lit(7).alias("constant"),
     )
     return materialize(assign_splits(rows))
@@ -54,9 +55,9 @@ def model(trained):
 
 
 @pytest.fixture(scope="module")
-def saved(model, tmp_path_factory):
+def saved(spark, model, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("models") / "model")
-    model.save(path)
+    model.save(spark, path)
     return path
 
 
@@ -136,9 +137,8 @@ def test_leaky_and_non_numeric_columns_never_reach_the_model():
 
 def test_importance_agrees_with_the_trees(spark, model):
     rows = explain.feature_importance(spark, model).collect()
-    gain, splits = (
-        {row.feature: row.importance for row in rows if row.kind == kind} for kind in ("gain", "splits")
-    )
+    gain = {row.feature: row.importance for row in rows if row.kind == "gain"}
+    splits = {row.feature: row.importance for row in rows if row.kind == "splits"}
     assert max(gain, key=gain.get) == "signal" and "constant" not in gain
     for index, name in enumerate(FEATURES[:3]):
         assert gain[name] == pytest.approx(model.trees.featureImportances[index])
@@ -179,10 +179,12 @@ def test_a_saved_model_is_a_plain_pipeline_model(model, saved, users):
     "content, message",
     [
         ("user_id,signal,flag,constant\nu,1,true,7\n", "scoring needs: noise"),
-        ("user_id,signal,flag,noise,constant\nu,high,true,,7\n", r"not numeric: signal \(1 rows\)$"),
+        ("user_id,signal,flag,noise,constant\nu,high,true,,7\n", r"numeric: signal \(1 rows\)$"),
     ],
 )
-def test_unusable_input_is_explained_before_anything_is_written(spark, saved, tmp_path, content, message):
+def test_unusable_input_is_explained_before_anything_is_written(
+    spark, saved, tmp_path, content, message
+):
     (tmp_path / "users.csv").write_text(content)
     with pytest.raises(ValueError, match=message):
         run_scoring(spark, saved, str(tmp_path / "users.csv"), str(tmp_path / "out"))

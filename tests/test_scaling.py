@@ -49,14 +49,16 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_group_is_ordered_in_many_slices(spark):
-    rows = spark.range(ROWS).selectExpr("if(id % 10 = 0, id % 7, 0) AS team", "id", "id % 5 AS points")
+    rows = spark.range(ROWS).selectExpr(
+        "if(id % 10 = 0, id % 7, 0) AS team", "id", "id % 5 AS points"
+    )
     ordering = Ordering(F.desc("id"), groups=["team"])
     sliced = ordering.stored_slices(rows)
     assert largest_share(sliced, SLICE) < 0.25
 
     team = Window.partitionBy("team")
     in_order = team.orderBy(F.desc("id"))
-    totals = ordering.running_totals(sliced, "points").select("id", "running_points", "total_points")
+    totals = ordering.running_totals(sliced, "points").drop("team", "points", SLICE)
     points = F.sum("points")
     assert_same_rows(totals, rows.select("id", points.over(in_order), points.over(team)))
     flanked = ordering.neighbours(sliced, "id").select("id", "previous_id", "next_id")

@@ -90,7 +90,8 @@ def test_other_labels_than_0_and_1_are_refused(spark):
 
 def test_id_lists_select_each_user_once(spark):
     def ids(*numbers):
-        return literal_table(spark, [(f"u{number:06d}",) for number in numbers], layout(user_id=TEXT))
+        rows = [(f"u{number:06d}",) for number in numbers]
+        return literal_table(spark, rows, layout(user_id=TEXT))
 
     listed = splits.select_listed(labelled(spark, 2, 2), ids(0, 0, 1, 99), ids(1, 2, 2))
     expected = {"u000000": "train", "u000001": "test", "u000002": "test"}

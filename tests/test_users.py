@@ -102,5 +102,6 @@ def test_later_reviews_reach_neither_the_training_rows_nor_any_feature(spark, od
     ],
 )
 def test_equal_counts_share_a_quartile(spark, counts, sizes):
-    rows = literal_table(spark, [(n, 0) for n in counts], layout(review_count=LONG, churn_label=INT))
+    schema = layout(review_count=LONG, churn_label=INT)
+    rows = literal_table(spark, [(count, 0) for count in counts], schema)
     assert [row.users for row in user_reports.retention_by_quartile(rows).collect()] == sizes
