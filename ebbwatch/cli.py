@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
@@ -122,7 +122,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     query = add("query", _query, [])
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in all_queries().items())
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     query.add_argument("--raw", required=True, help=FOLDERS["raw"])
     query.add_argument("--output", help="a folder in which to store the result as <name>.csv")
     return parser

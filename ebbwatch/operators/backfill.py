@@ -70,18 +70,22 @@ def monthly_business_flags(
     open in every month if it is open today.
     """
     months = _Months(start, rules.anchor)
-    turns = [months.first_after(days) for days in (0, rules.recent_days, rules.inactivity_days)]
+    turns = {
+        "seen": months.first_after(0),
+        "no_longer_recent": months.first_after(rules.recent_days),
+        "lapses": months.first_after(rules.inactivity_days),
+    }
     # Reviews that turn in the same months are alike in every month, so they are summed up first.
     # That leaves a business about three batches per month at most.
     batches = (
-        reviews.where(F.col("date").isNotNull())
-        .groupBy("business_id", *(turn.alias(f"turn_{index}") for index, turn in enumerate(turns)))
+        reviews.groupBy("business_id", *(turn.alias(name) for name, turn in turns.items()))
         .agg(
             F.max("date").alias("date"),
             F.count("*").alias("reviews"),
             total("stars").alias("stars"),
         )
-        .withColumn("turns", F.array_distinct(F.array("turn_0", "turn_1", "turn_2")))
+        .where(F.col("date").isNotNull())
+        .withColumn("turns", F.array_distinct(F.array(*turns)))
         .repartition("business_id")
         .join(businesses.select("business_id", "is_open"), "business_id")
     )
@@ -140,13 +144,14 @@ class _Months:
             raise ValueError("the backfill must not start after the anchor")
 
     def first_after(self, days: int) -> Column:
-        """The first month that starts more than `days` days after a review.
+        """The first month that starts more than `days` days after a review; null if undated.
 
         Anything earlier than the backfill counts for its first month, and anything later for the
         month after its last.
         """
         month = month_number(F.date_add(F.col("date").cast("date"), days)) + 1
-        return F.least(F.greatest(month, F.lit(self.first)), F.lit(self.last + 1))
+        clamped = F.least(F.greatest(month, F.lit(self.first)), F.lit(self.last + 1))
+        return F.when(F.col("date").isNotNull(), clamped)
 
     def accumulate(self, changes: DataFrame) -> DataFrame:
         """For every month (`as_of`), the sums of all `changes` up to and including its own."""

@@ -95,8 +95,8 @@ def category_concentration(profile: DataFrame) -> DataFrame:
     """Each main category's share of the flagged businesses, largest first and accumulated."""
     counts = profile.where("churn_flag").groupBy(_main_cat()).agg(F.count("*").alias("churned"))
     largest_first = Ordering(F.desc("churned"), "main_cat")
-    sliced = largest_first.stored_slices(counts).withColumn("categories", F.lit(1))
-    return largest_first.running_totals(sliced, "categories", "churned").select(
+    categories = counts.withColumn("categories", F.lit(1))
+    return largest_first.running_totals(categories, "categories", "churned").select(
         "main_cat",
         F.col("running_categories").cast("int").alias("rank"),
         "churned",

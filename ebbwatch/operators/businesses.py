@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import ratio, total
 from ebbwatch.functions.text import clean_state, list_parts, main_category, state_or_unknown
 from ebbwatch.functions.times import calendar_days_between, moment, parse_time, precedes
-from ebbwatch.operators.merging import Merge, merge_totals
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
 from ebbwatch.sources import schemas
 
@@ -62,11 +61,15 @@ def business_totals(
     )
 
 
-def merge_business_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `business_totals` of the businesses in `new`, over their new and stored reviews."""
+def merge_business_totals(parts: DataFrame) -> DataFrame:
+    """The `business_totals` of all reviews, from rows that each cover some of them."""
     added = ("cnt_hist", "cnt_recent", "sum_hist", "sum_recent")
-    merge = Merge(earliest=("date_first",), latest=("date_last",), added=added)
-    return merge_totals(new, stored, "business_id", merge)
+    return per_business(
+        parts,
+        F.min("date_first").alias("date_first"),
+        F.max("date_last").alias("date_last"),
+        *(F.sum(name).alias(name) for name in added),
+    )
 
 
 def with_mean_ratings(totals: DataFrame) -> DataFrame:

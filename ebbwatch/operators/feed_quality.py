@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import total
-from ebbwatch.operators.merging import Merge, merge_totals
 from ebbwatch.operators.quality import review_checks, with_listed
 from ebbwatch.sources.feed import BAD, BLANK, GOOD
 from ebbwatch.sources.schemas import INT, LONG, TIME, layout
@@ -23,27 +22,24 @@ def delivery_quality(parsed: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
     def among(status: str, count: Column) -> Column:
-        return total(F.when(F.col("status") == status, count))
+        return F.when(F.col("status") == status, count)
 
     lines = F.col("lines")
-    return (
-        with_listed(summaries, businesses)
-        .groupBy("batch_no")
-        .agg(
-            total(lines).alias("lines"),
-            among(GOOD, lines).alias("good_lines"),
-            among(BLANK, lines).alias("blank_lines"),
-            among(BAD, lines).alias("bad_lines"),
-            among(GOOD, F.col("bad_stars")).alias("bad_stars"),
-            among(GOOD, F.col("bad_dates")).alias("bad_dates"),
-            among(GOOD, F.when(~F.col("listed"), lines)).alias("orphans"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
+    counts = {
+        "good_lines": among(GOOD, lines),
+        "blank_lines": among(BLANK, lines),
+        "bad_lines": among(BAD, lines),
+        "bad_stars": among(GOOD, F.col("bad_stars")),
+        "bad_dates": among(GOOD, F.col("bad_dates")),
+        "orphans": among(GOOD, F.when(~F.col("listed"), lines)),
+    }
+    return merge_quality(with_listed(summaries, businesses).withColumns(counts))
+
+
+def merge_quality(parts: DataFrame) -> DataFrame:
+    """The `delivery_quality` of whole deliveries, from rows that each cover some of their lines."""
+    return parts.groupBy("batch_no").agg(
+        *(total(name).alias(name) for name in _COUNTS),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
-
-
-def merge_quality(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The log rows of the deliveries in `new`, including their lines that were logged before."""
-    merge = Merge(earliest=("first_date",), latest=("last_date",), added=_COUNTS)
-    return merge_totals(new, stored, "batch_no", merge)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.session import shuffle_partitions
 from ebbwatch.sources.scratch import materialize
 
 
@@ -25,9 +26,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
 
     facts = materialize(facts)
     # There is at most one hot key per shuffle partition, which bounds this broadcast.
-    hot = F.broadcast(hot_keys(facts, key))
+    hot = F.broadcast(materialize(hot_keys(facts, key)))
     ways = F.coalesce("_ways", F.lit(1))
-    fact_ways = F.when(F.col(key).isNull(), _shuffle_partitions(facts)).otherwise(ways)
+    fact_ways = F.when(F.col(key).isNull(), shuffle_partitions(facts.sparkSession)).otherwise(ways)
     # Exact copies differ only in their input partition, which is the same again after a retry.
     salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), fact_ways)
     salted_facts = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_ways")
@@ -38,17 +39,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys whose rows exceed a shuffle partition's fair share, and by what factor (`_ways`)."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    fair_share = counts.agg(F.sum("count") / _shuffle_partitions(rows)).scalar()
-    ways = F.ceil(F.col("count") / fair_share).cast("int").alias("_ways")
-    return counts.select(key, ways).where(F.col("_ways") > 1)
+    fair_share = max(1, rows.count() / shuffle_partitions(rows.sparkSession))
+    ways = F.ceil(F.count("*") / fair_share).cast("int").alias("_ways")
+    return rows.groupBy(key).agg(ways).where(F.col("_ways") > 1)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ebbwatch.functions.numbers import total
+from ebbwatch.functions.numbers import or_zero, total
 from ebbwatch.functions.times import day_start, moment
 from ebbwatch.operators.businesses import per_business, with_flags, with_mean_ratings
-from ebbwatch.operators.merging import Merge, merge_totals
 from ebbwatch.operators.users import user_labels, with_churn_label
 from ebbwatch.settings import ChurnRules
 from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, layout
@@ -52,14 +51,11 @@ def changed_user_status(stored: DataFrame, reviews: DataFrame, rules: ChurnRules
     Reviews that were applied before change nothing, since only the latest date counts.
     """
     watched = ("last_review_date", "churn_label")
-    merged = merge_totals(
-        user_labels(reviews, rules),
-        stored,
+    merged = _side_by_side(stored, user_labels(reviews, rules), "user_id").select(
         "user_id",
-        Merge(latest=("last_review_date",)),
-        F.col("stored.first_label"),
+        F.greatest("stored.last_review_date", "new.last_review_date").alias("last_review_date"),
+        "first_label",
         _stored_values(watched),
-        how="full",
     )
     return with_churn_label(merged, rules).where(_has_changed(watched))
 
@@ -115,14 +111,15 @@ def changed_business_status(
     watched = ("listed", "cnt_hist", "cnt_recent", "no_review_recent", "churn_flag")
     all_days = F.flatten(F.array_compact(F.array("stored.recent_days", "new.recent_days")))
     window_start = moment(rules.recent_cutoff)
-    totals = merge_totals(
-        new,
-        stored,
+    totals = _side_by_side(stored, new, "business_id").select(
         "business_id",
-        Merge(latest=("date_last",), added=("review_total", "star_total")),
+        F.greatest("stored.date_last", "new.date_last").alias("date_last"),
+        *(
+            (or_zero(F.col(f"stored.{name}")) + or_zero(F.col(f"new.{name}"))).alias(name)
+            for name in ("review_total", "star_total")
+        ),
         F.filter(all_days, lambda entry: entry["day"] >= window_start).alias("recent_days"),
         _stored_values(watched),
-        how="full",
     )
     is_reviewed = F.col("review_total") > 0
     listings = businesses.select("business_id", "is_open", F.lit(True).alias("listed"))
@@ -143,6 +140,10 @@ def listed_flags(status: DataFrame) -> DataFrame:
     return status.where("listed").drop("listed", "review_total", "star_total", "recent_days")
 
 
+def _side_by_side(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    return stored.alias("stored").join(new.alias("new"), key, "full")
+
+
 def _stored_values(names: Sequence[str]) -> Column:
     return F.struct(*(f"stored.{name}" for name in names)).alias("before")
 

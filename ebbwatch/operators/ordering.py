@@ -2,7 +2,7 @@
 
 A window that is ordered but not partitioned runs in a single task. Here the rows are first cut
 into slices, each a contiguous range of the order. Windows run inside the slices, and only one
-summary row per slice is ever looked at across slices.
+summary row per slice and group is ever looked at across slices.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import or_zero
+from ebbwatch.session import shuffle_partitions
 from ebbwatch.sources.scratch import materialize
 
 SLICE = "_slice"
+_POSITION = "_position"
 
 
 class Ordering:
@@ -30,86 +32,96 @@ class Ordering:
         self.groups = tuple(groups)
         self.slice_key = [*groups, SLICE]
 
-    def slices(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number of each row.
-
-        Spark samples the slice borders anew whenever it plans this, so use the result once, or
-        take `stored_slices`.
-        """
-        ranged = rows.repartitionByRange(*self.groups, *self.order)
-        return ranged.withColumn(SLICE, F.spark_partition_id())
-
-    def stored_slices(self, rows: DataFrame) -> DataFrame:
-        """Rows with fixed slice numbers, as `running_totals` and `neighbours` take them."""
-        return materialize(self.slices(rows))
-
-    def sum_within_slice(self, measure: str) -> Column:
-        """For a sliced row, the sum of `measure` from the start of its slice up to the row."""
-        return F.sum(measure).over(self._inside().rowsBetween(Window.unboundedPreceding, 0))
-
-    def sum_of_earlier_slices(self, measure: str) -> Column:
-        """For the summary row of a slice, the sum of `measure` over the slices before it."""
-        earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
-        return or_zero(F.sum(measure).over(earlier))
-
-    def running_totals(self, sliced: DataFrame, *measures: str) -> DataFrame:
+    def running_totals(self, rows: DataFrame, *measures: str) -> DataFrame:
         """Add `running_<measure>`, which includes the row itself, and `total_<measure>`."""
-        everything = Window.partitionBy(*self.groups)
+        sliced = self._stored_slices(rows)
+        whole_group = Window.partitionBy(*self.groups)
         offsets = (
-            sliced.groupBy(*self.slice_key)
+            sliced.groupBy(self.slice_key)
             .agg(*(F.sum(name).alias(name) for name in measures))
             .select(
                 *self.slice_key,
-                *(self.sum_of_earlier_slices(name).alias(f"running_{name}") for name in measures),
-                *(F.sum(name).over(everything).alias(f"total_{name}") for name in measures),
+                *(self.sum_of_earlier_slices(name).alias(f"_before_{name}") for name in measures),
+                *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in measures),
             )
         )
-        return sliced.join(offsets, self.slice_key).withColumns(
-            {
-                f"running_{name}": F.col(f"running_{name}") + self.sum_within_slice(name)
-                for name in measures
-            }
+        inside = _one_task_per_slice(sliced).withColumns(
+            {f"_inside_{name}": self.sum_within_slice(name) for name in measures}
+        )
+        running = (
+            (F.col(f"_before_{name}") + F.col(f"_inside_{name}")).alias(f"running_{name}")
+            for name in measures
         )
+        totals = (f"total_{name}" for name in measures)
+        return self._attach(inside, offsets).select(*rows.columns, *running, *totals)
 
-    def neighbours(self, sliced: DataFrame, column: str) -> DataFrame:
-        """Add `previous_<column>` and `next_<column>`, which are null at the ends of the order.
+    def ranked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's place in the order, from 1, as the column `name`."""
+        sliced = self._stored_slices(rows)
+        shift = self.sum_of_earlier_slices("rows") - F.col("start") + 1
+        shifts = (
+            sliced.groupBy(self.slice_key)
+            .agg(F.count("*").alias("rows"), F.min(_POSITION).alias("start"))
+            .select(*self.slice_key, shift.alias("_shift"))
+        )
+        place = F.col(_POSITION) + F.col("_shift")
+        return self._attach(sliced, shifts).select(*rows.columns, place.alias(name))
+
+    def neighbours(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Add the `value` of the `previous` and of the `next` row; null at the ends of the order.
 
-        The values of `column` must not be null.
+        `value` itself must never be null.
         """
-        previous, following = f"previous_{column}", f"next_{column}"
-        inside = sliced.withColumns(
-            {
-                previous: F.lag(column).over(self._inside()),
-                following: F.lead(column).over(self._inside()),
-            }
-        )
+        sliced = self._stored_slices(rows)
         borders = (
-            inside.groupBy(*self.slice_key)
-            .agg(
-                F.max(F.when(F.col(previous).isNull(), F.col(column))).alias("first"),
-                F.max(F.when(F.col(following).isNull(), F.col(column))).alias("last"),
-            )
+            sliced.groupBy(self.slice_key)
+            .agg(F.min_by(value, _POSITION).alias("head"), F.max_by(value, _POSITION).alias("tail"))
             .select(
                 *self.slice_key,
-                F.lag("last").over(self._across()).alias("_before_slice"),
-                F.lead("first").over(self._across()).alias("_after_slice"),
+                F.lag("tail").over(self._across()).alias("_before_slice"),
+                F.lead("head").over(self._across()).alias("_after_slice"),
             )
         )
-        return (
-            inside.join(borders, self.slice_key)
-            .withColumn(previous, F.coalesce(previous, "_before_slice"))
-            .withColumn(following, F.coalesce(following, "_after_slice"))
-            .drop("_before_slice", "_after_slice")
+        inside = _one_task_per_slice(sliced).withColumns(
+            {"_lag": F.lag(value).over(self._inside()), "_lead": F.lead(value).over(self._inside())}
+        )
+        return self._attach(inside, borders).select(
+            *rows.columns,
+            F.coalesce("_lag", "_before_slice").alias("previous"),
+            F.coalesce("_lead", "_after_slice").alias("next"),
         )
 
-    def ranked(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's place in the order, from 1, as the column `name`."""
-        sliced = self.stored_slices(rows).withColumn("_one", F.lit(1))
-        place = F.col("running__one").alias(name)
-        return self.running_totals(sliced, "_one").select(*rows.columns, place)
+    def slices(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice number, for a computation that reads the result just once.
+
+        Spark samples the slice borders anew for every reading, so two would not agree.
+        """
+        return _one_task_per_slice(self._cut(rows))
+
+    def sum_within_slice(self, measure: str) -> Column:
+        """For a row of `slices`, the sum of `measure` from the start of its slice to the row."""
+        return F.sum(measure).over(self._inside().rowsBetween(Window.unboundedPreceding, 0))
+
+    def sum_of_earlier_slices(self, measure: str) -> Column:
+        """For the summary row of a slice, the sum of `measure` over the slices before it."""
+        earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
+        return or_zero(F.sum(measure).over(earlier))
+
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        ranged = rows.repartitionByRange(*self.groups, *self.order)
+        return ranged.withColumn(SLICE, F.spark_partition_id())
+
+    def _stored_slices(self, rows: DataFrame) -> DataFrame:
+        """Rows with fixed slice numbers, and with positions that count up within each slice."""
+        in_order = self._cut(rows).sortWithinPartitions(*self.groups, *self.order)
+        return materialize(in_order.withColumn(_POSITION, F.monotonically_increasing_id()))
+
+    def _attach(self, sliced: DataFrame, summaries: DataFrame) -> DataFrame:
+        # Without groups, there is at most one summary per shuffle partition.
+        return sliced.join(summaries if self.groups else F.broadcast(summaries), self.slice_key)
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.slice_key).orderBy(*self.order)
+        return Window.partitionBy(self.slice_key).orderBy(*self.order)
 
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(SLICE)
@@ -119,3 +131,8 @@ def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first `k` rows in `order`, led by their `rank`. Each task keeps only its best `k`."""
     rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
     return rows.orderBy(*order).limit(k).select(rank, "*")
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing the slice numbers, as a window does, would give some tasks several and many none."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import ratio, total
 from ebbwatch.operators.classification import label_counts
 from ebbwatch.operators.ordering import Ordering
-from ebbwatch.operators.profiling import stack
 from ebbwatch.settings import DEFAULT_THRESHOLD
 from ebbwatch.sources.literals import literal_table
 
@@ -83,22 +82,14 @@ def roc_curve(scores: DataFrame) -> DataFrame:
 
     A point is left out when the steps to it and from it are equal, as it adds nothing to a plot.
     """
-    ordering = _best_first()
-    steps = ordering.stored_slices(_score_counts(scores))
     step = F.struct("positives", "negatives")
-    flanked = ordering.neighbours(steps.withColumn("step", step), "step")
-    is_kept = F.col("previous_step").isNull() | ~F.col("step").eqNullSafe(F.col("next_step"))
-    marked = flanked.withColumn("kept", is_kept.cast("long"))
-    points = _accumulate(marked, "kept").where(F.col("kept") == 1)
-
-    zero = F.lit(0).cast("long")
-    origin = steps.agg(
-        *(zero.alias(name) for name in ("running_kept", "tp", "fp")),
-        F.sum("positives").alias("total_positives"),
-        F.sum("negatives").alias("total_negatives"),
-    )
-    return stack([origin, points]).select(
-        F.col("running_kept").alias("point_no"),
+    is_kept = F.col("previous").isNull() | ~step.eqNullSafe(F.col("next"))
+    flanked = _best_first().neighbours(_score_counts(scores), step)
+    marked = flanked.select("score", "positives", "negatives", is_kept.cast("long").alias("kept"))
+    origin = literal_table(scores.sparkSession, [(None, 0, 0, 1)], marked.schema)
+    points = _accumulate(marked.unionByName(origin), "kept").where(F.col("kept") == 1)
+    return points.select(
+        (F.col("running_kept") - 1).alias("point_no"),
         "threshold",
         "tp",
         "fp",
@@ -112,11 +103,10 @@ def precision_recall_curve(scores: DataFrame, threshold: float = DEFAULT_THRESHO
 
     `operating_point` marks the row that predicts the same users as `threshold` does.
     """
-    steps = _best_first().stored_slices(_score_counts(scores))
     users = F.col("positives") + F.col("negatives")
     alerts = F.when(F.col("score") >= threshold, users).otherwise(0)
     predicted = F.col("tp") + F.col("fp")
-    curve = _accumulate(steps.withColumn("alerts", alerts), "alerts").select(
+    curve = _accumulate(_score_counts(scores).withColumn("alerts", alerts), "alerts").select(
         predicted.alias("predicted"),
         "threshold",
         "tp",
@@ -145,7 +135,7 @@ def threshold_for_precision(scores: DataFrame, target: float = 0.8) -> DataFrame
 
 
 def _best_first(groups: Sequence[str] = ()) -> Ordering:
-    return Ordering(F.desc("score"), groups=groups)
+    return Ordering(F.desc_nulls_first("score"), groups=groups)
 
 
 def _score_counts(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -153,7 +143,7 @@ def _score_counts(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def _accumulate(steps: DataFrame, *measures: str) -> DataFrame:
-    """Make each sliced score a `threshold`, with the `tp` and `fp` that it yields."""
+    """Make each counted score a `threshold`, with the `tp` and `fp` that it yields."""
     counted = _best_first().running_totals(steps, "positives", "negatives", *measures)
     return counted.withColumnsRenamed(
         {"score": "threshold", "running_positives": "tp", "running_negatives": "fp"}
@@ -161,7 +151,7 @@ def _accumulate(steps: DataFrame, *measures: str) -> DataFrame:
 
 
 def _thresholds(scores: DataFrame) -> DataFrame:
-    return _accumulate(_best_first().stored_slices(_score_counts(scores)))
+    return _accumulate(_score_counts(scores))
 
 
 def _precision_and_recall() -> list[Column]:

@@ -51,8 +51,7 @@ def retention_by_quartile(users: DataFrame) -> DataFrame:
         .groupBy("review_count")
         .agg(F.count("*").alias("users"), F.count_if(~_churned()).alias("retained"))
     )
-    ascending = Ordering("review_count")
-    counted = ascending.running_totals(ascending.stored_slices(counts), "users")
+    counted = Ordering("review_count").running_totals(counts, "users")
     # A count is within an interpolated edge exactly if its first position in the sorted order is
     # within the edge's position. Comparing positions needs no edges and no rounding.
     first_position = F.col("running_users") - F.col("users")

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import or_zero, ratio, total
 from ebbwatch.functions.text import list_parts, listed_entries
 from ebbwatch.functions.times import calendar_years_since, moment, parse_time, precedes
-from ebbwatch.operators.merging import Merge, merge_totals
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
 from ebbwatch.sources import schemas
 
@@ -86,25 +85,22 @@ def user_totals(reviews: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_user_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `user_totals` of the users in `new`, over both their new and their stored reviews."""
-    added = ("review_cnt", *VOTE_SUMS, "text_chars", "stars_count", "stars_sum")
-    return merge_totals(
-        new,
-        stored,
-        "user_id",
-        Merge(earliest=("first_review_date",), latest=("last_review_date",), added=added),
-        _pooled_scatter().alias("stars_scatter"),
-    )
-
+def merge_user_totals(parts: DataFrame) -> DataFrame:
+    """The `user_totals` of all reviews, from a few rows per user that each cover some of them.
 
-def _pooled_scatter() -> Column:
-    """The pairwise update of Chan, Golub and LeVeque, which stays precise over many merges."""
-    new_count, stored_count = F.col("new.stars_count"), F.col("stored.stars_count")
-    gap = ratio(F.col("new.stars_sum"), new_count) - ratio(F.col("stored.stars_sum"), stored_count)
-    between_parts = gap * gap * new_count * ratio(stored_count, new_count + stored_count)
-    within_parts = F.col("new.stars_scatter") + or_zero(F.col("stored.stars_scatter"))
-    return within_parts + or_zero(between_parts)
+    The scatter of the whole is that within the parts plus that between their means. Unlike a sum
+    of squares, this stays precise when ratings differ little.
+    """
+    rated, user = F.col("stars_count"), Window.partitionBy("user_id")
+    overall_mean = ratio(F.sum("stars_sum").over(user), F.sum(rated).over(user))
+    gap = or_zero(ratio(F.col("stars_sum"), rated) - overall_mean)
+    added = ("review_cnt", *VOTE_SUMS, "text_chars", "stars_count", "stars_sum", "stars_scatter")
+    return per_user(
+        parts.withColumn("stars_scatter", F.col("stars_scatter") + rated * gap**2),
+        F.min("first_review_date").alias("first_review_date"),
+        F.max("last_review_date").alias("last_review_date"),
+        *(F.sum(name).alias(name) for name in added),
+    )
 
 
 def user_behaviour(totals: DataFrame) -> DataFrame:

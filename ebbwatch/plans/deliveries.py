@@ -92,22 +92,29 @@ def run_business_merge(
     spark: SparkSession, raw: str | Export, store_dir: str, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:
     """Fold each new delivery into the per-business totals, and return them with mean ratings."""
-    table = business_totals_table(spark, store_dir, rules)
+    table = KeyedTable(
+        spark,
+        child(store_dir, BUSINESS_TOTALS),
+        schemas.BUSINESS_TOTALS,
+        ["business_id"],
+        settings=f"recent reviews from {rules.recent_cutoff}",
+        combine=businesses.merge_business_totals,
+    )
     totals_of = partial(businesses.business_totals, rules=rules)
-    _fold_deliveries(Export.of(spark, raw), table, totals_of, businesses.merge_business_totals)
+    _fold_deliveries(Export.of(spark, raw), table, totals_of)
     return businesses.with_mean_ratings(table.read())
 
 
-def business_totals_table(spark: SparkSession, store_dir: str, rules: ChurnRules) -> KeyedTable:
-    """The stored per-business totals. They hold for one start of the recent window only."""
-    path, settings = child(store_dir, BUSINESS_TOTALS), f"recent reviews from {rules.recent_cutoff}"
-    return KeyedTable(spark, path, schemas.BUSINESS_TOTALS, ["business_id"], settings)
-
-
 def run_user_merge(spark: SparkSession, raw: str | Export, store_dir: str) -> DataFrame:
     """Fold each new delivery into the per-user totals, and return the users' behaviour."""
-    table = KeyedTable(spark, child(store_dir, USER_TOTALS), schemas.USER_TOTALS, ["user_id"])
-    _fold_deliveries(Export.of(spark, raw), table, users.user_totals, users.merge_user_totals)
+    table = KeyedTable(
+        spark,
+        child(store_dir, USER_TOTALS),
+        schemas.USER_TOTALS,
+        ["user_id"],
+        combine=users.merge_user_totals,
+    )
+    _fold_deliveries(Export.of(spark, raw), table, users.user_totals)
     return users.user_behaviour(table.read())
 
 
@@ -164,17 +171,14 @@ def run_flag_refresh(
 
 
 def _fold_deliveries(
-    export: Export,
-    table: KeyedTable,
-    totals_of: Callable[..., DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    export: Export, table: KeyedTable, totals_of: Callable[..., DataFrame]
 ) -> None:
     if not table.batches():
         table.replace(totals_of(export.reviews()), EXPORT_BATCH)
     lines = export.feed()
     days = feed.pending_days(lines, table.batches())
     for delivery in feed.load_deliveries(lines, days, partial(totals_of, within=["batch_no"])):
-        table.upsert(merge(delivery.rows, table.read_keys(delivery.rows)), delivery.name)
+        table.upsert(delivery.rows, delivery.name)
 
 
 def _advance(table: KeyedTable, day: datetime) -> datetime:

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""Spark sessions. The command line starts its own; the library works in any."""
 
 from __future__ import annotations
 
@@ -23,3 +23,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -27,7 +27,12 @@ _STRICT_JSON = {
 }
 _JSON_WHITE_SPACE = " \t\r\n"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
 
+# How Spark spells a fraction, an exponent or a negative zero that it reads as text.
+_RESPELLED_NUMBER = r'\A(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
+
+_TEXTS = {name: kind for name, kind in columns_of(REVIEWS).items() if kind == TEXT}
 _NUMBERS = {name: kind for name, kind in columns_of(REVIEWS).items() if kind != TEXT}
 
 
@@ -44,7 +49,8 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 
     A line is `blank` if it holds only white space. It is `good` if it is exactly one JSON object
     whose `stars` is a number and whose votes are written as 64-bit integers, each unless absent
-    or null. Any other line is `bad`. A repeated key's last value counts.
+    or null. Any other line is `bad`. A repeated key's last value counts, and a number or boolean
+    under a text key gives its JSON text.
     """
     line, record = F.col("line"), F.col("record")
     # Only the few lines that the typed parser rejects are parsed a second time.
@@ -52,7 +58,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     is_blank = F.btrim(line, F.lit(_JSON_WHITE_SPACE)) == ""
     status = F.when(record.isNotNull(), GOOD).when(is_blank, BLANK).otherwise(BAD)
     # Filters are not pushed through `explode`. Otherwise each one would parse the line anew.
-    parsed = feed.withColumn("record", F.explode(F.array(decoded)))
+    parsed = feed.withColumn("record", F.explode(F.array(_using(decoded, _restore_spelling))))
     return with_review_times(parsed.select(*feed.columns, status.alias("status"), "record.*"))
 
 
@@ -175,6 +181,25 @@ def _decode_by_last_values(text: Column) -> Column:
     return _using(_decode(text, any_numbers), typed)
 
 
+def _restore_spelling(record: Column) -> Column:
+    """Keep a number under a text key as it was written, where Spark's parser made 1.5 of 1.50.
+
+    Only a line with such a value is read again, with all its numbers put in quotes.
+    """
+
+    def may_be_respelled(name: str) -> Column:
+        return (F.octet_length(record[name]) < 32) & record[name].rlike(_RESPELLED_NUMBER)
+
+    def with_texts(texts: Column) -> Column:
+        return F.struct(
+            *((texts if name in _TEXTS else record)[name].alias(name) for name in REVIEWS.names)
+        )
+
+    quoted = F.regexp_replace("line", _JSON_STRING_OR_NUMBER, '"$1$2"')
+    restored = _using(F.from_json(quoted, layout(**_TEXTS)), with_texts)
+    return F.when(F.greatest(*map(may_be_respelled, _TEXTS)), restored).otherwise(record)
+
+
 def _is_written_as(value: Column, kind: T.DataType) -> Column:
     accepted = "VOID|BIGINT|DOUBLE|DECIMAL" if kind == DOUBLE else "VOID|BIGINT"
     return value.isNull() | F.schema_of_variant(value).rlike(f"^({accepted})")

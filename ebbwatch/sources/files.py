@@ -30,6 +30,9 @@ _WRITE_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# `is_complete` needs the marker even on a cluster that switches it off.
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table as CSV."""
@@ -91,7 +94,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     filesystem.require_only(rows.sparkSession, path, r"part-\d+.*")
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").option(_WRITE_SUCCESS_MARKER, True)
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:

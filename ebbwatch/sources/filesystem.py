@@ -5,6 +5,7 @@ They go through Hadoop's file system API, so a path may name any store that the
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
@@ -89,5 +90,5 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """The given rows as a table. They travel as Arrow, so no task has to start Python."""
+    nullable = schema.toNullable()
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(nullable)), nullable)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -112,10 +112,12 @@ class AppendTable(_StoredTable):
 
 
 class KeyedTable(_StoredTable):
-    """A table with one row per key, where the last row written counts. Keys must not be null.
+    """A table with one row per key. Keys must not be null.
 
-    An upsert writes only the rows it is given. After `compact_after` upserts the whole table is
-    written once, which bounds what a reader has to merge.
+    An upsert writes only the rows it is given, so it costs the same however large the table is.
+    Readers merge them with the earlier rows of their keys: the last one written counts, or, for
+    totals that add up, `combine` makes one row of them. After `compact_after` upserts the merged
+    table is written once, which bounds the rows per key that a reader meets.
     """
 
     def __init__(
@@ -125,10 +127,12 @@ class KeyedTable(_StoredTable):
         schema: StructType,
         key: Sequence[str],
         settings: str = "",
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 16,
     ) -> None:
         super().__init__(spark, path, schema, settings)
         self.key = list(key)
+        self.combine = combine or self._newest
         self.compact_after = compact_after
 
     def replace(self, rows: DataFrame, batch: str, **notes: Any) -> None:
@@ -137,7 +141,7 @@ class KeyedTable(_StoredTable):
             self._commit(rows, _WHOLE, batch, **notes)
 
     def upsert(self, rows: DataFrame, batch: str, **notes: Any) -> None:
-        """Insert or overwrite the keys of `rows`, unless this batch has been applied before."""
+        """Insert or update the keys of `rows`, unless this batch has been applied before."""
         applied = self.batches()
         if batch in applied:
             return
@@ -149,12 +153,7 @@ class KeyedTable(_StoredTable):
         """The current row of every key."""
         live = self._live_commits()
         versions = self._rows(live)
-        return self._newest(versions) if len(live) > 1 else versions.drop(_VERSION)
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of just those keys that occur in `keys`."""
-        versions = self._rows(self._live_commits())
-        return self._newest(versions.join(keys.select(self.key), self.key, "left_semi"))
+        return (self.combine(versions) if len(live) > 1 else versions).select(self.schema.names)
 
     def _live_commits(self) -> list[_Commit]:
         """The latest whole table and the upserts since."""
@@ -163,6 +162,5 @@ class KeyedTable(_StoredTable):
         return commits[max(wholes, default=0) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        """The last version of each key. A key has at most one per live commit."""
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).select(self.schema.names)
+        return versions.withColumn("_age", age).where(F.col("_age") == 1)

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import business_reports, businesses, users
-from ebbwatch.plans.deliveries import business_totals_table
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
 from ebbwatch.sources.export import Export, with_review_times
 from ebbwatch.sources.filesystem import child
-from ebbwatch.sources.schemas import DOUBLE, INT, LONG, TEXT, TIME, layout
+from ebbwatch.sources.schemas import BUSINESS_TOTALS, DOUBLE, INT, LONG, TEXT, TIME, layout
 from ebbwatch.sources.stored import KeyedTable
 from ebbwatch.streaming.base import StoredStream
 
@@ -35,7 +34,9 @@ class BusinessActivityStream(StoredStream):
     ) -> None:
         super().__init__(spark, raw, store_dir)
         self.rules = rules
-        self.totals = business_totals_table(spark, store_dir, rules)
+        path = child(store_dir, "business_activity")
+        settings = f"recent reviews from {rules.recent_cutoff}"
+        self.totals = KeyedTable(spark, path, BUSINESS_TOTALS, ["business_id"], settings)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return businesses.business_totals(with_review_times(arriving), self.rules)

@@ -28,7 +28,11 @@ class FeedIngestStream(StoredStream):
         self.reviews = AppendTable(spark, child(store_dir, "reviews"), schemas.TYPED_REVIEWS)
         self.quarantine = AppendTable(spark, child(store_dir, "quarantine"), schemas.QUARANTINE)
         self.quality_log = KeyedTable(
-            spark, child(store_dir, "quality_log"), feed_quality.QUALITY_LOG, ["batch_no"]
+            spark,
+            child(store_dir, "quality_log"),
+            feed_quality.QUALITY_LOG,
+            ["batch_no"],
+            combine=feed_quality.merge_quality,
         )
 
     def transform(self, arriving: DataFrame) -> DataFrame:
@@ -37,8 +41,7 @@ class FeedIngestStream(StoredStream):
     def store(self, rows: DataFrame, batch: str) -> None:
         rows.persist()
         try:
-            new = feed_quality.delivery_quality(rows, self.export.businesses())
-            log_rows = feed_quality.merge_quality(new, self.quality_log.read())
+            log_rows = feed_quality.delivery_quality(rows, self.export.businesses())
             run_together(
                 self.spark,
                 partial(self.reviews.append, feed.good_reviews(rows), batch),

@@ -106,6 +106,13 @@ def test_values_equal_those_of_a_plain_parser(spark):
     assert parsed == {line: expected_values(line) for line in lines}
 
 
+def test_a_number_under_a_text_key_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e5", "-0", "0", "12345678.5", "0.0001", "1E999", "7" * 30]
+    lines = {f'{{"x":"\\"1.5","text":1,"stars":2,"text": {number}}}': number for number in numbers}
+    lines['{"text":"1.0E5"}'] = "1.0E5"
+    assert keyed(feed.parse_lines(feed_of(spark, lines)), "line", "text") == lines
+
+
 def test_field_kinds_equal_those_of_a_plain_parser(spark):
     long_text = json.dumps({"text": 'a "quote" ' * 50_000})
     lines = [*GOOD, *BAD, *BLANK, *mutations(1000), long_text, long_text[:-2]]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbwatch import Export
 from ebbwatch.operators import users
 from ebbwatch.operators.lookup import lookup
-from ebbwatch.operators.ordering import SLICE, Ordering
+from ebbwatch.operators.ordering import Ordering
 from ebbwatch.queries.catalog import all_queries
 from ebbwatch.sources import feed
 from tests.support import assert_same_rows, plan_of, sample_export
@@ -53,17 +53,16 @@ def test_a_large_group_is_ordered_in_many_slices(spark):
         "if(id % 10 = 0, id % 7, 0) AS team", "id", "id % 5 AS points"
     )
     ordering = Ordering(F.desc("id"), groups=["team"])
-    sliced = ordering.stored_slices(rows)
-    assert largest_share(sliced, SLICE) < 0.25
+    assert largest_share(ordering.slices(rows).checkpoint(), F.spark_partition_id()) < 0.25
 
     team = Window.partitionBy("team")
-    in_order = team.orderBy(F.desc("id"))
-    totals = ordering.running_totals(sliced, "points").drop("team", "points", SLICE)
-    points = F.sum("points")
-    assert_same_rows(totals, rows.select("id", points.over(in_order), points.over(team)))
-    flanked = ordering.neighbours(sliced, "id").select("id", "previous_id", "next_id")
-    expected = rows.select("id", F.lag("id").over(in_order), F.lead("id").over(in_order))
-    assert_same_rows(flanked, expected)
+    in_order, points = team.orderBy(F.desc("id")), F.sum("points")
+    totals = rows.select("*", points.over(in_order), points.over(team))
+    assert_same_rows(ordering.running_totals(rows, "points"), totals)
+    flanked = rows.select("*", F.lag("id").over(in_order), F.lead("id").over(in_order))
+    assert_same_rows(ordering.neighbours(rows, F.col("id")), flanked)
+    ranked = rows.select("*", F.row_number().over(in_order))
+    assert_same_rows(ordering.ranked(rows, "place"), ranked)
 
 
 @pytest.mark.parametrize(

@@ -33,12 +33,21 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
         expected.update(changes)
         assert keyed(stored.read(), "key", "value") == expected
         assert stored.last_notes() == {"number": batch}
-    wanted = literal_table(spark, [(key, 0) for key in "aabz"], PAIRS)
-    found = keyed(stored.read_keys(wanted), "key", "value")
-    assert found == {key: expected[key] for key in "ab" if key in expected}
     assert len({name.rsplit("/", 1)[0] for name in stored.read().inputFiles()}) <= 2
 
 
+def test_totals_add_up_once_across_compactions(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], combine=add_up, compact_after=2)
+    for batch in (1, 2, 2, 3, 4, 1):
+        rows = literal_table(spark, [("all", batch), (f"only {batch}", 1)], PAIRS)
+        stored.upsert(rows, f"batch-{batch}")
+    singles = {f"only {batch}": 1 for batch in range(1, 5)}
+    assert keyed(stored.read(), "key", "value") == {"all": 10, **singles}
+
+
 def test_rows_written_before_a_stop_stay_invisible(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     stored.upsert(literal_table(spark, [("a", 1)], PAIRS), "first")

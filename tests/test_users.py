@@ -50,7 +50,7 @@ def test_behaviour_features(spark):
 def test_merged_totals_keep_a_tiny_spread_among_huge_ratings(spark):
     parts = [[review("u", stars=1e9 + step) for step in steps] for steps in ((0, 1), (2, 3, 4))]
     first, second = (users.user_totals(reviews_of(spark, *part)) for part in parts)
-    merged = users.user_behaviour(users.merge_user_totals(second, first)).first()
+    merged = users.user_behaviour(users.merge_user_totals(first.unionByName(second))).first()
     assert merged.rating_std == pytest.approx((2.5 / 5) ** 0.5)
 
 
