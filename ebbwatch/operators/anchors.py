@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import ratio
 from ebbwatch.functions.times import day_start, days_before, moment, month_end
-from ebbwatch.operators.users import activity_measures, churn_label, per_user
+from ebbwatch.operators.users import activity_measures, churn_label
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
+from ebbwatch.sources.scratch import materialize
 
 # The ways to turn the time of the newest review into an anchor.
 DERIVED_ANCHORS: dict[str, Callable[[Column], Column]] = {
@@ -31,20 +32,23 @@ def derive_anchor(reviews: DataFrame, kind: str) -> datetime:
 
 def labels_at_newest_review(reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """Churn labels whose anchor is the newest review, by anyone, in place of `rules.anchor`."""
-    cutoff = days_before(_newest_review(reviews), rules.inactivity_days)
-    return (
-        per_user(reviews, *activity_measures())
-        .select("user_id", "first_review_date", "last_review_date", cutoff.alias("cutoff"))
-        .withColumn("churn_label", churn_label(F.col("cutoff")))
+    users, newest = _users_and_newest_review(reviews)
+    cutoff = days_before(newest, rules.inactivity_days)
+    return users.select(
+        "user_id",
+        "first_review_date",
+        "last_review_date",
+        cutoff.alias("cutoff"),
+        churn_label(cutoff).alias("churn_label"),
     )
 
 
 def churn_by_anchor(reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """The user churn rate at the `fixed` anchor of `rules` and at each derived anchor."""
-    newest = _newest_review(reviews)
+    users, newest = _users_and_newest_review(reviews)
     anchors = {"fixed": moment(rules.anchor)}
     anchors.update({kind: derive(newest) for kind, derive in DERIVED_ANCHORS.items()})
-    counts = per_user(reviews, *activity_measures()).agg(
+    counts = users.agg(
         F.count("*").alias("users"),
         *(
             F.count_if(churn_label(days_before(anchor, rules.inactivity_days)) == 1).alias(kind)
@@ -61,8 +65,11 @@ def churn_by_anchor(reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> Da
         )
         for kind, anchor in anchors.items()
     )
-    return counts.select(F.array(*choices).alias("choices")).select(F.inline("choices"))
+    return counts.select(F.inline(F.array(*choices)))
 
 
-def _newest_review(reviews: DataFrame) -> Column:
-    return reviews.agg(F.max("date")).scalar()
+def _users_and_newest_review(reviews: DataFrame) -> tuple[DataFrame, Column]:
+    """Each user's activity, and the time of the newest review, with or without an author."""
+    activity = materialize(reviews.groupBy("user_id").agg(*activity_measures()))
+    newest = activity.agg(F.max("last_review_date").cast("string")).first()[0]
+    return activity.where(F.col("user_id").isNotNull()), F.lit(newest).cast("timestamp_ntz")

@@ -57,8 +57,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     decoded = F.coalesce(_decode(line, REVIEWS), _decode_by_last_values(line))
     is_blank = F.btrim(line, F.lit(_JSON_WHITE_SPACE)) == ""
     status = F.when(record.isNotNull(), GOOD).when(is_blank, BLANK).otherwise(BAD)
-    # Filters are not pushed through `explode`. Otherwise each one would parse the line anew.
-    parsed = feed.withColumn("record", F.explode(F.array(_using(decoded, _restore_spelling))))
+    parsed = _with_record(feed, _using(decoded, _restore_spelling))
     return with_review_times(parsed.select(*feed.columns, status.alias("status"), "record.*"))
 
 
@@ -117,7 +116,7 @@ def field_kinds(feed: DataFrame) -> DataFrame:
     initials = F.transform(F.map_values("record"), lambda value: F.substring(value, 1, 1))
     # Most lines have one of a few shapes, so shapes are counted before they are taken apart.
     shapes = (
-        feed.select("batch_no", record.alias("record"))
+        _with_record(feed, record)
         .groupBy("batch_no", F.map_keys("record").alias("keys"), initials.alias("initials"))
         .count()
     )
@@ -132,7 +131,7 @@ def field_kinds(feed: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return (
-        shapes.select("*", F.posexplode_outer("keys").alias("place", "key"))
+        shapes.select("*", F.posexplode("keys").alias("place", "key"))
         .where(~F.array_contains(later_keys, F.col("key")))
         .groupBy(F.substr("key", F.lit(2)).alias("field"), kind.alias("kind"))
         .agg(
@@ -148,6 +147,11 @@ def _delivery_name(batch_no: int) -> str:
     return f"delivery-{batch_no}"
 
 
+def _with_record(feed: DataFrame, record: Column) -> DataFrame:
+    # Filters are not pushed through `explode`. Otherwise each one would parse the line anew.
+    return feed.withColumn("record", F.explode(F.array(record)))
+
+
 def _decode(text: Column, record_type: T.DataType) -> Column:
     """The object that `text` holds; null unless it is one well-typed object and nothing else.
 

@@ -99,3 +99,8 @@ def test_filtering_delivered_lines_does_not_parse_them_again(spark):
     parsed = feed.parse_lines(Export(spark, sample_export("sf0.001")).feed())
     dated = feed.good_reviews(parsed).where("date IS NOT NULL AND user_id IS NOT NULL")
     assert plan_of(dated).count("from_json") == plan_of(parsed).count("from_json")
+
+
+def test_schema_discovery_parses_each_line_once(spark):
+    kinds = feed.field_kinds(Export(spark, sample_export("sf0.001")).feed())
+    assert plan_of(kinds).count("from_json") == 1
