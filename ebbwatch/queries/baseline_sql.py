@@ -14,8 +14,8 @@ _POSITIVES = f"(SELECT nullif(count(*), 0) FROM {RECENCY_SCORES} WHERE label = 1
 _NEGATIVES = f"(SELECT nullif(count(*), 0) FROM {RECENCY_SCORES} WHERE label = 0)"
 
 _USERS_WITH_COUNTS = f"""(
-    SELECT label, score AS threshold, count(*) FILTER (label = 1) OVER at_least AS tp,
-           count(*) FILTER (label = 0) OVER at_least AS fp
+    SELECT label, score AS threshold, (sum(label) OVER at_least)::BIGINT AS tp,
+           (sum(1 - label) OVER at_least)::BIGINT AS fp
     FROM {RECENCY_SCORES} WINDOW at_least AS (ORDER BY score DESC))"""
 
 _THRESHOLDS = f"(SELECT DISTINCT threshold, tp, fp FROM {_USERS_WITH_COUNTS})"

@@ -6,8 +6,9 @@ import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ebbwatch.functions.numbers import nan_as_null
@@ -38,6 +39,9 @@ _TABLES = {
 MAIN_TABLES = ("businesses", "user_accounts", "reviews")
 ALL_TABLES = (*MAIN_TABLES, "tips", "checkins")
 
+# By default, Spark turns a JSON record into nulls if a text in it exceeds 20 million characters.
+WHOLE_TEXTS = {"maxStringLen": str(2**31 - 1)}
+
 _EXTENSION = r"\.(parquet|jsonl?(\.(gz|bz2|zst))?)"
 
 
@@ -47,6 +51,7 @@ class Export:
     A table is a file or a folder of files, in JSON lines or Parquet. It is named after the table
     (`reviews.json`, `reviews.parquet`) or, failing that, after its record with any prefix
     (`site_2024_review.json`). Declared fields that the files lack are null, and so is NaN.
+    A line that is not valid JSON gives a row of nulls, which the audit then counts.
 
     Args:
         spark: The session to read with.
@@ -84,18 +89,16 @@ class Export:
 
     def read(self, table: str) -> DataFrame:
         """A table as delivered, with its times still as text."""
-        reader = self.spark.read.format(self._locate(table).format)
-        return self._declared(table, reader.schema(self._file_schema(table)).load(self.path(table)))
+        return self._load(self.spark.read, table, self.path(table))
 
     def read_stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, but as a stream that takes in the table's files as they arrive."""
-        location = self._locate(table)
-        reader = self.spark.readStream.format(location.format).schema(self._file_schema(table))
+        reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern. Braces make a pattern of a single file too.
-        pattern = filesystem.child(self.folder, f"{{{location.name}}}")
-        return self._declared(table, reader.load(pattern))
+        pattern = filesystem.child(self.folder, f"{{{self._locate(table).name}}}")
+        return self._load(reader, table, pattern)
 
     def fields(self, table: str) -> DataFrame:
         """The distinct top-level field names (`field`) that the table's files really hold."""
@@ -146,17 +149,13 @@ class Export:
             raise ValueError(f"{self.folder} holds {table} more than once: {', '.join(names)}")
         return _Location(names[0], "parquet" if names[0].endswith(".parquet") else "json")
 
-    def _file_schema(self, table: str) -> StructType:
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
         declared = schemas.columns_of(_TABLES[table].schema)
-        return schemas.layout(
-            **{self.field_names.get(name, name): kind for name, kind in declared.items()}
-        )
-
-    @staticmethod
-    def _declared(table: str, rows: DataFrame) -> DataFrame:
-        schema = _TABLES[table].schema
-        doubles = [field.name for field in schema if field.dataType == schemas.DOUBLE]
-        return rows.toDF(*schema.names).withColumns(
+        in_file = {self.field_names.get(name, name): kind for name, kind in declared.items()}
+        file_format = self._locate(table).format
+        rows = reader.load(path, file_format, schemas.layout(**in_file), **WHOLE_TEXTS)
+        doubles = (name for name, kind in declared.items() if kind == schemas.DOUBLE)
+        return rows.toDF(*declared).withColumns(
             {name: nan_as_null(F.col(name)) for name in doubles}
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.times import day_start
-from ebbwatch.sources.export import with_review_times
+from ebbwatch.sources.export import WHOLE_TEXTS, with_review_times
 from ebbwatch.sources.schemas import DOUBLE, REVIEWS, TEXT, columns_of, layout
 from ebbwatch.sources.scratch import materialize
 
@@ -21,6 +21,7 @@ BAD = "bad"
 
 # Spark accepts single quotes and a bare NaN unless it is told not to.
 _STRICT_JSON = {
+    **WHOLE_TEXTS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",

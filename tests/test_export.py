@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from ebbwatch import Export
 from ebbwatch.plans.audit import run_audit, run_preflight
 from ebbwatch.sources import schemas
+from ebbwatch.sources.feed import parse_lines
 from tests.support import keyed, write_json_lines
 
 
@@ -55,3 +57,10 @@ def test_fields_are_those_in_the_files_not_the_declared_ones(spark, tmp_path):
     write_json_lines(tmp_path / "businesses.json", records)
     fields = Export(spark, str(tmp_path)).fields("businesses")
     assert sorted(row.field for row in fields.collect()) == ["business_id", "hours", "wifi"]
+
+
+def test_very_long_texts_are_read_whole(spark, tmp_path):
+    text = "2020-01-01 10:00:00, " * 1_000_000
+    write_json_lines(tmp_path / "review_feed.json", [{"line": json.dumps({"text": text})}])
+    parsed = parse_lines(Export(spark, str(tmp_path)).feed())
+    assert parsed.selectExpr("length(text)").collect() == [(len(text),)]
