@@ -12,8 +12,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.model import forecast
 from ebbwatch.operators.anchors import DERIVED_ANCHORS, derive_anchor
+from ebbwatch.operators.profiling import history_by_month
 from ebbwatch.plans import (
     audit,
     business_health,
@@ -217,11 +217,8 @@ def _score(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 def _forecast(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Store the active users, ranked by their risk of falling silent."""
-    export = _export(spark, args)
-    ranked = forecast.active_user_risk(
-        export.reviews(), export.accounts(), _rules(spark, args), *_learning(args)
-    )
-    return [common.export_csv(ranked.orderBy("risk_rank"), child(args.processed, common.USER_RISK))]
+    export, rules = _export(spark, args), _rules(spark, args)
+    return [scoring.run_forecast(spark, export, args.processed, rules, *_learning(args))]
 
 
 def _business_health(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
@@ -249,7 +246,7 @@ def _load_feed(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 def _append_history(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Append new deliveries to the stored review history."""
     history = deliveries.run_history_append(spark, _export(spark, args), args.store)
-    return [deliveries.history_by_month(history).orderBy("ym", ascending=False)]
+    return [history_by_month(history).orderBy("ym", ascending=False)]
 
 
 def _merge_businesses(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:

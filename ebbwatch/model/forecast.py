@@ -44,7 +44,8 @@ def active_user_risk(
 ) -> DataFrame:
     """The users who are active at the anchor, ranked by their risk of a silent next window.
 
-    The model learns from the latest snapshot whose outcome is known.
+    The model learns from the latest snapshot whose outcome is known. Snapshots count whole
+    calendar days, so anyone who wrote on the day of the cutoff is active.
     """
     dates = {TRAIN: rules.cutoff, TEST: rules.anchor}
     snapshots = labelled_snapshots(reviews, accounts, dates, rules)

@@ -41,14 +41,19 @@ class Training:
 
     Attributes:
         model: The trees up to the best one.
-        stopped_model: All trees up to the one at which training stopped.
-        validation_auc: The validation ROC AUC after each tree of `stopped_model`.
+        grown: All trees that were grown.
+        validation_auc: The validation ROC AUC after each tree, until training stopped.
     """
 
     model: ChurnModel
-    stopped_model: ChurnModel
+    grown: ChurnModel
     validation_auc: list[float | None]
 
+    @property
+    def stopped_model(self) -> ChurnModel:
+        """The trees up to the one at which training stopped."""
+        return self.grown.first_rounds(len(self.validation_auc))
+
 
 def train(
     users: DataFrame, features: Sequence[str], params: Boosting = DEFAULT_BOOSTING
@@ -67,7 +72,7 @@ def train(
         stop = min(best + params.patience, params.max_rounds)
         if stop <= budget:
             logger.info("stopped after %d trees; the first %d validate best", stop, best)
-            return Training(grown.first_rounds(best), grown.first_rounds(stop), series[:stop])
+            return Training(grown.first_rounds(best), grown, series[:stop])
         budget = min(2 * budget, params.max_rounds)
 
 

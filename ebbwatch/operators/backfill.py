@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import or_zero, ratio, total
 from ebbwatch.functions.times import day_start, days_before, month_number, month_start
 from ebbwatch.operators.businesses import with_flags, with_mean_ratings
-from ebbwatch.operators.profiling import stack
+from ebbwatch.operators.shapes import stack
 from ebbwatch.operators.users import per_user
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
 

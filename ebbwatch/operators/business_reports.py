@@ -13,7 +13,7 @@ from ebbwatch.functions.text import main_category
 from ebbwatch.functions.times import month_number, month_start
 from ebbwatch.operators.businesses import is_open
 from ebbwatch.operators.ordering import Ordering, top_k
-from ebbwatch.operators.rates import churn_rates, sums_per_label
+from ebbwatch.operators.shapes import churn_rates, sums_per_label
 
 
 def flag_totals(profile: DataFrame) -> DataFrame:

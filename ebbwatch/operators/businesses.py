@@ -95,12 +95,12 @@ def with_flags(stats: DataFrame, rules: ChurnRules, cutoff: Column | None = None
     `cutoff` replaces that of `rules` where rows have anchors of their own.
     """
     quiet = precedes(F.col("date_last"), moment(rules.cutoff) if cutoff is None else cutoff)
-    judged = F.coalesce(F.col("cnt_hist") >= rules.min_history, F.lit(False))
+    has_history = F.coalesce(F.col("cnt_hist") >= rules.min_history, F.lit(False))
     fell = F.col("star_recent") + rules.rating_drop < F.col("star_hist")
-    declining = judged & F.coalesce((F.col("cnt_recent") == 0) | fell, F.lit(False))
+    declining = has_history & F.coalesce((F.col("cnt_recent") == 0) | fell, F.lit(False))
     # If the recent window lies inside the quiet one, a quiet business has no recent review. Its
     # ratings cannot matter then, and reports that need only `churn_flag` do not read them.
-    declining_if_quiet = judged if rules.recent_days <= rules.inactivity_days else declining
+    declining_if_quiet = has_history if rules.recent_days <= rules.inactivity_days else declining
     return stats.withColumns(
         {
             "no_review_recent": quiet,

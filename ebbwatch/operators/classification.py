@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import or_zero, ratio, total
-from ebbwatch.operators.profiling import stack
+from ebbwatch.operators.shapes import stack, summary_rows
 from ebbwatch.settings import DEFAULT_THRESHOLD_PCT, LOWERED_THRESHOLD_PCT
 
 REPORTED_THRESHOLDS = (DEFAULT_THRESHOLD_PCT, LOWERED_THRESHOLD_PCT)
@@ -40,7 +40,7 @@ def confusion_counts(
         )
         return F.struct(F.lit(percent).alias("threshold_pct"), *cells)
 
-    return scores.agg(F.array(*map(counts, thresholds)).alias("counts")).select(F.inline("counts"))
+    return summary_rows(scores, map(counts, thresholds))
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:

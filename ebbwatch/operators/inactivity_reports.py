@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import month_label
 from ebbwatch.operators.businesses import RULE_OUTCOMES
-from ebbwatch.operators.rates import churn_rates, sums_per_label
+from ebbwatch.operators.shapes import churn_rates, sums_per_label
 
 # The month that the timeline shows for businesses without a dated review.
 NO_MONTH = "NaT"

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ebbwatch.session import shuffle_partitions
 from ebbwatch.sources.scratch import materialize
 
+# Salts are hashed to partitions and some collide. Smaller pieces keep that from mattering.
+_SALTS_PER_PARTITION = 8
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join `dimension`, which has one row per `key`, to `facts`.
@@ -38,10 +41,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys whose rows exceed a shuffle partition's fair share, and by what factor (`_ways`)."""
+    """The keys that overfill a shuffle partition, and over how many salts (`_ways`) each goes."""
     fair_share = max(1, rows.count() / shuffle_partitions(rows.sparkSession))
-    ways = F.ceil(F.count("*") / fair_share).cast("int").alias("_ways")
-    return rows.groupBy(key).agg(ways).where(F.col("_ways") > 1)
+    ways = F.ceil(F.col("count") / fair_share * _SALTS_PER_PARTITION).cast("int").alias("_ways")
+    return rows.groupBy(key).count().where(F.col("count") > fair_share).select(key, ways)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -41,7 +41,7 @@ BUSINESS_STATUS = layout(
 
 
 def first_user_status(reviews: DataFrame, rules: ChurnRules) -> DataFrame:
-    """The `USER_STATUS` of every reviewer at the first anchor."""
+    """The `USER_STATUS` of every user at the first anchor."""
     return user_labels(reviews, rules).withColumn("first_label", F.col("churn_label"))
 
 

@@ -1,8 +1,9 @@
-"""The two shapes that most reports share."""
+"""The shapes that many reports share."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,16 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import ratio, total
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of `tables`, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def summary_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates, from a single pass, also when there are no `rows`."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def churn_rates(rows: DataFrame, *groups: Column | str, churned: Column, size: str) -> DataFrame:
     """Per group: its rows (in the column `size`), how many are `churned`, and `churn_rate`."""
     return (
@@ -34,4 +45,4 @@ def sums_per_label(
         )
         return F.struct(F.lit(label).alias(column), *sums)
 
-    return rows.agg(F.array(*map(summary, labels)).alias("summaries")).select(F.inline("summaries"))
+    return summary_rows(rows, map(summary, labels))

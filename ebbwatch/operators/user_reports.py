@@ -15,7 +15,7 @@ from ebbwatch.functions.bins import (
 from ebbwatch.functions.numbers import ratio
 from ebbwatch.operators.ordering import Ordering
 from ebbwatch.operators.profiling import approx_quartiles
-from ebbwatch.operators.rates import churn_rates, sums_per_label
+from ebbwatch.operators.shapes import churn_rates, sums_per_label
 from ebbwatch.sources.scratch import materialize
 
 

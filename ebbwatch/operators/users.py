@@ -53,7 +53,7 @@ def with_churn_label(users: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> Dat
 
 
 def user_labels(reviews: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
-    """Each reviewer's first and last review time, number of reviews and churn label."""
+    """Each user's first and last review time, number of reviews and churn label."""
     return with_churn_label(per_user(reviews, *activity_measures()), rules)
 
 
@@ -146,7 +146,7 @@ def account_features(accounts: DataFrame, rules: ChurnRules = DEFAULT_RULES) ->
 def user_features(
     reviews: DataFrame, accounts: DataFrame, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The labelled table of fifteen model inputs per reviewer, with 0 for every missing number.
+    """The labelled table of fifteen model inputs per user, with 0 for every missing number.
 
     The inputs cover all history, including the window that decides the label, so they describe
     churned users. To forecast churn, use `ebbwatch.operators.snapshots`.

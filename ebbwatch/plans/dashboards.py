@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.text import state_or_unknown
 from ebbwatch.operators import business_reports, geography, inactivity_reports, user_reports
 from ebbwatch.operators.businesses import business_inactivity
-from ebbwatch.operators.profiling import stack
+from ebbwatch.operators.shapes import stack
 from ebbwatch.plans import common
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
 from ebbwatch.sources import files, filesystem, schemas

@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date with delivered review files.
 
 The first run stores what the export holds. From then on only deliveries that are not yet in the
-table are read, so a job can be run again at any time, also after it was stopped halfway.
+table are read, so a job can be run again at any time, also after it was stopped halfway. A
+delivery is known by its `batch_no`, so all its lines must enter the feed together.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import total
-from ebbwatch.functions.times import month_label
 from ebbwatch.operators import businesses, moving_anchor, users
 from ebbwatch.plans import common
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
@@ -78,16 +77,6 @@ def run_history_append(spark: SparkSession, raw: str | Export, store_dir: str) -
     return history.read()
 
 
-def history_by_month(history: DataFrame) -> DataFrame:
-    """What the stored history holds for each month (`ym`), and how much of it was delivered."""
-    return history.groupBy(month_label(F.col("date"), "unknown").alias("ym")).agg(
-        F.count("*").alias("review_rows"),
-        F.count("batch_no").alias("from_feed"),
-        total("stars").alias("star_sum"),
-        total(F.length("text")).alias("text_chars"),
-    )
-
-
 def run_business_merge(
     spark: SparkSession, raw: str | Export, store_dir: str, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:

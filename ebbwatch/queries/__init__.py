@@ -3,6 +3,6 @@
 A query that runs a job keeps the job's files in a scratch folder, which lasts as long as the Spark
 application. To keep the files, or to change a setting, call the job or operator directly.
 
-Beside each module, a `_sql` module states the same results in plain DuckDB SQL over views named
-after the tables. It is written for clarity, not for scale, and the tests compare the two.
+Where SQL can state a result, the `_sql` module beside the query does so for DuckDB, over views
+named after the tables. It is written for clarity, not for scale, and the tests compare the two.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.operators.profiling import history_by_month
 from ebbwatch.plans import deliveries
 from ebbwatch.sources import feed
 from ebbwatch.sources.export import Export
@@ -23,7 +24,7 @@ def review_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored review history by month, after all deliveries were appended."""
     history = deliveries.run_history_append(spark, data_dir, scratch_dir(spark, "store"))
-    return deliveries.history_by_month(history)
+    return history_by_month(history)
 
 
 def business_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,12 @@ def raw_data_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled table of fifteen model inputs per reviewer, as it is stored."""
+    """The labelled table of fifteen model inputs per user, as it is stored."""
     return features.run_features(spark, data_dir, scratch_dir(spark, "processed")).table
 
 
 def user_features_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled table of four model inputs per reviewer, as it is stored."""
+    """The labelled table of four model inputs per user, as it is stored."""
     return features.run_compact_features(spark, data_dir, scratch_dir(spark, "processed")).table
 
 

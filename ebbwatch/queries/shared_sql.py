@@ -44,7 +44,7 @@ TYPED_REVIEWS = f"""(
 
 
 def user_labels(reviews: str = TYPED_REVIEWS, cutoff: str = CUTOFF) -> str:
-    """Each reviewer's activity and churn label."""
+    """Each user's activity and churn label."""
     return f"""(
     SELECT user_id, min(date) AS first_review_date, max(date) AS last_review_date,
            count(*) AS review_cnt, coalesce(max(date) < {cutoff}, false)::INT AS churn_label
@@ -52,7 +52,7 @@ def user_labels(reviews: str = TYPED_REVIEWS, cutoff: str = CUTOFF) -> str:
 
 
 def user_behaviour(reviews: str = TYPED_REVIEWS) -> str:
-    """Each reviewer's votes, ratings and text length."""
+    """Each user's votes, ratings and text length."""
     return f"""(
     SELECT user_id, max(date) AS last_review_date, count(*) AS review_cnt,
            coalesce(sum(useful), 0)::BIGINT AS useful_sum,

@@ -21,7 +21,7 @@ class ChurnRules:
             business quiet.
         recent_days: Reviews at most this many days older than the anchor are recent.
         rating_drop: By how many stars the recent mean must trail the all-time mean.
-        min_history: The fewest reviews for which a business's ratings are judged.
+        min_history: The fewest reviews for which a business's ratings are compared.
     """
 
     anchor: datetime = datetime(2022, 1, 19)

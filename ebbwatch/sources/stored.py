@@ -112,7 +112,7 @@ class AppendTable(_StoredTable):
 
 
 class KeyedTable(_StoredTable):
-    """A table with one row per key. Keys must not be null.
+    """A table with one row per key. Keys must not be null, nor repeat within a batch.
 
     An upsert writes only the rows it is given, so it costs the same however large the table is.
     Readers merge them with the earlier rows of their keys: the last one written counts, or, for

@@ -78,8 +78,8 @@ def test_a_drop_of_exactly_the_limit_in_the_last_reviews_counts(spark):
         *reviewed("too few", 9),
     ]
     listings = open_listings(spark, "exact", "too few")
-    judged = businesses.last_reviews_rule(listings, reviews_of(spark, *records))
-    assert keyed(judged, "business_id", "rated_reviews", "flagged") == {"exact": (10, True)}
+    result = businesses.last_reviews_rule(listings, reviews_of(spark, *records))
+    assert keyed(result, "business_id", "rated_reviews", "flagged") == {"exact": (10, True)}
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ebbwatch import ChurnRules
+from ebbwatch.operators import profiling
 from ebbwatch.plans import deliveries
 from ebbwatch.queries import deliveries_sql, streams_sql
 from ebbwatch.streaming.activity import (
@@ -20,7 +21,7 @@ TABLES = odd_export.tables()
 
 
 def history_by_month(*arguments):
-    return deliveries.history_by_month(deliveries.run_history_append(*arguments))
+    return profiling.history_by_month(deliveries.run_history_append(*arguments))
 
 
 @pytest.mark.parametrize(
