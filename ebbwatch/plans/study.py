@@ -174,4 +174,4 @@ def _outputs_are_complete(spark: SparkSession, stage: _Stage) -> bool:
 
 def _test_auc(spark: SparkSession, model_dir: str) -> float | None:
     path = child(model_dir, common.HOLDOUT_REPORT)
-    return files.read_csv_by_name(spark, path, layout(auc=DOUBLE)).first().auc
+    return files.CsvInput(spark, path).read(layout(auc=DOUBLE)).first().auc

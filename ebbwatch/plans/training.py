@@ -52,7 +52,7 @@ def run_training(
             stopping has chosen the number of trees.
         schema: The column types of the table. Declare added columns here to learn from them.
     """
-    table = files.read_csv_by_name(spark, child(processed_dir, common.USER_FEATURES), schema)
+    table = files.CsvInput(spark, child(processed_dir, common.USER_FEATURES)).read(schema)
     features = files.restore_keys(table, "user_id")
     return _train_and_test(features, processed_dir, model_dir, shares, params, refit)
 

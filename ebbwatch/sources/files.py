@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbwatch.functions.text import list_parts
 from ebbwatch.sources import filesystem
 from ebbwatch.sources.schemas import TEXT, columns_of, layout
 
@@ -39,21 +40,33 @@ def write_csv(rows: DataFrame, path: str) -> None:
     _replacing(rows, path).options(**_WRITE_DIALECT).csv(path, header=True, emptyValue="")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
     """Read CSV with exactly this layout. Another header or a mistyped value is an error."""
-    return _csv_reader(spark).csv(path, schema, header=True, enforceSchema=False)
+    reader = _csv_reader(spark)
+    return reader.csv(path, schema, header=True, enforceSchema=False, multiLine=line_breaks)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, from its first line."""
-    return _csv_reader(spark).csv(path, header=True).columns
+class CsvInput:
+    """CSV that another tool may have written, with its columns in any order.
 
+    It may be one huge file. Spark can split that over many tasks only if no value holds a line
+    break, so a quick pass looks for a line that ends inside quotes.
+    """
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV whose columns come in any order. Those that `schema` lacks are read as text."""
-    declared = columns_of(schema)
-    in_file = layout(**{name: declared.get(name, TEXT) for name in csv_header(spark, path)})
-    return read_csv(spark, path, in_file)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.columns = _csv_reader(spark).csv(path, header=True).columns
+        ends_inside_quotes = list_parts(F.col("value"), '"') % 2 == 0
+        self._has_line_breaks = not spark.read.text(path).where(ends_inside_quotes).isEmpty()
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All columns, typed by name. Those that `schema` lacks are read as text."""
+        declared = columns_of(schema)
+        in_file = layout(**{name: declared.get(name, TEXT) for name in self.columns})
+        return read_csv(self.spark, self.path, in_file, self._has_line_breaks)
 
 
 def restore_keys(rows: DataFrame, *keys: str) -> DataFrame:

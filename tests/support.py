@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -16,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ebbwatch.plans.common import run_together
+from ebbwatch.queries.catalog import all_queries
 from ebbwatch.sources import filesystem, schemas
 from ebbwatch.sources.export import with_review_times
 from ebbwatch.sources.literals import literal_table
@@ -45,6 +48,13 @@ def sample_export(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def run_queries(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The results of several slow queries, computed side by side."""
+    queries = all_queries()
+    results = run_together(spark, *(partial(queries[name], spark, data_dir) for name in names))
+    return dict(zip(names, results))
+
+
 def table(spark: SparkSession, schema: StructType, records: Iterable[Mapping]) -> DataFrame:
     """A table from partial records; columns that a record does not name are null."""
     rows = [[record.get(name) for name in schema.names] for record in records]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import csv
 from datetime import datetime
 from itertools import product
 from pathlib import Path
@@ -10,11 +11,12 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ebbwatch.sources import files, scratch
 from ebbwatch.sources.literals import literal_table
 from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, layout
-from tests.support import assert_same_rows, stored_lines
+from tests.support import assert_same_rows, session_settings, stored_lines
 
 AWKWARD = " \t\r\n,\"\\#'aé😀\0\ufeff"
 AWKWARD_TEXT = st.text(alphabet=AWKWARD, min_size=1, max_size=6)
@@ -67,11 +69,24 @@ def test_csv_from_other_tools_is_matched_by_name(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes(b"note,b,a\r\nx,2,1\r\n")
     declared = layout(a=LONG, b=DOUBLE)
-    assert files.read_csv_by_name(spark, str(path), declared).first() == ("x", 2.0, 1)
+    assert files.CsvInput(spark, str(path)).read(declared).first() == ("x", 2.0, 1)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         files.read_csv(spark, str(path), layout(note=TEXT, a=LONG, b=LONG)).collect()
 
 
+@pytest.mark.parametrize("note, is_split", [('a, "b" ', True), ("a\nb", False), ("a\rb", False)])
+def test_one_large_csv_file_is_split_unless_values_hold_line_breaks(
+    spark, tmp_path, note, is_split
+):
+    rows = [(number, note) for number in range(2000)]
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("number", "note"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        table = files.CsvInput(spark, str(tmp_path / "in.csv")).read(layout(number=LONG))
+        assert_same_rows(table, rows)
+        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(5))
     shared = Path(urlparse(scratch.ensure_checkpoint_dir(spark)).path)
