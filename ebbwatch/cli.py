@@ -99,9 +99,10 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--refit", action="store_true", help="learn from the validation users too")
 
     score = add("score", _score, [])
-    score.add_argument("--model", required=True, help="a saved model")
-    score.add_argument("--input", required=True, help="a CSV file of user features")
-    score.add_argument("--output", required=True, help=f"the folder for {common.USER_SCORES}")
+    for command in (score, add("explain", _explain, [])):
+        command.add_argument("--model", required=True, help="a saved model")
+        command.add_argument("--input", required=True, help="a CSV file of user features")
+        command.add_argument("--output", required=True, help="the folder for the results")
     score.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     add("forecast", _forecast, ["raw", "processed"], rules, shares, boosting)
@@ -215,6 +216,11 @@ def _score(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     return [scoring.run_scoring(spark, args.model, args.input, args.output, args.threshold)]
 
 
+def _explain(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """Take the scores of a saved model apart into one contribution per user and feature."""
+    return [scoring.run_explanation(spark, args.model, args.input, args.output)]
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Store the active users, ranked by their risk of falling silent."""
     export, rules = _export(spark, args), _rules(spark, args)

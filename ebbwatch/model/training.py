@@ -66,12 +66,13 @@ def train(
     examples = _Examples(_in_splits(users, TRAIN), features)
     budget = first_budget(examples.count, params)
     while True:
+        logger.info("growing %d trees on %d users", budget, examples.count)
         grown = examples.fit(budget, params)
         series = auc_by_round(grown, _in_splits(users, VALIDATION))
         best = best_round(series, params.patience)
         stop = min(best + params.patience, params.max_rounds)
         if stop <= budget:
-            logger.info("stopped after %d trees; the first %d validate best", stop, best)
+            logger.info("kept %d of %d trees, with validation AUC %s", best, stop, series[best - 1])
             return Training(grown.first_rounds(best), grown, series[:stop])
         budget = min(2 * budget, params.max_rounds)
 

@@ -28,7 +28,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
         return facts.join(F.broadcast(dimension), key, "left")
 
     facts = materialize(facts)
-    # There is at most one hot key per shuffle partition, which bounds this broadcast.
+    # There are fewer hot keys than shuffle partitions, which bounds this broadcast.
     hot = F.broadcast(materialize(hot_keys(facts, key)))
     ways = F.coalesce("_ways", F.lit(1))
     fact_ways = F.when(F.col(key).isNull(), shuffle_partitions(facts.sparkSession)).otherwise(ways)

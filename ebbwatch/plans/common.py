@@ -26,6 +26,8 @@ TEST_IDS = "test_user_ids.txt"
 PROFILE_CSV = "business_churn_profile.csv"
 PROFILE_TABLE = "business_churn_profile.parquet"
 USER_SCORES = "user_scores.csv"
+ATTRIBUTION = "user_score_attribution.parquet"
+IMPACT_SUMMARY = "feature_impact_summary.csv"
 USER_RISK = "active_user_risk.csv"
 
 # Outputs in the model folder.

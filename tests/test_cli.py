@@ -26,8 +26,11 @@ def test_from_raw_files_to_scores(run, tmp_path):
     learned = stored_lines(tmp_path / "train_user_ids.txt")
     assert abs(len(tested) - len(learned)) <= 3
     assert "average_precision" in run("train --processed {out} --models {out} " + QUICK)
-    run("score --model {out}/churn_model --input {out}/user_churn_features.csv --output {out}")
+    paths = "--model {out}/churn_model --input {out}/user_churn_features.csv --output {out}"
+    run("score " + paths)
     assert stored_lines(tmp_path / "user_scores.csv")[0] == "user_id,score,prediction"
+    assert "mean_impact" in run("explain " + paths)
+    assert len(stored_lines(tmp_path / "feature_impact_summary.csv")) == 1 + 15
 
 
 def test_the_anchor_can_follow_the_data(run):
