@@ -66,7 +66,7 @@ def run_compact_training(
     refit: bool = False,
 ) -> TrainedModel:
     """Like `run_training`, on the table of `run_compact_features`, whose inputs may be missing."""
-    features = spark.read.parquet(child(processed_dir, common.COMPACT_FEATURES))
+    features = files.read_parquet(spark, child(processed_dir, common.COMPACT_FEATURES))
     return _train_and_test(features, processed_dir, model_dir, shares, params, refit)
 
 

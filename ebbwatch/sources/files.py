@@ -44,6 +44,7 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
 ) -> DataFrame:
     """Read CSV with exactly this layout. Another header or a mistyped value is an error."""
+    _refuse_unfinished(spark, path)
     reader = _csv_reader(spark)
     return reader.csv(path, schema, header=True, enforceSchema=False, multiLine=line_breaks)
 
@@ -56,6 +57,7 @@ class CsvInput:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        _refuse_unfinished(spark, path)
         self.spark = spark
         self.path = path
         self.columns = _csv_reader(spark).csv(path, header=True).columns
@@ -79,9 +81,10 @@ def write_parquet(rows: DataFrame, path: str) -> None:
     _replacing(rows, path).parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared layout."""
-    return spark.read.schema(schema).parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read Parquet with a declared layout, or else with that of its files."""
+    _refuse_unfinished(spark, path)
+    return spark.read.load(path, "parquet", schema)
 
 
 def write_id_list(users: DataFrame, path: str) -> None:
@@ -91,6 +94,7 @@ def write_id_list(users: DataFrame, path: str) -> None:
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a list that has one `user_id` per line."""
+    _refuse_unfinished(spark, path)
     return restore_keys(_csv_reader(spark).csv(path, layout(user_id=TEXT), lineSep="\n"), "user_id")
 
 
@@ -102,7 +106,13 @@ def count_csv_records(spark: SparkSession, path: str, header: bool = True) -> in
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write that made this output ran to its end."""
-    return filesystem.exists(spark, filesystem.child(path, "_SUCCESS"))
+    return filesystem.holds(spark, path, "_SUCCESS")
+
+
+def _refuse_unfinished(spark: SparkSession, path: str) -> None:
+    """A half-written output would otherwise be read as a table with too few rows."""
+    if filesystem.holds(spark, path, "_temporary") and not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} is unfinished; run the job that writes it again")
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:

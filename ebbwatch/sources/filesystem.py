@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def holds(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether `path` is a folder with an entry of this name."""
+    store, location = _resolve(spark, path)
+    return store.isDirectory(location) and exists(spark, child(path, name))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     store, location = _resolve(spark, folder)

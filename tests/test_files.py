@@ -65,6 +65,13 @@ def test_an_output_never_replaces_other_files(spark, tmp_path, write):
     assert notes.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("read", [files.read_csv, files.read_parquet])
+def test_a_half_written_output_is_not_read_as_a_short_table(spark, tmp_path, read):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="is unfinished"):
+        read(spark, str(tmp_path), MIXED)
+
+
 def test_csv_from_other_tools_is_matched_by_name(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes(b"note,b,a\r\nx,2,1\r\n")
