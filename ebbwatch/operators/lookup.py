@@ -16,7 +16,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
     """Left-join `dimension`, which has one row per `key`, to `facts`.
 
     A dimension within the session's broadcast limit is broadcast, and skew does not matter. A
-    larger one is joined through a shuffle in which every hot key is salted.
+    larger one is joined through a shuffle in which every hot key is salted. The hot keys are found
+    from the key column alone, so pass facts that are cheap to read again.
 
     Args:
         facts: The rows to extend.
@@ -27,7 +28,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, "left")
 
-    facts = materialize(facts)
     # There are fewer hot keys than shuffle partitions, which bounds this broadcast.
     hot = F.broadcast(materialize(hot_keys(facts, key)))
     ways = F.coalesce("_ways", F.lit(1))
@@ -42,12 +42,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that overfill a shuffle partition, and over how many salts (`_ways`) each goes."""
-    fair_share = max(1, rows.count() / shuffle_partitions(rows.sparkSession))
+    counts = rows.groupBy(key).count()
+    total = counts.agg(F.sum("count")).scalar()
+    fair_share = F.greatest(F.lit(1), total / shuffle_partitions(rows.sparkSession))
     ways = F.ceil(F.col("count") / fair_share * _SALTS_PER_PARTITION).cast("int").alias("_ways")
-    return rows.groupBy(key).count().where(F.col("count") > fair_share).select(key, ways)
+    return counts.where(F.col("count") > fair_share).select(key, ways)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return planned_bytes(rows) <= limit
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of `rows`: that of the files, for a plain scan."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

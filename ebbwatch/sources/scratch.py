@@ -6,13 +6,19 @@ Nothing is kept on an executor's own disk, so losing an executor loses none of t
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.session import session_settings
 from ebbwatch.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -43,10 +49,29 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     They are written as Parquet, so each step reads only its own columns and the planner knows
     their true size.
     """
-    spark = rows.sparkSession
-    path = filesystem.child(scratch_dir(spark, "table"), "rows")
+    path = filesystem.child(scratch_dir(rows.sparkSession, "table"), "rows")
+    return _write_and_reopen(rows, path, partition_by)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for large intermediate results, which are removed when the block ends.
+
+    The shuffle files behind each table are dropped as soon as it is written, so a job of many
+    steps needs the disk of its largest step and not that of all of them.
+    """
+    with filesystem.temporary_folder(spark, ensure_checkpoint_dir(spark), "tables") as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+                return _write_and_reopen(rows, filesystem.child(folder, uuid.uuid4().hex))
+
+        yield store
+
+
+def _write_and_reopen(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _is_local(master: str) -> bool:

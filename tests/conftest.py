@@ -6,10 +6,10 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from ebbwatch.session import build_session
+from ebbwatch.session import build_session, session_settings
 from ebbwatch.sources.scratch import CHECKPOINT_SETTING
 from tests import odd_export
-from tests.support import RAW_SCHEMAS, session_settings
+from tests.support import RAW_SCHEMAS
 
 # Every example runs Spark jobs, so there are few of them, each with many rows.
 settings.register_profile(

@@ -13,10 +13,11 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ebbwatch.session import session_settings
 from ebbwatch.sources import files, scratch
 from ebbwatch.sources.literals import literal_table
 from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, layout
-from tests.support import assert_same_rows, session_settings, stored_lines
+from tests.support import assert_same_rows, stored_lines
 
 AWKWARD = " \t\r\n,\"\\#'aé😀\0\ufeff"
 AWKWARD_TEXT = st.text(alphabet=AWKWARD, min_size=1, max_size=6)
