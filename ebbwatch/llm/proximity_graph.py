@@ -13,10 +13,12 @@ import numpy as np
 from ebbwatch.llm.words import ranges
 
 # Searches that advance together, and nodes that each of them expands in a step.
-_BATCH = 256
+_BATCH = 64
 _EXPANSIONS = 8
 # Searches start from many nodes, since a single one might lie in a dense cluster with few ways out.
 _ENTRY_POINTS = 32
+# A vector is placed as if it had at least this share of the longest one's length.
+_SHORTEST = 1e-6
 
 
 @dataclass(frozen=True)
@@ -40,16 +42,16 @@ class GraphSettings:
 class ProximityGraph:
     """Finds the vectors that have the largest inner product with a query.
 
-    One more coordinate lifts all vectors to the same length, which makes the nearest in distance
-    those with the largest product. Each node's first edge leads to the next node, so all can be
-    reached; an unused edge points at the node itself.
+    Edges join points that are near after each vector is divided by its squared length (Zhou et al.,
+    "Möbius transformation for fast inner product search on graph", 2019). That brings long vectors,
+    which win most products, to the centre, where many edges reach them.
+
+    The first edges of all nodes form one random cycle, so every node can be reached and a beam can
+    leave a dense cluster. An unused edge points at the node itself.
     """
 
     def __init__(self, vectors: np.ndarray, edges: np.ndarray) -> None:
-        scaled = vectors / np.abs(vectors).max()
-        squares = np.square(scaled).sum(axis=1)
-        lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-        self._points = (lifted / np.sqrt(squares.max())).astype(np.float32)
+        self._vectors = vectors / np.abs(vectors).max()
         self.edges = edges
 
     @classmethod
@@ -58,28 +60,36 @@ class ProximityGraph:
         n_nodes = len(vectors)
         random = np.random.default_rng(settings.seed)
         graph = cls(vectors, random.integers(n_nodes, size=(n_nodes, settings.degree)))
-        graph.edges[:, 0] = np.roll(np.arange(n_nodes), -1)
+        cycle = random.permutation(n_nodes)
+        graph.edges[cycle, 0] = np.roll(cycle, 1)
+
+        squares = np.square(graph._vectors).sum(axis=1, keepdims=True)
+        points = (graph._vectors / np.maximum(squares, _SHORTEST**2)).astype(np.float32)
+        # With one more coordinate each, the largest product is that of the nearest point.
+        lifted = np.column_stack([points, -np.square(points).sum(axis=1) / 2])
+        targets = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
         for alpha in (1.0, settings.alpha):
             for nodes in _batches(n_nodes):
-                graph._prune(nodes, graph._beam(graph._points[nodes], settings.build_beam), alpha)
+                proposed = graph._beam(lifted, targets[nodes], settings.build_beam)
+                graph._prune(points, nodes, proposed, alpha)
             incoming = graph._incoming(settings.build_beam)
             for nodes in _batches(n_nodes):
-                graph._prune(nodes, incoming[nodes], alpha)
+                graph._prune(points, nodes, incoming[nodes], alpha)
         return graph
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
         """For each query, the best `width` nodes found, or all nodes if there are fewer."""
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        lifted = np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
-        return np.vstack([self._beam(lifted[batch], width) for batch in _batches(len(queries))])
+        points = self._vectors.astype(np.float32)
+        targets = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+        return np.vstack([self._beam(points, targets[own], width) for own in _batches(len(targets))])
 
-    def _beam(self, targets: np.ndarray, width: int) -> np.ndarray:
-        """Expand the best unexpanded nodes of each beam until it holds only expanded ones."""
-        n_nodes, searches = len(self._points), np.arange(len(targets))[:, None]
+    def _beam(self, points: np.ndarray, targets: np.ndarray, width: int) -> np.ndarray:
+        """Expand each beam's best unexpanded nodes, by product, until none is left in it."""
+        n_nodes, searches = len(points), np.arange(len(targets))[:, None]
         width = min(width, n_nodes)
         n_entries = min(max(width, _ENTRY_POINTS), n_nodes)
         entries = np.arange(n_entries) * n_nodes // n_entries
-        nodes, scores = np.tile(entries, (len(targets), 1)), targets @ self._points[entries].T
+        nodes, scores = np.tile(entries, (len(targets), 1)), targets @ points[entries].T
         is_open = np.ones(nodes.shape, bool)
         # Holds which of a step's edges reached a node, so that it joins the beam only once.
         reached_by = np.zeros((len(targets), n_nodes), np.uint16)
@@ -99,25 +109,33 @@ class ProximityGraph:
             first = reached_by[cells] == edge + 1
             search, edge = search[first], edge[first]
             found = np.full(ends.shape, -np.inf, np.float32)
-            points = self._points.take(ends[search, edge], axis=0)
-            found[search, edge] = np.einsum("ij,ij->i", targets.take(search, axis=0), points)
+            reached = points.take(ends[search, edge], axis=0)
+            found[search, edge] = np.einsum("ij,ij->i", targets.take(search, axis=0), reached)
             nodes, scores = np.hstack([nodes, ends]), np.hstack([scores, found])
             is_open = np.hstack([is_open, found > -np.inf])
 
-    def _prune(self, nodes: np.ndarray, proposed: np.ndarray, alpha: float) -> None:
-        """Keep the nearest candidate, drop all that it makes redundant, and repeat."""
+    def _prune(
+        self, points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, alpha: float
+    ) -> None:
+        """Keep the nearest candidate, set aside all that it makes redundant, and repeat.
+
+        Edges left over go to the nearest of those set aside. Otherwise the near copies of a vector
+        would all point at it alone, and it could point back at only a few of them.
+        """
         rows = np.arange(len(nodes))
         candidates = np.hstack([proposed, self.edges[nodes, 1:]])
-        offsets = self._points[candidates] - self._points[nodes, None]
-        squares = np.square(offsets).sum(axis=2)
+        offsets = points[candidates] - points[nodes, None]
         products = offsets @ offsets.transpose(0, 2, 1)
-        remaining = np.where(candidates == nodes[:, None], np.inf, squares)
+        squares = products.diagonal(axis1=1, axis2=2).copy()
+        ranks = squares.argsort(axis=1).argsort(axis=1)
+        is_used, is_redundant = candidates == nodes[:, None], np.zeros(candidates.shape, bool)
         for slot in range(1, self.edges.shape[1]):
-            nearest = remaining.argmin(axis=1)
-            kept = np.where(remaining[rows, nearest] < np.inf, candidates[rows, nearest], nodes)
+            nearest = (ranks + ranks.shape[1] * (is_redundant + 2 * is_used)).argmin(axis=1)
+            kept = np.where(is_used[rows, nearest], nodes, candidates[rows, nearest])
             self.edges[nodes, slot] = kept
             to_kept = squares + squares[rows, nearest, None] - 2 * products[rows, nearest]
-            remaining[(alpha**2 * to_kept <= squares) | (candidates == kept[:, None])] = np.inf
+            is_redundant |= alpha**2 * to_kept <= squares
+            is_used |= candidates == kept[:, None]
 
     def _incoming(self, limit: int) -> np.ndarray:
         """For each node, up to `limit` nodes with an edge to it, by how highly they rank it."""
