@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.model.inputs import VECTOR, input_schema, vector_stages
-from ebbwatch.settings import DEFAULT_THRESHOLD
+from ebbwatch.settings import DEFAULT_THRESHOLD, Boosting
 from ebbwatch.sources import filesystem
 
 FEATURE_LIST = "features.json"
+SETTINGS = "settings.json"
 
 _OUTPUT = "_output"
 
@@ -50,27 +51,38 @@ class ChurnModel:
             .drop(_OUTPUT)
         )
 
-    def leaf_visits(self, users: DataFrame) -> DataFrame:
-        """One row per user and `tree` with the `leaf` they end in, both numbered from 0."""
-        return (
-            self._apply(users, self._trees_giving(leaves=_OUTPUT))
-            .select("*", F.posexplode(_OUTPUT).alias("tree", "leaf"))
-            .withColumn("leaf", F.col("leaf").cast("int"))
-            .drop(_OUTPUT)
-        )
+    def with_leaves(self, users: DataFrame) -> DataFrame:
+        """Add `_leaves`: for each tree, the number from 0 of the leaf that the user ends in."""
+        reached = self._apply(users, self._trees_giving(leaves=_OUTPUT))
+        return reached.withColumn("_leaves", F.col(_OUTPUT).cast("array<int>")).drop(_OUTPUT)
+
+    def with_margin(self, users: DataFrame) -> DataFrame:
+        """Add `_margin`, the weighted sum of the trees' outputs, which ranks users as `score` does."""
+        summed = self._apply(users, self._trees_giving(margins=_OUTPUT))
+        return summed.withColumn("_margin", F.col(_OUTPUT)[1]).drop(_OUTPUT)
 
     def first_rounds(self, rounds: int) -> ChurnModel:
         """The model as it stood after its first `rounds` trees."""
+        return self.rounds_between(0, rounds)
+
+    def rounds_between(self, after: int, last: int) -> ChurnModel:
+        """The trees that follow round `after`, up to round `last`."""
         # MLlib offers this constructor on the JVM only.
         whole = self.trees._java_obj
         constructor = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        prefix = constructor(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds])
-        return ChurnModel(self.inputs, GBTClassificationModel(prefix))
+        part = constructor(whole.uid(), whole.trees()[after:last], whole.treeWeights()[after:last])
+        return ChurnModel(self.inputs, GBTClassificationModel(part))
+
+    def save(self, spark: SparkSession, path: str, params: Boosting | None = None) -> None:
+        """Save a plain MLlib `PipelineModel` in place of an earlier model.
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save a plain MLlib `PipelineModel` and the feature list, in place of an earlier model."""
-        filesystem.require_only(spark, path, f"metadata|stages|{FEATURE_LIST}")
+        The feature list is saved with it, and so are the `params` that it was trained with.
+        """
+        filesystem.require_only(spark, path, f"metadata|stages|{FEATURE_LIST}|{SETTINGS}")
         self._pipeline(self._trees_giving(probability="probability")).write().overwrite().save(path)
+        if params is not None:
+            settings = json.dumps(asdict(params), indent=2)
+            filesystem.write_text(spark, filesystem.child(path, SETTINGS), settings)
         feature_list = json.dumps(self.inputs.jsonValue(), indent=2)
         filesystem.publish_text(spark, filesystem.child(path, FEATURE_LIST), feature_list)
 
@@ -87,13 +99,15 @@ class ChurnModel:
         feature_list = json.loads(filesystem.read_text(spark, filesystem.child(path, FEATURE_LIST)))
         return cls(StructType.fromJson(feature_list), PipelineModel.load(path).stages[-1])
 
-    def _trees_giving(self, probability: str = "", leaves: str = "") -> GBTClassificationModel:
+    def _trees_giving(
+        self, probability: str = "", margins: str = "", leaves: str = ""
+    ) -> GBTClassificationModel:
         """The trees, set to compute only the named outputs."""
         return (
             self.trees.copy()
             .setFeaturesCol(VECTOR)
             .setPredictionCol("")
-            .setRawPredictionCol("")
+            .setRawPredictionCol(margins)
             .setProbabilityCol(probability)
             .setLeafCol(leaves)
         )

@@ -1,10 +1,9 @@
-"""Boosting with balanced classes and early stopping on the validation ROC AUC.
+"""Boosting with weighted classes, and early stopping on a ranking metric of the validation users.
 
 MLlib grows the trees across the cluster. Its own stopping rule watches the loss and gives up at
-the first setback, and it cannot continue a finished fit. So a budget of trees is grown, every
-prefix of them is evaluated in one pass, and the patience rule is applied to that series. Only if
-the budget ran out first is the fit repeated with a larger one. Earlier trees never depend on later
-ones, so the outcome is that of checking after every tree.
+the first setback, and it cannot continue a finished fit. So the trees are grown in a few fits of
+rising size, the same for every table. Earlier trees never depend on later ones, so each round is
+rated only once, and rating ends at the round where checking after every tree would have stopped.
 """
 
 from __future__ import annotations
@@ -13,26 +12,36 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.model.classifier import ChurnModel
 from ebbwatch.model.inputs import VECTOR, input_schema, vector_stages
-from ebbwatch.model.trees import with_leaf_values
+from ebbwatch.model.trees import StagedScores
 from ebbwatch.operators.classification import label_counts
-from ebbwatch.operators.ranking import roc_auc
+from ebbwatch.operators.ranking import ranking_metrics
 from ebbwatch.operators.splits import TRAIN, VALIDATION
 from ebbwatch.settings import DEFAULT_BOOSTING, Boosting
 from ebbwatch.sources.literals import literal_table
-from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, INT, layout
+from ebbwatch.sources.schemas import TRAINING_HISTORY
 from ebbwatch.sources.scratch import ensure_checkpoint_dir
 
 logger = logging.getLogger(__name__)
 
-_CURVE = layout(round=INT, train_auc=DOUBLE, validation_auc=DOUBLE, is_best=BOOLEAN)
+# Each fit has this many times the trees of the one before, so the earlier fits together cost less
+# than the last.
+_GROWTH = 2.5
+
+
+class Rating(NamedTuple):
+    """The exact, unweighted ranking metrics of one round; None where a label is missing."""
+
+    auc: float | None = None
+    average_precision: float | None = None
 
 
 @dataclass(frozen=True)
@@ -42,65 +51,71 @@ class Training:
     Attributes:
         model: The trees up to the best one.
         grown: All trees that were grown.
-        validation_auc: The validation ROC AUC after each tree, until training stopped.
+        validation: The validation users' rating after each tree, until training stopped.
     """
 
     model: ChurnModel
     grown: ChurnModel
-    validation_auc: list[float | None]
+    validation: list[Rating]
 
     @property
     def stopped_model(self) -> ChurnModel:
         """The trees up to the one at which training stopped."""
-        return self.grown.first_rounds(len(self.validation_auc))
+        return self.grown.first_rounds(len(self.validation))
 
 
 def train(
     users: DataFrame, features: Sequence[str], params: Boosting = DEFAULT_BOOSTING
 ) -> Training:
-    """Learn from the `train` users, and let the `validation` users choose the number of trees.
+    """Learn from the `train` users, and let all `validation` users choose the number of trees.
 
     `users` has `user_id`, `churn_label`, `split` and the features. It is read several times, so
     pass a stored table.
     """
-    examples = _Examples(_in_splits(users, TRAIN), features)
-    budget = first_budget(examples.count, params)
-    while True:
-        logger.info("growing %d trees on %d users", budget, examples.count)
-        grown = examples.fit(budget, params)
-        series = auc_by_round(grown, _in_splits(users, VALIDATION))
-        best = best_round(series, params.patience)
-        stop = min(best + params.patience, params.max_rounds)
-        if stop <= budget:
-            logger.info("kept %d of %d trees, with validation AUC %s", best, stop, series[best - 1])
-            return Training(grown.first_rounds(best), grown, series[:stop])
-        budget = min(2 * budget, params.max_rounds)
+    examples = Examples(_in_splits(users, TRAIN), features, params)
+    sizes, staged = iter(fit_sizes(params)), None
+    ratings: list[Rating] = []
+    best = 1
+    while (rated := len(ratings)) < (stop := min(best + params.patience, params.max_rounds)):
+        if staged is None or rated == staged.model.rounds:
+            staged = StagedScores(examples.fit(next(sizes)), _in_splits(users, VALIDATION))
+        ratings += rate_rounds(staged, rated, min(stop, staged.model.rounds))
+        best = best_round([getattr(each, params.stop_metric) for each in ratings], params.patience)
+    logger.info("kept %d of %d trees, with validation %s", best, stop, ratings[best - 1])
+    return Training(staged.model.first_rounds(best), staged.model, ratings)
 
 
 def refit(users: DataFrame, chosen: ChurnModel, params: Boosting = DEFAULT_BOOSTING) -> ChurnModel:
     """A new model as large as `chosen`, learned from `train` and `validation` users together."""
-    examples = _Examples(_in_splits(users, TRAIN, VALIDATION), chosen.features)
-    return examples.fit(chosen.rounds, params)
+    examples = Examples(_in_splits(users, TRAIN, VALIDATION), chosen.features, params)
+    return examples.fit(chosen.rounds)
 
 
-def learning_curve(users: DataFrame, training: Training) -> DataFrame:
-    """The train and validation ROC AUC after each tree, until training stopped."""
-    train_auc = auc_by_round(training.stopped_model, _in_splits(users, TRAIN))
+def learning_curve(users: DataFrame, training: Training, rate_train: bool = True) -> DataFrame:
+    """The metrics of both splits after each tree, until training stopped.
+
+    Those of the validation users are known already. Rating the many more train users costs a pass
+    for each block of rounds, so without `rate_train` their columns stay null.
+    """
+    rounds, block = len(training.validation), DEFAULT_BOOSTING.patience
+    on_train = [Rating()] * rounds
+    if rate_train:
+        staged = StagedScores(training.stopped_model, _in_splits(users, TRAIN))
+        for start in range(0, rounds, block):
+            on_train[start : start + block] = rate_rounds(staged, start, min(start + block, rounds))
+    best = training.model.rounds
     rows = (
-        (number, *aucs, number == training.model.rounds)
-        for number, aucs in enumerate(zip(train_auc, training.validation_auc), 1)
+        (number, seen.average_precision, held.average_precision, seen.auc, held.auc, number == best)
+        for number, (seen, held) in enumerate(zip(on_train, training.validation), 1)
     )
-    return literal_table(users.sparkSession, rows, _CURVE)
+    return literal_table(users.sparkSession, rows, TRAINING_HISTORY)
 
 
-def auc_by_round(model: ChurnModel, users: DataFrame) -> list[float | None]:
-    """The exact, unweighted ROC AUC of every prefix of the trees; None without both labels."""
-    # Users are shuffled before they fan out into trees, so the running sum needs no shuffle.
-    visits = with_leaf_values(model, users.repartition("user_id"))
-    so_far = Window.partitionBy("user_id").orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    staged = visits.select("tree", "churn_label", F.sum("log_odds").over(so_far).alias("score"))
-    by_tree = dict(roc_auc(staged, ["tree"]).select("tree", "auc").collect())
-    return [by_tree.get(tree) for tree in range(model.rounds)]
+def rate_rounds(staged: StagedScores, after: int, last: int) -> list[Rating]:
+    """The rating of each round that follows round `after`, up to round `last`."""
+    metrics = ranking_metrics(staged.between(after, last), ["round"])
+    found = {row.round: Rating(row.auc, row.average_precision) for row in metrics.collect()}
+    return [found.get(number, Rating()) for number in range(after + 1, last + 1)]
 
 
 def best_round(series: Sequence[float | None], patience: int) -> int:
@@ -114,14 +129,12 @@ def best_round(series: Sequence[float | None], patience: int) -> int:
     return best + 1
 
 
-def first_budget(rows: int, params: Boosting) -> int:
-    """How many trees to grow at the first attempt. It affects the cost, never the result.
-
-    More rows keep improving for longer. From about 16 million, where a second attempt would be
-    most expensive, the default settings grow all their trees at once.
-    """
-    expected_best = math.ceil(max(1.5 * params.patience, 3 * rows ** (1 / 3)))
-    return min(expected_best + params.patience, params.max_rounds)
+def fit_sizes(params: Boosting) -> list[int]:
+    """The trees of each fit in turn: 128, 320 and 800 by default. They affect only the cost."""
+    sizes = [params.max_rounds]
+    while (smaller := math.ceil(sizes[0] / _GROWTH)) > 2 * params.patience:
+        sizes.insert(0, smaller)
+    return sizes
 
 
 def partitions_for(rows: int) -> int:
@@ -134,38 +147,52 @@ def partitions_for(rows: int) -> int:
     return max(2, math.isqrt(rows // 2_000), rows // 1_000_000)
 
 
-class _Examples:
-    """Training rows, weighted, laid out and checkpointed once for any number of fits."""
+class Examples:
+    """The `rows` of a fit: drawn, weighted, laid out and checkpointed once for any number of fits.
+
+    Beyond `max_fit_rows`, users are drawn by a hash of their id within each label. The rarer label
+    gets up to half of the rows, and the weights make up for the users who are left out.
+    """
 
-    def __init__(self, users: DataFrame, features: Sequence[str]) -> None:
-        self.inputs = input_schema(users.schema, features)
+    def __init__(self, users: DataFrame, features: Sequence[str], params: Boosting) -> None:
+        self.inputs, self.params = input_schema(users.schema, features), params
         positives, negatives = users.agg(*label_counts()).first()
         if positives == 0 or negatives == 0:
             found = f"{positives} churned and {negatives} active users"
             raise ValueError(f"training needs both classes, but has {found}")
-        self.count = positives + negatives
+
+        def share(own: int, others: int) -> float:
+            return min(1.0, max(params.max_fit_rows / 2, params.max_fit_rows - others) / own)
+
+        churned = F.col("churn_label") == 1
+        drawn = F.when(churned, share(positives, negatives)).otherwise(share(negatives, positives))
+        draw = F.pmod(F.xxhash64(F.lit(f"fit {params.seed}"), "user_id"), 2**53) / 2**53
+        weight = F.when(churned, params.positive_weight or negatives / positives).otherwise(1.0)
+
         ensure_checkpoint_dir(users.sparkSession)
-        spread = users.repartition(partitions_for(self.count), "user_id")
+        partitions = partitions_for(min(positives + negatives, params.max_fit_rows))
+        spread = users.where(draw < drawn).repartition(partitions, "user_id")
         arranged = spread.sortWithinPartitions("user_id")
-        weight = F.when(F.col("churn_label") == 1, negatives / positives).otherwise(1.0)
         vectors = PipelineModel(vector_stages(features)).transform(arranged)
-        self.rows = vectors.select(VECTOR, "churn_label", weight.alias("weight")).checkpoint()
+        weighted = vectors.select(VECTOR, "churn_label", (weight / drawn).alias("weight"))
+        self.rows = weighted.checkpoint()
 
-    def fit(self, rounds: int, params: Boosting) -> ChurnModel:
+    def fit(self, rounds: int) -> ChurnModel:
         """Grow exactly `rounds` trees."""
+        logger.info("growing %d trees", rounds)
         booster = GBTClassifier(
             featuresCol=VECTOR,
             labelCol="churn_label",
             weightCol="weight",
             lossType="logistic",
             maxIter=rounds,
-            maxDepth=params.max_depth,
-            stepSize=params.learning_rate,
-            subsamplingRate=params.row_sample,
-            featureSubsetStrategy=str(float(params.feature_sample)),
-            maxBins=params.max_bins,
-            minInstancesPerNode=params.min_leaf_rows,
-            seed=params.seed,
+            maxDepth=self.params.max_depth,
+            stepSize=self.params.learning_rate,
+            subsamplingRate=self.params.row_sample,
+            featureSubsetStrategy=str(float(self.params.feature_sample)),
+            maxBins=self.params.max_bins,
+            minInstancesPerNode=self.params.min_leaf_rows,
+            seed=self.params.seed,
         )
         return ChurnModel(self.inputs, booster.fit(self.rows))
 

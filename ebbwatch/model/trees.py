@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -55,7 +56,45 @@ def with_leaf_values(model: ChurnModel, users: DataFrame) -> DataFrame:
             scaled = [scale * effect for effect in effects]
             leaves.append((tree, leaf, scale * value, scale * root.value, scaled))
     leaf_table = F.broadcast(literal_table(spark, leaves, _LEAVES))
-    return model.leaf_visits(users).join(leaf_table, ["tree", "leaf"])
+    visits = F.posexplode("_leaves").alias("tree", "leaf")
+    return model.with_leaves(users).select(*users.columns, visits).join(leaf_table, ["tree", "leaf"])
+
+
+class StagedScores:
+    """How a model would have scored labelled `users` after each of its rounds."""
+
+    def __init__(self, model: ChurnModel, users: DataFrame) -> None:
+        self.model = model
+        self._users = users.select("churn_label", *model.features)
+        weights = model.trees.treeWeights
+        self._leaf_values: list[list[float]] = [[] for _ in weights]
+        leaves = node_table(users.sparkSession, model).where(F.col("feature").isNull())
+        for tree, _, value in sorted(leaves.select("tree", "node", "value").collect()):
+            self._leaf_values[tree].append(weights[tree] * value)
+
+    def between(self, after: int, last: int) -> DataFrame:
+        """`round`, `churn_label` and `score` of every user, for the rounds after `after` to `last`.
+
+        The running sums are taken within each user's row, so nothing is shuffled, and only these
+        rounds fan out into rows.
+        """
+        if after:
+            users = self.model.first_rounds(after).with_margin(self._users)
+        else:
+            users = self._users.withColumn("_margin", F.lit(0.0))
+        values = F.from_json(F.lit(json.dumps(self._leaf_values[after:last])), "array<array<double>>")
+        steps = F.zip_with(values, "_leaves", lambda of_tree, leaf: F.get(of_tree, leaf))
+
+        def extend(sums: Column, step: Column) -> Column:
+            return F.array_append(sums, F.element_at(sums, -1) + step)
+
+        margins = F.slice(F.aggregate(steps, F.array("_margin"), extend), 2, last - after)
+        return (
+            self.model.rounds_between(after, last)
+            .with_leaves(users)
+            .select("churn_label", F.posexplode(margins).alias("place", "score"))
+            .select((F.col("place") + after + 1).alias("round"), "churn_label", "score")
+        )
 
 
 def _descend(

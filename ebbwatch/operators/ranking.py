@@ -45,16 +45,20 @@ def roc_auc(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranking_metrics(scores: DataFrame) -> DataFrame:
-    """One row with the label counts, the exact ROC `auc` and the exact `average_precision`.
+def ranking_metrics(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The label counts and the exact `auc` and `average_precision`, overall or by `groups`.
 
     Average precision is the mean, over churned users, of the precision at their own score.
     """
     precision = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    return _thresholds(scores).agg(
-        *_label_totals(),
-        _auc().alias("auc"),
-        _mean_over_positives(precision).alias("average_precision"),
+    return (
+        _thresholds(scores, groups)
+        .groupBy(*groups)
+        .agg(
+            *_label_totals(),
+            _auc().alias("auc"),
+            _mean_over_positives(precision).alias("average_precision"),
+        )
     )
 
 
@@ -142,16 +146,16 @@ def _score_counts(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return scores.where(F.col("score").isNotNull()).groupBy(*groups, "score").agg(*label_counts())
 
 
-def _accumulate(steps: DataFrame, *measures: str) -> DataFrame:
+def _accumulate(steps: DataFrame, *measures: str, groups: Sequence[str] = ()) -> DataFrame:
     """Make each counted score a `threshold`, with the `tp` and `fp` that it yields."""
-    counted = _best_first().running_totals(steps, "positives", "negatives", *measures)
+    counted = _best_first(groups).running_totals(steps, "positives", "negatives", *measures)
     return counted.withColumnsRenamed(
         {"score": "threshold", "running_positives": "tp", "running_negatives": "fp"}
     )
 
 
-def _thresholds(scores: DataFrame) -> DataFrame:
-    return _accumulate(_score_counts(scores))
+def _thresholds(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    return _accumulate(_score_counts(scores, groups), groups=groups)
 
 
 def _precision_and_recall() -> list[Column]:
@@ -175,7 +179,9 @@ def _auc() -> Column:
 
 
 def _mean_over_positives(value: Column) -> Column:
-    return ratio(F.sum(F.col("positives") * value), F.sum("positives"))
+    """Decimals add up the same in any order, so equal rankings get exactly equal means."""
+    terms = (F.col("positives") * value).cast("decimal(38, 18)")
+    return ratio(F.sum(terms).cast("double"), F.sum("positives"))
 
 
 def _binned_metrics(scores: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ logger = logging.getLogger("ebbwatch.plans")
 
 # Outputs in the processed folder.
 AUDIT = "audit.csv"
+FIELDS = "fields.csv"
 PREVIEWS = "previews.csv"
 INVALID_STATES = "invalid_state_codes.csv"
 USER_FEATURES = "user_churn_features.csv"
@@ -33,6 +34,7 @@ USER_RISK = "active_user_risk.csv"
 # Outputs in the model folder.
 MODEL = "churn_model"
 SPLIT_SCORES = "scores.parquet"
+TRAINING_HISTORY = "training_history.csv"
 HOLDOUT_REPORT = "holdout_report.csv"
 ROC_CURVE = "roc_curve.csv"
 PRECISION_RECALL_CURVE = "precision_recall_curve.csv"

@@ -86,9 +86,11 @@ def run_study(
 
     def manifest_row(stage: _Stage, name: str) -> tuple:
         if name == _MODEL:
-            return name, stage.number, None, _test_auc(spark, model_dir)
+            return name, stage.number, None, training.read_test_metric(spark, model_dir, "auc")
         path = stage.outputs[name]
-        return name, stage.number, files.count_csv_records(spark, path, path.endswith(".csv")), None
+        if path.endswith(".csv"):
+            return name, stage.number, files.count_csv_records(spark, path), None
+        return name, stage.number, files.read_id_list(spark, path).count(), None
 
     rows = (partial(manifest_row, stage, name) for stage in stages for name in stage.outputs)
     return literal_table(spark, common.run_together(spark, *rows), _MANIFEST)
@@ -126,7 +128,9 @@ def _stages(
             3,
             partial(training.run_training, spark, processed_dir, model_dir, shares, params),
             {_MODEL: child(model_dir, common.MODEL)},
-            extras=[child(model_dir, common.HOLDOUT_REPORT)],
+            extras=[
+                child(model_dir, name) for name in (common.HOLDOUT_REPORT, common.TRAINING_HISTORY)
+            ],
             settings=(shares, params, model_dir),
             after=[2],
         ),
@@ -170,8 +174,3 @@ def _outputs_are_complete(spark: SparkSession, stage: _Stage) -> bool:
         for name, path in stage.outputs.items()
     )
     return all(listed) and all(files.is_complete(spark, path) for path in stage.extras)
-
-
-def _test_auc(spark: SparkSession, model_dir: str) -> float | None:
-    path = child(model_dir, common.HOLDOUT_REPORT)
-    return files.CsvInput(spark, path).read(layout(auc=DOUBLE)).first().auc

@@ -25,6 +25,7 @@ class TrainedModel(NamedTuple):
     model: ChurnModel
     scores: DataFrame
     split_balance: DataFrame
+    history: DataFrame
     holdout_report: DataFrame
     roc_curve: DataFrame
     precision_recall_curve: DataFrame
@@ -39,22 +40,25 @@ def run_training(
     params: Boosting = DEFAULT_BOOSTING,
     refit: bool = False,
     schema: StructType = schemas.USER_FEATURES,
+    rate_train: bool = False,
 ) -> TrainedModel:
     """Train on the full feature table.
 
     Args:
         spark: The session to work in.
         processed_dir: Where `run_features` stored the table and the id lists.
-        model_dir: Where to store the model, its scores and its test results.
+        model_dir: Where to store the model, its history by round, its scores and its test results.
         shares: Gives the validation share and the seed. The id lists decide who is tested.
         params: The boosting parameters.
         refit: Whether to learn again from the train and validation users together, once early
             stopping has chosen the number of trees.
         schema: The column types of the table. Declare added columns here to learn from them.
+        rate_train: Whether the stored history rates each round on the train users as well as on
+            the validation users.
     """
     table = files.CsvInput(spark, child(processed_dir, common.USER_FEATURES)).read(schema)
     features = files.restore_keys(table, "user_id")
-    return _train_and_test(features, processed_dir, model_dir, shares, params, refit)
+    return _train_and_test(features, processed_dir, model_dir, shares, params, refit, rate_train)
 
 
 def run_compact_training(
@@ -64,10 +68,25 @@ def run_compact_training(
     shares: SplitShares = DEFAULT_SHARES,
     params: Boosting = DEFAULT_BOOSTING,
     refit: bool = False,
+    rate_train: bool = False,
 ) -> TrainedModel:
     """Like `run_training`, on the table of `run_compact_features`, whose inputs may be missing."""
     features = files.read_parquet(spark, child(processed_dir, common.COMPACT_FEATURES))
-    return _train_and_test(features, processed_dir, model_dir, shares, params, refit)
+    return _train_and_test(features, processed_dir, model_dir, shares, params, refit, rate_train)
+
+
+def read_history(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The rounds of a stored run. The best one also has the saved model's `test_ap`."""
+    path = child(model_dir, common.TRAINING_HISTORY)
+    test_ap = F.lit(read_test_metric(spark, model_dir, "average_precision")).cast("double")
+    history = files.read_csv(spark, path, schemas.TRAINING_HISTORY)
+    return history.withColumn("test_ap", F.when(F.col("is_best"), test_ap))
+
+
+def read_test_metric(spark: SparkSession, model_dir: str, name: str) -> float | None:
+    """The `auc` or the `average_precision` of a stored run on its test users."""
+    report = files.CsvInput(spark, child(model_dir, common.HOLDOUT_REPORT))
+    return report.read(schemas.layout(**{name: schemas.DOUBLE})).first()[name]
 
 
 def _train_and_test(
@@ -77,14 +96,14 @@ def _train_and_test(
     shares: SplitShares,
     params: Boosting,
     refit: bool,
+    rate_train: bool,
 ) -> TrainedModel:
     spark = table.sparkSession
     features = input_schema(table.schema, feature_names(table.schema)).names
     users = _assign_listed_users(table, processed_dir, shares)
     balance = common.report("split", splits.split_balance(users))
-    model = training.train(users, features, params).model
-    if refit:
-        model = training.refit(users, model, params)
+    run = training.train(users, features, params)
+    model = training.refit(users, run.model, params) if refit else run.model
 
     scores_path = child(model_dir, common.SPLIT_SCORES)
     files.write_parquet(model.score(users).select(schemas.SPLIT_SCORES.names), scores_path)
@@ -96,7 +115,10 @@ def _train_and_test(
 
     _, *results = common.run_together(
         spark,
-        lambda: model.save(spark, child(model_dir, common.MODEL)),
+        lambda: model.save(spark, child(model_dir, common.MODEL), params),
+        lambda: export(
+            training.learning_curve(users, run, rate_train), common.TRAINING_HISTORY, "round"
+        ),
         lambda: export(
             common.report("test", evaluation.holdout_report(tested)),
             common.HOLDOUT_REPORT,

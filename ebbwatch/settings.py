@@ -84,7 +84,12 @@ class Boosting:
         row_sample: The share of the training rows that each tree sees.
         feature_sample: The share of the features that each split chooses from.
         max_rounds: The most trees that are grown.
-        patience: Training ends after this many trees without a better validation ROC AUC.
+        patience: Training ends after this many trees without a better `stop_metric`.
+        stop_metric: What is watched on the validation users: `auc`, the area under the ROC curve,
+            or `average_precision`, that under the precision-recall curve.
+        positive_weight: The weight of a churned user. By default it balances the two classes.
+        max_fit_rows: About the most users that the trees are grown on, which bounds the cost of a
+            fit. Validation, testing and scoring always cover every user.
         max_bins: The most value ranges into which a feature is cut.
         min_leaf_rows: The fewest training rows in a leaf.
         seed: Makes the row and feature samples repeatable.
@@ -96,16 +101,25 @@ class Boosting:
     feature_sample: float = 0.8
     max_rounds: int = 800
     patience: int = 50
+    stop_metric: str = "auc"
+    positive_weight: float | None = None
+    max_fit_rows: int = 2_000_000
     max_bins: int = 64
     min_leaf_rows: int = 20
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.max_rounds < 1 or self.patience < 1:
-            raise ValueError("max_rounds and patience must be at least 1")
+        if min(self.max_rounds, self.patience, self.max_fit_rows) < 1:
+            raise ValueError("max_rounds, patience and max_fit_rows must be at least 1")
+        if self.stop_metric not in ("auc", "average_precision"):
+            raise ValueError("stop_metric must be auc or average_precision")
+        if self.positive_weight is not None and self.positive_weight <= 0:
+            raise ValueError("positive_weight must be above 0")
 
 
 DEFAULT_RULES = ChurnRules()
 DEFAULT_SHARES = SplitShares()
 COMPACT_SHARES = SplitShares(test=0.20)
 DEFAULT_BOOSTING = Boosting()
+# For campaigns that reach few users: what counts is the precision at the top of the ranking.
+PRECISION_BOOSTING = Boosting(stop_metric="average_precision", positive_weight=4.1)

@@ -14,6 +14,8 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 TIME = T.TimestampNTZType()
+# Holds any sum of 64-bit integers.
+WIDE_SUM = T.DecimalType(38, 0)
 
 
 def layout(**columns: T.DataType) -> T.StructType:
@@ -91,9 +93,9 @@ USER_TOTALS = layout(
     first_review_date=TIME,
     last_review_date=TIME,
     review_cnt=LONG,
-    useful_sum=LONG,
-    funny_sum=LONG,
-    cool_sum=LONG,
+    useful_sum=WIDE_SUM,
+    funny_sum=WIDE_SUM,
+    cool_sum=WIDE_SUM,
     text_chars=LONG,
     stars_count=LONG,
     stars_sum=DOUBLE,
@@ -167,3 +169,12 @@ BUSINESS_PROFILE = layout(
 USER_SCORES = layout(user_id=TEXT, score=DOUBLE, prediction=INT)
 
 SPLIT_SCORES = layout(user_id=TEXT, split=TEXT, churn_label=INT, score=DOUBLE, prediction=INT)
+
+TRAINING_HISTORY = layout(
+    round=INT,
+    train_ap=DOUBLE,
+    validation_ap=DOUBLE,
+    train_auc=DOUBLE,
+    validation_auc=DOUBLE,
+    is_best=BOOLEAN,
+)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from dataclasses import replace
+from statistics import mean
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -14,7 +16,7 @@ from ebbwatch.model import explain, training
 from ebbwatch.model.classifier import ChurnModel
 from ebbwatch.model.inputs import feature_names, input_schema
 from ebbwatch.operators.splits import assign_splits
-from ebbwatch.plans.scoring import run_scoring
+from ebbwatch.plans.scoring import run_explanation, run_scoring
 from ebbwatch.sources import files, schemas
 from ebbwatch.sources.scratch import materialize
 from tests.support import keyed, pairwise_auc
@@ -100,15 +102,58 @@ def test_the_curve_equals_scoring_with_each_prefix_of_the_trees(trained, users):
         prefix = trained.stopped_model.first_rounds(row.round)
         assert row.train_auc == pytest.approx(auc(prefix, users, "train"))
         assert row.validation_auc == pytest.approx(auc(prefix, users, "validation"))
+        held = prefix.score(users.where("split = 'validation'")).collect()
+        precisions = [
+            mean(other.churn_label for other in held if other.score >= user.score)
+            for user in held
+            if user.churn_label
+        ]
+        assert row.validation_ap == pytest.approx(mean(precisions))
 
 
-def test_neither_budget_nor_layout_nor_test_users_affect_the_model(trained, users, monkeypatch):
-    monkeypatch.setattr(training, "first_budget", lambda rows, params: 2)
+def test_neither_fit_sizes_nor_layout_nor_test_users_affect_the_model(trained, users, monkeypatch):
+    monkeypatch.setattr(training, "fit_sizes", lambda params: [2, 5, 12])
     again = training.train(users.where("split <> 'test'").repartition(5), FEATURES, QUICK)
-    assert again.validation_auc == trained.validation_auc
+    assert again.validation == trained.validation
     assert scores(again.model, users) == scores(trained.model, users)
 
 
+def test_fit_sizes_depend_on_the_settings_alone():
+    assert training.fit_sizes(Boosting()) == [128, 320, 800]
+    assert training.fit_sizes(Boosting(max_rounds=1, patience=1)) == [1]
+
+
+def test_each_round_is_rated_once_and_rating_ends_when_the_rule_is_settled(users, monkeypatch):
+    series, blocks = [0.5, 0.6, 0.6, 0.7, 0.7, 0.6, *[0.9] * 24], []
+
+    def rate(staged, after, last):
+        blocks.append((after, last, staged.model.rounds))
+        return [training.Rating(0.5, value) for value in series[after:last]]
+
+    monkeypatch.setattr(training, "rate_rounds", rate)
+    params = Boosting(max_depth=1, max_rounds=30, patience=2, stop_metric="average_precision")
+    assert training.train(users, FEATURES, params).model.rounds == 4
+    assert blocks == [(0, 3, 5), (3, 4, 5), (4, 5, 5), (5, 6, 12)]
+
+
+def test_a_bounded_fit_keeps_the_class_weights_and_still_rates_every_user(users):
+    bounded, learners = replace(QUICK, max_fit_rows=600), users.where("split = 'train'")
+    rows = training.Examples(learners, FEATURES, bounded).rows
+    by_label = rows.groupBy("churn_label").agg(F.count("*"), F.sum("weight")).collect()
+    negatives = learners.where("churn_label = 0").count()
+    for _, drawn, weight in by_label:
+        assert (drawn, weight) == pytest.approx((300, negatives), rel=0.15)
+
+    run = training.train(users, FEATURES, bounded)
+    assert run.validation[run.model.rounds - 1].auc == pytest.approx(auc(run.model, users, "validation"))
+    assert auc(run.model, users, "test") > 0.9
+
+
+def test_a_given_positive_weight_replaces_the_balancing_one(users):
+    rows = training.Examples(users, FEATURES, replace(QUICK, positive_weight=4.1)).rows
+    assert set(rows.select("churn_label", "weight").collect()) == {(0, 1.0), (1, 4.1)}
+
+
 def test_a_refit_has_the_chosen_size_and_learns_from_validation_users_too(model, users):
     refitted = training.refit(users, model, QUICK)
     assert refitted.rounds == model.rounds
@@ -191,6 +236,12 @@ def test_unusable_input_is_explained_before_anything_is_written(
     assert not (tmp_path / "out").exists()
 
 
+def test_a_repeated_user_is_not_explained(spark, saved, tmp_path):
+    (tmp_path / "users.csv").write_text("user_id,signal,flag,noise,constant\n" + "u,1,true,1,7\n" * 2)
+    with pytest.raises(ValueError, match="more than one row for user 'u'"):
+        run_explanation(spark, saved, str(tmp_path / "users.csv"), str(tmp_path / "out"))
+
+
 def test_loading_needs_a_completely_saved_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no completely saved"):
         ChurnModel.load(spark, str(tmp_path))
