@@ -9,12 +9,13 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this run has made for data of its own. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside `folder`."""
@@ -83,30 +84,54 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new file such that readers see all of it or nothing."""
     draft = child(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new path in one step."""
+    store, location = _resolve(spark, new_path)
+    store.mkdirs(location.getParent())
+    if not store.rename(_resolve(spark, path)[1], location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+def make_own_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that did not exist, and that this run may therefore remove again."""
     store, location = _resolve(spark, path)
-    if not store.rename(_resolve(spark, draft)[1], location):
-        raise OSError(f"could not publish {path}")
+    if store.exists(location):
+        raise FileExistsError(f"{path} exists already")
+    store.mkdirs(location)
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def own_folders(parent: str) -> list[str]:
+    """The folders that this run has made directly inside `parent` and has not removed."""
+    return [path for path in sorted(_OWN_FOLDERS) if path == child(parent, posixpath.basename(path))]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `make_own_folder` made in this run. Any other path is an error."""
+    if path not in _OWN_FOLDERS:
+        raise PermissionError(f"{path} was not made by this run and is left alone")
+    store, location = _resolve(spark, path)
+    store.delete(location, True)
+    store.cancelDeleteOnExit(location)
+    _OWN_FOLDERS.remove(path)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder inside `parent`. It alone is removed when the application ends."""
-    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+    path = make_own_folder(spark, child(parent, f"{prefix}-{uuid.uuid4().hex}"))
     store, location = _resolve(spark, path)
-    store.mkdirs(location)
     store.deleteOnExit(location)
     return path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a new folder inside `parent`. It alone is removed when the block ends."""
-    path = make_temporary_folder(spark, parent, prefix)
-    try:
-        yield path
-    finally:
-        store, location = _resolve(spark, path)
-        store.delete(location, True)
-        store.cancelDeleteOnExit(location)
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """How many part files lie in the folders directly inside `folder`."""
+    store, pattern = _resolve(spark, child(folder, "*", "part-*"))
+    return len(store.globStatus(pattern) or ())
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -60,13 +60,16 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Store]:
     The shuffle files behind each table are dropped as soon as it is written, so a job of many
     steps needs the disk of its largest step and not that of all of them.
     """
-    with filesystem.temporary_folder(spark, ensure_checkpoint_dir(spark), "tables") as folder:
+    folder = scratch_dir(spark, "tables")
 
-        def store(rows: DataFrame) -> DataFrame:
-            with session_settings(spark, _DROP_FINISHED_SHUFFLES):
-                return _write_and_reopen(rows, filesystem.child(folder, uuid.uuid4().hex))
+    def store(rows: DataFrame) -> DataFrame:
+        with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+            return _write_and_reopen(rows, filesystem.child(folder, uuid.uuid4().hex))
 
+    try:
         yield store
+    finally:
+        filesystem.remove_own_folder(spark, folder)
 
 
 def _write_and_reopen(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,17 +2,23 @@
 
 Spark writes each batch into a new folder, and a small marker file then commits it. Readers see
 committed folders only, so a job that stops halfway leaves nothing visible, and a batch that has a
-marker is not applied again. Nothing is ever rewritten or removed. A table has one writer at a time.
+marker is not applied again. A table has one writer at a time.
+
+Compaction rewrites several folders as one. Their markers then go from `_commits`, which every
+operation lists, to `_applied`, where they are only looked up by name. So a batch costs the same
+however many came before it. A superseded folder is removed only by the run that wrote it; those of
+earlier runs are listed by `leftovers`, for their owner to remove.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +28,15 @@ from ebbwatch.sources.schemas import TEXT, columns_of, layout
 
 _VERSION = "_version"
 
-# A commit holds either the whole table or only what a batch added or changed.
+# A commit holds the whole table, what one batch added or changed, or the parts before it merged.
 _WHOLE = "whole"
 _PART = "part"
+_MERGED = "merged"
+_COMMIT_NAME = rf"(\d{{10}})\.({_WHOLE}|{_PART}|{_MERGED})\.(\w+)\.(.+)"
+_COMPACTION = "compaction-"
+
+# Readers may still be at work on a folder, so upserts remove it only when it is this many commits old.
+_GRACE_COMMITS = 40
 
 
 class _Commit(NamedTuple):
@@ -38,7 +50,7 @@ class _Commit(NamedTuple):
         return ".".join(self)
 
 
-class _StoredTable:
+class StoredTable:
     """The commits of one table.
 
     Args:
@@ -56,62 +68,131 @@ class _StoredTable:
         self.path = path
         self.schema = schema
         if settings:
-            self._pin(settings)
+            self.pin("settings", settings)
+
+    def has(self, batch: str) -> bool:
+        """Whether this batch has been applied."""
+        return self._find(batch) is not None
+
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return not self._commits()
 
     def batches(self) -> set[str]:
-        """The names of the batches that have been applied."""
-        return {commit.batch for commit in self._commits()}
+        """The names of all batches ever applied. Unlike `has`, this slows down as they add up."""
+        retired = filesystem.list_names(self.spark, self._child("_applied"))
+        names = {*retired, *(commit.batch for commit in self._commits())}
+        return {name for name in names if not name.startswith(_COMPACTION)}
+
+    def notes(self, batch: str) -> dict[str, Any] | None:
+        """The notes that were committed together with a batch; None if it has not been applied."""
+        marker = self._find(batch)
+        return marker and json.loads(filesystem.read_text(self.spark, marker))
 
     def last_notes(self) -> dict[str, Any]:
-        """The notes that came with the latest batch. They were committed together with its rows."""
+        """The notes of the latest batch."""
         commits = self._commits()
-        if not commits:
-            return {}
-        return json.loads(filesystem.read_text(self.spark, self._marker(commits[-1])))
+        return self.notes(commits[-1].batch) if commits else {}
 
-    def _pin(self, settings: str) -> None:
-        path = filesystem.child(self.path, "_settings")
+    def pin(self, what: str, value: str) -> None:
+        """Record something that must stay the same for this table, or raise if it has changed."""
+        path = self._child(f"_{what}")
         if not filesystem.exists(self.spark, path):
-            filesystem.publish_text(self.spark, path, settings)
-        elif (pinned := filesystem.read_text(self.spark, path)) != settings:
-            raise ValueError(f"{self.path} was built with {pinned}, not with {settings}")
+            filesystem.publish_text(self.spark, path, value)
+        elif (pinned := filesystem.read_text(self.spark, path)) != value:
+            raise ValueError(f"{self.path} was built with {pinned}, not with {value}")
 
-    def _commits(self) -> list[_Commit]:
-        names = filesystem.list_names(self.spark, filesystem.child(self.path, "_commits"))
-        return [_Commit(*name.split(".", 3)) for name in names if name[0].isdigit()]
+    def leftovers(self) -> list[str]:
+        """The folders that no reader needs: superseded ones, and those of stopped attempts."""
+        live = _live(self._commits())
+        return [self._child(each.name) for each in self._listed(self.path) if each not in live]
 
-    def _marker(self, commit: _Commit) -> str:
-        return filesystem.child(self.path, "_commits", commit.name)
+    def _child(self, *names: str) -> str:
+        return filesystem.child(self.path, *names)
 
-    def _commit(self, rows: DataFrame, extent: str, batch: str, **notes: Any) -> None:
-        commit = _Commit(f"{len(self._commits()) + 1:010d}", extent, uuid.uuid4().hex[:8], batch)
-        conformed = rows.select(self.schema.names).to(self.schema)
-        versioned = conformed.withColumn(_VERSION, F.lit(commit.version))
-        versioned.write.parquet(filesystem.child(self.path, commit.name))
-        filesystem.publish_text(self.spark, self._marker(commit), json.dumps(notes))
+    def _listed(self, folder: str) -> list[_Commit]:
+        names = filesystem.list_names(self.spark, folder)
+        matches = (re.fullmatch(_COMMIT_NAME, name) for name in names)
+        return [_Commit(*match.groups()) for match in matches if match]
 
-    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _commits(self) -> list[_Commit]:
+        return self._listed(self._child("_commits"))
+
+    def _find(self, batch: str) -> str | None:
+        for commit in self._commits():
+            if commit.batch == batch:
+                return self._child("_commits", commit.name)
+        retired = self._child("_applied", batch)
+        return retired if filesystem.exists(self.spark, retired) else None
+
+    def _commit(
+        self, rows: DataFrame, extent: str, batch: str | None, notes: dict[str, Any]
+    ) -> list[_Commit]:
+        """Commit a batch, or without one a compaction. Returns the commits that are live then."""
+        earlier = self._commits()
+        version = int(earlier[-1].version) + 1 if earlier else 1
+        name = batch or f"{_COMPACTION}{version}"
+        commit = _Commit(f"{version:010d}", extent if earlier else _WHOLE, uuid.uuid4().hex[:8], name)
+        folder = filesystem.make_own_folder(self.spark, self._child(commit.name))
+        conformed = rows.select(self.schema.names).to(self.schema)
+        conformed.withColumn(_VERSION, F.lit(commit.version)).write.parquet(folder, mode="append")
+        filesystem.publish_text(self.spark, self._child("_commits", commit.name), json.dumps(notes))
+
+        live = _live([*earlier, commit])
+        for old in (each for each in earlier if each not in live):
+            markers = self._child("_commits", old.name), self._child("_applied", old.batch)
+            filesystem.move(self.spark, *markers)
+        return live
+
+    def _remove_own_leftovers(self, live: Sequence[_Commit], grace: int = 0) -> None:
+        needed = {self._child(commit.name) for commit in live}
+        too_recent = self._child(f"{max(int(live[-1].version) - grace + 1, 0):010d}")
+        for folder in filesystem.own_folders(self.path):
+            if folder not in needed and folder < too_recent:
+                filesystem.remove_own_folder(self.spark, folder)
+
+    def _live_rows(self, commits: Sequence[_Commit] | None = None) -> DataFrame:
         schema = layout(**columns_of(self.schema), **{_VERSION: TEXT})
-        if not commits:
+        folders = [self._child(commit.name) for commit in commits or _live(self._commits())]
+        if not folders:
             return empty_table(self.spark, schema)
-        folders = (filesystem.child(self.path, commit.name) for commit in commits)
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-class AppendTable(_StoredTable):
-    """A table that only grows."""
+class AppendTable(StoredTable):
+    """A table that only grows. It compacts itself once `compact_after` batches have piled up."""
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    compact_after = 128
+
+    def append(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Add `rows`, unless this batch has been added before."""
-        if batch not in self.batches():
-            self._commit(rows, _PART, batch)
+        if self.has(batch):
+            return
+        live = self._commit(rows, _PART, batch, notes)
+        if len(_parts(live)) >= self.compact_after:
+            # What the previous compaction superseded goes now, and these parts at the next one.
+            self._remove_own_leftovers(live)
+            self._merge(_parts(live))
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._rows(self._commits()).drop(_VERSION)
+        return self._live_rows().drop(_VERSION)
+
+    def compact(self) -> None:
+        """Rewrite the batches since the last compaction as few files, and clear away the old ones.
 
+        The first batch and earlier compactions are not rewritten. Read the table anew afterwards.
+        """
+        if len(parts := _parts(_live(self._commits()))) > 1:
+            self._merge(parts)
+        if live := _live(self._commits()):
+            self._remove_own_leftovers(live)
 
-class KeyedTable(_StoredTable):
+    def _merge(self, parts: Sequence[_Commit]) -> None:
+        self._commit(self._live_rows(parts).hint("rebalance"), _MERGED, None, self.last_notes())
+
+
+class KeyedTable(StoredTable):
     """A table with one row per key. Keys must not be null, nor repeat within a batch.
 
     An upsert writes only the rows it is given, so it costs the same however large the table is.
@@ -137,30 +218,42 @@ class KeyedTable(_StoredTable):
 
     def replace(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Make `rows` the whole table, unless this batch has been applied before."""
-        if batch not in self.batches():
-            self._commit(rows, _WHOLE, batch, **notes)
+        if not self.has(batch):
+            self._rewrite(rows, batch, notes)
 
     def upsert(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Insert or update the keys of `rows`, unless this batch has been applied before."""
-        applied = self.batches()
-        if batch in applied:
-            return
-        self._commit(rows, _PART if applied else _WHOLE, batch, **notes)
-        if len(self._live_commits()) > self.compact_after:
-            self._commit(self.read(), _WHOLE, batch, **notes)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live_commits()
-        versions = self._rows(live)
+        if not self.has(batch) and len(self._commit(rows, _PART, batch, notes)) > self.compact_after:
+            self._rewrite(self.read(), None, notes)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those in `keys`. Only their versions are merged."""
+        live = _live(self._commits())
+        versions = self._live_rows(live)
+        if keys is not None:
+            versions = versions.join(keys.select(self.key), self.key, "left_semi")
         return (self.combine(versions) if len(live) > 1 else versions).select(self.schema.names)
 
-    def _live_commits(self) -> list[_Commit]:
-        """The latest whole table and the upserts since."""
-        commits = self._commits()
-        wholes = [index for index, commit in enumerate(commits) if commit.extent == _WHOLE]
-        return commits[max(wholes, default=0) :]
+    def keys_where(self, condition: Column) -> DataFrame:
+        """The keys of which any stored version meets a condition, from a filtered scan alone."""
+        return self._live_rows().where(condition).select(self.key)
+
+    def _rewrite(self, rows: DataFrame, batch: str | None, notes: dict[str, Any]) -> None:
+        self._remove_own_leftovers(self._commit(rows, _WHOLE, batch, notes), _GRACE_COMMITS)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1)
+
+
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits, in order, that no later one supersedes."""
+    superseded = {_WHOLE: (_WHOLE, _MERGED, _PART), _MERGED: (_PART,), _PART: ()}
+    live: list[_Commit] = []
+    for commit in commits:
+        live = [*(each for each in live if each.extent not in superseded[commit.extent]), commit]
+    return live
+
+
+def _parts(commits: Sequence[_Commit]) -> list[_Commit]:
+    return [commit for commit in commits if commit.extent == _PART]

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.sources import stored as stored_tables
 from ebbwatch.sources.literals import literal_table
 from ebbwatch.sources.schemas import LONG, TEXT, layout
 from ebbwatch.sources.stored import AppendTable, KeyedTable
@@ -70,3 +71,25 @@ def test_a_table_refuses_other_settings_than_it_was_begun_with(spark, tmp_path):
         KeyedTable(spark, str(tmp_path), PAIRS, ["key"], "a 360-day window")
     with pytest.raises(ValueError, match="built with a 360-day window"):
         KeyedTable(spark, str(tmp_path), PAIRS, ["key"], "a 30-day window")
+
+
+def test_neither_commits_to_list_nor_folders_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "_GRACE_COMMITS", 3)
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    for batch in range(11):
+        stored.upsert(literal_table(spark, [("a", batch)], PAIRS), f"batch-{batch}", number=batch)
+        assert len(list(tmp_path.glob("_commits/0*"))) <= 2
+        assert len(list(tmp_path.glob("0*"))) <= 4
+    assert stored.has("batch-0") and not stored.has("batch-11")
+    assert stored.notes("batch-1") == {"number": 1}
+    assert stored.batches() == {f"batch-{batch}" for batch in range(11)}
+    assert_same_rows(stored.read(), [("a", 10)])
+
+
+def test_a_growing_table_merges_its_small_batches_by_itself(spark, tmp_path):
+    history = AppendTable(spark, str(tmp_path), PAIRS)
+    history.compact_after = 3
+    for batch in [*range(8), 1]:
+        history.append(literal_table(spark, [("a", batch)], PAIRS), f"batch-{batch}")
+    assert_same_rows(history.read(), [("a", batch) for batch in range(8)])
+    assert len(history.read().inputFiles()) == 4 and len(history.leftovers()) == 3
