@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.text import clean_state, state_or_unknown
-from ebbwatch.operators.lookup import lookup
+from ebbwatch.operators.lookup import fits_broadcast, lookup
 from ebbwatch.operators.users import per_user
+from ebbwatch.sources.scratch import materialize
 
 
 def latest_state(reviews: DataFrame, businesses: DataFrame, **measures: Column) -> DataFrame:
@@ -22,6 +23,9 @@ def latest_state(reviews: DataFrame, businesses: DataFrame, **measures: Column)
         *(measure.alias(name) for name, measure in measures.items()),
     ).select("user_id", "latest.*", *measures)
     states = businesses.select("business_id", "state")
+    if not fits_broadcast(states):
+        # A salted lookup reads its facts twice, and these took a shuffle of all reviews to make.
+        latest = materialize(latest)
     return lookup(latest, states, "business_id", spread_by="user_id").select(
         "user_id",
         "last_review_date",

@@ -63,9 +63,10 @@ def run_dashboards(spark: SparkSession, raw: str | Export, processed_dir: str) -
     reviews = Export.of(spark, raw).reviews()
     profile_path = child(processed_dir, common.PROFILE_TABLE)
     profile = files.read_parquet(spark, profile_path, schemas.BUSINESS_PROFILE)
-    features_path = child(processed_dir, common.USER_FEATURES)
-    features = files.read_csv(spark, features_path, schemas.USER_FEATURES)
-    labels = files.restore_keys(features, "user_id").select("user_id", "churn_label")
+    table = files.CsvInput(spark, child(processed_dir, common.USER_FEATURES))
+    needed = table.read(schemas.USER_FEATURES).select("user_id", "churn_label", "review_count")
+    features = materialize(files.restore_keys(needed, "user_id"))
+    labels = features.select("user_id", "churn_label")
     located = geography.latest_state(reviews, profile).join(labels, "user_id", "left")
     sheets = [
         category_sheet(profile),
@@ -112,7 +113,13 @@ def run_inactivity_dashboards(
     warning, unless `run_compact_features` has stored its table in `processed_dir`.
     """
     export = Export.of(spark, raw)
-    inactivity = materialize(business_inactivity(export.businesses(), export.reviews(), rules))
+    features_path = child(processed_dir, common.COMPACT_FEATURES)
+    has_features = filesystem.exists(spark, features_path)
+    reviews = export.reviews().select("user_id", "business_id", "stars", "date")
+    if has_features and export.is_json("reviews"):
+        # Both kinds of report need the reviews, and parsing them costs more than a narrow copy.
+        reviews = materialize(reviews)
+    inactivity = materialize(business_inactivity(export.businesses(), reviews, rules))
     sheets = [
         Sheet(BY_CATEGORY, inactivity_reports.inactivity_by_category(inactivity), ["main_cat"]),
         Sheet(BY_STATE, inactivity_reports.inactivity_by_state(inactivity), ["state"]),
@@ -126,10 +133,9 @@ def run_inactivity_dashboards(
             rate=None,
         ),
     ]
-    features_path = child(processed_dir, common.COMPACT_FEATURES)
-    if filesystem.exists(spark, features_path):
+    if has_features:
         features = files.read_parquet(spark, features_path, schemas.COMPACT_FEATURES)
-        homes = geography.modal_state(export.reviews(), inactivity)
+        homes = geography.modal_state(reviews, inactivity)
         sheets += _compact_user_sheets(features, homes)
     else:
         logger.warning("%s is missing, so the two user reports are skipped", features_path)

@@ -61,8 +61,7 @@ class CsvInput:
         self.spark = spark
         self.path = path
         self.columns = _csv_reader(spark).csv(path, header=True).columns
-        ends_inside_quotes = list_parts(F.col("value"), '"') % 2 == 0
-        self._has_line_breaks = not spark.read.text(path).where(ends_inside_quotes).isEmpty()
+        self._has_line_breaks = _has_line_breaks(spark, path)
 
     def read(self, schema: StructType) -> DataFrame:
         """All columns, typed by name. Those that `schema` lacks are read as text."""
@@ -93,14 +92,21 @@ def write_id_list(users: DataFrame, path: str) -> None:
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a list that has one `user_id` per line."""
+    """Read a list that has one `user_id` per line. Files are split unless an id has a line break."""
     _refuse_unfinished(spark, path)
-    return restore_keys(_csv_reader(spark).csv(path, layout(user_id=TEXT), lineSep="\n"), "user_id")
+    if _has_line_breaks(spark, path):
+        ids = _csv_reader(spark).csv(path, layout(user_id=TEXT), lineSep="\n")
+        return restore_keys(ids, "user_id")
+    # Spark's splitting CSV reader would skip an id that is only white space.
+    line = F.col("value")
+    unquoted = F.replace(line.substr(F.lit(2), F.length(line) - 2), F.lit('""'), F.lit('"'))
+    user_id = F.when(line.startswith('"'), unquoted).otherwise(line).alias("user_id")
+    return spark.read.text(path, lineSep="\n").where(line != "").select(user_id)
 
 
 def count_csv_records(spark: SparkSession, path: str, header: bool = True) -> int:
     """How many records a CSV file of any layout holds. A line break inside a value adds none."""
-    reader = _csv_reader(spark).option("mode", "PERMISSIVE")
+    reader = _csv_reader(spark).options(mode="PERMISSIVE", multiLine=_has_line_breaks(spark, path))
     return reader.csv(path, layout(first=TEXT), header=header).select(F.lit(1)).count()
 
 
@@ -115,6 +121,12 @@ def _refuse_unfinished(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"{path} is unfinished; run the job that writes it again")
 
 
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes, so that a file cannot be cut at any line's end."""
+    ends_inside_quotes = list_parts(F.col("value"), '"') % 2 == 0
+    return not spark.read.text(path).where(ends_inside_quotes).isEmpty()
+
+
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     filesystem.require_only(rows.sparkSession, path, r"part-\d+.*")
     return rows.write.mode("overwrite").option(_WRITE_SUCCESS_MARKER, True)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbwatch.session import session_settings
-from ebbwatch.sources import files, scratch
+from ebbwatch.sources import files, filesystem, scratch
 from ebbwatch.sources.literals import literal_table
 from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, layout
 from tests.support import assert_same_rows, stored_lines
@@ -95,6 +95,32 @@ def test_one_large_csv_file_is_split_unless_values_hold_line_breaks(
         assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+@pytest.mark.parametrize("odd_id, is_split", [('a, "b" ', True), (" ", True), ("", True), ("a\nb", False)])
+def test_one_large_id_list_is_split_unless_an_id_holds_a_line_break(spark, tmp_path, odd_id, is_split):
+    ids, path = [(odd_id,), *((f"user{number}",) for number in range(2000))], str(tmp_path / "ids")
+    files.write_id_list(literal_table(spark, ids, layout(user_id=TEXT)).coalesce(1), path)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        listed = files.read_id_list(spark, path)
+        assert_same_rows(listed, ids)
+        assert (listed.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
+def test_short_lived_tables_go_when_their_block_ends(spark):
+    with scratch.short_lived_tables(spark) as store:
+        stored = store(spark.range(50).repartition(3))
+        written = [Path(urlparse(name).path) for name in stored.inputFiles()]
+        assert stored.count() == 50 and all(path.exists() for path in written)
+    assert not any(path.exists() for path in written)
+
+
+def test_a_folder_that_this_run_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        filesystem.make_own_folder(spark, str(tmp_path))
+    with pytest.raises(PermissionError):
+        filesystem.remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.is_dir()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(5))
     shared = Path(urlparse(scratch.ensure_checkpoint_dir(spark)).path)

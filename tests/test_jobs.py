@@ -6,10 +6,14 @@ import csv
 import json
 import logging
 from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from ebbwatch import Boosting, ChurnRules, Export
 from ebbwatch.model.classifier import ChurnModel
 from ebbwatch.plans import audit, business_health, common, dashboards, features, training
+from ebbwatch.session import session_settings
 from ebbwatch.sources import files, schemas
 from tests import odd_export
 from tests.support import keyed, sample_export, stored_lines
@@ -83,6 +87,23 @@ def test_dashboard_files_are_ordered_and_a_second_run_leaves_the_same(spark, tmp
     assert years == sorted(years, key=lambda row: row["open_year"])
 
 
+def test_dashboards_split_one_large_feature_file(spark, tmp_path, monkeypatch):
+    raw, processed = sample_export("sf0.001"), str(tmp_path)
+    table = features.run_features(spark, raw, processed).table
+    files.write_csv(table.checkpoint().coalesce(1), str(tmp_path / common.USER_FEATURES))
+    business_health.run_business_health(spark, raw, processed)
+    partitions, store = [], dashboards.materialize
+
+    def watched(rows):
+        partitions.append(rows.select(F.spark_partition_id()).distinct().count())
+        return store(rows)
+
+    monkeypatch.setattr(dashboards, "materialize", watched)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        dashboards.run_dashboards(spark, raw, processed)
+    assert len(partitions) == 1 and partitions[0] > 1
+
+
 def test_user_reports_are_skipped_without_the_compact_table(spark, odd_json, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         overview = dashboards.run_inactivity_dashboards(spark, odd_json, str(tmp_path))
@@ -100,6 +121,11 @@ def test_compact_training_scores_users_with_missing_inputs_and_odd_ids(spark, od
     assert loaded.features == ["review_count", "average_stars", "review_mean_stars", "review_cnt"]
     assert keyed(loaded.score(table), "user_id", "score") == scores
 
+    assert json.loads(Path(models, common.MODEL, "settings.json").read_text())["max_rounds"] == 4
+    history = stored_records(Path(models, common.TRAINING_HISTORY))
+    assert history[loaded.rounds - 1]["is_best"] == "true"
+    assert all(0 <= float(row["validation_auc"]) <= 1 for row in history)
+
     tested = keyed(trained.split_balance.where("split = 'test'"), "churn_label", "users")
     for row in trained.holdout_report.collect():
         assert (row.negatives, row.positives) == (tested[0], tested[1])

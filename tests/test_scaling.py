@@ -47,6 +47,14 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark):
     assert "_salt" in plan_of(lookup(facts, large, "key", spread_by="fact"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["user_modal_state", "invalid_review_rows"])
+def test_a_salted_lookup_stores_hot_keys_and_no_copy_of_the_reviews(spark, name):
+    result = all_queries()[name](spark, sample_export("sf0.001"))
+    stored = [path for path in result.inputFiles() if "sf0.001" not in path]
+    assert "_salt" in plan_of(result) and spark.read.parquet(*stored).count() < 8
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_group_is_ordered_in_many_slices(spark):
     rows = spark.range(ROWS).selectExpr(
