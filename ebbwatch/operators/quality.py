@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import is_valid_rating, or_zero, total
 from ebbwatch.functions.text import is_state_code
 from ebbwatch.functions.times import month_end, parse_time
+from ebbwatch.operators.fields import null_rates
 from ebbwatch.operators.lookup import lookup
-from ebbwatch.operators.profiling import columns_by_nulls, stack
+from ebbwatch.operators.shapes import stack
 
 # Under which name the preflight reports the rows of each table other than the reviews.
 _ROW_COUNTS = {
@@ -32,29 +33,28 @@ def review_checks(time: Column) -> list[Column]:
     ]
 
 
-def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per raw table: its size, its emptiest column and the checks that apply to it.
+def audit(profile: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """One row per table of a `field_profile`: its size, its emptiest field and its checks.
 
-    `tables` are as delivered and include `reviews` and `businesses`. Only a rating off the scale
+    `reviews` and `businesses` are the whole records as delivered. Only a rating off the scale
     fails a table, since later stages have a rule for bad dates and state codes.
     """
-    checks = {
-        "reviews": review_checks(parse_time(F.col("date"))),
-        "businesses": [F.count_if(~is_state_code(F.col("state"))).alias("bad_states")],
-    }
-    return stack(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            columns_by_nulls(rows)[0].alias("worst"),
-            *checks.get(name, []),
-        )
-        for name, rows in tables.items()
-    ).select(
+    bad_states = F.count_if(~is_state_code(F.col("state"))).alias("bad_states")
+    parts = stack(
+        [
+            profile.select("table_name", "records"),
+            null_rates(profile, k=1),
+            reviews.agg(F.lit("reviews").alias("table_name"), *review_checks(parse_time(F.col("date")))),
+            businesses.agg(F.lit("businesses").alias("table_name"), bad_states),
+        ]
+    )
+    # Each part has columns of its own, so the maxima put the parts of a table side by side.
+    maxima = (F.max(name).alias(name) for name in parts.columns if name != "table_name")
+    return parts.groupBy("table_name").agg(*maxima).select(
         "table_name",
-        "row_count",
-        F.col("worst.column_name").alias("worst_column"),
-        F.col("worst.null_rate").alias("worst_null_rate"),
+        F.col("records").alias("row_count"),
+        F.col("column_name").alias("worst_column"),
+        F.col("null_rate").alias("worst_null_rate"),
         "first_date",
         "last_date",
         "bad_dates",

@@ -7,38 +7,53 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators import profiling, quality
+from ebbwatch.operators import fields, quality
 from ebbwatch.plans import common
 from ebbwatch.sources.export import Export
 from ebbwatch.sources.filesystem import child
+from ebbwatch.sources.scratch import materialize
 
 
 class Audit(NamedTuple):
-    """The checks per table, each table's first records, and the non-standard state codes."""
+    """The checks per table, the `Drift` of the export, and the non-standard state codes."""
 
     summary: DataFrame
+    fields: DataFrame
     previews: DataFrame
     invalid_states: DataFrame
 
 
+class Drift(NamedTuple):
+    """Every present or declared field with its table's broken lines, and the first records."""
+
+    fields: DataFrame
+    previews: DataFrame
+
+
 def run_audit(spark: SparkSession, raw: str | Export, processed_dir: str | None = None) -> Audit:
     """Audit the five raw tables, and store the findings as CSV if `processed_dir` is given.
 
     A failed check is reported in the summary and never raised; a missing input is an error.
     """
-    tables = Export.of(spark, raw).tables()
+    export = Export.of(spark, raw)
+    profile, previews = _profile_and_previews(export)
+    listings = materialize(export.records("businesses").select("state"))
     findings = Audit(
-        common.report("audit", quality.audit(tables)),
-        profiling.for_each_table(tables, profiling.preview),
-        quality.invalid_state_codes(tables["businesses"]),
+        common.report("audit", quality.audit(profile, export.records("reviews"), listings)),
+        fields.field_drift(profile),
+        previews,
+        quality.invalid_state_codes(listings),
     )
-    if processed_dir is not None:
-        names = (common.AUDIT, common.PREVIEWS, common.INVALID_STATES)
-        writes = (
-            partial(common.export_csv, rows.hint("rebalance"), child(processed_dir, name))
-            for rows, name in zip(findings, names)
-        )
-        common.run_together(spark, *writes)
+    names = (common.AUDIT, common.FIELDS, common.PREVIEWS, common.INVALID_STATES)
+    _store(dict(zip(names, findings)), processed_dir)
+    return findings
+
+
+def run_drift(spark: SparkSession, raw: str | Export, processed_dir: str | None = None) -> Drift:
+    """Name the unexpected and the missing fields of an export, before any job stumbles on them."""
+    profile, previews = _profile_and_previews(Export.of(spark, raw))
+    findings = Drift(fields.field_drift(profile), previews)
+    _store(dict(zip((common.FIELDS, common.PREVIEWS), findings)), processed_dir)
     return findings
 
 
@@ -46,3 +61,17 @@ def run_preflight(spark: SparkSession, raw: str | Export) -> DataFrame:
     """One row that says how large an export is, whether it is fully linked, and where it ends."""
     export = Export.of(spark, raw)
     return quality.preflight(export.reviews(), export.tables(), export.fields("businesses"))
+
+
+def _profile_and_previews(export: Export) -> list[DataFrame]:
+    steps = partial(materialize, fields.field_profile(export)), partial(fields.previews, export)
+    return common.run_together(export.spark, *steps)
+
+
+def _store(findings: dict[str, DataFrame], processed_dir: str | None) -> None:
+    if processed_dir is not None:
+        writes = (
+            partial(common.export_csv, rows.coalesce(1), child(processed_dir, name))
+            for name, rows in findings.items()
+        )
+        common.run_together(findings[common.FIELDS].sparkSession, *writes)

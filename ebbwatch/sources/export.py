@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from ebbwatch.functions.numbers import nan_as_null
 from ebbwatch.functions.times import parse_time
-from ebbwatch.sources import filesystem, schemas
+from ebbwatch.sources import filesystem, json_lines, schemas
 from ebbwatch.sources.literals import empty_table
 
 
 class _Table(NamedTuple):
     schema: StructType
     record: str
+    optional: Collection[str] = ()
 
 
 class _Location(NamedTuple):
@@ -28,10 +29,12 @@ class _Location(NamedTuple):
 
 
 _TABLES = {
-    "businesses": _Table(schemas.BUSINESSES, "business"),
-    "user_accounts": _Table(schemas.USER_ACCOUNTS, "user"),
-    "reviews": _Table(schemas.REVIEWS, "review"),
-    "tips": _Table(schemas.TIPS, "tip"),
+    "businesses": _Table(
+        schemas.BUSINESSES, "business", ("address", "postal_code", "hours", "open_date")
+    ),
+    "user_accounts": _Table(schemas.USER_ACCOUNTS, "user", ["name"]),
+    "reviews": _Table(schemas.REVIEWS, "review", ["review_id"]),
+    "tips": _Table(schemas.TIPS, "tip", schemas.TIPS.names),
     "checkins": _Table(schemas.CHECKINS, "checkin"),
     "review_feed": _Table(schemas.REVIEW_FEED, "review_feed"),
 }
@@ -39,8 +42,8 @@ _TABLES = {
 MAIN_TABLES = ("businesses", "user_accounts", "reviews")
 ALL_TABLES = (*MAIN_TABLES, "tips", "checkins")
 
-# By default, Spark turns a JSON record into nulls if a text in it exceeds 20 million characters.
-WHOLE_TEXTS = {"maxStringLen": str(2**31 - 1)}
+# Most fields show in the first lines. All lines are searched only for one that does not.
+_FIRST_LINES = 200
 
 _EXTENSION = r"\.(parquet|jsonl?(\.(gz|bz2|zst))?)"
 
@@ -50,25 +53,36 @@ class Export:
 
     A table is a file or a folder of files, in JSON lines or Parquet. It is named after the table
     (`reviews.json`, `reviews.parquet`) or, failing that, after its record with any prefix
-    (`site_2024_review.json`). Declared fields that the files lack are null, and so is NaN.
-    A line that is not valid JSON gives a row of nulls, which the audit then counts.
+    (`site_2024_review.json`). NaN is read as null. A line that is not valid JSON gives a row of
+    nulls, which belongs to no user or business; the audit counts such lines and the load sets them
+    aside.
+
+    The named tables, such as `reviews()`, refuse files in which no record has a field that the
+    features or the business profile need, since its figures would silently come out as zero.
 
     Args:
         spark: The session to read with.
         folder: Where the tables lie.
         field_names: The export's own names for declared fields, such as
             `{"member_since": "joined"}`.
+        optional: Further declared fields that may be absent, and are null then.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, field_names: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        field_names: Mapping[str, str] | None = None,
+        optional: Collection[str] = (),
     ) -> None:
         if not filesystem.exists(spark, folder):
             raise FileNotFoundError(f"the raw folder {folder} does not exist")
         self.spark = spark
         self.folder = folder
         self.field_names = dict(field_names or {})
+        self.optional = set(optional)
         self._names = filesystem.list_names(spark, folder)
+        self._checked: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, raw: str | Export) -> Export:
@@ -83,16 +97,25 @@ class Export:
         """Where this table lies."""
         return filesystem.child(self.folder, self._locate(table).name)
 
+    def is_json(self, table: str) -> bool:
+        """Whether this table is JSON lines, and not Parquet."""
+        return self._locate(table).format == "json"
+
+    def name_in_file(self, field: str) -> str:
+        """What the files call a declared field."""
+        return self.field_names.get(field, field)
+
     def fingerprint(self, table: str) -> str:
         """Text that changes when the table's files do, or the way in which they are read."""
         return f"{filesystem.fingerprint(self.spark, self.path(table))}, fields {self.field_names}"
 
     def read(self, table: str) -> DataFrame:
-        """A table as delivered, with its times still as text."""
+        """A table as delivered, with its times still as text and nulls for any absent field."""
         return self._load(self.spark.read, table, self.path(table))
 
     def read_stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, but as a stream that takes in the table's files as they arrive."""
+        self.require_fields(table)
         reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -100,14 +123,62 @@ class Export:
         pattern = filesystem.child(self.folder, f"{{{self._locate(table).name}}}")
         return self._load(reader, table, pattern)
 
+    def lines(self, table: str) -> DataFrame:
+        """Each `line` of a JSON table, unparsed."""
+        return self.spark.read.text(self.path(table)).toDF("line")
+
+    def as_stored(self, table: str) -> DataFrame:
+        """A Parquet table with the columns that any of its files has."""
+        if not self.read(table).inputFiles():
+            return self.read(table)
+        return self.spark.read.parquet(self.path(table), mergeSchema=True)
+
+    def records(self, table: str) -> DataFrame:
+        """Like `read`, but without the `broken_lines`."""
+        if not self.is_json(table):
+            return self.read(table)
+        record = F.from_json("line", self._schema_in_file(table), json_lines.WHOLE_TEXTS)
+        whole = self.lines(table).where(json_lines.is_whole_line())
+        return _as_declared(whole.select(record.alias("record")).select("record.*"), table)
+
+    def broken_lines(self, table: str) -> DataFrame:
+        """Each `line` of a table that is not exactly one JSON object. Parquet has none."""
+        if not self.is_json(table):
+            return empty_table(self.spark, schemas.layout(line=schemas.TEXT))
+        return self.lines(table).where(~json_lines.is_whole_line())
+
     def fields(self, table: str) -> DataFrame:
         """The distinct top-level field names (`field`) that the table's files really hold."""
-        path = self.path(table)
-        if self._locate(table).format == "parquet":
-            names = self.spark.read.parquet(path).columns
-            return self.spark.range(1).select(F.explode(F.lit(names)).alias("field"))
-        keys = F.explode(F.json_object_keys("value")).alias("field")
-        return self.spark.read.text(path).select(keys).distinct()
+        if self.is_json(table):
+            return _keys_of_whole(self.lines(table)).select(F.explode("keys").alias("field")).distinct()
+        names = F.explode(F.lit(self.as_stored(table).columns))
+        return self.spark.range(1).select(names.alias("field"))
+
+    def absent_fields(self, table: str, among: Collection[str] | None = None) -> list[str]:
+        """The declared fields, or those `among` them, that no record of the table has, sorted."""
+        wanted = declared_schema(table).names if among is None else among
+        unseen = {self.name_in_file(name) for name in wanted}
+        if not self.is_json(table):
+            unseen -= set(self.as_stored(table).columns)
+        else:
+            first = _keys_of_whole(self.lines(table)).take(_FIRST_LINES)
+            if unseen := unseen.difference(*(row.keys for row in first)):
+                found = self.fields(table).where(F.col("field").isin(*unseen))
+                unseen -= {row.field for row in found.collect()}
+        return sorted(name for name in wanted if self.name_in_file(name) in unseen)
+
+    def require_fields(self, table: str) -> None:
+        """Raise if the table has records, but none of them has one of its needed fields."""
+        if table in self._checked:
+            return
+        needed = set(declared_schema(table).names) - {*_TABLES[table].optional, *self.optional}
+        if (absent := self.absent_fields(table, needed)) and not self.records(table).isEmpty():
+            raise ValueError(
+                f"no record of {self.path(table)} has {', '.join(map(self.name_in_file, absent))}; "
+                f"give the export's own name with --field {absent[0]} <name>, "
+                f"or go on without it with --optional {absent[0]}"
+            )
+        self._checked.add(table)
 
     def tables(self, names: tuple[str, ...] = ALL_TABLES) -> dict[str, DataFrame]:
         """Several tables as delivered, by name."""
@@ -115,26 +186,33 @@ class Export:
 
     def reviews(self) -> DataFrame:
         """The reviews, with `date` as a time."""
-        return with_review_times(self.read("reviews"))
+        return with_review_times(self._read_checked("reviews"))
 
     def accounts(self) -> DataFrame:
         """The user accounts."""
-        return self.read("user_accounts")
+        return self._with_ids("user_accounts", "user_id")
 
     def businesses(self) -> DataFrame:
         """The business listings."""
-        return self.read("businesses")
+        return self._with_ids("businesses", "business_id")
 
     def checkins(self) -> DataFrame:
         """The check-in lists. They are optional: without their file there are no rows."""
         if not self.has("checkins"):
             return empty_table(self.spark, schemas.CHECKINS)
-        return self.read("checkins")
+        return self._read_checked("checkins")
 
     def feed(self) -> DataFrame:
         """The lines of the review files that were delivered after the export."""
         return self.read("review_feed")
 
+    def _read_checked(self, table: str) -> DataFrame:
+        self.require_fields(table)
+        return self.read(table)
+
+    def _with_ids(self, table: str, key: str) -> DataFrame:
+        return self._read_checked(table).where(F.col(key).isNotNull())
+
     def _candidates(self, table: str) -> list[str]:
         for stem in (table, rf"([^._].*[_-])?{_TABLES[table].record}"):
             if found := [name for name in self._names if re.fullmatch(stem + _EXTENSION, name)]:
@@ -149,17 +227,33 @@ class Export:
             raise ValueError(f"{self.folder} holds {table} more than once: {', '.join(names)}")
         return _Location(names[0], "parquet" if names[0].endswith(".parquet") else "json")
 
+    def _schema_in_file(self, table: str) -> StructType:
+        declared = schemas.columns_of(declared_schema(table))
+        return schemas.layout(**{self.name_in_file(name): kind for name, kind in declared.items()})
+
     def _load(self, reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
-        declared = schemas.columns_of(_TABLES[table].schema)
-        in_file = {self.field_names.get(name, name): kind for name, kind in declared.items()}
-        file_format = self._locate(table).format
-        rows = reader.load(path, file_format, schemas.layout(**in_file), **WHOLE_TEXTS)
-        doubles = (name for name, kind in declared.items() if kind == schemas.DOUBLE)
-        return rows.toDF(*declared).withColumns(
-            {name: nan_as_null(F.col(name)) for name in doubles}
-        )
+        file_format, schema = self._locate(table).format, self._schema_in_file(table)
+        return _as_declared(reader.load(path, file_format, schema, **json_lines.WHOLE_TEXTS), table)
+
+
+def declared_schema(table: str) -> StructType:
+    """The fields that a raw table is expected to have."""
+    return _TABLES[table].schema
 
 
 def with_review_times(raw_reviews: DataFrame) -> DataFrame:
     """Reviews as the operators take them: `date` is a time, or null where it was unreadable."""
     return raw_reviews.withColumn("date", parse_time(F.col("date")))
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    declared = schemas.columns_of(declared_schema(table))
+    doubles = (name for name, kind in declared.items() if kind == schemas.DOUBLE)
+    return rows.toDF(*declared).withColumns({name: nan_as_null(F.col(name)) for name in doubles})
+
+
+def _keys_of_whole(lines: DataFrame) -> DataFrame:
+    """The top-level `keys` of each line that is one JSON object."""
+    record = json_lines.decode(F.col("line"), MapType(schemas.TEXT, schemas.TEXT), json_lines.EXPORT_JSON)
+    whole = json_lines.with_record(lines, record).where(F.col("record").isNotNull())
+    return whole.select(F.map_keys("record").alias("keys"))

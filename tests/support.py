@@ -14,6 +14,7 @@ from unittest import mock
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,7 +45,9 @@ _SPARK_TYPES = {
 
 
 def sample_export(scale: str) -> str:
-    """The folder of the sample export at this scale."""
+    """The folder of the sample export at this scale. Without the samples, testing ends here."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -80,6 +83,11 @@ def write_json_lines(path: Path, records: Iterable[Mapping]) -> None:
     path.write_text("".join(f"{line}\n" for line in lines))
 
 
+def complete(schema: StructType, *records: Mapping) -> list[dict]:
+    """Partial records with an explicit null under every other field, as an export has them."""
+    return [{**dict.fromkeys(schema.names), **record} for record in records]
+
+
 def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     """The rows by key: the value of one column, or a tuple of several."""
     collected = rows.select(key, *columns).collect()

@@ -10,7 +10,7 @@ from ebbwatch import Export
 from ebbwatch.plans.audit import run_audit, run_preflight
 from ebbwatch.sources import schemas
 from ebbwatch.sources.feed import parse_lines
-from tests.support import keyed, write_json_lines
+from tests.support import complete, keyed, write_json_lines
 
 
 @pytest.mark.parametrize("job", [run_audit, run_preflight])
@@ -37,7 +37,8 @@ def test_two_files_for_one_table_are_refused(spark, tmp_path):
 def test_files_may_have_the_sites_own_names_and_be_compressed(spark, tmp_path):
     line = b'{"user_id":"u","joined":"2019-05-05","shoe_size":9}\n'
     (tmp_path / "site_2024_user.json.gz").write_bytes(gzip.compress(line))
-    accounts = Export(spark, str(tmp_path), {"member_since": "joined"}).accounts()
+    lacking = schemas.USER_ACCOUNTS.names[1:]
+    accounts = Export(spark, str(tmp_path), {"member_since": "joined"}, lacking).accounts()
     assert accounts.columns == schemas.USER_ACCOUNTS.names
     assert keyed(accounts, "user_id", "member_since", "fans") == {"u": ("2019-05-05", None)}
 
@@ -47,7 +48,7 @@ def test_unreadable_dates_and_nan_become_null_and_keep_their_rows(spark, tmp_pat
         {"review_id": "a", "date": "2020-01-02", "stars": 4},
         {"review_id": "b", "date": "yesterday", "stars": float("nan")},
     ]
-    write_json_lines(tmp_path / "reviews.jsonl", records)
+    write_json_lines(tmp_path / "reviews.jsonl", complete(schemas.REVIEWS, *records))
     reviews = keyed(Export(spark, str(tmp_path)).reviews(), "review_id", "date", "stars")
     assert reviews == {"a": (datetime(2020, 1, 2), 4.0), "b": (None, None)}
 
