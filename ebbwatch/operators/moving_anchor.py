@@ -1,7 +1,7 @@
 """Bringing stored labels and flags up to a later anchor, from new reviews alone.
 
-When the anchor moves, a status can change without any new review. So every stored row is looked
-at, but only the rows that changed are returned, for an upsert.
+When the anchor moves, a status can change without any new review. A business's row says when
+that is next due, so that the others can be passed over. Only rows that changed are returned.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ebbwatch.functions.numbers import or_zero, total
-from ebbwatch.functions.times import day_start, moment
+from ebbwatch.functions.times import day_start, days_before, moment
 from ebbwatch.operators.businesses import per_business, with_flags, with_mean_ratings
 from ebbwatch.operators.users import user_labels, with_churn_label
 from ebbwatch.settings import ChurnRules
@@ -22,10 +22,13 @@ from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, lay
 # `first_label` is the label at the first anchor; a user who came later has none.
 USER_STATUS = layout(user_id=TEXT, last_review_date=TIME, first_label=INT, churn_label=INT)
 
-# `recent_days` holds the reviews of the recent window by day, so that old days can leave it.
+# `recent_days` holds the reviews of the recent window by day, so that old days can leave it. Without
+# new reviews, the row stays as it is for every anchor up to `settled_until`.
 BUSINESS_STATUS = layout(
     business_id=TEXT,
     listed=BOOLEAN,
+    is_open=INT,
+    settled_until=TIME,
     date_last=TIME,
     cnt_hist=LONG,
     cnt_recent=LONG,
@@ -100,15 +103,21 @@ def totals_with_recent_days(
     )
 
 
+def is_due(rules: ChurnRules) -> Column:
+    """Whether a `BUSINESS_STATUS` row has changed by the anchor of `rules` through time alone."""
+    return F.col("settled_until") < moment(rules.anchor)
+
+
 def changed_business_status(
-    stored: DataFrame, new: DataFrame, businesses: DataFrame, rules: ChurnRules
+    stored: DataFrame, new: DataFrame, rules: ChurnRules, businesses: DataFrame | None = None
 ) -> DataFrame:
     """The `BUSINESS_STATUS` rows that differ once `new` is added, at the anchor of `rules`.
 
     `new` comes from `totals_with_recent_days`, and the anchor must be no earlier than that of
     `stored`. Unlisted businesses are tracked too, so that one listed later has its history.
+    Without `businesses`, the listings are taken to be as they were stored.
     """
-    watched = ("listed", "cnt_hist", "cnt_recent", "no_review_recent", "churn_flag")
+    watched = ("listed", "is_open", "cnt_hist", "cnt_recent", "no_review_recent", "churn_flag")
     all_days = F.flatten(F.array_compact(F.array("stored.recent_days", "new.recent_days")))
     window_start = moment(rules.recent_cutoff)
     totals = _side_by_side(stored, new, "business_id").select(
@@ -122,22 +131,31 @@ def changed_business_status(
         _stored_values(watched),
     )
     is_reviewed = F.col("review_total") > 0
-    listings = businesses.select("business_id", "is_open", F.lit(True).alias("listed"))
-    figures = totals.join(listings, "business_id", "full").withColumns(
+    if businesses is None:
+        listed = totals.select("*", "before.listed", "before.is_open")
+    else:
+        listings = businesses.select("business_id", "is_open", F.lit(True).alias("listed"))
+        listed = totals.join(listings, "business_id", "full")
+    figures = listed.withColumns(
         {
-            "listed": F.col("listed").isNotNull(),
+            "listed": F.coalesce("listed", F.lit(False)),
             "cnt_hist": F.when(is_reviewed, F.col("review_total")),
             "cnt_recent": F.when(is_reviewed, _recent_sum("reviews", "long")),
             "sum_hist": F.col("star_total"),
             "sum_recent": _recent_sum("stars", "double"),
         }
     )
-    return with_flags(with_mean_ratings(figures), rules).where(_has_changed(watched))
+    day_leaves = days_before(F.array_min("recent_days.day"), -rules.recent_days)
+    falls_quiet = days_before(F.col("date_last"), -rules.inactivity_days)
+    settled_until = F.least(day_leaves, F.when(~F.col("no_review_recent"), falls_quiet))
+    flagged = with_flags(with_mean_ratings(figures), rules)
+    return flagged.where(_has_changed(watched)).withColumn("settled_until", settled_until)
 
 
 def listed_flags(status: DataFrame) -> DataFrame:
     """The review figures and flags of the listed businesses in a `BUSINESS_STATUS` table."""
-    return status.where("listed").drop("listed", "review_total", "star_total", "recent_days")
+    bookkeeping = ("listed", "is_open", "settled_until", "review_total", "star_total", "recent_days")
+    return status.where("listed").drop(*bookkeeping)
 
 
 def _side_by_side(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -76,7 +76,7 @@ def user_totals(reviews: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return per_user(
         reviews,
         *activity_measures(),
-        *(total(vote).alias(name) for vote, name in zip(VOTES, VOTE_SUMS)),
+        *(total(F.col(vote).cast(schemas.WIDE_SUM)).alias(f"{vote}_sum") for vote in VOTES),
         total(F.length("text")).alias("text_chars"),
         F.count("stars").alias("stars_count"),
         total("stars").alias("stars_sum"),
@@ -85,11 +85,11 @@ def user_totals(reviews: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_user_totals(parts: DataFrame) -> DataFrame:
+def merge_user_totals(parts: DataFrame, *further: Column) -> DataFrame:
     """The `user_totals` of all reviews, from a few rows per user that each cover some of them.
 
     The scatter of the whole is that within the parts plus that between their means. Unlike a sum
-    of squares, this stays precise when ratings differ little.
+    of squares, this stays precise when ratings differ little. `further` aggregates are added.
     """
     rated, user = F.col("stars_count"), Window.partitionBy("user_id")
     overall_mean = ratio(F.sum("stars_sum").over(user), F.sum(rated).over(user))
@@ -100,25 +100,28 @@ def merge_user_totals(parts: DataFrame) -> DataFrame:
         F.min("first_review_date").alias("first_review_date"),
         F.max("last_review_date").alias("last_review_date"),
         *(F.sum(name).alias(name) for name in added),
+        *further,
     )
 
 
-def user_behaviour(totals: DataFrame) -> DataFrame:
+def user_behaviour(totals: DataFrame, *further: Column | str) -> DataFrame:
     """Turn `user_totals` into voting, rating and writing habits; undefined ones are null.
 
     `avg_len` spreads all the user's text over their rated reviews. `rating_std` is the standard
-    error of the mean rating, so it shrinks as reviews add up.
+    error of the mean rating, so it shrinks as reviews add up. A vote sum beyond 64 bits is null.
+    `further` columns of `totals` are kept.
     """
     rated = F.col("stars_count")
     return totals.select(
         "user_id",
         "last_review_date",
         "review_cnt",
-        *VOTE_SUMS,
+        *(F.col(name).try_cast("long") for name in VOTE_SUMS),
         "stars_count",
         ratio(F.col("stars_sum"), rated).alias("stars_mean"),
         ratio(F.col("text_chars"), rated).alias("avg_len"),
         F.sqrt(ratio(ratio(F.col("stars_scatter"), rated - 1), rated)).alias("rating_std"),
+        *further,
     )
 
 

@@ -2,7 +2,8 @@
 
 The first run stores what the export holds. From then on only deliveries that are not yet in the
 table are read, so a job can be run again at any time, also after it was stopped halfway. A
-delivery is known by its `batch_no`, so all its lines must enter the feed together.
+delivery is known by its `batch_no`. Its number of lines is committed with it, so one that has grown
+or shrunk since is refused, and never left half applied without notice.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from ebbwatch.operators import businesses, moving_anchor, users
 from ebbwatch.plans import common
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
-from ebbwatch.sources import feed, files, schemas
+from ebbwatch.sources import feed, files, filesystem, schemas
 from ebbwatch.sources.export import Export
 from ebbwatch.sources.filesystem import child
+from ebbwatch.sources.literals import literal_table
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.stored import AppendTable, KeyedTable
 
@@ -45,6 +47,13 @@ class FeedLoad(NamedTuple):
     quarantine: DataFrame
 
 
+class Compaction(NamedTuple):
+    """The numbers of data files before and after, and the unused folders of earlier runs."""
+
+    files: DataFrame
+    leftovers: DataFrame
+
+
 def run_feed_load(spark: SparkSession, raw: str | Export, store_dir: str) -> FeedLoad:
     """Store all good delivered lines as a typed review table, and quarantine the bad ones."""
     parsed = feed.parse_lines(Export.of(spark, raw).feed())
@@ -64,19 +73,51 @@ def run_feed_load(spark: SparkSession, raw: str | Export, store_dir: str) -> Fee
     )
 
 
-def run_history_append(spark: SparkSession, raw: str | Export, store_dir: str) -> DataFrame:
-    """Append each new delivery to the typed history of all reviews, and return the history."""
-    export = Export.of(spark, raw)
-    history = AppendTable(spark, child(store_dir, REVIEW_HISTORY), schemas.TYPED_REVIEWS)
-    if EXPORT_BATCH not in history.batches():
+def run_history_append(
+    spark: SparkSession, raw: str | Export, store_dir: str, before_batch: int | None = None
+) -> DataFrame:
+    """Append each new delivery to the typed history of all reviews, and return the history.
+
+    Deliveries from number `before_batch` on, which may still be arriving, wait for a later run.
+    """
+    export, history = Export.of(spark, raw), _history(spark, store_dir)
+    if history.is_new():
         no_origin = dict.fromkeys(("line_id", "batch_no"), F.lit(None))
         history.append(export.reviews().withColumns(no_origin), EXPORT_BATCH)
     lines = export.feed()
-    for delivery in feed.load_deliveries(lines, feed.pending_days(lines, history.batches())):
-        history.append(delivery.rows, delivery.name)
+    if before_batch is not None:
+        lines = lines.where(F.col("batch_no") < before_batch)
+    pending = feed.pending_deliveries(lines, history)
+    reviews = feed.stage(lines, pending)
+    for delivery in pending:
+        history.append(delivery.rows_of(reviews), delivery.name, lines=delivery.lines)
     return history.read()
 
 
+def run_history_compaction(spark: SparkSession, store_dir: str) -> Compaction:
+    """Rewrite the small files of the appended deliveries as few large ones.
+
+    No row changes, the history stays readable if the job stops, and the deliveries still count as
+    applied. Superseded files are removed once their replacement is committed, if this run wrote
+    them. Those of earlier runs are only listed: the library removes nothing that it did not make.
+    """
+    history = _history(spark, store_dir)
+    if history.is_new():
+        raise FileNotFoundError(f"{store_dir} holds no stored review history")
+
+    def file_counts(moment: str) -> tuple[str, int, int]:
+        read = len(history.read().inputFiles())
+        return moment, read, filesystem.count_data_files(spark, history.path)
+
+    before = file_counts("before")
+    history.compact()
+    counts = schemas.layout(moment=schemas.TEXT, files_read=schemas.INT, files_stored=schemas.INT)
+    return Compaction(
+        common.report("compaction", literal_table(spark, [before, file_counts("after")], counts)),
+        literal_table(spark, zip(history.leftovers()), schemas.layout(unused_folder=schemas.TEXT)),
+    )
+
+
 def run_business_merge(
     spark: SparkSession, raw: str | Export, store_dir: str, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -117,17 +158,18 @@ def run_relabel(
     export = Export.of(spark, raw)
     path = child(store_dir, USER_LABELS)
     table = KeyedTable(spark, path, moving_anchor.USER_STATUS, ["user_id"], repr(rules))
-    if not table.batches():
+    if table.is_new():
         table.replace(moving_anchor.first_user_status(export.reviews(), rules), EXPORT_BATCH)
-    applied = table.last_notes().get("deliveries", [])
-    days = {no: day for no, day in feed.delivery_days(export.feed()).items() if no not in applied}
-    if days:
+    applied = table.last_notes().get("deliveries", {})
+    pending = [each for each in feed.deliveries(export.feed()) if each.is_pending(applied.get(each.name))]
+    if pending:
         # Only the labels at the last anchor are wanted, so all new deliveries go in as one batch.
-        anchor = _advance(table, max(days.values()))
-        reviews = feed.delivered_reviews(export.feed(), days)
+        anchor = _advance(table, max(delivery.day for delivery in pending))
+        reviews = feed.delivered_reviews(export.feed(), pending)
         changed = moving_anchor.changed_user_status(table.read(), reviews, rules.at(anchor))
-        batch = f"deliveries-from-{min(days)}"
-        table.upsert(changed, batch, anchor=anchor.isoformat(), deliveries=[*applied, *days])
+        applied.update({delivery.name: delivery.lines for delivery in pending})
+        batch = f"deliveries-from-{pending[0].batch_no}"
+        table.upsert(changed, batch, anchor=anchor.isoformat(), deliveries=applied)
     return moving_anchor.label_changes(table.read())
 
 
@@ -137,37 +179,48 @@ def run_flag_refresh(
     """Refresh the business flags after each new delivery, whose day becomes the anchor.
 
     The anchor starts at the day of that of `rules`, or of the first delivery if that is earlier,
-    and never moves back. Returns the figures and flags of every listing.
+    and never moves back. A refresh looks only at the businesses that were delivered or whose row is
+    due to change, unless the listings themselves have changed. Returns every listing's figures and
+    flags.
     """
     export = Export.of(spark, raw)
     path = child(store_dir, BUSINESS_FLAGS)
     table = KeyedTable(spark, path, moving_anchor.BUSINESS_STATUS, ["business_id"], repr(rules))
-    lines, listings = export.feed(), export.businesses()
-    days = feed.pending_days(lines, table.batches())
+    lines, listings = export.feed(), export.fingerprint("businesses")
+    pending = feed.pending_deliveries(lines, table)
 
-    def refresh(batch: str, day: datetime, new: DataFrame) -> None:
+    def refresh(batch: str, day: datetime, new: DataFrame, **notes: int) -> None:
         now = rules.at(_advance(table, day))
-        changed = moving_anchor.changed_business_status(table.read(), new, listings, now)
-        table.upsert(changed, batch, anchor=now.anchor.isoformat())
-
-    first_day = min([datetime.combine(rules.anchor, time.min), *days.values()])
+        if table.last_notes().get("listings") == listings:
+            keys = table.keys_where(moving_anchor.is_due(now)).union(new.select("business_id"))
+            changed = moving_anchor.changed_business_status(table.read(keys), new, now)
+        else:
+            changed = moving_anchor.changed_business_status(table.read(), new, now, export.businesses())
+        table.upsert(changed, batch, anchor=now.anchor.isoformat(), listings=listings, **notes)
+
+    first_day = min([datetime.combine(rules.anchor, time.min), *(each.day for each in pending)])
     totals_of = partial(moving_anchor.totals_with_recent_days, rules=rules.at(first_day))
-    if not table.batches():
+    if table.is_new():
         refresh(EXPORT_BATCH, first_day, totals_of(export.reviews()))
-    for delivery in feed.load_deliveries(lines, days, partial(totals_of, within=["batch_no"])):
-        refresh(*delivery)
+    totals = feed.stage(lines, pending, partial(totals_of, within=["batch_no"]))
+    for delivery in pending:
+        refresh(delivery.name, delivery.day, delivery.rows_of(totals), lines=delivery.lines)
     return moving_anchor.listed_flags(table.read())
 
 
+def _history(spark: SparkSession, store_dir: str) -> AppendTable:
+    return AppendTable(spark, child(store_dir, REVIEW_HISTORY), schemas.TYPED_REVIEWS)
+
+
 def _fold_deliveries(
     export: Export, table: KeyedTable, totals_of: Callable[..., DataFrame]
 ) -> None:
-    if not table.batches():
+    if table.is_new():
         table.replace(totals_of(export.reviews()), EXPORT_BATCH)
-    lines = export.feed()
-    days = feed.pending_days(lines, table.batches())
-    for delivery in feed.load_deliveries(lines, days, partial(totals_of, within=["batch_no"])):
-        table.upsert(delivery.rows, delivery.name)
+    pending = feed.pending_deliveries(export.feed(), table)
+    totals = feed.stage(export.feed(), pending, partial(totals_of, within=["batch_no"]))
+    for delivery in pending:
+        table.upsert(delivery.rows_of(totals), delivery.name, lines=delivery.lines)
 
 
 def _advance(table: KeyedTable, day: datetime) -> datetime:

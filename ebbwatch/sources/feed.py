@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,23 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.times import day_start
-from ebbwatch.sources.export import WHOLE_TEXTS, with_review_times
+from ebbwatch.sources.export import with_review_times
+from ebbwatch.sources.json_lines import decode, field_counts, using, with_record
 from ebbwatch.sources.schemas import DOUBLE, REVIEWS, TEXT, columns_of, layout
 from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.stored import StoredTable
 
 GOOD = "good"
 BLANK = "blank"
 BAD = "bad"
 
-# Spark accepts single quotes and a bare NaN unless it is told not to.
-_STRICT_JSON = {
-    **WHOLE_TEXTS,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
 _JSON_WHITE_SPACE = " \t\r\n"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
 
 # How Spark spells a fraction, an exponent or a negative zero that it reads as text.
@@ -38,11 +32,29 @@ _NUMBERS = {name: kind for name, kind in columns_of(REVIEWS).items() if kind !=
 
 
 class Delivery(NamedTuple):
-    """One delivered file: its name in stored tables, the day it arrived and its rows."""
+    """One delivered file: its number, the midnight that starts its day, and how many lines it has."""
 
-    name: str
+    batch_no: int
     day: datetime
-    rows: DataFrame
+    lines: int
+
+    @property
+    def name(self) -> str:
+        """Its name in stored tables."""
+        return f"delivery-{self.batch_no}"
+
+    def rows_of(self, staged: DataFrame) -> DataFrame:
+        """Its own rows among those of several deliveries."""
+        return staged.where(F.col("batch_no") == self.batch_no)
+
+    def is_pending(self, applied_lines: int | None) -> bool:
+        """Whether it has yet to be applied. One that was applied with other lines is an error."""
+        if applied_lines not in (None, self.lines):
+            raise ValueError(
+                f"delivery {self.batch_no} had {applied_lines} lines when it was applied and has "
+                f"{self.lines} now; give the later lines a batch_no of their own, or use a new store"
+            )
+        return applied_lines is None
 
 
 def parse_lines(feed: DataFrame) -> DataFrame:
@@ -55,10 +67,10 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     """
     line, record = F.col("line"), F.col("record")
     # Only the few lines that the typed parser rejects are parsed a second time.
-    decoded = F.coalesce(_decode(line, REVIEWS), _decode_by_last_values(line))
+    decoded = F.coalesce(decode(line, REVIEWS), _decode_by_last_values(line))
     is_blank = F.btrim(line, F.lit(_JSON_WHITE_SPACE)) == ""
     status = F.when(record.isNotNull(), GOOD).when(is_blank, BLANK).otherwise(BAD)
-    parsed = _with_record(feed, _using(decoded, _restore_spelling))
+    parsed = with_record(feed, using(decoded, _restore_spelling))
     return with_review_times(parsed.select(*feed.columns, status.alias("status"), "record.*"))
 
 
@@ -72,38 +84,40 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == BAD).select("line_id", "batch_no", "line")
 
 
-def delivery_days(feed: DataFrame) -> dict[int, datetime]:
-    """For each `batch_no` in ascending order, the midnight that starts its day of arrival."""
-    return dict(sorted(feed.groupBy("batch_no").agg(day_start(F.max("arrived_at"))).collect()))
+def deliveries(feed: DataFrame) -> list[Delivery]:
+    """The deliveries that the feed holds, by ascending `batch_no`."""
+    found = feed.groupBy("batch_no").agg(day_start(F.max("arrived_at")), F.count("*"))
+    return sorted(Delivery(*row) for row in found.collect())
 
 
-def delivered_reviews(feed: DataFrame, batch_nos: Collection[int]) -> DataFrame:
-    """The good reviews of some deliveries. The lines of the others are not parsed."""
-    return good_reviews(parse_lines(feed.where(F.col("batch_no").isin(*batch_nos))))
+def pending_deliveries(feed: DataFrame, table: StoredTable) -> list[Delivery]:
+    """The deliveries that `table` lacks. It must have noted the `lines` of those that it has."""
+
+    def applied_lines(delivery: Delivery) -> int | None:
+        notes = table.notes(delivery.name)
+        return None if notes is None else notes.get("lines", delivery.lines)
 
+    return [each for each in deliveries(feed) if each.is_pending(applied_lines(each))]
 
-def pending_days(feed: DataFrame, applied: Collection[str]) -> dict[int, datetime]:
-    """The `delivery_days` of the deliveries whose names are not among those `applied`."""
-    return {no: day for no, day in delivery_days(feed).items() if _delivery_name(no) not in applied}
 
+def delivered_reviews(feed: DataFrame, chosen: Sequence[Delivery]) -> DataFrame:
+    """The good reviews of some deliveries. The lines of the others are not parsed."""
+    numbers = [delivery.batch_no for delivery in chosen]
+    return good_reviews(parse_lines(feed.where(F.col("batch_no").isin(numbers))))
 
-def load_deliveries(
+
+def stage(
     feed: DataFrame,
-    days: Mapping[int, datetime],
+    chosen: Sequence[Delivery],
     summarize: Callable[[DataFrame], DataFrame] = lambda reviews: reviews,
-) -> list[Delivery]:
-    """The deliveries in `days`, each with its good reviews or what `summarize` makes of them.
+) -> DataFrame:
+    """The good reviews of some deliveries, or what `summarize` makes of them, stored by delivery.
 
-    All are parsed and summarized in one pass, and the result is stored by delivery, so that each
-    reads only its own rows. `summarize` must keep `batch_no`.
+    All are parsed in one pass, and `Delivery.rows_of` then reads only its own rows. `summarize`
+    must keep `batch_no`.
     """
-    if not days:
-        return []
-    stored = materialize(summarize(delivered_reviews(feed, days)), partition_by=["batch_no"])
-    return [
-        Delivery(_delivery_name(no), day, stored.where(F.col("batch_no") == no))
-        for no, day in days.items()
-    ]
+    rows = summarize(delivered_reviews(feed, chosen))
+    return materialize(rows, partition_by=["batch_no"]) if chosen else rows
 
 
 def field_kinds(feed: DataFrame) -> DataFrame:
@@ -112,29 +126,10 @@ def field_kinds(feed: DataFrame) -> DataFrame:
     Each pair comes with its number of `lines`, the first and last delivery that held it, and
     whether the key is `declared` in the review schema.
     """
-    # Decoding loses the difference between 4 and "4", so every string first gets a leading `s`.
-    record = _decode(F.regexp_replace("line", _JSON_STRING, '"s$1'), T.MapType(TEXT, TEXT))
-    initials = F.transform(F.map_values("record"), lambda value: F.substring(value, 1, 1))
-    # Most lines have one of a few shapes, so shapes are counted before they are taken apart.
-    shapes = (
-        _with_record(feed, record)
-        .groupBy("batch_no", F.map_keys("record").alias("keys"), initials.alias("initials"))
-        .count()
-    )
-    later_keys = F.slice("keys", F.col("place") + 2, F.size("keys"))
-    initial = F.get("initials", F.col("place"))
-    kind = (
-        F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial == "[", "array")
-        .when(initial == "{", "object")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
     return (
-        shapes.select("*", F.posexplode("keys").alias("place", "key"))
-        .where(~F.array_contains(later_keys, F.col("key")))
-        .groupBy(F.substr("key", F.lit(2)).alias("field"), kind.alias("kind"))
+        field_counts(feed, within=["batch_no"])
+        .where(F.col("field").isNotNull())
+        .groupBy("field", "kind")
         .agg(
             F.sum("count").alias("lines"),
             F.min("batch_no").alias("first_batch"),
@@ -144,38 +139,8 @@ def field_kinds(feed: DataFrame) -> DataFrame:
     )
 
 
-def _delivery_name(batch_no: int) -> str:
-    return f"delivery-{batch_no}"
-
-
-def _with_record(feed: DataFrame, record: Column) -> DataFrame:
-    # Filters are not pushed through `explode`. Otherwise each one would parse the line anew.
-    return feed.withColumn("record", F.explode(F.array(record)))
-
-
-def _decode(text: Column, record_type: T.DataType) -> Column:
-    """The object that `text` holds; null unless it is one well-typed object and nothing else.
-
-    Spark's parser stops after the first value and would overlook whatever follows it. So the text
-    is parsed as the middle of an array, between two seals that it cannot forge since they hold
-    the line's own hash. Only a single, complete value leaves all three in place.
-    """
-    digest = F.xxhash64("line").cast("string")
-    seal = F.concat(F.lit('{"review_id":"'), digest, F.lit('"}'))
-    document = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    document_type = layout(values=T.ArrayType(record_type), malformed=TEXT)
-
-    def middle_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        first_seal, last_seal = (F.get(values, end)["review_id"] == digest for end in (0, 2))
-        intact = parsed["malformed"].isNull() & (F.size(values) == 3) & first_seal & last_seal
-        return F.when(intact, F.get(values, 1))
-
-    return _using(F.from_json(document, document_type, _STRICT_JSON), middle_value)
-
-
 def _decode_by_last_values(text: Column) -> Column:
-    """Like `_decode` for a review, but a mistyped value is forgiven if its key comes again."""
+    """Like `decode` for a review, but a mistyped value is forgiven if its key comes again."""
 
     def typed(record: Column) -> Column:
         fits = (_is_written_as(record[name], kind) for name, kind in _NUMBERS.items())
@@ -183,7 +148,7 @@ def _decode_by_last_values(text: Column) -> Column:
 
     # Variants take any value, and remember whether 4, 4.0 or "4" was written.
     any_numbers = layout(**{**columns_of(REVIEWS), **dict.fromkeys(_NUMBERS, T.VariantType())})
-    return _using(_decode(text, any_numbers), typed)
+    return using(decode(text, any_numbers), typed)
 
 
 def _restore_spelling(record: Column) -> Column:
@@ -201,15 +166,10 @@ def _restore_spelling(record: Column) -> Column:
         )
 
     quoted = F.regexp_replace("line", _JSON_STRING_OR_NUMBER, '"$1$2"')
-    restored = _using(F.from_json(quoted, layout(**_TEXTS)), with_texts)
+    restored = using(F.from_json(quoted, layout(**_TEXTS)), with_texts)
     return F.when(F.greatest(*map(may_be_respelled, _TEXTS)), restored).otherwise(record)
 
 
 def _is_written_as(value: Column, kind: T.DataType) -> Column:
     accepted = "VOID|BIGINT|DOUBLE|DECIMAL" if kind == DOUBLE else "VOID|BIGINT"
     return value.isNull() | F.schema_of_variant(value).rlike(f"^({accepted})")
-
-
-def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """`expression(value)`, with `value` computed once however often the expression names it."""
-    return F.transform(F.array(value), expression)[0]

@@ -7,19 +7,22 @@ writes only the rows that they changed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ebbwatch.functions.numbers import ratio
 from ebbwatch.operators import business_reports, businesses, users
 from ebbwatch.settings import DEFAULT_RULES, ChurnRules
 from ebbwatch.sources.export import Export, with_review_times
 from ebbwatch.sources.filesystem import child
-from ebbwatch.sources.schemas import BUSINESS_TOTALS, DOUBLE, INT, LONG, TEXT, TIME, layout
-from ebbwatch.sources.stored import KeyedTable
+from ebbwatch.sources.schemas import BUSINESS_TOTALS, INT, LONG, TEXT, TIME, layout
+from ebbwatch.sources.stored import KeyedTable, StoredTable
 from ebbwatch.streaming.base import StoredStream
 
 _USER_ACTIVITY = layout(
     user_id=TEXT, first_review_date=TIME, last_review_date=TIME, review_cnt=LONG, churn_label=INT
 )
-_DASHBOARD = layout(state=TEXT, main_cat=TEXT, total_business=LONG, churned=LONG, churn_rate=DOUBLE)
+_DASHBOARD = layout(state=TEXT, main_cat=TEXT, total_business=LONG, churned=LONG)
+_DASHBOARD_KEY = ["state", "main_cat"]
 
 
 class BusinessActivityStream(StoredStream):
@@ -38,6 +41,9 @@ class BusinessActivityStream(StoredStream):
         settings = f"recent reviews from {rules.recent_cutoff}"
         self.totals = KeyedTable(spark, path, BUSINESS_TOTALS, ["business_id"], settings)
 
+    def tables(self) -> list[StoredTable]:
+        return [self.totals]
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         return businesses.business_totals(with_review_times(arriving), self.rules)
 
@@ -51,8 +57,9 @@ class BusinessActivityStream(StoredStream):
 class ChurnDashboardStream(BusinessActivityStream):
     """Keeps the business churn per state and main category.
 
-    The report is rebuilt from the stored totals after each micro-batch. A newer review lifts a
-    business's flag, so its counts can fall as well as rise.
+    A micro-batch adds the flags that its own businesses gained or lost to the stored report. A newer
+    review lifts a flag, so counts can fall. All businesses are counted anew only when the listings
+    have changed.
     """
 
     def __init__(
@@ -64,18 +71,42 @@ class ChurnDashboardStream(BusinessActivityStream):
     ) -> None:
         super().__init__(spark, raw, store_dir, rules)
         path = child(store_dir, "churn_dashboard")
-        self.dashboard = KeyedTable(spark, path, _DASHBOARD, ["state", "main_cat"], repr(rules))
+        self.dashboard = KeyedTable(spark, path, _DASHBOARD, _DASHBOARD_KEY, repr(rules), _add_up)
+
+    def tables(self) -> list[StoredTable]:
+        return [self.totals, self.dashboard]
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        super().store(rows, batch)
-        self.dashboard.replace(self._report(), batch)
+        rows.persist()
+        try:
+            # The report goes first, as it needs the totals from before this micro-batch.
+            if not self.dashboard.has(batch):
+                self._update_report(rows, batch)
+            super().store(rows, batch)
+        finally:
+            rows.unpersist()
 
     def read(self) -> DataFrame:
-        return self.dashboard.read() if self.dashboard.batches() else self._report()
+        counts = self._whole_report() if self.dashboard.is_new() else self.dashboard.read()
+        return counts.withColumn("churn_rate", ratio(F.col("churned"), F.col("total_business")))
+
+    def _update_report(self, changed: DataFrame, batch: str) -> None:
+        touched = self.export.businesses().join(changed, "business_id", "left_semi")
+        before = self._report(touched, self.totals.read(keys=changed))
+        taken_back = before.withColumns({name: -F.col(name) for name in ("total_business", "churned")})
+        changes = self._report(touched, changed).union(taken_back)
+        listings = self.export.fingerprint("businesses")
+        if self.dashboard.last_notes().get("listings") == listings:
+            self.dashboard.upsert(_add_up(changes).where("churned <> 0"), batch, listings=listings)
+        else:
+            self.dashboard.replace(_add_up(self._whole_report().union(changes)), batch, listings=listings)
+
+    def _whole_report(self) -> DataFrame:
+        return self._report(self.export.businesses(), self.totals.read())
 
-    def _report(self) -> DataFrame:
-        profile = businesses.flag_listings(self.export.businesses(), self.totals.read(), self.rules)
-        return business_reports.churn_by_state_and_category(profile)
+    def _report(self, listings: DataFrame, totals: DataFrame) -> DataFrame:
+        profile = businesses.flag_listings(listings, totals, self.rules)
+        return business_reports.churn_by_state_and_category(profile).select(_DASHBOARD.names)
 
 
 class UserLabelStream(StoredStream):
@@ -93,6 +124,9 @@ class UserLabelStream(StoredStream):
         path, settings = child(store_dir, "user_activity"), f"churned before {rules.cutoff}"
         self.labels = KeyedTable(spark, path, _USER_ACTIVITY, ["user_id"], settings)
 
+    def tables(self) -> list[StoredTable]:
+        return [self.labels]
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         return users.user_labels(with_review_times(arriving), self.rules)
 
@@ -103,8 +137,13 @@ class UserLabelStream(StoredStream):
         return self.labels.read()
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total_business", "churned"))
+    return counts.groupBy(_DASHBOARD_KEY).agg(*sums)
+
+
 def _upsert_state_changes(table: KeyedTable, rows: DataFrame, batch: str) -> None:
-    if batch in table.batches():
+    if table.has(batch):
         # Spark's state advances only as the rows are computed, so a replay must compute them too.
         rows.write.format("noop").mode("append").save()
     else:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.session import session_settings
+from ebbwatch.sources import filesystem
 from ebbwatch.sources.export import Export
 from ebbwatch.sources.filesystem import child
+from ebbwatch.sources.stored import StoredTable
 
 # Totals cover all history, so state never expires and has a row per user or business. That would
 # outgrow the executors' heaps, where Spark keeps state by default.
@@ -28,6 +30,9 @@ class StoredStream(ABC):
     After a stop, Spark replays the unfinished micro-batch under its old number. The tables apply
     each number once, so no row is lost or counted twice. There is no watermark: a review counts
     however late it is. Give every stream a `store_dir` of its own.
+
+    A number means something only under the checkpoint that gave it. So a stream refuses to start
+    if its tables were filled under another checkpoint, or are behind or ahead of their own.
     """
 
     source_table = "reviews"
@@ -36,6 +41,7 @@ class StoredStream(ABC):
         self.spark = spark
         self.export = Export.of(spark, raw)
         self.store_dir = store_dir
+        self._checkpoint = child(store_dir, "_checkpoint")
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream.
@@ -45,15 +51,18 @@ class StoredStream(ABC):
                 ends once it has taken in the files that are there.
             files_per_batch: The most files in one micro-batch.
         """
+        self._require_tables_in_step()
         arriving = self.export.read_stream(self.source_table, files_per_batch)
         writer = (
             self.transform(arriving)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", child(self.store_dir, "_checkpoint"))
-            .foreachBatch(lambda rows, number: self.store(rows, f"micro-batch-{number}"))
+            .option("checkpointLocation", self._checkpoint)
+            .foreachBatch(self._take_in)
         )
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        with _default_settings(self.spark, _STATE_ON_DISK):
+        # The session's own choices stand. A stream copies the settings as it starts.
+        chosen = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        with session_settings(self.spark, chosen):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
@@ -61,6 +70,10 @@ class StoredStream(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
+    @abstractmethod
+    def tables(self) -> list[StoredTable]:
+        """The tables that take in every micro-batch."""
+
     @abstractmethod
     def transform(self, arriving: DataFrame) -> DataFrame:
         """The streaming computation over the raw rows."""
@@ -73,15 +86,33 @@ class StoredStream(ABC):
     def read(self) -> DataFrame:
         """The stored result as it stands."""
 
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves open. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def _take_in(self, rows: DataFrame, number: int) -> None:
+        if number == 0:
+            for table in self.tables():
+                table.pin("stream", self._identity())
+        self.store(rows, _batch_name(number))
+
+    def _identity(self) -> str:
+        metadata = filesystem.read_text(self.spark, child(self._checkpoint, "metadata"))
+        return f"checkpoint {json.loads(metadata)['id']}"
+
+    def _require_tables_in_step(self) -> None:
+        """Each table has the last finished micro-batch, and none that has not been planned."""
+        finished, planned = self._last_number("commits"), self._last_number("offsets")
+        for table in self.tables():
+            is_behind = finished >= 0 and not table.has(_batch_name(finished))
+            if is_behind or table.has(_batch_name(planned + 1)):
+                raise ValueError(
+                    f"{table.path} is {'behind' if is_behind else 'ahead of'} its checkpoint; "
+                    "restore both from the same moment, or use a new store"
+                )
+            if not table.is_new():
+                table.pin("stream", self._identity())
+
+    def _last_number(self, log: str) -> int:
+        names = filesystem.list_names(self.spark, child(self._checkpoint, log))
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def _batch_name(number: int) -> str:
+    return f"micro-batch-{number}"

@@ -11,7 +11,7 @@ from ebbwatch.plans.common import run_together
 from ebbwatch.sources import feed, schemas
 from ebbwatch.sources.export import Export
 from ebbwatch.sources.filesystem import child
-from ebbwatch.sources.stored import AppendTable, KeyedTable
+from ebbwatch.sources.stored import AppendTable, KeyedTable, StoredTable
 from ebbwatch.streaming.base import StoredStream
 
 
@@ -35,6 +35,9 @@ class FeedIngestStream(StoredStream):
             combine=feed_quality.merge_quality,
         )
 
+    def tables(self) -> list[StoredTable]:
+        return [self.reviews, self.quarantine, self.quality_log]
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         return feed.parse_lines(arriving)
 

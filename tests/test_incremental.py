@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import shutil
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
 from ebbwatch import ChurnRules
-from ebbwatch.operators import profiling
+from ebbwatch.operators import moving_anchor, profiling
 from ebbwatch.plans import deliveries
 from ebbwatch.queries import deliveries_sql, streams_sql
+from ebbwatch.sources import filesystem, schemas
 from ebbwatch.streaming.activity import (
     BusinessActivityStream,
     ChurnDashboardStream,
@@ -15,7 +21,15 @@ from ebbwatch.streaming.activity import (
 )
 from ebbwatch.streaming.ingest import FeedIngestStream
 from tests import odd_export
-from tests.support import Stopped, assert_matches_sql, stop_at_commit, write_json_lines
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    complete,
+    keyed,
+    stop_at_commit,
+    write_json_lines,
+)
 
 TABLES = odd_export.tables()
 
@@ -101,8 +115,8 @@ def test_the_feed_stream_stores_every_good_and_bad_line_once(spark, odd_parquet,
 
 def test_a_new_review_lifts_a_flag_while_the_stream_runs(spark, tmp_path):
     listing = {"business_id": "b", "state": "PA", "categories": "Food", "is_open": 1}
-    write_json_lines(tmp_path / "businesses.json", [listing])
-    old_reviews = [{"business_id": "b", "date": "2019-01-01"}] * 10
+    write_json_lines(tmp_path / "businesses.json", complete(schemas.BUSINESSES, listing))
+    old_reviews = complete(schemas.REVIEWS, {"business_id": "b", "date": "2019-01-01"}) * 10
     write_json_lines(tmp_path / "reviews.json" / "old", old_reviews)
     write_json_lines(tmp_path / "new", [{"business_id": "b", "date": "2021-12-01"}])
     stream = ChurnDashboardStream(spark, str(tmp_path), str(tmp_path / "store"))
@@ -116,3 +130,119 @@ def test_a_new_review_lifts_a_flag_while_the_stream_runs(spark, tmp_path):
     finally:
         running.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+JOBS = [
+    deliveries.run_history_append,
+    deliveries.run_business_merge,
+    deliveries.run_user_merge,
+    deliveries.run_relabel,
+    deliveries.run_flag_refresh,
+]
+
+
+def small_export(folder, reviews, *lines, listings=({"business_id": "b", "is_open": 1},)):
+    """An export whose feed has a line for each (batch_no, review). Delivery n arrives in month n."""
+    feed = [
+        {"line_id": number, "batch_no": no, "arrived_at": datetime(2022, no, 20), "line": json.dumps(review)}
+        for number, (no, review) in enumerate(lines)
+    ]
+    tables = {
+        "reviews": complete(schemas.REVIEWS, *reviews),
+        "businesses": complete(schemas.BUSINESSES, *listings),
+        "review_feed": feed,
+    }
+    return odd_export.write_json(folder, tables)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_delivery_that_grew_after_it_was_applied_is_refused(spark, tmp_path, job):
+    line, store = (1, {"user_id": "u", "business_id": "b"}), str(tmp_path / "store")
+    job(spark, small_export(tmp_path / "arriving", [], line), store)
+    with pytest.raises(ValueError, match="delivery 1 had 1 lines when it was applied and has 2"):
+        job(spark, small_export(tmp_path / "arrived", [], line, line), store)
+
+
+def test_a_huge_vote_leaves_other_figures_readable(spark, tmp_path):
+    raw = small_export(
+        tmp_path / "raw",
+        [{"user_id": "other", "useful": 5}],
+        (1, {"user_id": "u", "useful": 2**63 - 1, "funny": 1}),
+        (2, {"user_id": "u", "useful": 1, "funny": 1}),
+    )
+    merged = deliveries.run_user_merge(spark, raw, str(tmp_path / "store"))
+    assert keyed(merged, "user_id", "useful_sum", "funny_sum") == {"u": (None, 2), "other": (5, 0)}
+
+
+def test_a_refresh_looks_only_at_delivered_and_due_businesses(spark, tmp_path, monkeypatch):
+    dates = {"delivered": "2015-01-01", "due": "2021-02-01", "fresh": "2022-01-01", "old": "2015-01-01"}
+    reviews = [{"business_id": name, "date": date} for name, date in dates.items()] * 10
+    listings = [{"business_id": name, "is_open": 1} for name in dates]
+    line = (3, {"business_id": "delivered", "date": "2022-03-01"})
+    looked_at, refresh = [], moving_anchor.changed_business_status
+
+    def watched(stored, *arguments):
+        looked_at.append({row.business_id for row in stored.collect()})
+        return refresh(stored, *arguments)
+
+    def flagged(raw):
+        flags = deliveries.run_flag_refresh(spark, raw, str(tmp_path / "store"))
+        return {row.business_id for row in flags.where("churn_flag").collect()}
+
+    monkeypatch.setattr(moving_anchor, "changed_business_status", watched)
+    assert flagged(small_export(tmp_path / "raw", reviews, line, listings=listings)) == {"due", "old"}
+    assert looked_at == [set(), {"delivered", "due"}]
+
+    listings[-1] = {"business_id": "old", "is_open": None}
+    assert flagged(small_export(tmp_path / "closed", reviews, line, (4, {}), listings=listings)) == {"due"}
+
+
+def test_compaction_changes_no_row_and_survives_a_stop(spark, odd_parquet, tmp_path):
+    store = str(tmp_path)
+    rows = deliveries.run_history_append(spark, odd_parquet, store).collect()
+    for after in (False, True):
+        with stop_at_commit("compaction-5", after), pytest.raises(Stopped):
+            deliveries.run_history_compaction(spark, store)
+        assert_same_rows(deliveries.run_history_append(spark, odd_parquet, store), rows)
+    files, leftovers = deliveries.run_history_compaction(spark, store)
+    before, after = files.collect()
+    assert before.files_stored > after.files_stored == after.files_read
+    assert leftovers.isEmpty() and not list(tmp_path.glob("*/*.part.*"))
+    assert_same_rows(deliveries.run_history_append(spark, odd_parquet, store), rows)
+
+
+def test_compaction_lists_but_keeps_what_an_earlier_run_wrote(spark, odd_parquet, tmp_path, monkeypatch):
+    deliveries.run_history_append(spark, odd_parquet, str(tmp_path))
+    monkeypatch.setattr(filesystem, "_OWN_FOLDERS", set())
+    files, leftovers = deliveries.run_history_compaction(spark, str(tmp_path))
+    before, after = files.collect()
+    assert after.files_read < before.files_read
+    assert [Path(row.unused_folder).is_dir() for row in leftovers.collect()] == [True] * 3
+
+
+@pytest.mark.parametrize(
+    "restored, message",
+    [
+        (["first/business_activity"], "ahead of its checkpoint"),
+        (["first/_checkpoint"], "behind its checkpoint"),
+        (["first/business_activity", "second/_checkpoint"], "was built with checkpoint"),
+    ],
+)
+def test_a_stream_refuses_a_table_that_is_not_its_checkpoints(spark, odd_json, tmp_path, restored, message):
+    for part in restored:
+        BusinessActivityStream(spark, odd_json, str((tmp_path / part).parent)).catch_up()
+        shutil.copytree(tmp_path / part, tmp_path / "mixed" / Path(part).name)
+    with pytest.raises(ValueError, match=message):
+        BusinessActivityStream(spark, odd_json, str(tmp_path / "mixed")).catch_up()
+
+
+def test_the_dashboard_follows_changed_listings(spark, tmp_path):
+    def catch_up(state, name):
+        listing = {"business_id": "b", "state": state, "categories": name, "is_open": 1}
+        write_json_lines(tmp_path / "businesses.json", complete(schemas.BUSINESSES, listing))
+        old = complete(schemas.REVIEWS, {"business_id": "b", "date": "2019-01-01"})
+        write_json_lines(tmp_path / "reviews.json" / name, old * 5)
+        return ChurnDashboardStream(spark, str(tmp_path), str(tmp_path / "store")).catch_up().collect()
+
+    assert catch_up("PA", "Food") == [("PA", "Food", 1, 0, 0.0)]
+    assert catch_up("NJ", "Bakeries") == [("NJ", "Bakeries", 1, 1, 1.0)]
