@@ -22,9 +22,14 @@ DERIVED_ANCHORS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def find_anchor(reviews: DataFrame, kind: str) -> datetime | None:
+    """The anchor of one of the `DERIVED_ANCHORS` kinds; None if no review has a readable date."""
+    return reviews.agg(DERIVED_ANCHORS[kind](F.max("date"))).first()[0]
+
+
 def derive_anchor(reviews: DataFrame, kind: str) -> datetime:
-    """The anchor of one of the `DERIVED_ANCHORS` kinds, for use in `ChurnRules`."""
-    anchor = reviews.agg(DERIVED_ANCHORS[kind](F.max("date"))).first()[0]
+    """Like `find_anchor`, for use in `ChurnRules`, where there must be one."""
+    anchor = find_anchor(reviews, kind)
     if anchor is None:
         raise ValueError("no review has a readable date, so no anchor can be derived")
     return anchor
