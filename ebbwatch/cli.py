@@ -20,12 +20,16 @@ from ebbwatch.plans import (
     common,
     dashboards,
     deliveries,
+    export_load,
     features,
+    reports,
+    rescoring,
     scoring,
     study,
     training,
 )
 from ebbwatch.queries.catalog import all_queries
+from ebbwatch.queries.study import Study
 from ebbwatch.session import build_session
 from ebbwatch.settings import (
     COMPACT_SHARES,
@@ -49,6 +53,7 @@ FOLDERS = {
     "processed": "the folder of feature tables, profiles and dashboard files",
     "models": "the folder of the model and its test results",
     "store": "the folder of the tables that are kept up to date",
+    "output": "the folder for the results",
 }
 
 STREAMS = {
@@ -89,7 +94,9 @@ def build_parser() -> ArgumentParser:
 
     add("study", _study, ["raw", "processed", "models"], rules, shares, boosting)
     add("preflight", _preflight, ["raw"])
-    add("audit", _audit, ["raw"]).add_argument("--processed", help="store the findings here")
+    for command in (add("audit", _audit, ["raw"]), add("drift", _drift, ["raw"])):
+        command.add_argument("--processed", help="store the findings here")
+    add("load-export", _load_export, ["raw", "output"])
 
     build = add("features", _features, ["raw", "processed"], rules, shares)
     build.add_argument("--compact", **compact)
@@ -97,21 +104,28 @@ def build_parser() -> ArgumentParser:
     train = add("train", _train, ["processed", "models"], shares, boosting)
     train.add_argument("--compact", **compact)
     train.add_argument("--refit", action="store_true", help="learn from the validation users too")
+    train.add_argument("--rate-train", action="store_true", help="rate each round on train users too")
 
-    score = add("score", _score, [])
-    for command in (score, add("explain", _explain, [])):
+    score, explain = add("score", _score, ["output"]), add("explain", _explain, ["output"])
+    rescore = add("rescore", _rescore, ["raw", "store"], rules)
+    for command in (score, explain, rescore):
         command.add_argument("--model", required=True, help="a saved model")
+    for command in (score, explain):
         command.add_argument("--input", required=True, help="a CSV file of user features")
-        command.add_argument("--output", required=True, help="the folder for the results")
-    score.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+    for command in (score, rescore):
+        command.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     add("forecast", _forecast, ["raw", "processed"], rules, shares, boosting)
     add("business-health", _business_health, ["raw", "processed"], rules)
     add("dashboards", _dashboards, ["raw", "processed"])
     add("inactivity-dashboards", _inactivity_dashboards, ["raw", "processed"], rules)
+    renew = add("reports", _reports, ["raw", "output"], rules)
+    renew.add_argument("--with-deliveries", action="store_true", help="count delivered reviews too")
 
     add("load-feed", _load_feed, ["raw", "store"])
-    add("append-history", _append_history, ["raw", "store"])
+    append = add("append-history", _append_history, ["raw", "store"])
+    append.add_argument("--before-batch", type=int, help="leave this delivery and later ones")
+    add("compact-history", _compact_history, ["store"])
     add("merge-businesses", _merge_businesses, ["raw", "store"], rules)
     add("merge-users", _merge_users, ["raw", "store"])
     add("relabel", _relabel, ["raw", "store"], rules)
@@ -122,11 +136,10 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help='keep looking for files this often, e.g. "5 minutes"')
     stream.add_argument("--files-per-batch", type=int)
 
-    query = add("query", _query, [])
+    query = add("query", _query, ["raw"], rules)
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in all_queries().items())
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
-    query.add_argument("--raw", required=True, help=FOLDERS["raw"])
     query.add_argument("--output", help="a folder in which to store the result as <name>.csv")
     return parser
 
@@ -143,6 +156,8 @@ def _add_common_options(command: ArgumentParser, folders: Sequence[str]) -> None
             metavar=("DECLARED", "IN_FILE"),
             help="the export's own name for a declared field",
         )
+        absent = "a declared field that the export may lack"
+        command.add_argument("--optional", action="append", default=[], metavar="FIELD", help=absent)
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     command.add_argument("--show", type=int, default=20, help="how many rows to show (default 20)")
 
@@ -156,8 +171,8 @@ def _add_settings(command: ArgumentParser, settings: Sequence[Settings]) -> None
             hint = f"a date, or from the newest review: {kinds} (default {default.date()})"
             command.add_argument("--anchor", dest="anchor_choice", metavar="ANCHOR", help=hint)
         else:
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=type(default), help=f"default {default}")
+            option, kind = f"--{name.replace('_', '-')}", float if default is None else type(default)
+            command.add_argument(option, type=kind, help=f"default {default}")
 
 
 def _chosen(defaults: Settings, args: Namespace) -> Settings:
@@ -166,7 +181,7 @@ def _chosen(defaults: Settings, args: Namespace) -> Settings:
 
 
 def _export(spark: SparkSession, args: Namespace) -> Export:
-    return Export(spark, args.raw, dict(args.field))
+    return Export(spark, args.raw, dict(args.field), args.optional)
 
 
 def _rules(spark: SparkSession, args: Namespace) -> ChurnRules:
@@ -196,6 +211,16 @@ def _audit(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     return audit.run_audit(spark, _export(spark, args), args.processed)
 
 
+def _drift(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """List the fields that the raw files hold, and name unexpected and missing ones."""
+    return audit.run_drift(spark, _export(spark, args), args.processed)
+
+
+def _load_export(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """Store the raw tables typed, as Parquet, and set broken lines aside."""
+    return [export_load.run_export_load(spark, _export(spark, args), args.output)]
+
+
 def _features(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Store the labelled user features and the train and test id lists."""
     run = features.run_compact_features if args.compact else features.run_features
@@ -207,7 +232,8 @@ def _features(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 def _train(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Train, test and save the churn model."""
     run = training.run_compact_training if args.compact else training.run_training
-    trained = run(spark, args.processed, args.models, *_learning(args), refit=args.refit)
+    options = {"refit": args.refit, "rate_train": args.rate_train}
+    trained = run(spark, args.processed, args.models, *_learning(args), **options)
     return [trained.split_balance, trained.holdout_report, trained.feature_importance]
 
 
@@ -221,6 +247,12 @@ def _explain(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     return [scoring.run_explanation(spark, args.model, args.input, args.output)]
 
 
+def _rescore(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """Score the users of each new delivery again with a saved model."""
+    export, rules = _export(spark, args), _rules(spark, args)
+    return [rescoring.run_rescoring(spark, export, args.model, args.store, rules, args.threshold)]
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Store the active users, ranked by their risk of falling silent."""
     export, rules = _export(spark, args), _rules(spark, args)
@@ -244,6 +276,14 @@ def _inactivity_dashboards(spark: SparkSession, args: Namespace) -> Sequence[Dat
     return [dashboards.run_inactivity_dashboards(spark, export, args.processed, rules)]
 
 
+def _reports(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """Store the top lists, the watchlist and both backfills under one set of rules."""
+    derived = args.anchor_choice if args.anchor_choice in DERIVED_ANCHORS else None
+    rules = _chosen(DEFAULT_RULES, args) if derived else _rules(spark, args)
+    export = _export(spark, args)
+    return [reports.run_reports(spark, export, args.output, rules, derived, args.with_deliveries)]
+
+
 def _load_feed(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Store the good delivered lines as typed reviews, and show the quarantined ones."""
     return [deliveries.run_feed_load(spark, _export(spark, args), args.store).quarantine]
@@ -251,10 +291,16 @@ def _load_feed(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 def _append_history(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Append new deliveries to the stored review history."""
-    history = deliveries.run_history_append(spark, _export(spark, args), args.store)
+    export = _export(spark, args)
+    history = deliveries.run_history_append(spark, export, args.store, args.before_batch)
     return [history_by_month(history).orderBy("ym", ascending=False)]
 
 
+def _compact_history(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """Rewrite the small files of the stored review history, and list the folders left unused."""
+    return deliveries.run_history_compaction(spark, args.store)
+
+
 def _merge_businesses(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Fold new deliveries into the stored per-business totals."""
     export, rules = _export(spark, args), _rules(spark, args)
@@ -290,7 +336,7 @@ def _stream(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 def _query(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Answer one of the ready-made queries."""
-    result = all_queries()[args.name](spark, args.raw)
+    result = all_queries()[args.name](spark, Study(_export(spark, args), _rules(spark, args)))
     if args.output:
         result = common.export_csv(result, child(args.output, f"{args.name}.csv"))
     return [result]

@@ -1,7 +1,9 @@
-"""Ready-made questions about an export: functions of `(spark, data_dir)` with default settings.
+"""Ready-made questions about an export: functions of `(spark, data)`.
+
+`data` is the export's folder, or a `Study` that also gives its field names, anchor and windows.
 
 A query that runs a job keeps the job's files in a scratch folder, which lasts as long as the Spark
-application. To keep the files, or to change a setting, call the job or operator directly.
+application. To keep the files, or to change how a model is trained, call the job directly.
 
 Where SQL can state a result, the `_sql` module beside the query does so for DuckDB, over views
 named after the tables. It is written for clarity, not for scale, and the tests compare the two.

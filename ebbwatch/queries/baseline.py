@@ -5,66 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators import baseline, classification, ranking
-from ebbwatch.sources.export import Export
+from ebbwatch.queries.study import Study
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(spark: SparkSession, data: str | Study) -> DataFrame:
     """Accuracy, precision, recall and F1 at the default threshold."""
-    return classification.classification_metrics(_scores(spark, data_dir))
+    return classification.classification_metrics(_scores(spark, data))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data: str | Study) -> DataFrame:
     """Actual against predicted churn at the default and the lowered threshold."""
-    return classification.confusion_matrix(_scores(spark, data_dir))
+    return classification.confusion_matrix(_scores(spark, data))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data: str | Study) -> DataFrame:
     """Recall against false alarms at every whole-percent threshold."""
-    return classification.threshold_sweep(_scores(spark, data_dir))
+    return classification.threshold_sweep(_scores(spark, data))
 
 
-def threshold_by_campaign_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_by_campaign_cost(spark: SparkSession, data: str | Study) -> DataFrame:
     """The cheapest threshold if a missed churner costs 1, 2, 5 or 10 times a false alarm."""
-    return classification.cheapest_thresholds(_scores(spark, data_dir))
+    return classification.cheapest_thresholds(_scores(spark, data))
 
 
-def threshold_for_target_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_for_target_precision(spark: SparkSession, data: str | Study) -> DataFrame:
     """The threshold with the best recall at a precision of at least 0.8."""
-    return ranking.threshold_for_precision(_scores(spark, data_dir))
+    return ranking.threshold_for_precision(_scores(spark, data))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data: str | Study) -> DataFrame:
     """The exact area under the ROC curve."""
-    return ranking.roc_auc(_scores(spark, data_dir))
+    return ranking.roc_auc(_scores(spark, data))
 
 
-def roc_auc_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc_by_state(spark: SparkSession, data: str | Study) -> DataFrame:
     """The exact area under the ROC curve within each state."""
-    export = Export(spark, data_dir)
-    scores = baseline.recency_scores_with_state(export.reviews(), export.businesses())
+    study = Study.of(spark, data)
+    scores = baseline.recency_scores_with_state(study.reviews, study.businesses, study.rules)
     return ranking.roc_auc(scores, ["state"])
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, data: str | Study) -> DataFrame:
     """The points of the ROC curve, without redundant ones."""
-    return ranking.roc_curve(_scores(spark, data_dir))
+    return ranking.roc_curve(_scores(spark, data))
 
 
-def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_curve(spark: SparkSession, data: str | Study) -> DataFrame:
     """The full precision-recall curve, with the default operating point marked."""
-    return ranking.precision_recall_curve(_scores(spark, data_dir))
+    return ranking.precision_recall_curve(_scores(spark, data))
 
 
-def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_precision(spark: SparkSession, data: str | Study) -> DataFrame:
     """The exact average precision."""
-    metrics = ranking.ranking_metrics(_scores(spark, data_dir))
+    metrics = ranking.ranking_metrics(_scores(spark, data))
     return metrics.selectExpr("positives + negatives AS users", "positives", "average_precision")
 
 
-def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ranking_metrics(spark: SparkSession, data: str | Study) -> DataFrame:
     """ROC AUC to within 0.005 and average precision to within 0.01, without sorting."""
-    return ranking.approx_ranking_metrics(_scores(spark, data_dir))
+    return ranking.approx_ranking_metrics(_scores(spark, data))
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baseline.recency_scores(Export(spark, data_dir).reviews())
+def _scores(spark: SparkSession, data: str | Study) -> DataFrame:
+    study = Study.of(spark, data)
+    return baseline.recency_scores(study.reviews, study.rules)

@@ -7,133 +7,135 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators import backfill, business_reports, businesses, inactivity_reports
 from ebbwatch.operators.users import activity_measures
 from ebbwatch.plans.business_health import hand_off_profile
-from ebbwatch.sources.export import Export
+from ebbwatch.queries.study import Study
 from ebbwatch.sources.scratch import scratch_dir
 
 
-def business_profile_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_profile_csv_handoff(spark: SparkSession, data: str | Study) -> DataFrame:
     """The business profile as it comes back from CSV."""
-    export = Export(spark, data_dir)
-    profile = businesses.business_profile(export.businesses(), export.reviews(), export.checkins())
+    study = Study.of(spark, data)
+    checkins = study.export.checkins()
+    profile = businesses.business_profile(study.businesses, study.reviews, checkins, study.rules)
     return hand_off_profile(profile, scratch_dir(spark, "processed"))
 
 
-def business_flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_flag_totals(spark: SparkSession, data: str | Study) -> DataFrame:
     """The numbers of all, open, quiet, declining and flagged businesses."""
-    return business_reports.flag_totals(_flagged_listings(spark, data_dir))
+    return business_reports.flag_totals(_flagged_listings(spark, data))
 
 
-def business_churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_churn_by_category(spark: SparkSession, data: str | Study) -> DataFrame:
     """Flagged businesses by main category."""
-    return business_reports.churn_by_category(_flagged_listings(spark, data_dir))
+    return business_reports.churn_by_category(_flagged_listings(spark, data))
 
 
-def business_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_churn_by_state(spark: SparkSession, data: str | Study) -> DataFrame:
     """Flagged businesses by state."""
-    return business_reports.churn_by_state(_flagged_listings(spark, data_dir))
+    return business_reports.churn_by_state(_flagged_listings(spark, data))
 
 
-def business_churn_by_open_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_churn_by_open_year(spark: SparkSession, data: str | Study) -> DataFrame:
     """Flagged businesses by the year of their first review."""
-    return business_reports.churn_by_open_year(_flagged_listings(spark, data_dir))
+    return business_reports.churn_by_open_year(_flagged_listings(spark, data))
 
 
-def business_churn_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_churn_timeline(spark: SparkSession, data: str | Study) -> DataFrame:
     """Flagged businesses by the year and month of their last review."""
-    return business_reports.churn_timeline(_flagged_listings(spark, data_dir))
+    return business_reports.churn_timeline(_flagged_listings(spark, data))
 
 
-def top_states_by_churned(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_states_by_churned(spark: SparkSession, data: str | Study) -> DataFrame:
     """The five states with the most flagged businesses."""
-    return business_reports.top_states_by_churned(_flagged_listings(spark, data_dir))
+    return business_reports.top_states_by_churned(_flagged_listings(spark, data))
 
 
-def top_states_by_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_states_by_churn_rate(spark: SparkSession, data: str | Study) -> DataFrame:
     """The five states with the highest share of flagged businesses."""
-    return business_reports.top_states_by_rate(_flagged_listings(spark, data_dir))
+    return business_reports.top_states_by_rate(_flagged_listings(spark, data))
 
 
-def top_churned_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_churned_categories(spark: SparkSession, data: str | Study) -> DataFrame:
     """The ten main categories with the most flagged businesses."""
-    return business_reports.top_categories(_flagged_listings(spark, data_dir))
+    return business_reports.top_categories(_flagged_listings(spark, data))
 
 
-def latest_opening_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_opening_cohorts(spark: SparkSession, data: str | Study) -> DataFrame:
     """The churn of the five newest cohorts."""
-    return business_reports.latest_cohorts(_flagged_listings(spark, data_dir))
+    return business_reports.latest_cohorts(_flagged_listings(spark, data))
 
 
-def category_churn_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_churn_concentration(spark: SparkSession, data: str | Study) -> DataFrame:
     """How few main categories account for most flagged businesses."""
-    return business_reports.category_concentration(_flagged_listings(spark, data_dir))
+    return business_reports.category_concentration(_flagged_listings(spark, data))
 
 
-def old_versus_new_business_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def old_versus_new_business_churn(spark: SparkSession, data: str | Study) -> DataFrame:
     """The churn of businesses opened before 2015, relative to newer ones."""
-    return business_reports.old_versus_new(_flagged_listings(spark, data_dir))
+    return business_reports.old_versus_new(_flagged_listings(spark, data))
 
 
-def flagged_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_businesses(spark: SparkSession, data: str | Study) -> DataFrame:
     """The open businesses that are quiet and declining, with the length of their silence."""
-    return businesses.flagged_businesses(_flagged_listings(spark, data_dir))
+    study = Study.of(spark, data)
+    return businesses.flagged_businesses(_flagged_listings(spark, study), study.rules)
 
 
-def rating_decline_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_decline_watchlist(spark: SparkSession, data: str | Study) -> DataFrame:
     """Open businesses that still get reviews, but clearly worse ones."""
-    return businesses.decline_watchlist(_flagged_listings(spark, data_dir))
+    return businesses.decline_watchlist(_flagged_listings(spark, data))
 
 
-def quiet_and_declining_last_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def quiet_and_declining_last_reviews(spark: SparkSession, data: str | Study) -> DataFrame:
     """Whether each business is quiet, and whether its last five reviews were clearly worse."""
-    export = Export(spark, data_dir)
-    return businesses.last_reviews_rule(export.businesses(), export.reviews())
+    study = Study.of(spark, data)
+    return businesses.last_reviews_rule(study.businesses, study.reviews, study.rules)
 
 
-def monthly_business_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_business_flag_backfill(spark: SparkSession, data: str | Study) -> DataFrame:
     """The numbers of quiet, declining and flagged businesses at the start of every month."""
-    export = Export(spark, data_dir)
-    return backfill.monthly_business_flags(export.businesses(), export.reviews())
+    study = Study.of(spark, data)
+    return backfill.monthly_business_flags(study.businesses, study.reviews, rules=study.rules)
 
 
-def business_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_inactivity(spark: SparkSession, data: str | Study) -> DataFrame:
     """Every reviewed business, marked as churned if it has gone quiet."""
-    return _inactivity(spark, data_dir).drop("has_open_date")
+    return _inactivity(spark, data).drop("has_open_date")
 
 
-def inactivity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_by_category(spark: SparkSession, data: str | Study) -> DataFrame:
     """Inactive businesses by main category."""
-    return inactivity_reports.inactivity_by_category(_inactivity(spark, data_dir))
+    return inactivity_reports.inactivity_by_category(_inactivity(spark, data))
 
 
-def inactivity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_by_state(spark: SparkSession, data: str | Study) -> DataFrame:
     """Inactive businesses by state code as delivered."""
-    return inactivity_reports.inactivity_by_state(_inactivity(spark, data_dir))
+    return inactivity_reports.inactivity_by_state(_inactivity(spark, data))
 
 
-def inactivity_by_open_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_by_open_year(spark: SparkSession, data: str | Study) -> DataFrame:
     """Inactive businesses by opening year."""
-    return inactivity_reports.inactivity_by_open_year(_inactivity(spark, data_dir))
+    return inactivity_reports.inactivity_by_open_year(_inactivity(spark, data))
 
 
-def last_review_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_review_timeline(spark: SparkSession, data: str | Study) -> DataFrame:
     """All reviewed businesses by the month of their last review."""
-    activity = businesses.per_business(Export(spark, data_dir).reviews(), *activity_measures())
+    activity = businesses.per_business(Study.of(spark, data).reviews, *activity_measures())
     return inactivity_reports.last_review_timeline(activity)
 
 
-def business_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_rule_agreement(spark: SparkSession, data: str | Study) -> DataFrame:
     """How many inactive businesses are flagged, and why the others are not."""
-    export = Export(spark, data_dir)
-    outcomes = businesses.rule_outcomes(export.businesses(), export.reviews())
+    study = Study.of(spark, data)
+    outcomes = businesses.rule_outcomes(study.businesses, study.reviews, study.rules)
     return inactivity_reports.rule_agreement(outcomes)
 
 
-def _flagged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    export = Export(spark, data_dir)
-    totals = businesses.business_totals(export.reviews())
-    return businesses.flag_listings(export.businesses(), totals)
+def _flagged_listings(spark: SparkSession, data: str | Study) -> DataFrame:
+    study = Study.of(spark, data)
+    totals = businesses.business_totals(study.reviews, study.rules)
+    return businesses.flag_listings(study.businesses, totals, study.rules)
 
 
-def _inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    export = Export(spark, data_dir)
-    return businesses.business_inactivity(export.businesses(), export.reviews())
+def _inactivity(spark: SparkSession, data: str | Study) -> DataFrame:
+    study = Study.of(spark, data)
+    return businesses.business_inactivity(study.businesses, study.reviews, study.rules)

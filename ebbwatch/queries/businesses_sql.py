@@ -14,7 +14,8 @@ from ebbwatch.queries.shared_sql import (
 )
 
 
-def _top(report: str, order: str, k: int) -> str:
+def top(report: str, order: str, k: int) -> str:
+    """The first rows of a report, ranked."""
     return f"""
     SELECT row_number() OVER (ORDER BY {order})::INT AS rank, * FROM ({report})
     QUALIFY rank <= {k}"""
@@ -51,17 +52,17 @@ BUSINESS_CHURN_TIMELINE = f"""
     LEFT JOIN flagged ON year = year(date_last) AND month = month(date_last)
     GROUP BY ALL"""
 
-TOP_STATES_BY_CHURNED = _top(
+TOP_STATES_BY_CHURNED = top(
     f"SELECT state, churned FROM ({BUSINESS_CHURN_BY_STATE}) WHERE churned > 0",
     order="churned DESC, state",
     k=5,
 )
 
-TOP_STATES_BY_CHURN_RATE = _top(BUSINESS_CHURN_BY_STATE, "churn_rate DESC, state", 5)
+TOP_STATES_BY_CHURN_RATE = top(BUSINESS_CHURN_BY_STATE, "churn_rate DESC, state", 5)
 
-TOP_CHURNED_CATEGORIES = _top(BUSINESS_CHURN_BY_CATEGORY, "churned DESC, main_cat", 10)
+TOP_CHURNED_CATEGORIES = top(BUSINESS_CHURN_BY_CATEGORY, "churned DESC, main_cat", 10)
 
-LATEST_OPENING_COHORTS = _top(BUSINESS_CHURN_BY_OPEN_YEAR, "open_year DESC", 5)
+LATEST_OPENING_COHORTS = top(BUSINESS_CHURN_BY_OPEN_YEAR, "open_year DESC", 5)
 
 CATEGORY_CHURN_CONCENTRATION = f"""
     SELECT main_cat, row_number() OVER largest_first::INT AS rank, churned,
@@ -100,7 +101,10 @@ QUIET_AND_DECLINING_LAST_REVIEWS = f"""
     WHERE date IS NOT NULL AND stars IS NOT NULL
     GROUP BY business_id HAVING count(*) >= 10"""
 
-MONTHLY_BUSINESS_FLAG_BACKFILL = f"""
+
+def monthly_business_flags(reviews: str = TYPED_REVIEWS, months: str = MONTH_STARTS) -> str:
+    """Reviewed, quiet, declining and flagged listings at the start of each month."""
+    return f"""
     WITH seen AS (
         SELECT as_of, business_id, is_open, count(*) AS cnt_hist,
                count(*) FILTER (date >= as_of - INTERVAL 360 DAY) AS cnt_recent,
@@ -109,15 +113,18 @@ MONTHLY_BUSINESS_FLAG_BACKFILL = f"""
                max(date) < as_of - INTERVAL 365 DAY AS is_quiet,
                cnt_hist >= 10 AND (cnt_recent = 0 OR star_recent + 0.3::DOUBLE < star_hist)
                    AS is_declining
-        FROM {MONTH_STARTS}
+        FROM {months}
         LEFT JOIN (SELECT business_id, is_open, date, coalesce(typed.stars, 0) AS stars
-                   FROM {TYPED_REVIEWS} typed JOIN businesses USING (business_id)) ON date < as_of
+                   FROM {reviews} typed JOIN businesses USING (business_id)) ON date < as_of
         GROUP BY as_of, business_id, is_open)
     SELECT as_of::DATE AS as_of, count(business_id) AS reviewed,
            count(*) FILTER (is_quiet) AS quiet, count(*) FILTER (is_declining) AS declining,
            count(*) FILTER (is_quiet AND is_declining AND is_open = 1) AS flagged
     FROM seen GROUP BY ALL"""
 
+
+MONTHLY_BUSINESS_FLAG_BACKFILL = monthly_business_flags()
+
 BUSINESS_INACTIVITY = f"""
     SELECT business_id, date_first AS first_review_date, date_last AS last_review_date,
            coalesce(date_last < {CUTOFF}, false)::INT AS churned, coalesce(state, 'XX') AS state,

@@ -4,44 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators.profiling import history_by_month
+from ebbwatch.operators.profiling import history_by_month, history_by_source
 from ebbwatch.plans import deliveries
+from ebbwatch.queries.study import Study
 from ebbwatch.sources import feed
-from ebbwatch.sources.export import Export
 from ebbwatch.sources.scratch import scratch_dir
 
 
-def review_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_feed_load(spark: SparkSession, data: str | Study) -> DataFrame:
     """Every delivered line with its status and, if it is good, its typed review."""
-    return deliveries.run_feed_load(spark, data_dir, scratch_dir(spark, "store")).lines
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return deliveries.run_feed_load(spark, study.export, store).lines
 
 
-def review_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_feed_schema(spark: SparkSession, data: str | Study) -> DataFrame:
     """The fields and kinds of values that the deliveries really hold."""
-    return feed.field_kinds(Export(spark, data_dir).feed())
+    return feed.field_kinds(Study.of(spark, data).export.feed())
 
 
-def review_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_history_append(spark: SparkSession, data: str | Study) -> DataFrame:
     """The stored review history by month, after all deliveries were appended."""
-    history = deliveries.run_history_append(spark, data_dir, scratch_dir(spark, "store"))
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    history = deliveries.run_history_append(spark, study.export, store)
     return history_by_month(history)
 
 
-def business_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_history_compaction(spark: SparkSession, data: str | Study) -> DataFrame:
+    """The stored review history by source, when it was compacted before the last delivery."""
+    export, store = Study.of(spark, data).export, scratch_dir(spark, "store")
+    last = max((delivery.batch_no for delivery in feed.deliveries(export.feed())), default=None)
+    deliveries.run_history_append(spark, export, store, before_batch=last)
+    deliveries.run_history_compaction(spark, store)
+    deliveries.run_history_append(spark, export, store)
+    # This run is offered every delivery again, and finds nothing to add.
+    return history_by_source(deliveries.run_history_append(spark, export, store))
+
+
+def business_activity_merge(spark: SparkSession, data: str | Study) -> DataFrame:
     """Each business's review figures, after all deliveries were folded into the stored totals."""
-    return deliveries.run_business_merge(spark, data_dir, scratch_dir(spark, "store"))
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return deliveries.run_business_merge(spark, study.export, store, study.rules)
 
 
-def user_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_merge(spark: SparkSession, data: str | Study) -> DataFrame:
     """Each user's behaviour, after all deliveries were folded into the stored totals."""
-    return deliveries.run_user_merge(spark, data_dir, scratch_dir(spark, "store"))
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return deliveries.run_user_merge(spark, study.export, store)
 
 
-def user_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_label_changes(spark: SparkSession, data: str | Study) -> DataFrame:
     """The users who are new, have churned or have returned by the day of the last delivery."""
-    return deliveries.run_relabel(spark, data_dir, scratch_dir(spark, "store"))
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return deliveries.run_relabel(spark, study.export, store, study.rules)
 
 
-def business_flags_moving_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_flags_moving_anchor(spark: SparkSession, data: str | Study) -> DataFrame:
     """Every listing's flags on the day of the last delivery, refreshed delivery by delivery."""
-    return deliveries.run_flag_refresh(spark, data_dir, scratch_dir(spark, "store"))
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return deliveries.run_flag_refresh(spark, study.export, store, study.rules)

@@ -58,7 +58,7 @@ REVIEW_FEED_SCHEMA = f"""
                      'text', 'date') AS declared
     FROM {_FIELDS} GROUP BY ALL"""
 
-_ALL_REVIEWS = f"""(
+ALL_REVIEWS = f"""(
     SELECT * FROM {TYPED_REVIEWS}
     UNION ALL BY NAME SELECT * FROM ({REVIEW_FEED_LOAD}) WHERE status = 'good')"""
 
@@ -66,21 +66,27 @@ REVIEW_HISTORY_APPEND = f"""
     SELECT coalesce(strftime(date, '%Y-%m'), 'unknown') AS ym, count(*) AS review_rows,
            count(line_id) AS from_feed, coalesce(sum(stars), 0) AS star_sum,
            coalesce(sum(length(text)), 0)::BIGINT AS text_chars
-    FROM {_ALL_REVIEWS} GROUP BY ALL"""
+    FROM {ALL_REVIEWS} GROUP BY ALL"""
 
-BUSINESS_ACTIVITY_MERGE = f"SELECT * FROM {business_figures(_ALL_REVIEWS)}"
+REVIEW_HISTORY_COMPACTION = f"""
+    SELECT coalesce(batch_no::VARCHAR, 'export') AS source, count(*) AS review_rows,
+           min(date) AS first_date, max(date) AS last_date, coalesce(sum(stars), 0) AS star_sum,
+           coalesce(sum(length(text)), 0)::BIGINT AS text_chars
+    FROM {ALL_REVIEWS} LEFT JOIN review_feed USING (line_id) GROUP BY ALL"""
+
+BUSINESS_ACTIVITY_MERGE = f"SELECT * FROM {business_figures(ALL_REVIEWS)}"
 
-USER_ACTIVITY_MERGE = f"SELECT * FROM {user_behaviour(_ALL_REVIEWS)}"
+USER_ACTIVITY_MERGE = f"SELECT * FROM {user_behaviour(ALL_REVIEWS)}"
 
 USER_LABEL_CHANGES = f"""
     SELECT user_id, earlier.churn_label AS old_label, later.churn_label AS new_label,
            CASE old_label WHEN 0 THEN 'churned' WHEN 1 THEN 'returned' ELSE 'new' END AS change,
            later.last_review_date
-    FROM {user_labels(_ALL_REVIEWS, f"{_LAST_DAY} - INTERVAL 365 DAY")} later
+    FROM {user_labels(ALL_REVIEWS, f"{_LAST_DAY} - INTERVAL 365 DAY")} later
     LEFT JOIN {USER_LABELS} earlier USING (user_id)
     WHERE old_label IS DISTINCT FROM new_label"""
 
-_FINAL_FIGURES = business_figures(_ALL_REVIEWS, f"{_LAST_DAY} - INTERVAL 360 DAY")
+_FINAL_FIGURES = business_figures(ALL_REVIEWS, f"{_LAST_DAY} - INTERVAL 360 DAY")
 
 BUSINESS_FLAGS_MOVING_ANCHOR = f"""
     SELECT business_id, date_last, cnt_hist, cnt_recent, star_hist, star_recent,

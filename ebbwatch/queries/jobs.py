@@ -6,56 +6,82 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.plans import audit, business_health, dashboards, features, study
+from ebbwatch.plans import audit, business_health, dashboards, export_load, features, reports
 from ebbwatch.plans.common import run_together
+from ebbwatch.plans.study import run_study
+from ebbwatch.queries.study import Study
 from ebbwatch.sources.scratch import scratch_dir
 
 
-def raw_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_data_audit(spark: SparkSession, data: str | Study) -> DataFrame:
     """Size, emptiest column, date range and failed checks of each of the five raw tables."""
-    return audit.run_audit(spark, data_dir, scratch_dir(spark, "processed")).summary
+    study, processed = _with_folder(spark, data)
+    return audit.run_audit(spark, study.export, processed).summary
 
 
-def raw_data_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_data_preflight(spark: SparkSession, data: str | Study) -> DataFrame:
     """The size of the export, whether every review has a business, and the anchor date."""
-    return audit.run_preflight(spark, data_dir)
+    return audit.run_preflight(spark, Study.of(spark, data).export)
 
 
-def user_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_field_drift(spark: SparkSession, data: str | Study) -> DataFrame:
+    """Every field that the raw files hold or lack, with its kinds of values and its null rate."""
+    study, processed = _with_folder(spark, data)
+    return audit.run_drift(spark, study.export, processed).fields
+
+
+def raw_export_load(spark: SparkSession, data: str | Study) -> DataFrame:
+    """The rows, broken lines, absent fields and times of each raw table, once it is stored typed."""
+    study, loaded = _with_folder(spark, data)
+    return export_load.run_export_load(spark, study.export, loaded)
+
+
+def user_churn_features(spark: SparkSession, data: str | Study) -> DataFrame:
     """The labelled table of fifteen model inputs per user, as it is stored."""
-    return features.run_features(spark, data_dir, scratch_dir(spark, "processed")).table
+    study, processed = _with_folder(spark, data)
+    return features.run_features(spark, study.export, processed, study.rules).table
 
 
-def user_features_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features_compact(spark: SparkSession, data: str | Study) -> DataFrame:
     """The labelled table of four model inputs per user, as it is stored."""
-    return features.run_compact_features(spark, data_dir, scratch_dir(spark, "processed")).table
+    study, processed = _with_folder(spark, data)
+    return features.run_compact_features(spark, study.export, processed, study.rules).table
 
 
-def business_churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_churn_profile(spark: SparkSession, data: str | Study) -> DataFrame:
     """Every listing with its review figures, check-ins and churn flags, as it is stored."""
-    processed = scratch_dir(spark, "processed")
-    return business_health.run_business_health(spark, data_dir, processed).profile
+    study, processed = _with_folder(spark, data)
+    return business_health.run_business_health(spark, study.export, processed, study.rules).profile
 
 
-def dashboard_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_exports(spark: SparkSession, data: str | Study) -> DataFrame:
     """All rows of the six dashboard files."""
-    processed = scratch_dir(spark, "processed")
-    run_together(
-        spark,
-        partial(features.run_features, spark, data_dir, processed),
-        partial(business_health.run_business_health, spark, data_dir, processed),
-    )
-    return dashboards.run_dashboards(spark, data_dir, processed)
+    study, processed = _with_folder(spark, data)
+    earlier = (features.run_features, business_health.run_business_health)
+    run_together(spark, *(partial(job, spark, study.export, processed, study.rules) for job in earlier))
+    return dashboards.run_dashboards(spark, study.export, processed)
 
 
-def inactivity_dashboard_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactivity_dashboard_exports(spark: SparkSession, data: str | Study) -> DataFrame:
     """All rows of the six dashboard files under the inactivity rule."""
-    processed = scratch_dir(spark, "processed")
-    features.run_compact_features(spark, data_dir, processed)
-    return dashboards.run_inactivity_dashboards(spark, data_dir, processed)
+    study, processed = _with_folder(spark, data)
+    features.run_compact_features(spark, study.export, processed, study.rules)
+    return dashboards.run_inactivity_dashboards(spark, study.export, processed, study.rules)
 
 
-def churn_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def newer_export_reports(spark: SparkSession, data: str | Study) -> DataFrame:
+    """The top lists, watchlist and backfills with all deliveries, as of the very latest review."""
+    study, processed = _with_folder(spark, data)
+    return reports.run_reports(
+        spark, study.export, processed, study.rules, derived_anchor="latest", with_deliveries=True
+    )
+
+
+def churn_study_end_to_end(spark: SparkSession, data: str | Study) -> DataFrame:
     """The manifest of a whole study: every stored output with its size, and the model's AUC."""
-    processed, models = scratch_dir(spark, "processed"), scratch_dir(spark, "models")
-    return study.run_study(spark, data_dir, processed, models)
+    study, processed = _with_folder(spark, data)
+    return run_study(spark, study.export, processed, scratch_dir(spark, "models"), study.rules)
+
+
+def _with_folder(spark: SparkSession, data: str | Study) -> tuple[Study, str]:
+    return Study.of(spark, data), scratch_dir(spark, "processed")

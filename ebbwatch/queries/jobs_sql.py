@@ -1,6 +1,7 @@
 """The results of `ebbwatch.queries.jobs` in DuckDB SQL."""
 
 from ebbwatch.queries import businesses_sql, users_sql
+from ebbwatch.queries.deliveries_sql import ALL_REVIEWS
 from ebbwatch.queries.quality_sql import UNLISTED
 from ebbwatch.queries.shared_sql import (
     ACCOUNT_FEATURES,
@@ -11,7 +12,10 @@ from ebbwatch.queries.shared_sql import (
     RAW_TABLES,
     TYPED_REVIEWS,
     USER_FEATURES,
+    business_figures,
+    flagged_listings,
     null_counts,
+    rates,
     user_behaviour,
 )
 
@@ -80,3 +84,32 @@ INACTIVITY_DASHBOARD_EXPORTS = _overview(
         FROM ({users_sql.USER_RETENTION_BY_QUARTILE})""",
     user_churn_by_state=users_sql.USER_CHURN_BY_MODAL_STATE,
 )
+
+_LATEST = "(SELECT max(date) FROM newer)"
+_NEWER_LISTINGS = flagged_listings(
+    business_figures("newer", f"{_LATEST} - INTERVAL 360 DAY"), f"{_LATEST} - INTERVAL 365 DAY"
+)
+
+
+def _most_churned(key: str, k: int) -> str:
+    return businesses_sql.top(rates("profile", key, "churn_flag", "size"), f"churned DESC, {key}", k)
+
+
+NEWER_EXPORT_REPORTS = f"""
+    WITH newer AS MATERIALIZED {ALL_REVIEWS},
+    profile AS {_NEWER_LISTINGS},
+    months AS (
+        SELECT unnest(generate_series(TIMESTAMP '2006-01-01', {_LATEST}, INTERVAL 1 MONTH)) AS as_of),
+    reports (report, group_key, rank, value) AS (
+        SELECT 'top_states_by_churned', state, rank, churned::DOUBLE
+        FROM ({_most_churned("state", 5)}) WHERE churned > 0
+        UNION ALL SELECT 'top_churned_categories', main_cat, rank, churned
+        FROM ({_most_churned("main_cat", 10)})
+        UNION ALL SELECT 'rating_decline_watchlist', business_id, NULL, star_hist - star_recent
+        FROM profile WHERE is_open = 1 AND rating_drop AND cnt_recent > 0
+        UNION ALL SELECT 'monthly_user_churn_backfill', as_of::VARCHAR, NULL, churn_rate
+        FROM ({users_sql.monthly_user_churn("newer", "months")})
+        UNION ALL SELECT 'monthly_business_flag_backfill', as_of::VARCHAR, NULL, flagged
+        FROM ({businesses_sql.monthly_business_flags("newer", "months")}))
+    SELECT report, group_key, {_LATEST} AS anchor, rank, value
+    FROM reports WHERE {_LATEST} IS NOT NULL"""

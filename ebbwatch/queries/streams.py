@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.queries.study import Study
 from ebbwatch.sources.scratch import scratch_dir
 from ebbwatch.streaming import activity, ingest
 
 
-def review_feed_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_feed_stream_load(spark: SparkSession, data: str | Study) -> DataFrame:
     """The quality log, with one row per delivery."""
-    return ingest.FeedIngestStream(spark, data_dir, scratch_dir(spark, "store")).catch_up()
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return ingest.FeedIngestStream(spark, study.export, store).catch_up()
 
 
-def business_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_activity_stream(spark: SparkSession, data: str | Study) -> DataFrame:
     """Each business's review dates, counts and mean ratings."""
-    return activity.BusinessActivityStream(spark, data_dir, scratch_dir(spark, "store")).catch_up()
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return activity.BusinessActivityStream(spark, study.export, store, study.rules).catch_up()
 
 
-def user_churn_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_churn_label_stream(spark: SparkSession, data: str | Study) -> DataFrame:
     """Each user's review dates, number of reviews and churn label."""
-    return activity.UserLabelStream(spark, data_dir, scratch_dir(spark, "store")).catch_up()
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return activity.UserLabelStream(spark, study.export, store, study.rules).catch_up()
 
 
-def churn_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_dashboard_stream(spark: SparkSession, data: str | Study) -> DataFrame:
     """Flagged businesses by state and main category."""
-    return activity.ChurnDashboardStream(spark, data_dir, scratch_dir(spark, "store")).catch_up()
+    study, store = Study.of(spark, data), scratch_dir(spark, "store")
+    return activity.ChurnDashboardStream(spark, study.export, store, study.rules).catch_up()

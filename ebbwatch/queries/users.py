@@ -16,121 +16,129 @@ from ebbwatch.operators import (
     users,
 )
 from ebbwatch.plans.features import write_id_lists
-from ebbwatch.settings import DEFAULT_RULES
-from ebbwatch.sources.export import Export
+from ebbwatch.queries.study import Study
 from ebbwatch.sources.scratch import materialize, scratch_dir
 
 
-def user_labels_latest_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_labels_latest_anchor(spark: SparkSession, data: str | Study) -> DataFrame:
     """Churn labels against the newest review in the data."""
-    return anchors.labels_at_newest_review(Export(spark, data_dir).reviews())
+    study = Study.of(spark, data)
+    return anchors.labels_at_newest_review(study.reviews, study.rules)
 
 
-def churn_by_anchor_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_anchor_choice(spark: SparkSession, data: str | Study) -> DataFrame:
     """The user churn rate under each of four ways to choose the anchor."""
-    return anchors.churn_by_anchor(Export(spark, data_dir).reviews())
+    study = Study.of(spark, data)
+    return anchors.churn_by_anchor(study.reviews, study.rules)
 
 
-def user_static_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_static_features(spark: SparkSession, data: str | Study) -> DataFrame:
     """Social, award and tenure features of every account, whether or not it wrote a review."""
-    return users.account_features(Export(spark, data_dir).accounts())
+    study = Study.of(spark, data)
+    return users.account_features(study.accounts, study.rules)
 
 
-def user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_latest_state(spark: SparkSession, data: str | Study) -> DataFrame:
     """The time, business and state of each user's latest review."""
-    export = Export(spark, data_dir)
-    return geography.latest_state(export.reviews(), export.businesses())
+    study = Study.of(spark, data)
+    return geography.latest_state(study.reviews, study.businesses)
 
 
-def user_modal_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_modal_state(spark: SparkSession, data: str | Study) -> DataFrame:
     """The state that each user reviewed most."""
-    export = Export(spark, data_dir)
-    return geography.modal_state(export.reviews(), export.businesses()).drop("last_review_date")
+    study = Study.of(spark, data)
+    return geography.modal_state(study.reviews, study.businesses).drop("last_review_date")
 
 
-def user_snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_snapshot_features(spark: SparkSession, data: str | Study) -> DataFrame:
     """Each user's features as they stood one inactivity window before the anchor."""
-    export = Export(spark, data_dir)
-    return snapshots.snapshot_features(export.reviews(), export.accounts(), DEFAULT_RULES.cutoff)
+    study = Study.of(spark, data)
+    return snapshots.snapshot_features(study.reviews, study.accounts, study.rules.cutoff, study.rules)
 
 
-def time_based_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_based_split(spark: SparkSession, data: str | Study) -> DataFrame:
     """An earlier train and a later test snapshot, each labelled by the year that followed."""
-    export = Export(spark, data_dir)
-    return snapshots.time_split(export.reviews(), export.accounts())
+    study = Study.of(spark, data)
+    return snapshots.time_split(study.reviews, study.accounts, study.rules)
 
 
-def stratified_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_user_split(spark: SparkSession, data: str | Study) -> DataFrame:
     """Each user's place in train, validation or test. The two id lists are written as well."""
-    assigned = _assigned_users(Export(spark, data_dir))
+    assigned = _assigned_users(Study.of(spark, data))
     write_id_lists(assigned, scratch_dir(spark, "processed"))
     return assigned
 
 
-def split_balance_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance_and_weights(spark: SparkSession, data: str | Study) -> DataFrame:
     """The label balance of each split, and the class weights for training."""
-    return splits.split_balance(_assigned_users(Export(spark, data_dir)))
+    return splits.split_balance(_assigned_users(Study.of(spark, data)))
 
 
-def feature_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_summary_by_label(spark: SparkSession, data: str | Study) -> DataFrame:
     """Churned and active users compared on every model input."""
-    export = Export(spark, data_dir)
-    features = users.user_features(export.reviews(), export.accounts())
+    study = Study.of(spark, data)
+    features = users.user_features(study.reviews, study.accounts, study.rules)
     return profiling.feature_summary(features, feature_names(features.schema))
 
 
-def user_activity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_retention(spark: SparkSession, data: str | Study) -> DataFrame:
     """Whether more active users stay longer: retention at four fixed activity levels."""
-    return user_reports.activity_retention(_labels_with_review_count(Export(spark, data_dir)))
+    return user_reports.activity_retention(_labels_with_review_count(Study.of(spark, data)))
 
 
-def user_retention_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_retention_by_quartile(spark: SparkSession, data: str | Study) -> DataFrame:
     """Retention per exact quartile of the lifetime review count."""
-    return user_reports.retention_by_quartile(_labels_with_review_count(Export(spark, data_dir)))
+    return user_reports.retention_by_quartile(_labels_with_review_count(Study.of(spark, data)))
 
 
-def approx_retention_by_length_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_retention_by_length_quartile(spark: SparkSession, data: str | Study) -> DataFrame:
     """Retention per approximate quartile of the mean review length."""
-    lengths = users.user_review_lengths(Export(spark, data_dir).reviews())
+    study = Study.of(spark, data)
+    lengths = users.user_review_lengths(study.reviews, study.rules)
     return user_reports.retention_by_length_quartile(lengths)
 
 
-def user_churn_by_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_churn_by_latest_state(spark: SparkSession, data: str | Study) -> DataFrame:
     """User churn by the state of the latest review."""
-    located = users.with_churn_label(user_latest_state(spark, data_dir))
+    located = _labels_with_latest_state(Study.of(spark, data))
     return user_reports.churn_by_latest_state(located)
 
 
-def state_churn_against_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_churn_against_average(spark: SparkSession, data: str | Study) -> DataFrame:
     """Which states lose more of their users than the site does overall, and by what factor."""
-    located = users.with_churn_label(user_latest_state(spark, data_dir))
+    located = _labels_with_latest_state(Study.of(spark, data))
     return user_reports.churn_against_average(located)
 
 
-def user_churn_by_modal_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_churn_by_modal_state(spark: SparkSession, data: str | Study) -> DataFrame:
     """User churn by the most reviewed state."""
-    export = Export(spark, data_dir)
-    located = users.with_churn_label(geography.modal_state(export.reviews(), export.businesses()))
-    return user_reports.churn_by_modal_state(located)
+    study = Study.of(spark, data)
+    located = geography.modal_state(study.reviews, study.businesses)
+    return user_reports.churn_by_modal_state(users.with_churn_label(located, study.rules))
 
 
-def retention_by_state_and_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_by_state_and_activity(spark: SparkSession, data: str | Study) -> DataFrame:
     """Retention by the state of the latest review and by activity level."""
-    export = Export(spark, data_dir)
-    located = users.with_churn_label(geography.latest_state(export.reviews(), export.businesses()))
-    counted = users.with_review_count(located, export.accounts())
+    study = Study.of(spark, data)
+    counted = users.with_review_count(_labels_with_latest_state(study), study.accounts)
     return user_reports.retention_by_state_and_activity(counted)
 
 
-def monthly_user_churn_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_user_churn_backfill(spark: SparkSession, data: str | Study) -> DataFrame:
     """The user churn rate as it stood at the start of every month."""
-    return backfill.monthly_user_churn(Export(spark, data_dir).reviews())
+    study = Study.of(spark, data)
+    return backfill.monthly_user_churn(study.reviews, rules=study.rules)
 
 
-def _assigned_users(export: Export) -> DataFrame:
-    labels = users.user_labels(export.reviews()).select("user_id", "churn_label")
+def _assigned_users(study: Study) -> DataFrame:
+    labels = users.user_labels(study.reviews, study.rules).select("user_id", "churn_label")
     return splits.assign_splits(materialize(labels))
 
 
-def _labels_with_review_count(export: Export) -> DataFrame:
-    return users.with_review_count(users.user_labels(export.reviews()), export.accounts())
+def _labels_with_review_count(study: Study) -> DataFrame:
+    return users.with_review_count(users.user_labels(study.reviews, study.rules), study.accounts)
+
+
+def _labels_with_latest_state(study: Study) -> DataFrame:
+    located = geography.latest_state(study.reviews, study.businesses)
+    return users.with_churn_label(located, study.rules)

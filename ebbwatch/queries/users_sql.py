@@ -141,10 +141,16 @@ USER_CHURN_BY_MODAL_STATE = rates(
     size="users",
 )
 
-MONTHLY_USER_CHURN_BACKFILL = f"""
+
+def monthly_user_churn(reviews: str = TYPED_REVIEWS, months: str = MONTH_STARTS) -> str:
+    """Known and churned users at the start of each month."""
+    return f"""
     SELECT as_of::DATE AS as_of, count(user_id) AS users,
            count(user_id) FILTER (latest < seen.as_of - INTERVAL 365 DAY) AS churned,
            churned / nullif(users, 0) AS churn_rate
     FROM (SELECT as_of, user_id, max(date) AS latest
-          FROM {MONTH_STARTS} LEFT JOIN {TYPED_REVIEWS} ON date < as_of GROUP BY ALL) seen
+          FROM {months} LEFT JOIN {reviews} ON date < as_of GROUP BY ALL) seen
     GROUP BY seen.as_of"""
+
+
+MONTHLY_USER_CHURN_BACKFILL = monthly_user_churn()

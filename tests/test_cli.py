@@ -3,7 +3,9 @@ from __future__ import annotations
 import pytest
 
 from ebbwatch.cli import main
-from tests.support import stored_lines
+from ebbwatch.sources import schemas
+from tests import odd_export
+from tests.support import complete, stored_lines
 
 QUICK = "--max-depth 2 --max-rounds 3 --patience 1"
 
@@ -31,6 +33,7 @@ def test_from_raw_files_to_scores(run, tmp_path):
     assert stored_lines(tmp_path / "user_scores.csv")[0] == "user_id,score,prediction"
     assert "mean_impact" in run("explain " + paths)
     assert len(stored_lines(tmp_path / "feature_impact_summary.csv")) == 1 + 15
+    assert "old_score" in run("rescore --raw {raw} --model {out}/churn_model --store {out}/store")
 
 
 def test_the_anchor_can_follow_the_data(run):
@@ -38,11 +41,38 @@ def test_the_anchor_can_follow_the_data(run):
     assert run(command + "month_end") == run(command + "2031-05-31") != run(command + "2022-01-19")
 
 
+def test_a_query_follows_an_export_with_shifted_dates_and_a_renamed_field(run, tmp_path):
+    listings = [{"business_id": state, "state": state, "is_open": 1} for state in ("PA", "FL")]
+
+    def top_states(year, options=""):
+        dates = {"PA": f"{year - 2}-01-10", "FL": f"{year}-01-10"}
+        reviews = [{"business_id": state, "written": date} for state, date in dates.items()]
+        tables = {
+            "businesses": complete(schemas.BUSINESSES, *listings),
+            "reviews": complete(schemas.REVIEWS, *reviews) * 10,
+        }
+        raw = odd_export.write_json(tmp_path / str(year), tables)
+        return run(f"query top_states_by_churned --raw {raw} --field date written {options}")
+
+    expected = top_states(2022)
+    assert "PA" in expected and "FL" not in expected
+    assert top_states(2030, "--anchor latest") == expected != top_states(2030)
+    assert "PA" not in top_states(2030, "--anchor latest --inactivity-days 800")
+
+
+def test_the_history_can_be_compacted(run):
+    run("append-history --raw {raw} --store {out} --before-batch 7")
+    assert "files_stored" in run("compact-history --store {out}")
+
+
 @pytest.mark.parametrize(
     "command, column",
     [
         ("preflight --raw {raw}", "anchor_date"),
         ("audit --raw {raw}", "worst_column"),
+        ("drift --raw {raw}", "broken_lines"),
+        ("load-export --raw {raw} --output {out}", "stored_rows"),
+        ("reports --raw {raw} --output {out} --anchor day --min-history 5", "group_key"),
         ("forecast --raw {raw} --processed {out} " + QUICK, "risk_rank"),
         ("inactivity-dashboards --raw {raw} --processed {out} --inactivity-days 90", "group_key"),
         ("load-feed --raw {raw} --store {out}", "line_id"),
