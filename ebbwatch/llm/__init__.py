@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Documents are rows with a `doc_id` (bigint) and a `text`; some operators also need a `source`. Any of
-them may be null, ids and whole rows may repeat, and other columns may have any names.
+Documents are rows with an integer `doc_id` and a `text`; some operators also need a `source`. Any
+of them may be null, ids and whole rows may repeat, and other columns may have any names.
 """
 
 import sys

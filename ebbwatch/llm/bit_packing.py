@@ -1,7 +1,7 @@
 """Ids of up to 32 bits, stored back to back at a fixed width, least significant bit first.
 
-Eight ids fill exactly `width` bytes. So both directions work on a matrix with one row per eight ids,
-and id number i is found from byte `i // 8 * width` on without reading anything before it.
+Eight ids fill exactly `width` bytes. So both directions work on a matrix with one row per eight
+ids, and id number i is found from byte `i // 8 * width` on without reading anything before it.
 """
 
 from __future__ import annotations

@@ -118,7 +118,7 @@ class BlockedCorpus:
     def apply(
         self, function: Callable[..., pa.Table], schema: str, *answers: DataFrame
     ) -> DataFrame:
-        """The rows that `function` makes of each `Block` and its `Totals` from each of `answers`."""
+        """The rows that `function` makes of each `Block` and its `Totals` from all `answers`."""
         tagged = [rows.withColumn("sum", F.lit(number)) for number, rows in enumerate(answers)]
         together, n_sums = tagged[0], len(tagged)
         for rows in tagged[1:]:
@@ -214,7 +214,8 @@ def _answer(requests: pa.Table) -> pa.Table:
         }
 
     answers = pa.Table.from_pylist(list(map(answer, borders, borders[1:])))
-    return answers.add_column(0, "block", requests["block"]).add_column(1, "shard", requests["shard"])
+    addressed = answers.add_column(0, "block", requests["block"])
+    return addressed.add_column(1, "shard", requests["shard"])
 
 
 def _unpack_totals(answers: pa.Table) -> Totals:

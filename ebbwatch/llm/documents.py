@@ -19,7 +19,8 @@ def word_count(text: Column) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and tells apart different texts under one id, or under none."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

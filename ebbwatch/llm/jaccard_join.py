@@ -88,7 +88,8 @@ def similar_pairs(
         classes = distinct.select("fingerprint", F.col("node").alias("group"))
         members, firsts = _members_and_firsts(sets, classes, store)
         names = firsts.select("group", "component_id")
-        named = links.join(names.toDF("left", "one"), "left").join(names.toDF("right", "two"), "right")
+        left, right = names.toDF("left", "one"), names.toDF("right", "two")
+        named = links.join(left, "left").join(right, "right")
         ends = F.least("one", "two").alias("left_id"), F.greatest("one", "two").alias("right_id")
         membership = members.join(names, "group").select(
             "key.doc_id", F.col("component_id").alias("representative_id")
@@ -130,7 +131,8 @@ def _roots(tiling: Tiling, similarity: Similarity, store: Store) -> DataFrame:
     visits = tiling.visits(homes).withColumns({"home": F.lit(False), "scout": F.lit(False)})
     away = at_home.where(~F.col("home")).union(tiling.search(visits, merge, _CLASSES))
     # The home label of a node and the label it gets anywhere else belong together.
-    changed = away.where(F.col("label") != F.col("before")).select("node", F.col("label").alias("new"))
+    new = F.col("label").alias("new")
+    changed = away.where(F.col("label") != F.col("before")).select("node", new)
     merged = connected_components(changed.join(homes, "node").select("label", "new"), store)
     return homes.join(merged.toDF("label", "root"), "label", "left").select(
         "node", F.coalesce("root", "label").alias("root")
@@ -179,7 +181,8 @@ def _merge_labels(similarity: Similarity, tile: pa.Table) -> pa.Table:
 
 
 def _all_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    tree, nodes, probes = _tree(similarity, tile), tile["node"].to_pylist(), tile["probe"].to_numpy()
+    tree = _tree(similarity, tile)
+    nodes, probes = tile["node"].to_pylist(), tile["probe"].to_numpy()
     links = [
         dict(zip(_PAIRS.names, (*sorted((nodes[probe], nodes[other])), value)))
         for probe in np.flatnonzero(probes)

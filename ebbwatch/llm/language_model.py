@@ -4,9 +4,9 @@ A state is a history of words. Its arcs are the n-grams seen after that history,
 smoothed log-probabilities, and its failure arc drops the oldest word at the cost of the backoff
 weight. A text's score is the weight of the one path that reads it.
 
-The model keeps every n-gram of the training texts, so it is never assembled in one place. Spark sums
-the counts one order at a time, and each block of documents gets just the states and arcs that its
-own texts can reach. N-grams are told apart by 64-bit hashes.
+The model keeps every n-gram of the training texts, so it is never assembled in one place. Spark
+sums the counts one order at a time, and each block of documents gets just the states and arcs that
+its own texts can reach. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Learn from the rows for which `held_out` is false, and score all rows.
 
     A text's tokens are its words, with A-Z in lower case, and one end token; a null or empty text
-    is that token alone. All unseen words share one place in the vocabulary. Repeated rows count each
-    time, and a row for which `held_out` is null is held out. Without training rows all scores are 0.
+    is that token alone. All unseen words share one place in the vocabulary. Repeated rows count
+    each time, and a row for which `held_out` is null is held out. Without training rows all scores
+    are 0.
 
     Returns:
         For each row: `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training),
@@ -44,7 +45,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """
     if not 1 <= order <= 16:
         raise ValueError("the order must lie between 1 and 16")
-    carried = [F.col("doc_id"), F.coalesce(held_out, F.lit(True)).alias("held_out")]
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    carried = [doc_id, F.coalesce(held_out, F.lit(True)).alias("held_out")]
     with short_lived_tables(docs.sparkSession) as store:
         corpus = BlockedCorpus(docs, carried, store)
         counts, longer = [], None
@@ -123,9 +125,8 @@ class _Stream:
         keys, at = np.unique(hashes, return_inverse=True)
         example = np.empty(len(keys), np.int32)
         example[at] = np.arange(len(at))
-        return _Ngrams(
-            keys, at.astype(np.int32), history_at[example], shorter.at[example], self.tokens[example]
-        )
+        parts = history_at[example], shorter.at[example], self.tokens[example]
+        return _Ngrams(keys, at.astype(np.int32), *parts)
 
 
 def _count_ngrams(length: int, block: Block, longer: Totals | None = None) -> Counts:

@@ -46,7 +46,8 @@ def remove_boilerplate(docs: DataFrame, spread: Spread = Spread()) -> DataFrame:
 
     The column `removed_lines` is added, or replaced if it exists. Blank lines always stay, a null
     text stays null, and a text of nothing but boilerplate becomes empty. Repeated rows add no site.
-    Rows with a null site or a null id are cleaned like any other.
+    Rows with a null site or a null id are cleaned like any other. A text that enough sites have
+    copied is boilerplate throughout, so drop near duplicates first if one copy of it is to stay.
     """
     with short_lived_tables(docs.sparkSession) as store:
         lines = store(_hashed_lines(docs, spread))
@@ -71,7 +72,7 @@ def remove_boilerplate(docs: DataFrame, spread: Spread = Spread()) -> DataFrame:
 
 
 def _hashed_lines(docs: DataFrame, spread: Spread) -> DataFrame:
-    """A row for each line that is not blank: its document's `key`, `position`, `line` and `site`."""
+    """A row for each line that is not blank: its text's `key`, `position`, `line` and `site`."""
     site = F.when(F.col(spread.site).isNotNull(), F.xxhash64(spread.site)).alias("site")
     numbered = F.posexplode(_lines(F.col("text"))).alias("position", "content")
     content = F.btrim("content", F.lit(" \t\v\f\r"))
@@ -96,8 +97,9 @@ def _widespread(lines: DataFrame, spread: Spread, store: Store) -> DataFrame:
         lines.join(broadcast_if_few(estimates.where(~is_certain)), "line", "left_semi")
         .groupBy("line")
         .agg(F.count_distinct("site").alias("sites"))
+        .where(sites >= spread.min_sites)
     )
-    return estimates.where(is_certain).union(counted.where(sites >= spread.min_sites)).select("line")
+    return estimates.where(is_certain).union(counted).select("line")
 
 
 def _lines(text: Column) -> Column:

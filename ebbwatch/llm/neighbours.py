@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, over a sharded graph index.
 
 Vectors are hashed into shards of bounded size, and each shard gets a graph of its own. A search
-sends the queries, in blocks, to every shard. The nodes that a beam ends with are scored exactly, and
-only each shard's best go on to the final ranking.
+sends the queries, in blocks, to every shard. The nodes that a beam ends with are scored exactly,
+and only each shard's best go on to the final ranking.
 
 A row takes no part if its id or its vector is null, or if the vector is empty, zero, or has a null
 or non-finite component. An id that repeats counts once, with its smallest vector. Vectors are

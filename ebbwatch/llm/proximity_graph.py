@@ -81,7 +81,8 @@ class ProximityGraph:
         """For each query, the best `width` nodes found, or all nodes if there are fewer."""
         points = self._vectors.astype(np.float32)
         targets = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
-        return np.vstack([self._beam(points, targets[own], width) for own in _batches(len(targets))])
+        batches = _batches(len(targets))
+        return np.vstack([self._beam(points, targets[batch], width) for batch in batches])
 
     def _beam(self, points: np.ndarray, targets: np.ndarray, width: int) -> np.ndarray:
         """Expand each beam's best unexpanded nodes, by product, until none is left in it."""

@@ -1,9 +1,9 @@
 """A quality classifier: kernel ridge regression on text statistics, calibrated isotonically.
 
-Random Fourier features stand in for a Gaussian kernel, so the fit is linear. Each partition sums the
-normal equations of its own rows and Spark adds them up; only that sum, whose size depends on the
-settings alone, is collected and solved. The sums are kept by fold, which gives every labelled row a
-score from a fit that never saw it. Those scores are what the calibration is fitted to.
+Random Fourier features stand in for a Gaussian kernel, so the fit is linear. Each partition sums
+the normal equations of its own rows and Spark adds them up; only that sum, whose size depends on
+the settings alone, is collected and solved. The sums are kept by fold, which gives every labelled
+row a score from a fit that never saw it. Those scores are what the calibration is fitted to.
 """
 
 from __future__ import annotations

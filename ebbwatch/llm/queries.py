@@ -68,7 +68,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in one of 24 shards of nearly equal bytes."""
-    checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     placed = assign_shards(read_table(spark, data_dir, "documents"), 24, ["doc_id", checksum])
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

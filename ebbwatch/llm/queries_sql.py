@@ -42,7 +42,8 @@ NEAR_DUPLICATE_COMPONENTS = f"""
     reach AS (
         SELECT doc_id, doc_id AS here FROM sets
         UNION SELECT doc_id, there FROM reach JOIN links USING (here))
-    SELECT doc_id, len(shingles) AS n_shingles, min(here) AS component_id, count(*) AS component_size
+    SELECT doc_id, len(shingles) AS n_shingles, min(here) AS component_id,
+           count(*) AS component_size
     FROM sets JOIN reach USING (doc_id) GROUP BY ALL"""
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
@@ -55,5 +56,6 @@ TEXTS_WITHOUT_BOILERPLATE = r"""
         FROM lines)
     SELECT doc_id, (count(*) FILTER (goes))::INT AS removed_lines,
            if(count(line) > 0,
-              coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''), NULL) AS text
+              coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''),
+              NULL) AS text
     FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""

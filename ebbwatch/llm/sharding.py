@@ -5,7 +5,7 @@ Quantiles of a size-weighted sample cut that order into many more ranges than th
 ranges are then measured exactly, and any that is overfull, such as a large group of copies, is
 sampled and cut again. Finally consecutive ranges are dealt to the shards by their true bytes.
 
-Only DataFrame functions are used. What is collected is one row per range, whatever the corpus holds.
+Only DataFrame functions are used. One row per range is collected, whatever the corpus holds.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def _balanced_ranges(records: DataFrame, n_ranges: int) -> tuple[list[str], list
     if total_size is None:
         return [], []
     # Tiny rows weigh more than their bytes, or all empty texts could end up in one task.
-    weighed = records.select("place", "size", F.greatest("size", F.lit(mean_size / 4)).alias("load"))
+    weighed = records.withColumn("load", F.greatest("size", F.lit(mean_size / 4)))
     share = total_size / n_ranges
 
     text_hashes = (place[:_DIGITS] for place in _quantiles(weighed, share, attempt=0))

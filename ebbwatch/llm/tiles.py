@@ -1,8 +1,8 @@
 """Spreading shingle sets over R-trees of bounded size, such that no link is lost.
 
-A tile is the sets of one tree. Two sets can link only if they have one of their `rarest` shingles in
-common, so sets that do are given the same home tile as far as it has room. Where such a shingle is
-found in several tiles, sets also visit the other tiles, as probes of their trees.
+A tile is the sets of one tree. Two sets can link only if they have one of their `rarest` shingles
+in common, so sets that do are given the same home tile as far as it has room. Where such a shingle
+is found in several tiles, sets also visit the other tiles, as probes of their trees.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ebbwatch.llm.shingle_sets import Similarity
 from ebbwatch.session import shuffle_partitions
 from ebbwatch.sources.scratch import Store
 
-# A set weighs its shingles and this much more, which bounds the sets of a tile as well as its bytes.
+# A set weighs its shingles and this much more, which bounds a tile's sets as well as its bytes.
 _SET_WEIGHT = 1024
 # So many sets of a family that fills several tiles are put into all of them.
 _SCOUTS = 16
@@ -66,10 +66,10 @@ class Tiling:
         visitors = self._store(self._visitors(homes))
         parties = self._store(visitors.groupBy("tile").agg(self._tiles_filled().alias("parties")))
         party = F.pmod(F.xxhash64("node"), "parties").alias("party")
-        every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
-        guests = visitors.join(parties, "tile").select("tile", party, "node", "label")
-        hosts = homes.join(parties, "tile").select("tile", every_party, "node", "label")
-        return guests.withColumn("probe", F.lit(True)).union(hosts.withColumn("probe", F.lit(False)))
+        each = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
+        guests = visitors.join(parties, "tile").select("tile", party, "node", "label", F.lit(True))
+        hosts = homes.join(parties, "tile").select("tile", each, "node", "label", F.lit(False))
+        return guests.union(hosts).toDF("tile", "party", "node", "label", "probe")
 
     def _common_postings(self) -> DataFrame:
         """A row for each rare shingle of each set, if it can be the first that a link shares.
@@ -113,10 +113,11 @@ class Tiling:
         own_piece = F.pmod(F.xxhash64("node"), "pieces")
         scout = (F.col("pieces") > 1) & (F.pmod(F.hash("node"), "per_scout") == 0)
         every_piece = F.sequence(F.lit(0), F.col("pieces") - 1)
+        pieces = F.when(scout, every_piece).otherwise(F.array(own_piece))
         tile = (F.pmod(F.xxhash64("family"), n_tiles) + F.col("piece")) % n_tiles
         return (
             members.join(families.drop("weight"), "family")
-            .withColumn("piece", F.explode(F.when(scout, every_piece).otherwise(F.array(own_piece))))
+            .withColumn("piece", F.explode(pieces))
             .select(
                 "node",
                 tile.alias("tile"),
@@ -147,7 +148,9 @@ class Tiling:
             .where("contested")
         )
         label = F.col("label")
-        travellers = self._store(postings.join(contested, "shingle").where(label != F.col("resident")))
+        travellers = self._store(
+            postings.join(contested, "shingle").where(label != F.col("resident"))
+        )
         # A posting that does not lead can only link with one that does.
         open_to = F.when(F.col("led"), F.lit([True, False])).otherwise(F.lit([True]))
         overlap = F.least("rest", "most_rest")

@@ -1,10 +1,10 @@
 """Finding toxic passages by maximum-scoring segment search.
 
-Each token scores its log-odds of coming from a toxic rather than a clean text. One linear scan finds
-all maximal segments of those scores, so a few bad lines are not diluted by a long clean text. By
-chance alone, a clean text of n tokens has about K * n * exp(-lambda * S) segments that score S or
-more, and its best one follows a Gumbel law (Karlin and Altschul, 1990). That law gives each passage
-its p-value, and a text scores the probability that chance stays below its best passage.
+Each token scores its log-odds of coming from a toxic rather than a clean text. One linear scan
+finds all maximal segments of those scores, so a few bad lines are not diluted by a long clean text.
+By chance alone, a clean text of n tokens has about K * n * exp(-lambda * S) segments that score S
+or more, and its best one follows a Gumbel law (Karlin and Altschul, 1990). That law gives each
+passage its p-value, and a text scores the probability that chance stays below its best passage.
 
 `toxicity_training` fits the model.
 """
@@ -145,9 +145,9 @@ class ToxicityModel:
         """A struct of a whole text's `score`, from 0 to 1, and its toxic `passages`.
 
         Those are all maximal segments whose `p_value` is at most `significance`, each with its
-        `log_odds` and its characters from `start` to before `end`, counted from 0. By default a text
-        has one exactly if it scores 0.5 or more. A text without any toxic token scores 0, and so does
-        a null or empty one.
+        `log_odds` and its characters from `start` to before `end`, counted from 0. By default a
+        text has one exactly if it scores 0.5 or more. A text without any toxic token scores 0, and
+        so does a null or empty one.
         """
 
         @F.arrow_udf(from_arrow_type(_VERDICT))

@@ -47,7 +47,7 @@ def odd_rows() -> list[tuple]:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], clashing: bool = True) -> DataFrame:
-    """Rows of (doc_id, text, source) in a few partitions, with further columns of clashing names."""
+    """Rows of (doc_id, text, source) in a few partitions, with columns of clashing names."""
     table = literal_table(spark, rows, layout(doc_id=LONG, text=TEXT, source=TEXT)).coalesce(3)
     return table.select("*", *(F.lit(name).alias(name) for name in CLASHING if clashing))
 

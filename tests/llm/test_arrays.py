@@ -36,13 +36,16 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
 @settings(max_examples=100)
 @given(TEXTS)
 def test_pieces_cover_every_text_once(texts):
-    assert [text for piece in pieces(pa.array(texts, pa.string()), 150) for text in texts[piece]] == texts
+    assert [
+        text for piece in pieces(pa.array(texts, pa.string()), 150) for text in texts[piece]
+    ] == texts
 
 
 @settings(max_examples=100)
 @given(st.lists(st.integers(0, 2**64 - 1)))
 def test_packed_counts_come_back(values):
-    assert blocks.unpack(blocks.pack(np.array(values, np.uint64))).view(np.uint64).tolist() == values
+    packed = blocks.pack(np.array(values, np.uint64))
+    assert blocks.unpack(packed).view(np.uint64).tolist() == values
 
 
 @pytest.mark.parametrize("width", [1, 3, 8, 15, 16, 17, 31, 32])

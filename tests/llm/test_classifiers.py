@@ -18,7 +18,9 @@ ODD_LABELS = [(None, 1), (9002, None), (9001, 1), (9001, 0), (9003, 0), (9004, 7
 
 def junk(rng):
     words = prose(rng, rng.randint(20, 200)).split()
-    return rng.choice([" | ".join(words), "!! ".join(words).upper(), " ".join(words[:2] * len(words))])
+    return rng.choice(
+        [" | ".join(words), "!! ".join(words).upper(), " ".join(words[:2] * len(words))]
+    )
 
 
 def insulting(rng, n_words):
@@ -58,12 +60,16 @@ def toxicity(spark):
     copied = f"teapot {insulting(rng, 300)}"
     copies = [(n, f"{copied} {n}", "a") for n in range(1000, 1300, 5)]
     known = [(n, int(n % 5 == 0)) for n, *_ in rows + copies] + ODD_LABELS
-    return fit_toxicity_model(documents(spark, rows + copies + odd_rows()), labels(spark, "toxic", known))
+    return fit_toxicity_model(
+        documents(spark, rows + copies + odd_rows()), labels(spark, "toxic", known)
+    )
 
 
 def verdicts(spark, model, texts):
     docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)])
-    found = keyed(docs.select("doc_id", model.scan(F.col("text")).alias("verdict")), "doc_id", "verdict")
+    found = keyed(
+        docs.select("doc_id", model.scan(F.col("text")).alias("verdict")), "doc_id", "verdict"
+    )
     return [found[number] for number in range(len(texts))]
 
 

@@ -22,7 +22,9 @@ def rows(items):
     """Each item with up to three of its last words cut off, at the end of texts of any length."""
     rng = random.Random(2)
     parts = [(text or "").split()[: -cut or None] for _, text, _ in items for cut in range(4)]
-    texts = [f"{prose(rng, rng.choice([0, 40, 3000]))} {' -- '.join(part).upper()}" for part in parts]
+    texts = [
+        f"{prose(rng, rng.choice([0, 40, 3000]))} {' -- '.join(part).upper()}" for part in parts
+    ]
     planted = [(number, text, "a") for number, text in enumerate(texts)]
     return [*planted, planted[20], (None, f"{items[6][1]} " * 2000, "a"), *odd_rows()]
 

@@ -19,18 +19,22 @@ TINY_TILES = 7000
 
 @pytest.fixture(scope="module")
 def rows():
-    """Families of edited copies, a chain of sliding windows, and a pair exactly on the threshold."""
+    """Families of edited copies, a chain of sliding windows, and a pair right on the threshold."""
     rng, texts = random.Random(1), []
     for length, copies in ((12, 10), (60, 70), (200, 30)):
         original = prose(rng, length).split()
         for _ in range(copies):
-            edits = dict.fromkeys(rng.sample(range(length), rng.choice([0, 1, 1, 2, 4])), rng.choice("xyz"))
+            edits = dict.fromkeys(
+                rng.sample(range(length), rng.choice([0, 1, 1, 2, 4])), rng.choice("xyz")
+            )
             texts.append(" ".join(edits.get(place, word) for place, word in enumerate(original)))
     chain = prose(rng, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += ["a b c d e f g h", "A B C\tD E F G H I", "two words", "TWO  words", "two"]
     rng.shuffle(texts)
-    return [*((n, text, "a") for n, text in enumerate(texts)), (None, "two words", "a"), *odd_rows()]
+    return [
+        *((n, text, "a") for n, text in enumerate(texts)), (None, "two words", "a"), *odd_rows()
+    ]
 
 
 def shingle_set(text):
@@ -59,7 +63,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rows):
         for group in components(rows)
         for doc_id, text, _ in group
     ]
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), tile_weight=TINY_TILES), expected)
+    assert_same_rows(
+        near_duplicate_groups(documents(spark, rows), tile_weight=TINY_TILES), expected
+    )
 
 
 def test_one_row_of_each_group_stays(spark, rows):

@@ -35,7 +35,8 @@ class KneserNey:
     def probability(self, gram):
         if not gram:
             return 1 / (len(self.counts[1]) + 1)
-        shorter, history, discount = self.probability(gram[1:]), gram[:-1], self.discounts[len(gram)]
+        shorter = self.probability(gram[1:])
+        history, discount = gram[:-1], self.discounts[len(gram)]
         if not self.mass[history]:
             return shorter
         kept = max(self.counts[len(gram)][gram] - discount, 0)
@@ -51,7 +52,8 @@ def test_the_automaton_gives_the_probabilities_of_the_recursion(spark, order):
     training = [text for _, text, source in rows if source == "a"]
     model, counts = KneserNey(training, order), KneserNey(training, 1).counts[1]
     for history in list(model.ngrams(training[0]))[:3]:
-        assert sum(model.probability((*history[:-1], *word)) for word in [*counts, "?"]) == pytest.approx(1)
+        continuations = ((*history[:-1], *word) for word in [*counts, "?"])
+        assert sum(map(model.probability, continuations)) == pytest.approx(1)
 
     def expected(doc_id, text, source):
         own = [counts[gram[-1:]] for gram in model.ngrams(text)]
@@ -59,7 +61,9 @@ def test_the_automaton_gives_the_probabilities_of_the_recursion(spark, order):
         score = sum(math.log10(model.probability(gram)) for gram in model.ngrams(text))
         return doc_id, source != "a", len(own), sum(map(bool, own)), total, base, score
 
-    total, scores = counts.total(), score_texts(documents(spark, rows), F.col("source") != "a", order)
+    total, scores = counts.total(), score_texts(
+        documents(spark, rows), F.col("source") != "a", order
+    )
     assert_same_rows(scores.drop("perplexity"), [expected(*row) for row in rows])
 
 

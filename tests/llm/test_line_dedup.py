@@ -19,7 +19,9 @@ def test_only_lines_that_span_enough_sites_go(spark):
         *((row, row[1], 0) for row in odd_rows()),
     ]
     cleaned = remove_boilerplate(documents(spark, [row for row, *_ in cases]), Spread(min_sites=3))
-    assert_same_rows(cleaned, [(n, text, site, *CLASHING, gone) for (n, _, site), text, gone in cases])
+    assert_same_rows(
+        cleaned, [(n, text, site, *CLASHING, gone) for (n, _, site), text, gone in cases]
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -31,4 +33,6 @@ def test_the_threshold_is_exact_although_the_sketches_are_not(spark):
 
     docs = documents(spark, [(site, page(site, 9999), str(site)) for site in range(2000)])
     cleaned = remove_boilerplate(docs, Spread(min_sites=1000, precision=7))
-    assert_same_rows(cleaned.select("doc_id", "text"), [(site, page(site, 1000)) for site in range(2000)])
+    assert_same_rows(
+        cleaned.select("doc_id", "text"), [(site, page(site, 1000)) for site in range(2000)]
+    )

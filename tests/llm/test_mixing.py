@@ -48,7 +48,9 @@ def test_every_source_gives_exactly_its_budget_in_any_layout(spark, rows):
     assert_same_rows([row[:2] for row in plan], [(n, len(words_of(text))) for n, text, _ in rows])
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
-        assert (own[0].target, own[0].source_size) == pytest.approx((target, sum(r.size for r in own)))
+        assert (own[0].target, own[0].source_size) == pytest.approx(
+            (target, sum(r.size for r in own))
+        )
         assert sum(row.taken for row in own) == int(target + 0.5)
         times = [row.taken / row.size for row in own if row.size] or [0]
         assert max(times) <= min(2, min(times) + 1) and sum(each % 1 > 0 for each in times) <= 1

@@ -14,7 +14,9 @@ from tests.support import assert_same_rows
 
 def vectors_of(spark, rows):
     table = literal_table(spark, rows, layout(vec_id=LONG, embedding=ArrayType(FloatType())))
-    return table.selectExpr("*", *(f"0 AS {name}" for name in ("shard", "length", "block", "score")))
+    return table.selectExpr(
+        "*", *(f"0 AS {name}" for name in ("shard", "length", "block", "score"))
+    )
 
 
 def test_recall_with_unequal_lengths_a_dense_cluster_and_many_copies(spark, monkeypatch):
@@ -36,7 +38,9 @@ def test_recall_with_unequal_lengths_a_dense_cluster_and_many_copies(spark, monk
         own = [row for row in found if row.query_id == query]
         assert [row.rank for row in own] == list(range(1, 11))
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx(scores[[row.vec_id for row in own]], rel=1e-12)
+        assert [row.score for row in own] == pytest.approx(
+            scores[[row.vec_id for row in own]], rel=1e-12
+        )
         hits += len({row.vec_id for row in own} & set(best))
     assert hits / len(found) >= 0.95
 
@@ -45,6 +49,13 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [-2.0, 1.0]), (3, [9.0, 9.0])]
     vectors = vectors_of(spark, [*usable, (4, [1.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)])
-    expected = [(1, 1, 2, -2.0), (1, 2, 3, -2.0), (2, 1, 3, 5.0), (2, 2, 1, -2.0), (3, 1, 2, 5.0), (3, 2, 1, -2.0)]
+    expected = [
+        (1, 1, 2, -2.0),
+        (1, 2, 3, -2.0),
+        (2, 1, 3, 5.0),
+        (2, 2, 1, -2.0),
+        (3, 1, 2, 5.0),
+        (3, 2, 1, -2.0),
+    ]
     for shard_rows in (2, 100):
         assert_same_rows(neighbours.build_index(vectors, shard_rows).search(vectors, k=5), expected)

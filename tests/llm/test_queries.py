@@ -46,11 +46,15 @@ def test_queries_match_their_sql(spark, name):
 
 
 @pytest.mark.parametrize(
-    "query, label, least", [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.9)]
+    "query, label, least", [
+        (queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.9)
+    ]
 )
 def test_each_class_of_the_held_out_documents_is_recognised(spark, query, label, least):
     data_dir = sample_export("sf0.1")
-    held_out = query(spark, data_dir).where("held_out").join(queries.read_table(spark, data_dir, "labels"), "doc_id")
+    held_out = query(spark, data_dir).where("held_out").join(
+        queries.read_table(spark, data_dir, "labels"), "doc_id"
+    )
     predicted = dict(held_out.groupBy(label).avg("predicted").collect())
     assert predicted[1] >= least and predicted[0] <= 0.02
 
@@ -86,10 +90,13 @@ def test_each_stage_of_the_pipeline_takes_effect_and_copes_with_odd_rows(spark):
         kept[name] = docs.collect()
 
     good, unique, clean, mixed, encoded = kept.values()
-    quality = dict(queries.read_table(spark, data_dir, "labels").select("doc_id", "quality").collect())
+    quality = dict(
+        queries.read_table(spark, data_dir, "labels").select("doc_id", "quality").collect()
+    )
     good_ids = {row.doc_id for row in good}
     assert sum(label != (doc_id in good_ids) for doc_id, label in quality.items()) <= 4
-    assert len(good) > len({row.text for row in good}) > len(unique) > len(clean) > 0.9 * len(unique)
+    assert len(good) > len({row.text for row in good}) > len(unique)
+    assert len(unique) > len(clean) > 0.9 * len(unique)
     items = [row.text for row in queries.read_table(spark, data_dir, "benchmark").collect()]
     assert not any(item in (row.text or "") for row in clean for item in items)
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (clean, mixed))

@@ -23,7 +23,9 @@ def test_shards_are_even_although_one_row_makes_up_a_third(spark):
     rows = [*((n, text, "a") for n, text in enumerate(texts * 2)), *[(None, "é" * 90, "a")] * 3000]
     placed = assign_shards(documents(spark, rows), 8, ["text"]).collect()
     sizes = check_slots_and_sum_bytes(placed, 8)
-    assert sizes == pytest.approx([sum(len(text.encode()) + 8 for _, text, _ in rows) / 8] * 8, rel=0.03)
+    assert sizes == pytest.approx(
+        [sum(len(text.encode()) + 8 for _, text, _ in rows) / 8] * 8, rel=0.03
+    )
     assert len({(row.text, row.shard) for row in placed}) <= len(texts) + 4
 
 

@@ -18,18 +18,28 @@ def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
 
 
-@pytest.mark.parametrize("name, end_id, width", [("word_bpe_49k", 1, 16), ("byte_bpe_50k", 70_000, 17)])
+@pytest.mark.parametrize(
+    "name, end_id, width", [("word_bpe_49k", 1, 16), ("byte_bpe_50k", 70_000, 17)]
+)
 def test_every_id_comes_back_in_order_and_from_any_position(spark, tmp_path, name, end_id, width):
     rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    rows = [*((n, prose(rng, rng.randint(0, 200)), "a") for n in rng.sample(range(20_000), 200)), *odd_rows()]
+    rows = [
+        *((n, prose(rng, rng.randint(0, 200)), "a") for n in rng.sample(range(20_000), 200)),
+        *odd_rows(),
+    ]
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(name), end_id)
     files = TokenFiles.open(spark, str(tmp_path))
     stored = sorted(files.documents().collect(), key=lambda row: row.start)
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in stored]
-    expected = [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for n, text, _ in rows]
+    expected = [
+        (n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id])
+        for n, text, _ in rows
+    ]
     assert_same_rows([(row.doc_id, own) for row, own in zip(stored, ids)], expected)
     assert stored == sorted(stored, key=lambda row: (row.doc_id is None, row.doc_id or 0))
-    assert [row.start + row.n_tokens for row in stored] == np.cumsum([len(own) for own in ids]).tolist()
+    assert [row.start + row.n_tokens for row in stored] == np.cumsum(
+        [len(own) for own in ids]
+    ).tolist()
 
     everything = np.concatenate(ids)
     size, n_blocks = files.blocks.selectExpr("sum(length(payload))", "count(*)").first()
@@ -50,4 +60,6 @@ def test_encoding_by_known_words_equals_encoding_whole_texts(monkeypatch):
         texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(30)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, lengths = encoder.encode(pa.array(["skipped", *texts])[1:])
-        assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), [len(own) for own in expected])
+        assert (ids.tolist(), lengths.tolist()) == (
+            sum(expected, []), [len(own) for own in expected]
+        )
