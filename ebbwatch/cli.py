@@ -104,7 +104,9 @@ def build_parser() -> ArgumentParser:
     train = add("train", _train, ["processed", "models"], shares, boosting)
     train.add_argument("--compact", **compact)
     train.add_argument("--refit", action="store_true", help="learn from the validation users too")
-    train.add_argument("--rate-train", action="store_true", help="rate each round on train users too")
+    train.add_argument(
+        "--rate-train", action="store_true", help="rate each round on train users too"
+    )
 
     score, explain = add("score", _score, ["output"]), add("explain", _explain, ["output"])
     rescore = add("rescore", _rescore, ["raw", "store"], rules)
@@ -157,7 +159,9 @@ def _add_common_options(command: ArgumentParser, folders: Sequence[str]) -> None
             help="the export's own name for a declared field",
         )
         absent = "a declared field that the export may lack"
-        command.add_argument("--optional", action="append", default=[], metavar="FIELD", help=absent)
+        command.add_argument(
+            "--optional", action="append", default=[], metavar="FIELD", help=absent
+        )
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     command.add_argument("--show", type=int, default=20, help="how many rows to show (default 20)")
 
@@ -171,7 +175,8 @@ def _add_settings(command: ArgumentParser, settings: Sequence[Settings]) -> None
             hint = f"a date, or from the newest review: {kinds} (default {default.date()})"
             command.add_argument("--anchor", dest="anchor_choice", metavar="ANCHOR", help=hint)
         else:
-            option, kind = f"--{name.replace('_', '-')}", float if default is None else type(default)
+            option = f"--{name.replace('_', '-')}"
+            kind = float if default is None else type(default)
             command.add_argument(option, type=kind, help=f"default {default}")
 
 

@@ -57,7 +57,7 @@ class ChurnModel:
         return reached.withColumn("_leaves", F.col(_OUTPUT).cast("array<int>")).drop(_OUTPUT)
 
     def with_margin(self, users: DataFrame) -> DataFrame:
-        """Add `_margin`, the weighted sum of the trees' outputs, which ranks users as `score` does."""
+        """Add `_margin`, the trees' weighted sum, which ranks users as `score` does."""
         summed = self._apply(users, self._trees_giving(margins=_OUTPUT))
         return summed.withColumn("_margin", F.col(_OUTPUT)[1]).drop(_OUTPUT)
 

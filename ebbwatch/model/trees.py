@@ -57,7 +57,8 @@ def with_leaf_values(model: ChurnModel, users: DataFrame) -> DataFrame:
             leaves.append((tree, leaf, scale * value, scale * root.value, scaled))
     leaf_table = F.broadcast(literal_table(spark, leaves, _LEAVES))
     visits = F.posexplode("_leaves").alias("tree", "leaf")
-    return model.with_leaves(users).select(*users.columns, visits).join(leaf_table, ["tree", "leaf"])
+    reached = model.with_leaves(users).select(*users.columns, visits)
+    return reached.join(leaf_table, ["tree", "leaf"])
 
 
 class StagedScores:
@@ -82,7 +83,9 @@ class StagedScores:
             users = self.model.first_rounds(after).with_margin(self._users)
         else:
             users = self._users.withColumn("_margin", F.lit(0.0))
-        values = F.from_json(F.lit(json.dumps(self._leaf_values[after:last])), "array<array<double>>")
+        # As one string, the values reach the planner in one call, and it parses them once.
+        listed = F.lit(json.dumps(self._leaf_values[after:last]))
+        values = F.from_json(listed, "array<array<double>>")
         steps = F.zip_with(values, "_leaves", lambda of_tree, leaf: F.get(of_tree, leaf))
 
         def extend(sums: Column, step: Column) -> Column:

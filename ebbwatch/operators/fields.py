@@ -81,7 +81,8 @@ def previews(export: Export, tables: Sequence[str] = ALL_TABLES, count: int = 3)
     def records(table: str) -> DataFrame:
         if export.is_json(table):
             return export.lines(table).where(json_lines.is_whole_line())
-        return export.as_stored(table).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        return export.as_stored(table).select(record)
 
     rows = [(table, row[0]) for table in tables for row in records(table).take(count)]
     return literal_table(export.spark, rows, layout(table_name=TEXT, record=TEXT))
@@ -97,10 +98,11 @@ def _table_profile(export: Export, table: str) -> DataFrame:
     else:
         counts = _column_counts(export.as_stored(table))
 
-    has_value, of_lines, is_whole = F.col("kind") != "null", F.col("field").isNull(), F.col("is_whole")
+    has_value, is_whole = F.col("kind") != "null", F.col("is_whole")
+    kinds, of_lines = F.collect_set(F.when(has_value, F.col("kind"))), F.col("field").isNull()
     per_field = stack([counts, declared]).groupBy("field").agg(
         F.max("name").alias("name"),
-        F.array_join(F.sort_array(F.collect_set(F.when(has_value, F.col("kind")))), ",").alias("kinds"),
+        F.array_join(F.sort_array(kinds), ",").alias("kinds"),
         total(F.when(has_value, F.col("count"))).alias("filled"),
         (F.min("place") + 1).alias("position"),
         F.coalesce(F.max("stored_as"), F.max("read_as")).alias("data_type"),
@@ -109,7 +111,9 @@ def _table_profile(export: Export, table: str) -> DataFrame:
     )
     status = F.when(F.col("position").isNull(), MISSING).when(F.col("name").isNull(), UNEXPECTED)
     # Only the row without a field has counted the lines.
-    line_counts = {name: F.sum(name).over(Window.partitionBy()) for name in ("records", "broken_lines")}
+    line_counts = {
+        name: F.sum(name).over(Window.partitionBy()) for name in ("records", "broken_lines")
+    }
     return (
         per_field.withColumns(line_counts)
         .where(~of_lines)
@@ -131,28 +135,31 @@ def _table_profile(export: Export, table: str) -> DataFrame:
 def _json_counts(lines: DataFrame, doubles: Sequence[str]) -> DataFrame:
     is_nan = F.col("is_nan") & (F.col("field").isin(doubles) | (F.col("kind") == "number"))
     return json_lines.field_counts(lines, options=json_lines.EXPORT_JSON).withColumns(
-        {"kind": F.when(is_nan, "null").otherwise(F.col("kind")), "stored_as": F.lit(None).cast(TEXT)}
+        {
+            "kind": F.when(is_nan, "null").otherwise(F.col("kind")),
+            "stored_as": F.lit(None).cast(TEXT),
+        }
     )
 
 
 def _column_counts(rows: DataFrame) -> DataFrame:
     """What `json_lines.field_counts` gives for lines, for the columns of a table."""
 
-    def counted(place: int, field: T.StructField | None, count: Column) -> Column:
-        kinds = (name for name, types in _KINDS.items() if field and isinstance(field.dataType, types))
-        return F.struct(
-            F.lit(place).alias("place"),
-            F.lit(field and field.name).cast(TEXT).alias("field"),
-            F.lit(next(kinds, "null")).alias("kind"),
-            F.lit(field and field.dataType.typeName()).cast(TEXT).alias("stored_as"),
-            F.lit(True).alias("is_whole"),
-            count.alias("count"),
-        )
-
-    def filled(place: int, field: T.StructField) -> Column:
-        value = F.col(f"column_{place}")
-        return counted(place, field, F.count(nan_as_null(value) if field.dataType == DOUBLE else value))
+    def summary(place: int, field: T.StructField) -> Column:
+        value, data_type = F.col(f"column_{place}"), field.dataType
+        kind = next(name for name, types in _KINDS.items() if isinstance(data_type, types))
+        filled = F.count(nan_as_null(value) if data_type == DOUBLE else value)
+        return _count_row(place, field.name, kind, data_type.typeName(), filled)
 
     numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
-    columns = (filled(place, field) for place, field in enumerate(rows.schema))
-    return summary_rows(numbered, [counted(-1, None, F.count("*")), *columns])
+    columns = (summary(place, field) for place, field in enumerate(rows.schema))
+    counts = summary_rows(numbered, [_count_row(-1, None, "null", None, F.count("*")), *columns])
+    return counts.withColumn("is_whole", F.lit(True))
+
+
+def _count_row(
+    place: int, field: str | None, kind: str, stored_as: str | None, count: Column
+) -> Column:
+    known = {"place": place, "field": field, "kind": kind, "stored_as": stored_as}
+    literals = (F.lit(value).alias(name) for name, value in known.items())
+    return F.struct(*literals, count.alias("count"))

@@ -22,8 +22,8 @@ from ebbwatch.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, lay
 # `first_label` is the label at the first anchor; a user who came later has none.
 USER_STATUS = layout(user_id=TEXT, last_review_date=TIME, first_label=INT, churn_label=INT)
 
-# `recent_days` holds the reviews of the recent window by day, so that old days can leave it. Without
-# new reviews, the row stays as it is for every anchor up to `settled_until`.
+# `recent_days` holds the reviews of the recent window by day, so that old days can leave it.
+# Without new reviews, the row stays as it is for every anchor up to `settled_until`.
 BUSINESS_STATUS = layout(
     business_id=TEXT,
     listed=BOOLEAN,
@@ -154,7 +154,9 @@ def changed_business_status(
 
 def listed_flags(status: DataFrame) -> DataFrame:
     """The review figures and flags of the listed businesses in a `BUSINESS_STATUS` table."""
-    bookkeeping = ("listed", "is_open", "settled_until", "review_total", "star_total", "recent_days")
+    bookkeeping = (
+        "listed", "is_open", "settled_until", "review_total", "star_total", "recent_days"
+    )
     return status.where("listed").drop(*bookkeeping)
 
 

@@ -39,12 +39,13 @@ def audit(profile: DataFrame, reviews: DataFrame, businesses: DataFrame) -> Data
     `reviews` and `businesses` are the whole records as delivered. Only a rating off the scale
     fails a table, since later stages have a rule for bad dates and state codes.
     """
+    checks = review_checks(parse_time(F.col("date")))
     bad_states = F.count_if(~is_state_code(F.col("state"))).alias("bad_states")
     parts = stack(
         [
             profile.select("table_name", "records"),
             null_rates(profile, k=1),
-            reviews.agg(F.lit("reviews").alias("table_name"), *review_checks(parse_time(F.col("date")))),
+            reviews.agg(F.lit("reviews").alias("table_name"), *checks),
             businesses.agg(F.lit("businesses").alias("table_name"), bad_states),
         ]
     )

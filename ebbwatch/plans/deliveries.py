@@ -161,7 +161,9 @@ def run_relabel(
     if table.is_new():
         table.replace(moving_anchor.first_user_status(export.reviews(), rules), EXPORT_BATCH)
     applied = table.last_notes().get("deliveries", {})
-    pending = [each for each in feed.deliveries(export.feed()) if each.is_pending(applied.get(each.name))]
+    pending = [
+        each for each in feed.deliveries(export.feed()) if each.is_pending(applied.get(each.name))
+    ]
     if pending:
         # Only the labels at the last anchor are wanted, so all new deliveries go in as one batch.
         anchor = _advance(table, max(delivery.day for delivery in pending))
@@ -195,7 +197,9 @@ def run_flag_refresh(
             keys = table.keys_where(moving_anchor.is_due(now)).union(new.select("business_id"))
             changed = moving_anchor.changed_business_status(table.read(keys), new, now)
         else:
-            changed = moving_anchor.changed_business_status(table.read(), new, now, export.businesses())
+            changed = moving_anchor.changed_business_status(
+                table.read(), new, now, export.businesses()
+            )
         table.upsert(changed, batch, anchor=now.anchor.isoformat(), listings=listings, **notes)
 
     first_day = min([datetime.combine(rules.anchor, time.min), *(each.day for each in pending)])

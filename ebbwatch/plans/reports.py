@@ -77,7 +77,9 @@ def run_reports(
     overview = common.run_together(spark, *(partial(store, report) for report in reports))
     used = {**asdict(rules), "anchor": anchor, "with_deliveries": with_deliveries}
     used.update({f"field {name}": in_file for name, in_file in export.field_names.items()})
-    settings = literal_table(spark, zip(used, map(str, used.values())), layout(name=TEXT, value=TEXT))
+    settings = literal_table(
+        spark, zip(used, map(str, used.values())), layout(name=TEXT, value=TEXT)
+    )
     common.export_csv(common.report("setting", settings).coalesce(1), child(output_dir, SETTINGS))
     return stack(overview)
 

@@ -31,7 +31,7 @@ def export_field_drift(spark: SparkSession, data: str | Study) -> DataFrame:
 
 
 def raw_export_load(spark: SparkSession, data: str | Study) -> DataFrame:
-    """The rows, broken lines, absent fields and times of each raw table, once it is stored typed."""
+    """The rows, broken lines, absent fields and times of each raw table, once it is loaded."""
     study, loaded = _with_folder(spark, data)
     return export_load.run_export_load(spark, study.export, loaded)
 
@@ -58,7 +58,9 @@ def dashboard_exports(spark: SparkSession, data: str | Study) -> DataFrame:
     """All rows of the six dashboard files."""
     study, processed = _with_folder(spark, data)
     earlier = (features.run_features, business_health.run_business_health)
-    run_together(spark, *(partial(job, spark, study.export, processed, study.rules) for job in earlier))
+    run_together(
+        spark, *(partial(job, spark, study.export, processed, study.rules) for job in earlier)
+    )
     return dashboards.run_dashboards(spark, study.export, processed)
 
 

@@ -92,14 +92,17 @@ _NEWER_LISTINGS = flagged_listings(
 
 
 def _most_churned(key: str, k: int) -> str:
-    return businesses_sql.top(rates("profile", key, "churn_flag", "size"), f"churned DESC, {key}", k)
+    return businesses_sql.top(
+        rates("profile", key, "churn_flag", "size"), f"churned DESC, {key}", k
+    )
 
 
 NEWER_EXPORT_REPORTS = f"""
     WITH newer AS MATERIALIZED {ALL_REVIEWS},
     profile AS {_NEWER_LISTINGS},
     months AS (
-        SELECT unnest(generate_series(TIMESTAMP '2006-01-01', {_LATEST}, INTERVAL 1 MONTH)) AS as_of),
+        SELECT unnest(generate_series(TIMESTAMP '2006-01-01', {_LATEST}, INTERVAL 1 MONTH))
+            AS as_of),
     reports (report, group_key, rank, value) AS (
         SELECT 'top_states_by_churned', state, rank, churned::DOUBLE
         FROM ({_most_churned("state", 5)}) WHERE churned > 0

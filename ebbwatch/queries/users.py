@@ -53,7 +53,9 @@ def user_modal_state(spark: SparkSession, data: str | Study) -> DataFrame:
 def user_snapshot_features(spark: SparkSession, data: str | Study) -> DataFrame:
     """Each user's features as they stood one inactivity window before the anchor."""
     study = Study.of(spark, data)
-    return snapshots.snapshot_features(study.reviews, study.accounts, study.rules.cutoff, study.rules)
+    return snapshots.snapshot_features(
+        study.reviews, study.accounts, study.rules.cutoff, study.rules
+    )
 
 
 def time_based_split(spark: SparkSession, data: str | Study) -> DataFrame:

@@ -150,7 +150,8 @@ class Export:
     def fields(self, table: str) -> DataFrame:
         """The distinct top-level field names (`field`) that the table's files really hold."""
         if self.is_json(table):
-            return _keys_of_whole(self.lines(table)).select(F.explode("keys").alias("field")).distinct()
+            keys = _keys_of_whole(self.lines(table))
+            return keys.select(F.explode("keys").alias("field")).distinct()
         names = F.explode(F.lit(self.as_stored(table).columns))
         return self.spark.range(1).select(names.alias("field"))
 
@@ -254,6 +255,8 @@ def _as_declared(rows: DataFrame, table: str) -> DataFrame:
 
 def _keys_of_whole(lines: DataFrame) -> DataFrame:
     """The top-level `keys` of each line that is one JSON object."""
-    record = json_lines.decode(F.col("line"), MapType(schemas.TEXT, schemas.TEXT), json_lines.EXPORT_JSON)
+    record = json_lines.decode(
+        F.col("line"), MapType(schemas.TEXT, schemas.TEXT), json_lines.EXPORT_JSON
+    )
     whole = json_lines.with_record(lines, record).where(F.col("record").isNotNull())
     return whole.select(F.map_keys("record").alias("keys"))

@@ -32,7 +32,7 @@ _NUMBERS = {name: kind for name, kind in columns_of(REVIEWS).items() if kind !=
 
 
 class Delivery(NamedTuple):
-    """One delivered file: its number, the midnight that starts its day, and how many lines it has."""
+    """One delivered file: its number, the midnight that starts its day, and its line count."""
 
     batch_no: int
     day: datetime
@@ -52,7 +52,7 @@ class Delivery(NamedTuple):
         if applied_lines not in (None, self.lines):
             raise ValueError(
                 f"delivery {self.batch_no} had {applied_lines} lines when it was applied and has "
-                f"{self.lines} now; give the later lines a batch_no of their own, or use a new store"
+                f"{self.lines} now; give later lines a batch_no of their own, or use a new store"
             )
         return applied_lines is None
 

@@ -92,7 +92,7 @@ def write_id_list(users: DataFrame, path: str) -> None:
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a list that has one `user_id` per line. Files are split unless an id has a line break."""
+    """Read a list of one `user_id` per line. Files are split unless an id has a line break."""
     _refuse_unfinished(spark, path)
     if _has_line_breaks(spark, path):
         ids = _csv_reader(spark).csv(path, layout(user_id=TEXT), lineSep="\n")

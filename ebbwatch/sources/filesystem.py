@@ -107,7 +107,9 @@ def make_own_folder(spark: SparkSession, path: str) -> str:
 
 def own_folders(parent: str) -> list[str]:
     """The folders that this run has made directly inside `parent` and has not removed."""
-    return [path for path in sorted(_OWN_FOLDERS) if path == child(parent, posixpath.basename(path))]
+    return [
+        path for path in sorted(_OWN_FOLDERS) if path == child(parent, posixpath.basename(path))
+    ]
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -14,14 +14,18 @@ from ebbwatch.sources.schemas import TEXT, layout
 WHOLE_TEXTS = {"maxStringLen": str(2**31 - 1)}
 
 # Spark accepts single quotes and a bare NaN unless it is told not to. Exporters do write NaN.
-EXPORT_JSON = {**WHOLE_TEXTS, "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
+EXPORT_JSON = {
+    **WHOLE_TEXTS, "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"
+}
 STRICT_JSON = {**EXPORT_JSON, "allowNonNumericNumbers": "false"}
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _SEAL_KEY = "review_id"
 
 
-def decode(text: Column, record_type: T.DataType, options: Mapping[str, str] = STRICT_JSON) -> Column:
+def decode(
+    text: Column, record_type: T.DataType, options: Mapping[str, str] = STRICT_JSON
+) -> Column:
     """The object that `text` holds; null unless it is one well-typed object and nothing else.
 
     Spark's parser stops after the first value and would overlook whatever follows it. So the text
@@ -64,9 +68,10 @@ def field_counts(
     def initial_of(value: Column) -> Column:
         return F.when(value.isin("sNaN", '"NaN"'), value).otherwise(F.substring(value, 1, 1))
 
+    keys = F.map_keys("record").alias("keys")
     initials = F.transform(F.map_values("record"), initial_of).alias("initials")
     # Most lines have one of a few shapes, so shapes are counted before they are taken apart.
-    shapes = with_record(lines, record).groupBy(*within, F.map_keys("record").alias("keys"), initials)
+    shapes = with_record(lines, record).groupBy(*within, keys, initials)
     place, n_keys = F.col("place"), F.coalesce(F.array_size("keys"), F.lit(0))
     key, initial = F.get("keys", place), F.get("initials", place)
     comes_again = (place >= 0) & F.array_contains(F.slice("keys", place + 2, n_keys), key)

@@ -35,7 +35,7 @@ _MERGED = "merged"
 _COMMIT_NAME = rf"(\d{{10}})\.({_WHOLE}|{_PART}|{_MERGED})\.(\w+)\.(.+)"
 _COMPACTION = "compaction-"
 
-# Readers may still be at work on a folder, so upserts remove it only when it is this many commits old.
+# Readers may still be at work on a superseded folder, so upserts leave it for this many commits.
 _GRACE_COMMITS = 40
 
 
@@ -132,7 +132,9 @@ class StoredTable:
         earlier = self._commits()
         version = int(earlier[-1].version) + 1 if earlier else 1
         name = batch or f"{_COMPACTION}{version}"
-        commit = _Commit(f"{version:010d}", extent if earlier else _WHOLE, uuid.uuid4().hex[:8], name)
+        commit = _Commit(
+            f"{version:010d}", extent if earlier else _WHOLE, uuid.uuid4().hex[:8], name
+        )
         folder = filesystem.make_own_folder(self.spark, self._child(commit.name))
         conformed = rows.select(self.schema.names).to(self.schema)
         conformed.withColumn(_VERSION, F.lit(commit.version)).write.parquet(folder, mode="append")
@@ -223,7 +225,9 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, batch: str, **notes: Any) -> None:
         """Insert or update the keys of `rows`, unless this batch has been applied before."""
-        if not self.has(batch) and len(self._commit(rows, _PART, batch, notes)) > self.compact_after:
+        if self.has(batch):
+            return
+        if len(self._commit(rows, _PART, batch, notes)) > self.compact_after:
             self._rewrite(self.read(), None, notes)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:

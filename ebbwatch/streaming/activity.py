@@ -57,9 +57,9 @@ class BusinessActivityStream(StoredStream):
 class ChurnDashboardStream(BusinessActivityStream):
     """Keeps the business churn per state and main category.
 
-    A micro-batch adds the flags that its own businesses gained or lost to the stored report. A newer
-    review lifts a flag, so counts can fall. All businesses are counted anew only when the listings
-    have changed.
+    A micro-batch adds the flags that its own businesses gained or lost to the stored report. A
+    newer review lifts a flag, so counts can fall. All businesses are counted anew only when the
+    listings have changed.
     """
 
     def __init__(
@@ -93,13 +93,17 @@ class ChurnDashboardStream(BusinessActivityStream):
     def _update_report(self, changed: DataFrame, batch: str) -> None:
         touched = self.export.businesses().join(changed, "business_id", "left_semi")
         before = self._report(touched, self.totals.read(keys=changed))
-        taken_back = before.withColumns({name: -F.col(name) for name in ("total_business", "churned")})
+        taken_back = before.withColumns(
+            {name: -F.col(name) for name in ("total_business", "churned")}
+        )
         changes = self._report(touched, changed).union(taken_back)
         listings = self.export.fingerprint("businesses")
         if self.dashboard.last_notes().get("listings") == listings:
             self.dashboard.upsert(_add_up(changes).where("churned <> 0"), batch, listings=listings)
         else:
-            self.dashboard.replace(_add_up(self._whole_report().union(changes)), batch, listings=listings)
+            self.dashboard.replace(
+                _add_up(self._whole_report().union(changes)), batch, listings=listings
+            )
 
     def _whole_report(self) -> DataFrame:
         return self._report(self.export.businesses(), self.totals.read())

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -22,6 +23,12 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Thousands of tiny jobs gain nothing from the optimising compiler, and Hadoop's local file system
+# starts a process for every file that it writes.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -30,6 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
             # Clocks in this zone used to skip midnight, which exposes any detour through a zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -68,7 +68,11 @@ def tables() -> dict[str, list[dict]]:
         "checkins": [
             {"business_id": rng.choice(BUSINESSES), "date": rng.choice(LISTS)} for _ in range(50)
         ],
-        "tips": [{}, {"user_id": "id1", "text": "two\nlines", "compliment_count": 1}],
+        "tips": [
+            {},
+            {"business_id": None, "date": None},
+            {"user_id": "id1", "text": "two\nlines", "compliment_count": 1},
+        ],
         "review_feed": [_feed_line(rng, number) for number in range(150)],
     }
 

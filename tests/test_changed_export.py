@@ -41,7 +41,9 @@ def raw(tmp_path_factory):
 
 def test_the_inventory_lists_exactly_the_fields_that_are_present(spark, raw):
     rows = quality.column_inventory(spark, raw).collect()
-    listed = [row for row in sorted(rows, key=lambda row: row.position) if row.table_name == "businesses"]
+    listed = [
+        row for row in sorted(rows, key=lambda row: row.position) if row.table_name == "businesses"
+    ]
     assert [row.column_name for row in listed] == [*schemas.BUSINESSES.names[:-1], "attributes"]
     tips = {row.column_name: row.filled_rows for row in rows if row.table_name == "tips"}
     assert tips == {"Text": 0, "date": 1, "a.b": 2}
@@ -65,14 +67,18 @@ def test_the_audit_names_drift_and_counts_broken_lines_apart(spark, raw):
 
 
 def test_features_name_a_missing_field_instead_of_writing_zeros(spark, raw, odd_json, tmp_path):
-    with pytest.raises(ValueError, match="user_accounts.json has member_since; .* --field member_since"):
+    with pytest.raises(
+        ValueError, match="user_accounts.json has member_since; .* --field member_since"
+    ):
         features.run_features(spark, raw, str(tmp_path))
     assert not (tmp_path / common.USER_FEATURES).exists()
     mapped = features.run_features(spark, Export(spark, raw, MAPPING), str(tmp_path / "mapped"))
     assert_same_rows(mapped.table, features.run_features(spark, odd_json, str(tmp_path)).table)
 
 
-def test_a_load_maps_fields_and_quarantines_and_a_refused_one_changes_nothing(spark, raw, odd_json, tmp_path):
+def test_a_load_maps_fields_and_quarantines_and_a_refused_one_changes_nothing(
+    spark, raw, odd_json, tmp_path
+):
     loaded = export_load.run_export_load(spark, Export(spark, raw, MAPPING), str(tmp_path))
     summary = {row.table_name: row for row in loaded.collect()}
     day = datetime(2020, 1, 2)

@@ -95,8 +95,12 @@ def test_one_large_csv_file_is_split_unless_values_hold_line_breaks(
         assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
-@pytest.mark.parametrize("odd_id, is_split", [('a, "b" ', True), (" ", True), ("", True), ("a\nb", False)])
-def test_one_large_id_list_is_split_unless_an_id_holds_a_line_break(spark, tmp_path, odd_id, is_split):
+@pytest.mark.parametrize(
+    "odd_id, is_split", [('a, "b" ', True), (" ", True), ("", True), ("a\nb", False)]
+)
+def test_one_large_id_list_is_split_unless_an_id_holds_a_line_break(
+    spark, tmp_path, odd_id, is_split
+):
     ids, path = [(odd_id,), *((f"user{number}",) for number in range(2000))], str(tmp_path / "ids")
     files.write_id_list(literal_table(spark, ids, layout(user_id=TEXT)).coalesce(1), path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):

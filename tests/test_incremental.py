@@ -142,9 +142,14 @@ JOBS = [
 
 
 def small_export(folder, reviews, *lines, listings=({"business_id": "b", "is_open": 1},)):
-    """An export whose feed has a line for each (batch_no, review). Delivery n arrives in month n."""
+    """An export with a feed line for each (batch_no, review). Delivery n arrives in month n."""
     feed = [
-        {"line_id": number, "batch_no": no, "arrived_at": datetime(2022, no, 20), "line": json.dumps(review)}
+        {
+            "line_id": number,
+            "batch_no": no,
+            "arrived_at": datetime(2022, no, 20),
+            "line": json.dumps(review),
+        }
         for number, (no, review) in enumerate(lines)
     ]
     tables = {
@@ -175,7 +180,9 @@ def test_a_huge_vote_leaves_other_figures_readable(spark, tmp_path):
 
 
 def test_a_refresh_looks_only_at_delivered_and_due_businesses(spark, tmp_path, monkeypatch):
-    dates = {"delivered": "2015-01-01", "due": "2021-02-01", "fresh": "2022-01-01", "old": "2015-01-01"}
+    dates = {
+        "delivered": "2015-01-01", "due": "2021-02-01", "fresh": "2022-01-01", "old": "2015-01-01"
+    }
     reviews = [{"business_id": name, "date": date} for name, date in dates.items()] * 10
     listings = [{"business_id": name, "is_open": 1} for name in dates]
     line = (3, {"business_id": "delivered", "date": "2022-03-01"})
@@ -190,11 +197,14 @@ def test_a_refresh_looks_only_at_delivered_and_due_businesses(spark, tmp_path, m
         return {row.business_id for row in flags.where("churn_flag").collect()}
 
     monkeypatch.setattr(moving_anchor, "changed_business_status", watched)
-    assert flagged(small_export(tmp_path / "raw", reviews, line, listings=listings)) == {"due", "old"}
+    raw = small_export(tmp_path / "raw", reviews, line, listings=listings)
+    assert flagged(raw) == {"due", "old"}
     assert looked_at == [set(), {"delivered", "due"}]
 
     listings[-1] = {"business_id": "old", "is_open": None}
-    assert flagged(small_export(tmp_path / "closed", reviews, line, (4, {}), listings=listings)) == {"due"}
+    assert flagged(
+        small_export(tmp_path / "closed", reviews, line, (4, {}), listings=listings)
+    ) == {"due"}
 
 
 def test_compaction_changes_no_row_and_survives_a_stop(spark, odd_parquet, tmp_path):
@@ -211,7 +221,9 @@ def test_compaction_changes_no_row_and_survives_a_stop(spark, odd_parquet, tmp_p
     assert_same_rows(deliveries.run_history_append(spark, odd_parquet, store), rows)
 
 
-def test_compaction_lists_but_keeps_what_an_earlier_run_wrote(spark, odd_parquet, tmp_path, monkeypatch):
+def test_compaction_lists_but_keeps_what_an_earlier_run_wrote(
+    spark, odd_parquet, tmp_path, monkeypatch
+):
     deliveries.run_history_append(spark, odd_parquet, str(tmp_path))
     monkeypatch.setattr(filesystem, "_OWN_FOLDERS", set())
     files, leftovers = deliveries.run_history_compaction(spark, str(tmp_path))
@@ -228,7 +240,9 @@ def test_compaction_lists_but_keeps_what_an_earlier_run_wrote(spark, odd_parquet
         (["first/business_activity", "second/_checkpoint"], "was built with checkpoint"),
     ],
 )
-def test_a_stream_refuses_a_table_that_is_not_its_checkpoints(spark, odd_json, tmp_path, restored, message):
+def test_a_stream_refuses_a_table_that_is_not_its_checkpoints(
+    spark, odd_json, tmp_path, restored, message
+):
     for part in restored:
         BusinessActivityStream(spark, odd_json, str((tmp_path / part).parent)).catch_up()
         shutil.copytree(tmp_path / part, tmp_path / "mixed" / Path(part).name)
@@ -242,7 +256,8 @@ def test_the_dashboard_follows_changed_listings(spark, tmp_path):
         write_json_lines(tmp_path / "businesses.json", complete(schemas.BUSINESSES, listing))
         old = complete(schemas.REVIEWS, {"business_id": "b", "date": "2019-01-01"})
         write_json_lines(tmp_path / "reviews.json" / name, old * 5)
-        return ChurnDashboardStream(spark, str(tmp_path), str(tmp_path / "store")).catch_up().collect()
+        stream = ChurnDashboardStream(spark, str(tmp_path), str(tmp_path / "store"))
+        return stream.catch_up().collect()
 
     assert catch_up("PA", "Food") == [("PA", "Food", 1, 0, 0.0)]
     assert catch_up("NJ", "Bakeries") == [("NJ", "Bakeries", 1, 1, 1.0)]

@@ -15,11 +15,12 @@ from ebbwatch import Boosting
 from ebbwatch.model import explain, training
 from ebbwatch.model.classifier import ChurnModel
 from ebbwatch.model.inputs import feature_names, input_schema
+from ebbwatch.model.trees import StagedScores
 from ebbwatch.operators.splits import assign_splits
 from ebbwatch.plans.scoring import run_explanation, run_scoring
 from ebbwatch.sources import files, schemas
 from ebbwatch.sources.scratch import materialize
-from tests.support import keyed, pairwise_auc
+from tests.support import keyed, pairwise_auc, plan_of
 
 FEATURES = ["signal", "flag", "noise", "constant"]
 QUICK = Boosting(max_depth=3, max_rounds=12, patience=3)
@@ -118,6 +119,11 @@ def test_neither_fit_sizes_nor_layout_nor_test_users_affect_the_model(trained, u
     assert scores(again.model, users) == scores(trained.model, users)
 
 
+def test_staged_scores_need_no_shuffle_and_no_parsing_per_row(model, users):
+    plan = plan_of(StagedScores(model, users).between(1, 3))
+    assert "Exchange" not in plan and "from_json" not in plan
+
+
 def test_fit_sizes_depend_on_the_settings_alone():
     assert training.fit_sizes(Boosting()) == [128, 320, 800]
     assert training.fit_sizes(Boosting(max_rounds=1, patience=1)) == [1]
@@ -145,7 +151,9 @@ def test_a_bounded_fit_keeps_the_class_weights_and_still_rates_every_user(users)
         assert (drawn, weight) == pytest.approx((300, negatives), rel=0.15)
 
     run = training.train(users, FEATURES, bounded)
-    assert run.validation[run.model.rounds - 1].auc == pytest.approx(auc(run.model, users, "validation"))
+    assert run.validation[run.model.rounds - 1].auc == pytest.approx(
+        auc(run.model, users, "validation")
+    )
     assert auc(run.model, users, "test") > 0.9
 
 
@@ -237,7 +245,9 @@ def test_unusable_input_is_explained_before_anything_is_written(
 
 
 def test_a_repeated_user_is_not_explained(spark, saved, tmp_path):
-    (tmp_path / "users.csv").write_text("user_id,signal,flag,noise,constant\n" + "u,1,true,1,7\n" * 2)
+    (tmp_path / "users.csv").write_text(
+        "user_id,signal,flag,noise,constant\n" + "u,1,true,1,7\n" * 2
+    )
     with pytest.raises(ValueError, match="more than one row for user 'u'"):
         run_explanation(spark, saved, str(tmp_path / "users.csv"), str(tmp_path / "out"))
 
