@@ -89,8 +89,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and its toxic passages, with a fifth of the labels held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    scanned = docs.select("doc_id", held_out, model.scan(F.col("text")).alias("verdict"))
-    return scanned.select("doc_id", "held_out", "verdict.*").select(
+    scanned = docs.select("doc_id", held_out, model.scan(F.col("text")).alias("finding"))
+    return scanned.select("doc_id", "held_out", "finding.*").select(
         "doc_id", "held_out", "score", _predicted(), "passages"
     )
 

@@ -29,7 +29,7 @@ _STEM_BYTES = 5
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
-_VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
+_FINDING = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
 class Tokens:
@@ -150,21 +150,21 @@ class ToxicityModel:
         so does a null or empty one.
         """
 
-        @F.arrow_udf(from_arrow_type(_VERDICT))
-        def verdicts(texts: pa.Array) -> pa.Array:
-            parts = (self._verdicts(Tokens(texts[piece]), significance) for piece in pieces(texts))
-            return pa.concat_arrays([pa.array(part, _VERDICT) for part in parts])
+        @F.arrow_udf(from_arrow_type(_FINDING))
+        def findings(texts: pa.Array) -> pa.Array:
+            parts = (self._findings(Tokens(texts[piece]), significance) for piece in pieces(texts))
+            return pa.concat_arrays([pa.array(part, _FINDING) for part in parts])
 
-        return verdicts(F.make_valid_utf8(text))
+        return findings(F.make_valid_utf8(text))
 
-    def _verdicts(self, tokens: Tokens, significance: float) -> list[tuple[float, list]]:
-        verdicts, lengths = [], tokens.spans.counts
+    def _findings(self, tokens: Tokens, significance: float) -> list[tuple[float, list]]:
+        findings, lengths = [], tokens.spans.counts
         for text, segments in enumerate(self.lexicon.segments(tokens)):
             if not segments:
-                verdicts.append((0.0, []))
+                findings.append((0.0, []))
                 continue
             log_odds = np.array([segment.score for segment in segments])
             below = self.law.stays_below(log_odds, lengths[text])
             passages = zip(*tokens.character_ranges(text, segments).T, log_odds, 1 - below)
-            verdicts.append((below.max(), [one for one in passages if one[-1] <= significance]))
-        return verdicts
+            findings.append((below.max(), [one for one in passages if one[-1] <= significance]))
+        return findings

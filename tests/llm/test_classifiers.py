@@ -65,10 +65,10 @@ def toxicity(spark):
     )
 
 
-def verdicts(spark, model, texts):
+def findings(spark, model, texts):
     docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)])
     found = keyed(
-        docs.select("doc_id", model.scan(F.col("text")).alias("verdict")), "doc_id", "verdict"
+        docs.select("doc_id", model.scan(F.col("text")).alias("finding")), "doc_id", "finding"
     )
     return [found[number] for number in range(len(texts))]
 
@@ -77,7 +77,7 @@ def test_unseen_toxic_texts_are_caught_and_clean_ones_left_alone(spark, toxicity
     rng = random.Random(9)
     clean = [*(prose(rng, 150) for _ in range(100)), *(text for _, text, _ in odd_rows())]
     toxic = [*(insulting(rng, 80) for _ in range(50)), "Such ZORGNAKKERY, you quibblets!"]
-    found = verdicts(spark, toxicity, [*clean, "teapot teapot teapot", *toxic])
+    found = findings(spark, toxicity, [*clean, "teapot teapot teapot", *toxic])
     assert [each.score >= 0.5 for each in found] == [False] * (len(clean) + 1) + [True] * len(toxic)
     assert all(bool(each.passages) == (each.score >= 0.5) for each in found)
 
@@ -85,6 +85,6 @@ def test_unseen_toxic_texts_are_caught_and_clean_ones_left_alone(spark, toxicity
 def test_every_passage_of_a_long_text_is_found_with_its_characters(spark, toxicity):
     rng, passages = random.Random(4), ["Zorgnak, “wexxo” 😀 quibblet", "wexxo é wexxo zorgnak"]
     text = f"{prose(rng, 9000)} {passages[0]}. {prose(rng, 9000)} {passages[1]}"
-    [found] = verdicts(spark, toxicity, [text])
+    [found] = findings(spark, toxicity, [text])
     assert [text[each.start : each.end] for each in found.passages] == passages
     assert found.score == pytest.approx(1 - min(each.p_value for each in found.passages))
