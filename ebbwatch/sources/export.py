@@ -6,6 +6,7 @@ import re
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -127,11 +128,17 @@ class Export:
         """Each `line` of a JSON table, unparsed."""
         return self.spark.read.text(self.path(table)).toDF("line")
 
-    def as_stored(self, table: str) -> DataFrame:
-        """A Parquet table with the columns that any of its files has."""
-        if not self.read(table).inputFiles():
+    def as_stored(self, table: str, all_files: bool = True) -> DataFrame:
+        """A Parquet table with the columns of all its files, or of the first.
+
+        A folder without files counts as holding the declared columns.
+        """
+        try:
+            return self.spark.read.parquet(self.path(table), mergeSchema=all_files)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             return self.read(table)
-        return self.spark.read.parquet(self.path(table), mergeSchema=True)
 
     def records(self, table: str) -> DataFrame:
         """Like `read`, but without the `broken_lines`."""
@@ -158,14 +165,13 @@ class Export:
     def absent_fields(self, table: str, among: Collection[str] | None = None) -> list[str]:
         """The declared fields, or those `among` them, that no record of the table has, sorted."""
         wanted = declared_schema(table).names if among is None else among
-        unseen = {self.name_in_file(name) for name in wanted}
-        if not self.is_json(table):
-            unseen -= set(self.as_stored(table).columns)
+        if self.is_json(table):
+            first = [row.keys for row in _keys_of_whole(self.lines(table)).take(_FIRST_LINES)]
         else:
-            first = _keys_of_whole(self.lines(table)).take(_FIRST_LINES)
-            if unseen := unseen.difference(*(row.keys for row in first)):
-                found = self.fields(table).where(F.col("field").isin(*unseen))
-                unseen -= {row.field for row in found.collect()}
+            first = [self.as_stored(table, all_files=False).columns]
+        if unseen := set(map(self.name_in_file, wanted)).difference(*first):
+            found = self.fields(table).where(F.col("field").isin(*unseen))
+            unseen -= {row.field for row in found.collect()}
         return sorted(name for name in wanted if self.name_in_file(name) in unseen)
 
     def require_fields(self, table: str) -> None:
