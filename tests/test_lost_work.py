@@ -50,4 +50,4 @@ def test_training_survives_the_loss_of_cached_rows(spark):
         while wait([disturbed], timeout=0.3).not_done:
             for cached in list(context.getPersistentRDDs()):
                 blocks.removeRdd(cached, True)
-    assert disturbed.result().validation_auc == undisturbed.validation_auc
+    assert disturbed.result().validation == undisturbed.validation
