@@ -28,16 +28,16 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.bit_packing import bits_for, pack_ids, unpack_ids
 from ebbwatch.llm.tokenizing import Encoder
 from ebbwatch.llm.words import list_array, offsets_of, pieces
-from ebbwatch.operators.lookup import planned_bytes
-from ebbwatch.session import shuffle_partitions
+from ebbwatch.session import session_settings
 from ebbwatch.sources import filesystem
 
 _BLOCKS = "part int, first long, end long, doc_ids array<long>, lengths array<long>, payload binary"
 _MANIFEST = "manifest.json"
 _BLOCK_IDS = 1 << 16
 _ROW_GROUP_BYTES = 16 << 20
-# The stored input that one task encodes. Larger parts tokenize fewer words twice.
-_PART_BYTES = 64 << 20
+# The encoder's known words take much of a worker's memory, so the text comes in small portions.
+_PIECE_BYTES = 2 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _PIECE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -101,17 +101,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     order = F.asc_nulls_last("doc_id"), "text_hash", "origin"
     text = F.make_valid_utf8("text").alias("text")
     ties = F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin")
-    pack = partial(_pack_part, spark.sparkContext.broadcast(definition), width, end_id)
-    (
+    shared = spark.sparkContext.broadcast({"definition": definition})
+    writer = (
         docs.select(F.col("doc_id").cast("long"), text, *ties)
-        .repartitionByRange(_parts(docs), *order)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc_id", "text")
-        .mapInArrow(pack, _BLOCKS)
+        .mapInArrow(partial(_pack_part, shared, width, end_id), _BLOCKS)
         .write.option("parquet.block.size", _ROW_GROUP_BYTES)
         .option("parquet.enable.dictionary", False)
-        .parquet(filesystem.child(path, "blocks"), compression="none")
     )
+    with session_settings(spark, _SMALL_BATCHES):
+        writer.parquet(filesystem.child(path, "blocks"), compression="none")
 
     sizes = dict(_read_blocks(spark, path).groupBy("part").agg(F.max("end")).collect())
     starts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=-1) + 1))]
@@ -120,23 +121,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     return TokenFiles.open(spark, path)
 
 
-def _parts(docs: DataFrame) -> int:
-    """Enough parts for all cores and for the input's size, within the session's partitions."""
-    spark = docs.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, -(-planned_bytes(docs) // _PART_BYTES))
-    return min(wanted, shuffle_partitions(spark))
-
-
 def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(filesystem.child(path, "blocks"))
 
 
+def _encoder(shared: Broadcast[dict]) -> Encoder:
+    """A worker keeps its copy of a broadcast, so the words that one task learns serve the next."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _pack_part(
-    definition: Broadcast[str], width: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast[dict], width: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, part, written = Encoder(definition.value), TaskContext.get().partitionId(), 0
+    encoder, part, written = _encoder(shared), TaskContext.get().partitionId(), 0
     for batch in batches:
-        for piece in pieces(batch["text"]):
+        for piece in pieces(batch["text"], _PIECE_BYTES):
             ids, lengths = encoder.encode(batch["text"][piece])
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             starts = offsets_of(lengths)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -9,79 +11,55 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ebbwatch.llm.words import TextBytes, offsets_of, ranges
+from ebbwatch.llm.words import TextBytes, offsets_of, owners, ranges
 
-# A task forgets the words it knows beyond this number, at about 50 bytes each.
+# An encoder forgets the words it knows beyond this number, at about 50 bytes each.
 _KNOWN_WORDS = 2_000_000
+_SLOTS_PER_WORD = 4
 _WORDS_PER_CALL = 512
 _SPACED_SAMPLE = " It's  12 o'clock,\tsaid\nZoë .\r\nYes \v no\f!"
 
+# The ids of several texts or words, joined, and how many each of them has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 class Encoder:
     """Encodes texts without adding special tokens.
 
     Tokenizing is slow and words repeat. So if the tokenizer drops white space, and a text's ids are
-    therefore those of its words in turn, each distinct word is tokenized only once.
+    therefore those of its words in turn, the ids of each word are kept and used again.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known: _KnownWords | None = None
         self.works_by_word = self._drops_white_space()
-        self._forget()
 
     def vocabulary_size(self) -> int:
         """One more than the largest id."""
         return max(self._tokenizer.get_vocab().values()) + 1
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, joined, and their number per text. Null counts as empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of all texts. Null counts as empty."""
+        texts = texts.fill_null("")
         if not self.works_by_word:
             return self._encode_whole(texts.to_pylist())
+        if self._known is None or len(self._known.ids) > _KNOWN_WORDS:
+            self._known = _KnownWords()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        entries, word_at = self._entries(words.dictionary), words.indices.to_numpy()
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[word_at]
-        per_text = np.diff(offsets_of(lengths)[split.offsets.to_numpy()])
-        return self._ids[ranges(starts[word_at], lengths)], per_text
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where each of some distinct words stands among the known ones, learning the new."""
-        if len(self._words) > _KNOWN_WORDS:
-            self._forget()
-        text = TextBytes(words)
-        hashes = text.hashes(text.offsets[:-1], text.offsets[1:])
-        by_hash = np.argsort(hashes)
-        places = np.empty_like(by_hash)
-        places[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
-        entries = self._entry_by_hash[places]
-        is_known = pc.equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
-        new = by_hash[~is_known[by_hash]]
-
-        ids, lengths = self._encode_words(words.take(new).to_pylist())
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._entry_by_hash = np.insert(self._entry_by_hash, places[new], entries[new])
-        return entries
+        entries = self._known.entries(words.dictionary, self._encode_words)
+        ids, per_word = self._known.ids.take(entries[words.indices.to_numpy()])
+        return ids, np.diff(offsets_of(per_word)[split.offsets.to_numpy()])
 
-    def _forget(self) -> None:
-        """Know only the empty word, filed under the largest hash so that every search ends."""
-        self._words = pa.array([""], pa.large_string())
-        self._offsets, self._ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
-        self._hashes, self._entry_by_hash = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64)
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_whole(self, texts: list[str]) -> Encoded:
         encode = self._tokenizer.encode_batch_fast
         ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain(*ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: list[str]) -> Encoded:
         ids, lengths = [], np.zeros(len(words), np.int64)
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
@@ -95,3 +73,55 @@ class Encoder:
         whole, _ = self._encode_whole([_SPACED_SAMPLE])
         by_word, _ = self._encode_words(_SPACED_SAMPLE.split())
         return np.array_equal(whole, by_word) and all(text.split() == [text] for text in added)
+
+
+class _KnownWords:
+    """Words and their `ids`. A word's hash picks its slot, which a later word may take over."""
+
+    def __init__(self) -> None:
+        self._entry_in_slot = np.zeros(_SLOTS_PER_WORD * _KNOWN_WORDS, np.int32)
+        self._spellings, self.ids = _Lists("B"), _Lists("I")
+
+    def entries(self, words: pa.Array, encode: Callable[[list[str]], Encoded]) -> np.ndarray:
+        """The number of each word's list of ids. Words that are not known are encoded first."""
+        text = TextBytes(words)
+        starts, sizes = text.offsets[:-1], np.diff(text.offsets)
+        slots = text.hashes(starts, starts + sizes) % len(self._entry_in_slot)
+        entries = self._entry_in_slot[slots]
+
+        is_known = self._spellings.sizes(entries) == sizes
+        alike = np.flatnonzero(is_known)
+        stored, _ = self._spellings.take(entries[alike])
+        differs = stored != text.data[ranges(starts[alike], sizes[alike])]
+        is_known[alike[owners(sizes[alike])[differs]]] = False
+
+        new = np.flatnonzero(~is_known)
+        entries[new] = self._entry_in_slot[slots[new]] = len(self.ids) + np.arange(len(new))
+        self._spellings.extend(text.data[ranges(starts[new], sizes[new])], sizes[new])
+        self.ids.extend(*encode(words.take(new).to_pylist()))
+        return entries
+
+
+class _Lists:
+    """Numbered lists in one buffer that grows in place. List 0 is empty."""
+
+    def __init__(self, typecode: str) -> None:
+        self._values, self._offsets = array(typecode), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def extend(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        """Add lists of these sizes."""
+        self._offsets.frombytes((len(self._values) + np.cumsum(sizes)).tobytes())
+        self._values.frombytes(values.tobytes())
+
+    def sizes(self, numbers: np.ndarray) -> np.ndarray:
+        """The sizes of some lists."""
+        offsets = np.asarray(self._offsets)
+        return offsets[numbers + 1] - offsets[numbers]
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of some lists, joined, and their sizes."""
+        sizes = self.sizes(numbers)
+        return np.asarray(self._values)[ranges(np.asarray(self._offsets)[numbers], sizes)], sizes
