@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.proximity_graph import GraphSettings, ProximityGraph
@@ -61,16 +61,15 @@ class GraphIndex:
             "shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
         )
         served = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        meeting = ["shard", "length", "block"]
-        tasks = _tasks(queries, self.shards * blocks)
-        found = (
-            served.repartition(tasks, *meeting)
-            .groupBy(meeting)
-            .cogroup(sent.repartition(tasks, *meeting).groupBy(meeting))
-            .applyInArrow(
-                lambda nodes, asked: _search_shard(nodes, asked, k, max(beam, k + 1), skip_own_id),
-                "query_id long, vec_id long, score double",
-            )
+
+        def by_task(rows: DataFrame) -> GroupedData:
+            # Hashing so few groups would give some tasks several and others none.
+            numbered = rows.withColumn("task", F.col("shard") * blocks + F.col("block"))
+            return numbered.repartitionById(self.shards * blocks, "task").groupBy("task", "length")
+
+        found = by_task(served).cogroup(by_task(sent)).applyInArrow(
+            lambda nodes, asked: _search_shard(nodes, asked, k, max(beam, k + 1), skip_own_id),
+            "query_id long, vec_id long, score double",
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
@@ -106,11 +105,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _tasks(rows: DataFrame, searches: int) -> int:
-    """A search is much work on few bytes, so adaptive execution must not merge their tasks."""
-    return max(searches, rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     """Equal vectors become one node, so that copies cannot crowd a neighbourhood or a beam."""
     rows = rows.sort_by("vec_id")
