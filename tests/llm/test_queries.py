@@ -14,6 +14,7 @@ from ebbwatch.llm import queries, queries_sql
 from ebbwatch.sources import scratch
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import assert_same_rows, plan_of, sample_export
+from tests.test_lost_work import lose_every_other_map_output
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 WITHOUT_PYTHON = [
@@ -79,6 +80,18 @@ def test_no_step_runs_python_or_a_cross_join(spark, monkeypatch, query):
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.balanced_shards, queries.nearest_neighbours]
+)
+def test_results_survive_the_loss_of_shuffle_files(spark, query):
+    result, context = query(spark, sample_export("sf0.001")), spark._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    before = result.collect()
+    assert lose_every_other_map_output(context, range(first_shuffle, context.newShuffleId())) > 0
+    assert_same_rows(result, before)
+
+
 def test_each_stage_of_the_pipeline_takes_effect_and_copes_with_odd_rows(spark):
     data_dir = sample_export("sf0.01")
     sample = queries.read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
