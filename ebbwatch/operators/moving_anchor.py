@@ -7,6 +7,7 @@ that is next due, so that the others can be passed over. Only rows that changed
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,9 +104,9 @@ def totals_with_recent_days(
     )
 
 
-def is_due(rules: ChurnRules) -> Column:
-    """Whether a `BUSINESS_STATUS` row has changed by the anchor of `rules` through time alone."""
-    return F.col("settled_until") < moment(rules.anchor)
+def falls_due(since: datetime, anchor: datetime) -> Column:
+    """Whether time alone changes a `BUSINESS_STATUS` row between these two anchors."""
+    return (F.col("settled_until") >= moment(since)) & (F.col("settled_until") < moment(anchor))
 
 
 def changed_business_status(

@@ -192,14 +192,13 @@ def run_flag_refresh(
     pending = feed.pending_deliveries(lines, table)
 
     def refresh(batch: str, day: datetime, new: DataFrame, **notes: int) -> None:
-        now = rules.at(_advance(table, day))
-        if table.last_notes().get("listings") == listings:
-            keys = table.keys_where(moving_anchor.is_due(now)).union(new.select("business_id"))
-            changed = moving_anchor.changed_business_status(table.read(keys), new, now)
+        now, noted = rules.at(_advance(table, day)), table.last_notes()
+        if noted.get("listings") == listings:
+            is_due = moving_anchor.falls_due(datetime.fromisoformat(noted["anchor"]), now.anchor)
+            stored, listed = table.read(table.keys_where(is_due).union(new.select(table.key))), None
         else:
-            changed = moving_anchor.changed_business_status(
-                table.read(), new, now, export.businesses()
-            )
+            stored, listed = table.read(), export.businesses()
+        changed = moving_anchor.changed_business_status(stored, new, now, listed)
         table.upsert(changed, batch, anchor=now.anchor.isoformat(), listings=listings, **notes)
 
     first_day = min([datetime.combine(rules.anchor, time.min), *(each.day for each in pending)])
