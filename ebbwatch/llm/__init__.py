@@ -2,6 +2,8 @@
 
 Documents are rows with an integer `doc_id` and a `text`; some operators also need a `source`. Any
 of them may be null, ids and whole rows may repeat, and other columns may have any names.
+Texts of any length are read whole, and a table without rows gives a result without rows. Each
+operator says what it makes of the other cases.
 """
 
 import sys

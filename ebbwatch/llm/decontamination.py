@@ -60,7 +60,8 @@ def find_items(
     """Every `doc_id` and `item_id` where the document contains the item, with the `containment`.
 
     Null and empty texts contain nothing and are contained in nothing. Repeated rows of either table
-    give a pair once. Rows with a null or a shared id are judged each by its own text.
+    give a pair once. Rows with a null or a shared id are judged each by its own text. Other
+    columns are ignored, and if either table is empty there are no pairs.
     """
     return _matches(docs, benchmark, rule).select("key.doc_id", "item_id", "containment")
 

@@ -10,7 +10,8 @@ For groups, a pair that is already connected is not verified, so a great many ne
 text cost work in proportion to their number and not to their pairs.
 
 Every row is a document of its own, even if its id is null or repeats. A text that is null or has no
-words links with nothing, not even with its copies.
+words links with nothing, not even with its copies. Other columns play no part, and no rows give no
+rows.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     A text's tokens are its words, with A-Z in lower case, and one end token; a null or empty text
     is that token alone. All unseen words share one place in the vocabulary. Repeated rows count
     each time, and a row for which `held_out` is null is held out. Without training rows all scores
-    are 0.
+    are 0. Other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training),

@@ -42,7 +42,7 @@ class Spread:
 
 
 def remove_boilerplate(docs: DataFrame, spread: Spread = Spread()) -> DataFrame:
-    """Every row of `docs`, with each boilerplate line taken out of its `text`.
+    """Every row of `docs`, if any, with each boilerplate line taken out of its `text`.
 
     The column `removed_lines` is added, or replaced if it exists. Blank lines always stay, a null
     text stays null, and a text of nothing but boilerplate becomes empty. Repeated rows add no site.

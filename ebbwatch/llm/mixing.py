@@ -56,8 +56,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """How many words the mix takes from each row of `docs`.
 
     Null is a source like any other. A null or blank text has size 0 and gives nothing. Repeated
-    rows and null ids count as documents of their own. The result does not depend on the
-    partitioning.
+    rows and null ids count as documents of their own. Other columns are ignored, and no rows give
+    no rows. The result does not depend on the partitioning.
 
     Returns:
         `doc_id`, `size`, `source_size`, the source's `target`, `taken` and `source`. A source's

@@ -6,7 +6,8 @@ and only each shard's best go on to the final ranking.
 
 A row takes no part if its id or its vector is null, or if the vector is empty, zero, or has a null
 or non-finite component. An id that repeats counts once, with its smallest vector. Vectors are
-compared only with others of the same length.
+compared only with others of the same length. Other columns are ignored, and an empty index finds
+nothing.
 """
 
 from __future__ import annotations

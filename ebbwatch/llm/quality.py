@@ -92,7 +92,10 @@ class QualityModel:
         return probability(text_statistics(text))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, unchanged, whose text scores at least `threshold`. Nothing is shuffled."""
+        """The rows whose text scores at least `threshold`, if any. Nothing is shuffled.
+
+        Repeated rows stay repeated, and all columns stay as they are, whatever their names.
+        """
         return docs.where(self.score(F.col("text")) >= threshold)
 
 

@@ -95,14 +95,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_file_listing(docs: DataFrame, path: str | None = None) -> DataFrame:
+def token_file_listing(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write `docs` as token files, and read back each one's position, length and checksum.
 
-    The tokenizer is taken from the folder that TOKENIZER_DIR names. Without a `path`, the files go
+    `tokenizer_dir` defaults to the folder that TOKENIZER_DIR names. Without a `path`, the files go
     to a shared scratch folder that lasts as long as the application.
     """
     path = path or scratch_dir(docs.sparkSession, "tokens")
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     stored = write_token_files(docs, path, tokenizer_file, END_ID).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -36,7 +36,7 @@ def assign_shards(
     A row's `size` is the UTF-8 bytes of its text, none if that is null, plus 8 for its id. A shard
     differs from its share by at most about 3% and one document. Equal texts share a shard unless
     they overfill a range and a border falls among them. Repeated rows and null ids each get a slot,
-    and with fewer rows than shards some shards stay empty.
+    and with fewer rows than shards some shards, or all, stay empty.
 
     Args:
         docs: The documents.

@@ -84,7 +84,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode every whole text, follow it with `end_id`, and write a new folder at `path`.
 
     A null or empty text is the end id alone. Rows with the same id are all written, in the order of
-    a hash of their texts, and null ids come last. No rows give a folder without ids.
+    a hash of their texts, and null ids come last. No rows give a folder without ids. Other
+    columns are ignored.
 
     Args:
         docs: The documents.
