@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, whatever further ones they have. Every
+stage reads texts of any length whole, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -18,27 +19,44 @@ from ebbwatch.sources.scratch import short_lived_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that the classifier rejects."""
+    """Learn quality from the labelled documents, and drop those that the classifier rejects.
+
+    Only the text decides, and a null one is judged as an empty one. A score of exactly 0.5 passes,
+    so without labels every row stays.
+    """
     return fit_quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies and near copies, keep the smallest id. Texts without words all stay."""
+    """Of copies and near copies, keep the row with the smallest id; a null id comes last.
+
+    A repeated row stays once. Null and blank texts are nobody's copies, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none.
+
+    Rows with a null or a shared id are judged each by its own text.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its budget. A document taken twice is two equal rows."""
+    """Repeat or thin out each source to its budget. A document taken twice is two equal rows.
+
+    Null is a source too, repeated rows count each time, and texts without words go. `n_chars` is
+    counted anew, since the text in which a budget ends is shortened.
+    """
     return mix_sources(docs, MIX).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_to_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row as token ids, and list each one's position, length and checksum."""
+    """Write every row as token ids, and list each one's position, length and checksum.
+
+    A null or empty text is the end id alone. Repeated rows are all written, and null ids come last.
+    """
     return token_file_listing(docs)
 
 
