@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.session import session_settings
+from ebbwatch.session import session_settings, shuffle_partitions
 from ebbwatch.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -72,6 +72,32 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Store]:
         filesystem.remove_own_folder(spark, folder)
 
 
+@contextmanager
+def bucketed_tables(spark: SparkSession, key: str) -> Iterator[Store]:
+    """Like `short_lived_tables`, for tables that are joined or grouped by `key` again and again.
+
+    Each is shuffled once, into buckets, and no later step has to shuffle it. Spark knows of buckets
+    through its catalog, which lists the tables under random names until the block ends.
+    """
+    folder, buckets, names = scratch_dir(spark, "buckets"), shuffle_partitions(spark), []
+
+    def store(rows: DataFrame) -> DataFrame:
+        names.append(name := f"scratch_{uuid.uuid4().hex}")
+        path = filesystem.qualified(spark, filesystem.child(folder, name))
+        # The rows are stored first, as a repeated task might give them other generated keys.
+        with short_lived_tables(spark) as settle, session_settings(spark, _DROP_FINISHED_SHUFFLES):
+            writer = settle(rows).repartition(buckets, key).write.bucketBy(buckets, key)
+            writer.saveAsTable(name, "parquet", path=path)
+        return spark.table(name)
+
+    try:
+        yield store
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        filesystem.remove_own_folder(spark, folder)
+
+
 def _write_and_reopen(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,33 @@
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from ebbwatch.sources import filesystem
+from ebbwatch.sources.scratch import bucketed_tables
+from tests.support import assert_same_rows, plan_of
+
+
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_keeps_none(spark):
+    before = shuffle_files(spark)
+    with bucketed_tables(spark, "key") as store:
+        counts = store(spark.range(100).withColumn("key", F.col("id") % 5)).groupBy("key").count()
+        assert "Exchange" not in plan_of(counts)
+        assert_same_rows(counts, [(key, 20) for key in range(5)])
+        assert shuffle_files(spark) <= before
+
+
+def test_bucketed_tables_leave_nothing_behind_after_an_error(spark):
+    before = spark.catalog.listTables()
+    with pytest.raises(InterruptedError), bucketed_tables(spark, "id") as store:
+        files = store(spark.range(10)).inputFiles()
+        raise InterruptedError
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert spark.catalog.listTables() == before
