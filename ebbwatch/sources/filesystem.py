@@ -22,12 +22,6 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path in full, with its store, so that it does not depend on a working folder."""
-    store, location = _resolve(spark, path)
-    return store.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     store, location = _resolve(spark, path)

@@ -39,7 +39,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks in this zone used to skip midnight, which exposes any detour through a zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
