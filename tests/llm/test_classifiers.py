@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.quality import fit_quality_model
+from ebbwatch.llm.model_files import load_model, save_model
+from ebbwatch.llm.quality import QualityModel, fit_quality_model
+from ebbwatch.llm.toxicity import ToxicityModel
 from ebbwatch.llm.toxicity_training import fit_toxicity_model
 from tests.llm.corpus import documents, labels, odd_rows, prose, with_extras
 from tests.support import assert_same_rows, keyed
@@ -88,3 +90,23 @@ def test_every_passage_of_a_long_text_is_found_with_its_characters(spark, toxici
     [found] = findings(spark, toxicity, [text])
     assert [text[each.start : each.end] for each in found.passages] == passages
     assert found.score == pytest.approx(1 - min(each.p_value for each in found.passages))
+
+
+def test_saved_models_give_the_same_scores_and_are_not_overwritten(spark, tmp_path, toxicity):
+    rng, text = random.Random(5), F.col("text")
+    rows = [(n, insulting(rng, 60) if n % 2 else junk(rng), "a") for n in range(60)]
+    docs = documents(spark, rows + odd_rows())
+    quality = fit_quality_model(docs, labels(spark, "quality", [(n, n % 2) for n in range(60)]))
+    quality_file, toxicity_file = str(tmp_path / "quality.json"), str(tmp_path / "toxicity.json")
+    save_model(spark, quality, quality_file)
+    save_model(spark, toxicity, toxicity_file)
+    with pytest.raises(FileExistsError):
+        save_model(spark, toxicity, quality_file)
+    with pytest.raises(ValueError, match="holds a QualityModel"):
+        load_model(spark, ToxicityModel, quality_file)
+
+    loaded = docs.select(
+        load_model(spark, QualityModel, quality_file).score(text),
+        load_model(spark, ToxicityModel, toxicity_file).scan(text),
+    )
+    assert loaded.collect() == docs.select(quality.score(text), toxicity.scan(text)).collect()
