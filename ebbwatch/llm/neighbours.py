@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.proximity_graph import GraphSettings, ProximityGraph
@@ -41,6 +41,16 @@ class GraphIndex:
     nodes: DataFrame
     shards: int
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> GraphIndex:
+        """Open a folder that `save` has written."""
+        nodes = spark.read.parquet(path)
+        return cls(nodes, (nodes.agg(F.max("shard")).first()[0] or 0) + 1)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that it outlasts the application."""
+        self.nodes.write.parquet(path)
+
     def search(
         self, queries: DataFrame, k: int, beam: int = 128, skip_own_id: bool = True
     ) -> DataFrame:

@@ -59,3 +59,13 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     ]
     for shard_rows in (2, 100):
         assert_same_rows(neighbours.build_index(vectors, shard_rows).search(vectors, k=5), expected)
+
+
+@pytest.mark.parametrize("size", [0, 30])
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path, size):
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(2).normal(size=(size, 4)).tolist()))
+    index, path = neighbours.build_index(vectors, shard_rows=10), str(tmp_path / "index")
+    index.save(path)
+    found = neighbours.GraphIndex.open(spark, path).search(vectors, k=3).collect()
+    assert len(found) == 3 * size
+    assert_same_rows(index.search(vectors, k=3), found)
