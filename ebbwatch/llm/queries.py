@@ -111,7 +111,12 @@ def token_file_listing(
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.parquet(filesystem.child(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where one of the corpus tables lies."""
+    return filesystem.child(data_dir, f"{name}.parquet")
 
 
 def _in_fold(fold: int, of: int) -> Column:
