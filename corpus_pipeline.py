@@ -7,6 +7,8 @@ stage reads texts of any length whole, and gives no rows for no documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from ebbwatch.llm.decontamination import decontaminate
 from ebbwatch.llm.jaccard_join import drop_near_duplicates
 from ebbwatch.llm.mixing import mix_sources
 from ebbwatch.llm.quality import fit_quality_model
-from ebbwatch.llm.queries import MIX, read_table, token_file_listing
+from ebbwatch.llm.queries import MIX, read_table, table_path, token_file_listing
+from ebbwatch.llm.resumable import Steps
+from ebbwatch.llm.token_files import TokenFiles
 from ebbwatch.sources.scratch import short_lived_tables
 
 
@@ -77,3 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> TokenFiles:
+    """Like `run`, but each stage's documents and the token files stay in `output_dir`.
+
+    Started again after a stop, it goes on after the last finished stage. Changed tables are
+    refused; after a change to the stages or the tokenizer, name a new folder too.
+    """
+    inputs = [table_path(data_dir, name) for name in ("documents", "labels", "benchmark")]
+    steps, docs = Steps(spark, output_dir, inputs), read_table(spark, data_dir, "documents")
+    *earlier, (last, _) = STAGES
+    for name, stage in earlier:
+        docs = steps.table(name, partial(stage, spark, docs, data_dir))
+    return TokenFiles.open(spark, steps.files(last, partial(token_file_listing, docs)))
