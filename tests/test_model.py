@@ -216,6 +216,11 @@ def test_contributions_add_up_to_each_score(model, users):
     assert summary["signal"].value_correlation > 0.8
 
 
+def test_attribution_fans_out_by_feature_and_not_by_tree(model, users):
+    plan = plan_of(explain.score_attribution(model, users))
+    assert plan.count("Generate") == 1 and "Join" not in plan
+
+
 def test_a_saved_model_scores_a_file_by_column_name(spark, model, saved, users, tmp_path):
     shuffled = users.select(F.lit("x").alias("note"), *reversed(FEATURES), "user_id")
     files.write_csv(shuffled, str(tmp_path / "users.csv"))
