@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch import Boosting
 from ebbwatch.model import training
+from ebbwatch.plans.training import _fit
 from tests.support import keyed
 
 QUICK = Boosting(max_depth=2, max_rounds=5, patience=2)
@@ -42,3 +45,18 @@ def test_a_large_table_grows_no_tree_twice_and_gets_the_same_model(users, monkey
     assert grown == [5]
     assert at_once.validation == in_steps.validation
     assert scores(at_once.model, users) == scores(in_steps.model, users)
+
+
+def test_a_large_refit_runs_beside_the_first_fit_and_gets_the_same_model(users, monkeypatch):
+    fit, both_started = training.Examples.fit, Barrier(2, timeout=120)
+
+    def fit_together(examples, rounds):
+        both_started.wait()
+        return fit(examples, rounds)
+
+    _, afterwards = _fit(users, ["level"], QUICK, refit=True)
+    monkeypatch.setattr(training.Examples, "fit", fit_together)
+    monkeypatch.setattr(training, "ONE_FIT_USERS", 480)
+    _, beside = _fit(users, ["level"], QUICK, refit=True)
+    assert beside.rounds == afterwards.rounds < QUICK.max_rounds
+    assert scores(beside, users) == scores(afterwards, users)
