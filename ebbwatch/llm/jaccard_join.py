@@ -28,6 +28,7 @@ from ebbwatch.llm.count_tree import CountTree
 from ebbwatch.llm.documents import broadcast_if_few, keyed
 from ebbwatch.llm.shingle_sets import Similarity, shingle_sets
 from ebbwatch.llm.tiles import Tiling
+from ebbwatch.llm.workers import release_worker_memory
 from ebbwatch.sources.scratch import Store, materialize, short_lived_tables
 
 # About 8 MB of shingles, and at most a thousand sets.
@@ -103,6 +104,7 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFr
         sets = shingle_sets(docs, similarity, store)
         distinct = store(_distinct_sets(sets))
         roots = _roots(Tiling(distinct, similarity, tile_weight, store), similarity, store)
+        release_worker_memory(docs.sparkSession)
         classes = store(
             distinct.join(roots, "node", "left").select(
                 "fingerprint", F.coalesce("root", "node").alias("group")
