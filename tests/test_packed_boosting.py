@@ -93,3 +93,17 @@ def test_a_frequent_value_takes_one_bin_and_leaves_the_others_to_the_rest():
 def test_settings_that_do_not_fit_are_left_to_mllib(change):
     assert packed_boosting.can_be_packed(15, Boosting())
     assert not packed_boosting.can_be_packed(15, Boosting(**change))
+
+
+def test_growing_ends_with_the_block_in_which_the_rule_is_settled(users, monkeypatch):
+    series, blocks = [0.5, 0.6, 0.6, 0.7, 0.7, 0.6, *[0.9] * 24], []
+
+    def rate(staged, after, last):
+        blocks.append((after, last, staged.model.rounds))
+        return [training.Rating(value) for value in series[after:last]]
+
+    monkeypatch.setattr(training, "rate_rounds", rate)
+    monkeypatch.setattr(training, "_ROUNDS_AT_ONCE", 4)
+    run = training.train(users, FEATURES, Boosting(max_depth=1, max_rounds=30, patience=2))
+    assert blocks == [(0, 4, 4), (4, 8, 8)]
+    assert run.model.rounds == 4 and [each.auc for each in run.validation] == series[:6]
