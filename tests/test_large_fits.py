@@ -60,3 +60,18 @@ def test_a_large_refit_runs_beside_the_first_fit_and_gets_the_same_model(users,
     _, beside = _fit(users, ["level"], QUICK, refit=True)
     assert beside.rounds == afterwards.rounds < QUICK.max_rounds
     assert scores(beside, users) == scores(afterwards, users)
+
+
+def test_the_train_history_of_a_long_run_takes_few_passes(users, monkeypatch):
+    model, blocks = training.Examples(users, ["level"], QUICK).fit(1), []
+
+    def rate(staged, after, last):
+        blocks.append((after, last))
+        return [training.Rating(number / 1000) for number in range(after + 1, last + 1)]
+
+    monkeypatch.setattr(training, "rate_rounds", rate)
+    monkeypatch.setattr(training.Training, "stopped_model", model)
+    run = training.Training(model, model, [training.Rating()] * 350)
+    history = keyed(training.learning_curve(users, run), "round", "train_auc")
+    assert blocks == [(0, 160), (160, 320), (320, 350)]
+    assert history == {number: number / 1000 for number in range(1, 351)}
