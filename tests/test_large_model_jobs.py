@@ -49,3 +49,9 @@ def test_the_holdout_report_follows_from_the_stored_scores(trained):
         alerted = [label for label, score in tested if score >= report.threshold_pct / 100]
         assert (report.tp, report.fp) == (alerted.count(1), alerted.count(0))
         assert report.auc == pytest.approx(pairwise_auc(tested))
+
+
+def test_the_saved_model_gives_the_scores_from_before_saving(spark, trained, folder):
+    paths = f"{folder}/{common.MODEL}", f"{folder}/{common.USER_FEATURES}"
+    stored = scoring.run_scoring(spark, *paths, folder)
+    assert keyed(stored, "user_id", "score") == keyed(trained.scores, "user_id", "score")
