@@ -55,3 +55,11 @@ def test_the_saved_model_gives_the_scores_from_before_saving(spark, trained, fol
     paths = f"{folder}/{common.MODEL}", f"{folder}/{common.USER_FEATURES}"
     stored = scoring.run_scoring(spark, *paths, folder)
     assert keyed(stored, "user_id", "score") == keyed(trained.scores, "user_id", "score")
+
+
+def test_the_states_add_up_to_all_scores(export, trained, table):
+    states = geography.latest_state(export.reviews(), export.businesses())
+    located = trained.model.score(table).join(states.select("user_id", "state"), "user_id")
+    by_state = user_reports.risk_by_state(located).collect()
+    total = sum(keyed(trained.scores, "user_id", "score").values())
+    assert sum(row.mean_score * row.total_users for row in by_state) == pytest.approx(total)
