@@ -63,3 +63,13 @@ def test_the_states_add_up_to_all_scores(export, trained, table):
     by_state = user_reports.risk_by_state(located).collect()
     total = sum(keyed(trained.scores, "user_id", "score").values())
     assert sum(row.mean_score * row.total_users for row in by_state) == pytest.approx(total)
+
+
+def test_impacts_come_from_the_trees_that_give_the_scores(trained, table):
+    attribution = materialize(explain.score_attribution(trained.model, table))
+    rows, expected = attribution.collect(), keyed(trained.scores, "user_id", "score")
+    assert {row.user_id: row.score for row in rows} == pytest.approx(expected)
+    impacts = keyed(explain.attribution_summary(attribution), "feature", "mean_impact")
+    for name in trained.model.features:
+        own = [abs(row.contribution) for row in rows if row.feature == name]
+        assert impacts[name] == pytest.approx(mean(own))
