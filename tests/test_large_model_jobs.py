@@ -73,3 +73,9 @@ def test_impacts_come_from_the_trees_that_give_the_scores(trained, table):
     for name in trained.model.features:
         own = [abs(row.contribution) for row in rows if row.feature == name]
         assert impacts[name] == pytest.approx(mean(own))
+
+
+def test_rescoring_starts_from_the_trained_scores(spark, export, trained, folder):
+    stored = rescoring.run_rescoring(spark, export, f"{folder}/{common.MODEL}", f"{folder}/store")
+    before = keyed(stored.dropna(subset="old_score"), "user_id", "old_score")
+    assert before == keyed(trained.scores, "user_id", "score")
