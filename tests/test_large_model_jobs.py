@@ -79,3 +79,9 @@ def test_rescoring_starts_from_the_trained_scores(spark, export, trained, folder
     stored = rescoring.run_rescoring(spark, export, f"{folder}/{common.MODEL}", f"{folder}/store")
     before = keyed(stored.dropna(subset="old_score"), "user_id", "old_score")
     assert before == keyed(trained.scores, "user_id", "score")
+
+
+def test_the_study_trains_the_same_model_as_the_training_job(spark, export, trained, tmp_path):
+    folders = str(tmp_path), str(tmp_path / "models")
+    manifest = study.run_study(spark, export, *folders, params=QUICK, last_stage=3)
+    assert keyed(manifest, "output", "test_auc")["model"] == trained.holdout_report.first().auc
