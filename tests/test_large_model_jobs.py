@@ -85,3 +85,11 @@ def test_the_study_trains_the_same_model_as_the_training_job(spark, export, trai
     folders = str(tmp_path), str(tmp_path / "models")
     manifest = study.run_study(spark, export, *folders, params=QUICK, last_stage=3)
     assert keyed(manifest, "output", "test_auc")["model"] == trained.holdout_report.first().auc
+
+
+def test_the_compact_model_scores_every_user(spark, export, table, tmp_path):
+    features.run_compact_features(spark, export, str(tmp_path))
+    run = jobs.run_compact_training(spark, str(tmp_path), str(tmp_path), params=QUICK)
+    scores = keyed(run.scores, "user_id", "score")
+    assert scores.keys() == keyed(table, "user_id", "churn_label").keys()
+    assert 0 < min(scores.values()) < max(scores.values()) < 1
