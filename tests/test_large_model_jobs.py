@@ -93,3 +93,11 @@ def test_the_compact_model_scores_every_user(spark, export, table, tmp_path):
     scores = keyed(run.scores, "user_id", "score")
     assert scores.keys() == keyed(table, "user_id", "churn_label").keys()
     assert 0 < min(scores.values()) < max(scores.values()) < 1
+
+
+def test_the_forecast_does_not_depend_on_the_layout_of_the_reviews(export):
+    first, second = (
+        keyed(forecast.backtest(reviews, export.accounts(), params=QUICK), "user_id", "score")
+        for reviews in (export.reviews(), export.reviews().repartition(3))
+    )
+    assert first == second and len(set(first.values())) > 1
