@@ -107,3 +107,23 @@ def test_growing_ends_with_the_block_in_which_the_rule_is_settled(users, monkeyp
     run = training.train(users, FEATURES, Boosting(max_depth=1, max_rounds=30, patience=2))
     assert blocks == [(0, 4, 4), (4, 8, 8)]
     assert run.model.rounds == 4 and [each.auc for each in run.validation] == series[:6]
+
+
+def test_a_level_carries_no_query_plan_and_returns_no_empty_cells(users, monkeypatch):
+    grow, merge = packed_boosting.PackedBooster._grow_tree, packed_boosting.in_all_cells
+    lineages, results = [], []
+
+    def noted_grow(booster, blocks, pending):
+        lineages.append(blocks.toDebugString().decode())
+        grow(booster, blocks, pending)
+
+    def noted_merge(n_cells, parts):
+        results.extend(parts)
+        return merge(n_cells, parts)
+
+    monkeypatch.setattr(packed_boosting.PackedBooster, "_grow_tree", noted_grow)
+    monkeypatch.setattr(packed_boosting, "in_all_cells", noted_merge)
+    training.Examples(users, FEATURES, QUICK).fit(1)
+    assert "ReliableCheckpointRDD" in lineages[0] and "Shuffled" not in lineages[0]
+    assert len(results) == QUICK.max_depth
+    assert all(counts.any(0).all() for _, counts, _ in results)
