@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 
 from ebbwatch import Boosting, Export
-from ebbwatch.model import explain, forecast, training
+from ebbwatch.model import classifier, explain, forecast, training
 from ebbwatch.operators import geography, user_reports, users
 from ebbwatch.plans import common, features, rescoring, scoring, study
 from ebbwatch.plans import training as jobs
@@ -81,6 +81,23 @@ def test_rescoring_starts_from_the_trained_scores(spark, export, trained, folder
     assert before == keyed(trained.scores, "user_id", "score")
 
 
+def test_many_trees_are_read_once_for_all_deliveries(spark, export, trained, folder, monkeypatch):
+    read, reads, path = classifier.read_trees, [], f"{folder}/{common.MODEL}"
+
+    def noted_read(session, model):
+        reads.append(model.rounds)
+        return read(session, model)
+
+    plain = rescoring.run_rescoring(spark, export, path, f"{folder}/store")
+    monkeypatch.setattr(classifier, "MANY_TREES", 1)
+    monkeypatch.setattr(classifier, "read_trees", noted_read)
+    stored = rescoring.run_rescoring(spark, export, path, f"{folder}/other_store")
+    assert reads == [trained.model.rounds]
+    for name in ("old_score", "score"):
+        expected = pytest.approx(keyed(plain, "user_id", name), abs=1e-14)
+        assert keyed(stored, "user_id", name) == expected
+
+
 def test_the_study_trains_the_same_model_as_the_training_job(spark, export, trained, tmp_path):
     folders = str(tmp_path), str(tmp_path / "models")
     manifest = study.run_study(spark, export, *folders, params=QUICK, last_stage=3)
