@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch import Boosting
-from ebbwatch.model import classifier, training, trees
+from ebbwatch.model import classifier, explain, training, trees
 from ebbwatch.session import session_settings
 from tests.support import keyed, plan_of
 
@@ -54,3 +54,16 @@ def test_many_trees_score_in_batches_and_as_mllib_does(spark, model, users, monk
     with session_settings(spark, SMALL_BATCHES):
         rearranged = users.repartition(3).select(users.columns[::-1])
         assert keyed(model.score(rearranged), "user_id", "score") == scores
+
+
+def test_contributions_are_the_same_in_any_tiles(spark, model, users, monkeypatch):
+    def contributions():
+        rows = explain.score_attribution(model, users).drop("feature_value")
+        return sorted(rows.collect())
+
+    whole = contributions()
+    monkeypatch.setattr(trees, "_USERS_AT_ONCE", 40)
+    monkeypatch.setattr(trees, "_USERS_SUMMED_AT_ONCE", 7)
+    monkeypatch.setattr(trees, "_TREES_AT_ONCE", 2)
+    with session_settings(spark, SMALL_BATCHES):
+        assert contributions() == whole and len(whole) == 600 * len(FEATURES)
