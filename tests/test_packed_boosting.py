@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch import Boosting
 from ebbwatch.model import histograms, packed_boosting, training
-from ebbwatch.model.trees import node_table
+from ebbwatch.model.trees import StagedScores, node_table
 from tests.support import keyed
 
 FEATURES = ["level", "flag", "amount", "constant"]
@@ -127,3 +127,18 @@ def test_a_level_carries_no_query_plan_and_returns_no_empty_cells(users, monkeyp
     assert "ReliableCheckpointRDD" in lineages[0] and "Shuffled" not in lineages[0]
     assert len(results) == QUICK.max_depth
     assert all(counts.any(0).all() for _, counts, _ in results)
+
+
+def test_blocks_are_rated_as_they_are_and_one_mllib_model_is_made(users, monkeypatch):
+    as_model, made = packed_boosting.as_model, []
+
+    def noted_model(spark, inputs, trees, fits):
+        made.append(len(trees))
+        return as_model(spark, inputs, trees, fits)
+
+    monkeypatch.setattr(packed_boosting, "as_model", noted_model)
+    monkeypatch.setattr(training, "_ROUNDS_AT_ONCE", 2)
+    run = training.train(users, FEATURES, replace(QUICK, patience=5))
+    assert made == [5]
+    staged = StagedScores(run.grown, users.where("split = 'validation'"))
+    assert run.validation == training.rate_rounds(staged, 0, 5)
