@@ -142,3 +142,18 @@ def test_blocks_are_rated_as_they_are_and_one_mllib_model_is_made(users, monkeyp
     assert made == [5]
     staged = StagedScores(run.grown, users.where("split = 'validation'"))
     assert run.validation == training.rate_rounds(staged, 0, 5)
+
+
+def test_all_blocks_are_rated_on_one_stored_table_of_validation_users(spark, users, monkeypatch):
+    read = []
+
+    def noted_scores(model, validation):
+        read.append(validation.inputFiles())
+        return StagedScores(model, validation)
+
+    monkeypatch.setattr(training, "StagedScores", noted_scores)
+    monkeypatch.setattr(training, "_ROUNDS_AT_ONCE", 1)
+    training.train(users, FEATURES, replace(QUICK, max_rounds=2))
+    first, second = read
+    assert first and sorted(first) == sorted(second)
+    assert spark.read.parquet(*first).count() == 600
