@@ -157,3 +157,18 @@ def test_all_blocks_are_rated_on_one_stored_table_of_validation_users(spark, use
     first, second = read
     assert first and sorted(first) == sorted(second)
     assert spark.read.parquet(*first).count() == 600
+
+
+@pytest.mark.parametrize("seventh, ends, best", [(0.1, [6, 8], 4), (0.9, [6, 8, 14], 7)])
+def test_a_stalled_metric_shortens_the_next_block(users, monkeypatch, seventh, ends, best):
+    series, grown = [0.5, 0.6, 0.6, 0.7, 0.7, 0.6, seventh, *[0.1] * 23], []
+
+    def rate(staged, after, last):
+        grown.append(staged.model.rounds)
+        return [training.Rating(value) for value in series[after:last]]
+
+    monkeypatch.setattr(training, "rate_rounds", rate)
+    monkeypatch.setattr(training, "_ROUNDS_AT_ONCE", 6)
+    run = training.train(users, FEATURES, Boosting(max_depth=1, max_rounds=30, patience=4))
+    assert grown == ends and run.model.rounds == best
+    assert [each.auc for each in run.validation] == series[: best + 4]
